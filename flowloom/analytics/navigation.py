@@ -10,29 +10,27 @@ from pyspark.sql import functions as F
 from flowloom.functions.columns import named
 from flowloom.funnel import Funnel
 from flowloom.operators.absorption import BLOCK_STATES, absorption
-from flowloom.operators.actions import action_order, conform_actions, is_tagged, timed_actions
+from flowloom.operators.actions import conform_actions, is_tagged, sequence_actions
 from flowloom.operators.components import connected_components
 from flowloom.operators.matching import has_any, with_steps
 from flowloom.operators.ordered import with_next, with_running_total
 from flowloom.operators.sessions import heavy_sessions
 from flowloom.operators.skew import HeavyKeys
-from flowloom.schemas import REQUIRED_COLUMNS
 from flowloom.scratch import Workspace
 
 
-def sequenced_actions(raw: DataFrame, zone: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The normalised actions that have a session and a start time, narrow and ready for windows by session."""
+def session_sequences(raw: DataFrame, keys: Sequence[str], zone: str, carry: Sequence[str] = ()) -> DataFrame:
+    """``sequence_actions`` for the rows that have a session, grouped by ``keys`` that include it."""
     in_sessions = raw.where(F.isnotnull("session_id"))
-    actions = timed_actions(in_sessions, zone, carry).select(*REQUIRED_COLUMNS, "action_key", "local_day", *carry)
-    return heavy_sessions(in_sessions).sliced(actions)
+    return sequence_actions(in_sessions, keys, heavy_sessions(in_sessions), zone, carry)
 
 
 def navigation_moves(raw: DataFrame, funnel: Funnel) -> DataFrame:
     """The counted moves between action keys, for ``absorption``. A session is won by its first completing action."""
     completing = funnel.bits(step for step in funnel.steps if step.index >= funnel.completion_step)
-    actions = sequenced_actions(with_steps(raw, funnel), funnel.zone, ["steps"])
+    session, order = ["session_id"], ["position"]
+    actions = session_sequences(with_steps(raw, funnel), session, funnel.zone, ["steps"])
     actions = actions.withColumn("completes", has_any("steps", completing))
-    session, order = ["session_id"], action_order(actions)
     followed = with_next(actions, session, order, "next", F.struct("action_key", "completes"))
     counted = with_running_total(followed, session, order, "completions", F.col("completes").cast("int"))
     wins = F.col("next.completes").eqNullSafe(True)

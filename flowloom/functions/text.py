@@ -20,6 +20,11 @@ WHITE_SPACE = (
 LOAD_PREFIXES = ("loading of page ", "loading of ")
 
 
+def _starts_visibly(text: Column) -> Column:
+    """True when the first character is printable ASCII. Most text is, and this test costs a tenth of a trim."""
+    return text.between("!", "~")
+
+
 def strip(text: ColumnOrName) -> Column:
     """The text without Unicode white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -27,7 +32,8 @@ def strip(text: ColumnOrName) -> Column:
 
 def has_text(text: ColumnOrName) -> Column:
     """True when the text holds a character other than white space; never null."""
-    return as_column(text).isNotNull() & (strip(text) != "")
+    text = as_column(text)
+    return text.isNotNull() & (_starts_visibly(text) | (strip(text) != ""))
 
 
 def stripped_or_null(text: ColumnOrName) -> Column:
@@ -42,7 +48,9 @@ def or_empty(text: ColumnOrName) -> Column:
 
 def folded(text: ColumnOrName) -> Column:
     """The form in which names and patterns are compared: stripped and lower-cased, null as empty."""
-    return F.lower(strip(or_empty(text)))
+    text = or_empty(text)
+    is_bare = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    return F.lower(F.when(is_bare, text).otherwise(strip(text)))
 
 
 def starts_with_any(text: ColumnOrName, prefixes: Iterable[str]) -> Column:

@@ -22,7 +22,7 @@ from flowloom.scratch import checkpointed
 _PRIOR_STRENGTH = 3.0
 
 
-def opening_features(wide_assignments: DataFrame, funnel: Funnel) -> DataFrame:
+def opening_features(assignments: DataFrame, funnel: Funnel) -> DataFrame:
     """Per flow, its outcome and the struct ``opening`` with what was known when its first action ended."""
     features = named(
         user=F.col("user_id"),
@@ -33,7 +33,7 @@ def opening_features(wide_assignments: DataFrame, funnel: Funnel) -> DataFrame:
         failed=error_count() > 0,
         log_seconds=F.log(F.when(F.col("duration") > 0, F.col("duration") / 1000)),
     )
-    flows = flow_outcomes(wide_assignments, funnel, opening=F.min_by(F.struct(*features), "action_no"))
+    flows = flow_outcomes(assignments, funnel, opening=F.min_by(F.struct(*features), "action_no"))
     return flows.select("flusso_id", "local_day", "completed", "opening")
 
 
@@ -46,9 +46,9 @@ def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:
     return (rank_sum - positives * (positives + 1) / 2) / pairs if pairs else None
 
 
-def predict_completion(wide_assignments: DataFrame, funnel: Funnel, first_scored_day: date, output_dir: str) -> Scored:
+def predict_completion(assignments: DataFrame, funnel: Funnel, first_scored_day: date, output_dir: str) -> Scored:
     """Learn a logistic model from the flows before a day, and give each later flow a ``probability``."""
-    described = opening_features(wide_assignments, funnel)
+    described = opening_features(assignments, funnel)
     features = described.schema["opening"].dataType.names
     flows = checkpointed(described.select("*", "opening.*").drop("opening"))
     is_past = F.col("local_day") < first_scored_day

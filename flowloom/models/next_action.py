@@ -7,11 +7,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.analytics.navigation import sequenced_actions
+from flowloom.analytics.navigation import session_sequences
 from flowloom.days import DEFAULT_ZONE
 from flowloom.functions.columns import named
 from flowloom.models.common import Scored, reported
-from flowloom.operators.actions import action_order
 from flowloom.operators.ordered import with_next, with_previous, with_row_number
 from flowloom.operators.skew import HeavyKeys
 from flowloom.scratch import Workspace
@@ -31,8 +30,7 @@ def _history(keys: tuple[str, ...]) -> Column:
 
 
 def _transitions(raw: DataFrame, zone: str) -> DataFrame:
-    actions = sequenced_actions(raw, zone)
-    order = action_order(actions)
+    actions, order = session_sequences(raw, _SEQUENCE, zone), ["position"]
     actions = with_row_number(actions, _SEQUENCE, order, "place")
     actions = with_previous(actions, _SEQUENCE, order, "previous_key", "action_key")
     followed = with_next(actions, _SEQUENCE, order, "next_key", "action_key").where(F.isnotnull("next_key"))

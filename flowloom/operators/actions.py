@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
@@ -17,7 +17,7 @@ from flowloom.functions.numbers import to_flag, to_long, total
 from flowloom.functions.text import action_key, has_text, or_empty
 from flowloom.functions.times import among_days, local_day, starts_on
 from flowloom.operators.ordered import with_previous, with_row_number
-from flowloom.operators.skew import HeavyKeys, range_sliced
+from flowloom.operators.skew import HeavyKeys, range_sliced, slice_columns, time_slice
 from flowloom.schemas import ACTION, FLAG, LONG, REQUIRED_COLUMNS, SOURCE_COLUMNS
 
 _NEVER_NULL_TEXT = ("action_name", "action_type", "target_url")
@@ -93,24 +93,27 @@ def count_untagged(raw: DataFrame) -> int:
     return distinct_actions(raw).where(~is_tagged()).count()
 
 
-def clean_actions(actions: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The row-by-row part of ``normalize_actions``, which leaves copies in and so needs no shuffle."""
-    return (
-        conform_actions(actions)
-        .where(is_tagged())
-        .withColumns(
-            {name: or_empty(name) for name in _NEVER_NULL_TEXT}
-            | {
-                "action_key": action_key("action_name"),
-                "local_day": local_day("start_time", zone),
-                "started_at": F.timestamp_millis("start_time"),
-                "ended_at": F.timestamp_millis("end_time"),
-                "duration_s": F.col("duration") / 1000,
-            }
-        )
+def _with_day_and_filled_text(actions: DataFrame, zone: str) -> DataFrame:
+    filled = {name: or_empty(name) for name in _NEVER_NULL_TEXT}
+    return actions.where(is_tagged()).withColumns(filled | {"local_day": local_day("start_time", zone)})
+
+
+def _with_derived(actions: DataFrame) -> DataFrame:
+    return actions.withColumns(
+        {
+            "action_key": action_key("action_name"),
+            "started_at": F.timestamp_millis("start_time"),
+            "ended_at": F.timestamp_millis("end_time"),
+            "duration_s": F.col("duration") / 1000,
+        }
     )
 
 
+def clean_actions(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The row-by-row part of ``normalize_actions``, which leaves copies in and so needs no shuffle."""
+    return _with_derived(_with_day_and_filled_text(conform_actions(raw), zone))
+
+
 def normalize_actions(raw: DataFrame, zone: str = DEFAULT_ZONE, carry: Sequence[str] = ()) -> DataFrame:
     """One clean row per action of an identified user.
 
@@ -131,6 +134,30 @@ def action_order(actions: DataFrame) -> list[str]:
     return ["start_time", *(name for name in SOURCE_COLUMNS if name in present)]
 
 
+def sequence_actions(
+    rows: DataFrame, keys: Sequence[str], heavy: HeavyKeys, zone: str, carry: Sequence[str] = (), **lagged: Column
+) -> DataFrame:
+    """``timed_actions``, sliced for ``heavy`` keys and with a ``position`` that ascends in action order.
+
+    Positions compare within one group and slice. ``lagged`` columns take their value from the row before.
+
+    Copies sort next to each other, so they are dropped on the way and the rows are shuffled only once. The
+    exception is a flood of copies, which no slice could hold: then they are dropped in a shuffle of their own.
+    """
+    timed = conform_actions(rows).where(F.isnotnull("start_time")).select(*SOURCE_COLUMNS, *carry)
+    if heavy.values and HeavyKeys.find(timed.where(heavy.is_heavy()), heavy.column, time_slice("start_time")).values:
+        timed = timed.distinct()
+    # Null and empty text sort alike once cleaned, but they make different actions.
+    was_null = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(_NEVER_NULL_TEXT))
+    actions = heavy.sliced(_with_day_and_filled_text(timed.withColumn("_was_null", was_null), zone))
+    in_order = Window.partitionBy(*keys, *slice_columns(actions)).orderBy(*action_order(actions), "_was_null")
+    numbered = actions.withColumns(
+        {"position": F.row_number().over(in_order), "_rank": F.rank().over(in_order)}
+        | {name: F.lag(value).over(in_order) for name, value in lagged.items()}
+    )
+    return _with_derived(numbered.where("position = _rank").drop("_rank", "_was_null"))
+
+
 def action_timeline(raw: DataFrame) -> DataFrame:
     """Give every action its ``place`` in time, its ``user_place`` and the pause since the user's last action."""
     actions = timed_actions(raw)

@@ -11,8 +11,9 @@ from flowloom.functions.text import contains_any
 from flowloom.functions.times import local_day
 from flowloom.funnel import Funnel
 from flowloom.operators.matching import step_label, step_page
-from flowloom.operators.occurrences import leads_among, leads_occurrence, mark_occurrences
+from flowloom.operators.occurrences import mark_leaders
 from flowloom.operators.segmentation import FLOW_KEY, flusso_id
+from flowloom.operators.skew import count_distinct
 from flowloom.schemas import TIMING_COLUMNS
 
 ASSIGNMENT_COLUMNS = (
@@ -121,7 +122,7 @@ def measure_flows(assignments: DataFrame, funnel: Funnel, **more: Column) -> Dat
         assignments,
         funnel,
         session_ids=F.sort_array(F.collect_set("session_id")),
-        n_unique_actions=F.count_distinct("action_key"),
+        n_unique_actions=count_distinct(assignments, "action_key"),
         n_steps=F.array_size(F.collect_set("step_index")),
         n_days=F.array_size(F.collect_set(local_day("start_time", funnel.zone))),
         request_errors=total("request_error_count"),
@@ -152,9 +153,9 @@ def build_flows(assignments: DataFrame, funnel: Funnel) -> DataFrame:
     Those are ``n_occurrences``, their summed duration ``occurrence_ms``, and one struct per target with the time
     spent on its page, null for a flow that did not get there.
     """
-    on_page = {f"_on_{name}": leads_among(funnel.page_steps(step)) for name, step in funnel.targets.items()}
+    on_page = {f"_on_{name}": F.col("step_index").isin(funnel.page_steps(step)) for name, step in funnel.targets.items()}
     return measure_flows(
-        mark_occurrences(assignments).withColumns({"_leads": leads_occurrence(), **on_page}),
+        mark_leaders(assignments, _leads=F.lit(True), **on_page),
         funnel,
         n_occurrences=F.count_if("_leads"),
         occurrence_ms=total(F.when(F.col("_leads"), F.col("duration"))),

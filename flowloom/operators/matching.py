@@ -6,8 +6,6 @@ outside the funnel are gone before the first shuffle. The result is ``steps``, a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,25 +56,25 @@ def step_page(funnel: Funnel) -> Column:
 def with_steps(actions: DataFrame, funnel: Funnel) -> DataFrame:
     """Add ``steps``, the set of steps that each row matches by name and URL; 0 is the empty set."""
     named_rows = conform_actions(actions).withColumn(_NAME, folded("action_name"))
-    with_bits = named_rows.withColumn("_bits", _matched_bits(funnel)).drop(_NAME)
-    return with_bits.withColumn("steps", evaluated_once(F.col("_bits"))).drop("_bits")
+    return named_rows.withColumn("steps", _matched_bits(funnel)).drop(_NAME)
 
 
-def funnel_actions(raw: DataFrame, funnel: Funnel, carry: Sequence[str] = ()) -> DataFrame:
-    """The normalised actions with a start time that match a step, with their ``steps``."""
-    return timed_actions(with_steps(raw, funnel).where(F.col("steps") != 0), funnel.zone, ["steps", *carry])
+def in_funnel(raw: DataFrame, funnel: Funnel) -> DataFrame:
+    """The rows that match a step, with their ``steps``."""
+    return with_steps(raw, funnel).withColumn("steps", evaluated_once(F.col("steps"))).where("steps != 0")
 
 
 def one_row_per_step(actions: DataFrame, funnel: Funnel, steps: str = "steps") -> DataFrame:
     """Replace the set ``steps`` by ``step_index``, repeating each action once per member."""
-    members = [F.when(has_any(steps, funnel.bit(step)), step.index) for step in funnel.steps]
-    exploded = actions.withColumn("step_index", F.explode(F.array(*members).cast("array<int>")))
+    members = ", ".join(f"if(({steps} & {funnel.bit(step)}) != 0, {step.index}, null)" for step in funnel.steps)
+    exploded = actions.withColumn("step_index", F.expr(f"explode(cast(array({members}) AS array<int>))"))
     return exploded.where(F.isnotnull("step_index")).drop(steps)
 
 
 def match_steps(raw: DataFrame, funnel: Funnel) -> DataFrame:
     """One row per normalised action and matched ``step_index``, with the ``entry_no`` of the first fitting variant."""
-    matches = one_row_per_step(funnel_actions(raw, funnel).withColumn(_NAME, folded("action_name")), funnel)
+    actions = timed_actions(in_funnel(raw, funnel), funnel.zone, ["steps"])
+    matches = one_row_per_step(actions.withColumn(_NAME, folded("action_name")), funnel)
     fitting = [
         F.when((F.col("step_index") == step.index) & _fits(variant), variant.entry_no)
         for step in funnel.steps

@@ -6,57 +6,47 @@ count each such moment once, through the assignment with the lowest step and the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flowloom.operators.ordered import before_here, with_running_total
+from flowloom.operators.ordered import up_to_here, with_running_total
 from flowloom.operators.segmentation import FLOW_KEY
 from flowloom.operators.skew import slice_columns
 
 
-def mark_occurrences(assignments: DataFrame) -> DataFrame:
-    """Add ``earlier_steps``, the steps of the occurrence's earlier assignments, and its ``n_assignments``."""
-    occurrence = Window.partitionBy(*FLOW_KEY, *slice_columns(assignments), "start_time", "session_id")
-    in_order = occurrence.orderBy("step_index", "action_no")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return assignments.withColumns(
-        {
-            "earlier_steps": F.collect_set("step_index").over(before_here(in_order)),
-            "n_assignments": F.count("*").over(everything),
-        }
-    )
-
-
-def leads_occurrence() -> Column:
-    """True for the marked assignment that stands for its occurrence in the flow."""
-    return F.array_size("earlier_steps") == 0
-
-
-def leads_on_step() -> Column:
-    """True for the marked assignment that stands for its occurrence on its own step."""
-    return ~F.array_contains("earlier_steps", F.col("step_index"))
+def _occurrence(assignments: DataFrame) -> WindowSpec:
+    moment = Window.partitionBy(*FLOW_KEY, *slice_columns(assignments), "start_time", "session_id")
+    return moment.orderBy("step_index", "action_no")
 
 
-def leads_among(step_indexes: Sequence[int]) -> Column:
-    """True for the marked assignment that stands for its occurrence among the given steps."""
-    steps = F.array(*map(F.lit, step_indexes)).cast("array<int>")
-    return F.array_contains(steps, F.col("step_index")) & ~F.arrays_overlap("earlier_steps", steps)
+def mark_leaders(assignments: DataFrame, **among: Column) -> DataFrame:
+    """Add, per named condition, whether the assignment stands for its occurrence among those that meet it."""
+    so_far = up_to_here(_occurrence(assignments))
+    return assignments.withColumns({name: meets & (F.count_if(meets).over(so_far) == 1) for name, meets in among.items()})
 
 
 def number_occurrences(assignments: DataFrame) -> DataFrame:
-    """Mark the assignments and add ``seq``, the number of their occurrence in the flow's time order."""
-    marked = mark_occurrences(assignments).withColumn(
-        "leading_step", F.least("step_index", F.array_min("earlier_steps"))
+    """Add each assignment's ``seq``, the number of its occurrence in the flow's time order, and ``n_assignments``.
+
+    ``leads`` and ``leads_on_step`` say whether it stands for that occurrence in the flow and on its own step.
+    """
+    occurrence = _occurrence(assignments)
+    whole = occurrence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    previous_step = F.lag("step_index").over(occurrence)
+    marked = assignments.withColumns(
+        {
+            "leads": previous_step.isNull(),
+            "leads_on_step": ~previous_step.eqNullSafe(F.col("step_index")),
+            "leading_step": F.min("step_index").over(whole),
+            "n_assignments": F.count("*").over(whole),
+        }
     )
     order = ["start_time", "leading_step", "session_id", "step_index", "action_no"]
-    numbered = with_running_total(marked, FLOW_KEY, order, "seq", leads_occurrence().cast("int"))
-    return numbered.withColumn("seq", F.col("seq").cast("int")).drop("leading_step")
+    numbered = with_running_total(marked, FLOW_KEY, order, "seq", F.col("leads").cast("int"))
+    return numbered.withColumn("seq", F.col("seq").cast("int"))
 
 
 def flow_occurrences(assignments: DataFrame) -> DataFrame:
     """One row per flow and occurrence, described by its leading assignment."""
-    leading = number_occurrences(assignments).where(leads_occurrence())
     described = ("session_id", "start_time", "step_index", "action_key", "end_time", "duration")
-    return leading.select("flusso_id", "seq", *described, "n_assignments")
+    return number_occurrences(assignments).where("leads").select("flusso_id", "seq", *described, "n_assignments")

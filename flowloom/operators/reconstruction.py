@@ -53,7 +53,7 @@ def reconstruct_flows(
     measured in the same way whoever cut them.
     """
     if matcher is None:
-        matched = assign_steps(raw, funnel, across_days=across_days, wide=True)
+        matched = assign_steps(raw, funnel, across_days=across_days)
         breakdown = step_breakdown(matched, funnel)
     elif across_days:
         raise ValueError("across_days applies to the built-in matcher only")

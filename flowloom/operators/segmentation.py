@@ -20,11 +20,10 @@ from flowloom.functions.columns import ColumnOrName, as_column, named
 from flowloom.functions.identifiers import flow_id
 from flowloom.functions.numbers import or_zero
 from flowloom.funnel import Funnel
-from flowloom.operators.actions import action_order, conform_actions, dated, is_tagged
-from flowloom.operators.matching import ENTRY_BIT, funnel_actions, has_any, one_row_per_step, step_label
+from flowloom.operators.actions import conform_actions, dated, is_tagged, sequence_actions
+from flowloom.operators.matching import ENTRY_BIT, has_any, in_funnel, one_row_per_step, step_label
 from flowloom.operators.ordered import before_here, up_to_here
 from flowloom.operators.skew import HeavyKeys, slice_columns
-from flowloom.schemas import FLOW_INPUT_COLUMNS, SOURCE_COLUMNS
 
 USER_DAY = ("user_id", "local_day")
 
@@ -52,18 +51,23 @@ def _less(steps: ColumnOrName, spent: ColumnOrName) -> Column:
 
 def _cut_pieces(matched: DataFrame, funnel: Funnel, piece: list[str]) -> DataFrame:
     """Apply the rules to each piece as if nothing came before it. Segment 0 precedes the first entry action."""
-    in_piece = Window.partitionBy(*piece).orderBy(*action_order(matched))
-    opens = F.col("_enters")
+    in_piece = Window.partitionBy(*piece).orderBy("position")
+    opens = has_any("steps", ENTRY_BIT)
     if funnel.entry_can_repeat:
-        opens = opens & ~F.lag("_enters", 1, False).over(in_piece)
-    in_segment = Window.partitionBy(*piece, "_segment").orderBy("_position")
-    spent = F.bit_or(F.col("steps").bitwiseAND(_once_only(funnel))).over(before_here(in_segment))
-    return (
-        matched.withColumn("_enters", has_any("steps", ENTRY_BIT))
-        .withColumns({"_position": F.row_number().over(in_piece), "_opens": opens.cast("int")})
-        .withColumn("_segment", F.sum("_opens").over(up_to_here(in_piece)))
-        .withColumn("kept_steps", _less("steps", spent))
+        opens = opens & ~has_any(or_zero("previous_steps"), ENTRY_BIT)
+    once_only = {f"_last_{funnel.bit(step)}": funnel.bit(step) for step in funnel.steps if not step.can_repeat}
+    tracked = matched.withColumns(
+        {
+            "_segment": F.count_if(opens).over(up_to_here(in_piece)),
+            "_opened_at": F.max(F.when(opens, F.col("position"))).over(up_to_here(in_piece)),
+        }
+        | {
+            last_seen: F.max(F.when(has_any("steps", bit), F.col("position"))).over(before_here(in_piece))
+            for last_seen, bit in once_only.items()
+        }
     )
+    spent = [f"if({last_seen} >= coalesce(_opened_at, 0), {bit}, 0)" for last_seen, bit in once_only.items()]
+    return tracked.withColumn("kept_steps", _less("steps", F.expr(" | ".join(["0L", *spent]))))
 
 
 def _summarise_pieces(cut: DataFrame, funnel: Funnel, piece: list[str]) -> DataFrame:
@@ -76,7 +80,7 @@ def _summarise_pieces(cut: DataFrame, funnel: Funnel, piece: list[str]) -> DataF
     segments = cut.groupBy(*piece, "_segment").agg(
         F.struct(
             *named(
-                ends_on_entry=F.max_by("_enters", "_position"),
+                ends_on_entry=F.max_by(has_any("steps", ENTRY_BIT), "position"),
                 spent=F.bit_or(F.col("steps").bitwiseAND(_once_only(funnel))),
                 sure=F.count_if(repeatable),
                 at_risk=F.collect_list(F.when(~repeatable & (F.col("kept_steps") != 0), F.col("kept_steps"))),
@@ -130,7 +134,7 @@ def _chain_pieces(pieces: DataFrame, funnel: Funnel, piece: list[str], scope: li
 
 
 def segment_flows(matched: DataFrame, funnel: Funnel, across_days: bool = False) -> DataFrame:
-    """Place every row of ``funnel_actions`` in a flow.
+    """Place matched actions, sequenced per user and day and with their ``previous_steps``, in flows.
 
     Adds ``flusso_number`` (null before the user's first flow), ``kept_steps`` (the matched steps less those
     that may not repeat) and ``action_no`` (the action's number among the flow's actions that keep a step).
@@ -139,7 +143,7 @@ def segment_flows(matched: DataFrame, funnel: Funnel, across_days: bool = False)
     piece = [*USER_DAY, *slice_columns(matched)]
     scope = ["user_id"] if across_days else list(USER_DAY)
     cut = _cut_pieces(matched, funnel, piece)
-    in_segment = Window.partitionBy(*piece, "_segment").orderBy("_position")
+    in_segment = Window.partitionBy(*piece, "_segment").orderBy("position")
     kept_so_far = F.count_if(F.col("kept_steps") != 0).over(up_to_here(in_segment))
 
     if piece == scope:
@@ -165,26 +169,25 @@ def segment_flows(matched: DataFrame, funnel: Funnel, across_days: bool = False)
 
 
 def place_actions(
-    raw: DataFrame, funnel: Funnel, *, across_days: bool = False, wide: bool = False, heavy: HeavyKeys | None = None
+    raw: DataFrame, funnel: Funnel, *, across_days: bool = False, heavy: HeavyKeys | None = None
 ) -> DataFrame:
-    """Normalise and match raw actions, split heavy users and apply ``segment_flows``.
+    """Match and normalise raw actions, split heavy users and apply ``segment_flows``.
 
-    Only the source columns that flows need go through the sort, unless ``wide`` asks for all of them. A caller
-    who already knows the ``heavy`` users can spare the count.
+    A caller who already knows the ``heavy`` users can spare the count.
     """
-    columns = SOURCE_COLUMNS if wide else FLOW_INPUT_COLUMNS
-    matched = funnel_actions(raw, funnel).select(*columns, "action_key", "local_day", "steps")
-    return segment_flows((heavy or heavy_users(raw, funnel.zone)).sliced(matched), funnel, across_days)
+    heavy = heavy or heavy_users(raw, funnel.zone)
+    matched = sequence_actions(in_funnel(raw, funnel), USER_DAY, heavy, funnel.zone, ["steps"], previous_steps=F.col("steps"))
+    return segment_flows(matched, funnel, across_days).drop("position", "previous_steps")
 
 
 def assign_steps(
-    raw: DataFrame, funnel: Funnel, *, across_days: bool = False, wide: bool = False, heavy: HeavyKeys | None = None
+    raw: DataFrame, funnel: Funnel, *, across_days: bool = False, heavy: HeavyKeys | None = None
 ) -> DataFrame:
     """From raw actions to *assignments*: one row per action of a flow and step that it counts for.
 
     The options are those of ``place_actions``.
     """
-    placed = place_actions(raw, funnel, across_days=across_days, wide=wide, heavy=heavy)
+    placed = place_actions(raw, funnel, across_days=across_days, heavy=heavy)
     in_flows = placed.where(F.isnotnull("flusso_number")).drop("steps")
     return one_row_per_step(in_flows, funnel, "kept_steps").withColumns(
         {"flusso_id": flusso_id(), "step_label": step_label(funnel)}

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 from flowloom.funnel import Funnel
 from flowloom.operators.actions import action_order
 from flowloom.operators.flows import step_breakdown
-from flowloom.operators.matching import one_row_per_step, with_steps
+from flowloom.operators.matching import in_funnel, one_row_per_step
 from flowloom.operators.segmentation import USER_DAY
 from flowloom.operators.skew import SLICE, slice_columns
 from flowloom.schemas import INT, LONG, record, without
@@ -143,8 +143,7 @@ class SequentialMatcher:
         piece = [*USER_DAY, *slice_columns(actions)]
         in_piece = Window.partitionBy(*piece).orderBy(*action_order(actions), "action_id")
         matched = (
-            with_steps(actions, self.funnel)
-            .where((F.col("steps") != 0) & F.isnotnull("start_time"))
+            in_funnel(actions.where(F.isnotnull("start_time")), self.funnel)
             .select(
                 *piece,
                 "action_id",

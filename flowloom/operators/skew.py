@@ -45,6 +45,11 @@ def time_slice(ms: ColumnOrName) -> Column:
     return F.floor(as_column(ms) / SLICE_MS)
 
 
+def count_distinct(rows: DataFrame, value: ColumnOrName) -> Column:
+    """Aggregate: the number of distinct values. A set is the quicker way, but only for groups that need no slices."""
+    return F.count_distinct(value) if slice_columns(rows) else F.array_size(F.collect_set(value)).cast("long")
+
+
 @dataclass(frozen=True)
 class HeavyKeys:
     """The values of one column that have too many rows for one task."""
@@ -59,7 +64,8 @@ class HeavyKeys:
         heaviest = sizes.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()
         return cls(column, frozenset(row[column] for row in heaviest))
 
-    def _is_heavy(self) -> Column:
+    def is_heavy(self) -> Column:
+        """True for the rows of a heavy key; never null."""
         listed = F.col(self.column).isin(sorted(self.values - {None}))
         return F.when(F.col(self.column).isNull(), None in self.values).otherwise(listed)
 
@@ -67,7 +73,7 @@ class HeavyKeys:
         """Cut the heavy keys' rows into time slices. Without heavy keys no slice column is added."""
         if not self.values:
             return rows.drop(SLICE)
-        return rows.withColumn(SLICE, F.coalesce(F.when(self._is_heavy(), time_slice(ms)), F.lit(0)))
+        return rows.withColumn(SLICE, F.coalesce(F.when(self.is_heavy(), time_slice(ms)), F.lit(0)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to a ``lookup`` that has one row per key, or one per key and day.
@@ -77,7 +83,7 @@ class HeavyKeys:
         """
         if not self.values:
             return rows.join(lookup, list(on), how)
-        heavy = self._is_heavy()
+        heavy = self.is_heavy()
         in_place = rows.where(heavy).join(F.broadcast(lookup.where(heavy)), list(on), how)
         return rows.where(~heavy).join(lookup, list(on), how).unionByName(in_place)
 

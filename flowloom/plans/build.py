@@ -43,7 +43,7 @@ def build_flow_tables(
     raw = open_actions(spark, actions_dir, day)
     untagged = count_untagged(raw)
     log.info("dropped %d untagged actions", untagged)
-    assignments = assign_steps(raw, funnel, across_days=across_days, wide=True)
+    assignments = assign_steps(raw, funnel, across_days=across_days)
     return Build(write_flow_tables(assignments, funnel, output_dir), untagged)
 
 
@@ -66,5 +66,5 @@ def extract_and_build(
     """Extract a range, write the flow tables of its days, and return their ``day_totals``."""
     extract_days(source, store, time_range, prefixes, force=force)
     actions = store.actions.read_days(time_range.days(store.zone))
-    tables = write_flow_tables(assign_steps(actions, funnel, wide=True), funnel, output_dir)
+    tables = write_flow_tables(assign_steps(actions, funnel), funnel, output_dir)
     return day_totals(actions, tables.flows)

@@ -64,7 +64,7 @@ def investigate_sessions(
         raise NoSessionsError(f"none of the {missing} listed sessions was found in the range")
 
     actions = _stored_actions(raw, found, checksum, output, force)
-    tables = write_flow_tables(assign_steps(actions, funnel, across_days=True, wide=True), funnel, output_dir)
+    tables = write_flow_tables(assign_steps(actions, funnel, across_days=True), funnel, output_dir)
     summary = {
         "requested_sessions": n_found + missing,
         "found_sessions": n_found,

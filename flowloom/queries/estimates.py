@@ -37,7 +37,7 @@ def sampled_funnel_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_flow_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each attempt of the last week, the chance at its first action that it would be completed."""
     data = Dataset(spark, data_dir)
-    assignments = assign_steps(data.raw, data.funnel, wide=True)
+    assignments = assign_steps(data.raw, data.funnel)
     return completion.predict_completion(assignments, data.funnel, FIRST_SCORED_DAY, data.workspace.path("model")).rows
 
 

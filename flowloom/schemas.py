@@ -62,7 +62,6 @@ ACTION = record(
 # Actions have no id: rows that are equal in all the source columns are one action.
 SOURCE_COLUMNS = tuple(ACTION.names)
 REQUIRED_COLUMNS = SOURCE_COLUMNS[: SOURCE_COLUMNS.index("target_url") + 1]
-FLOW_INPUT_COLUMNS = SOURCE_COLUMNS[: SOURCE_COLUMNS.index("javascript_error_count") + 1]
 TIMING_COLUMNS = ("frontend_time", "network_time", "server_time")
 
 RAW_ACTIONS = record(ACTION, arrived_at=INSTANT)

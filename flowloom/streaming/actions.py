@@ -13,7 +13,7 @@ from flowloom.functions.times import local_day
 from flowloom.funnel import Funnel
 from flowloom.operators.actions import dated, is_tagged, timed_actions, with_action_id
 from flowloom.operators.flows import build_flows
-from flowloom.operators.matching import with_steps
+from flowloom.operators.matching import in_funnel
 from flowloom.operators.quality import is_late, unusable_actions
 from flowloom.operators.segmentation import assign_steps
 from flowloom.schemas import ACTION, RAW_ACTIONS, TEXT, record
@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 def flow_material(rows: DataFrame, funnel: Funnel) -> DataFrame:
     """The delivered rows that flows are made of, unchanged but for their ``local_day``."""
-    return dated(with_steps(rows.where(is_tagged()), funnel).where(F.col("steps") != 0), funnel.zone)
+    return dated(in_funnel(rows.where(is_tagged()), funnel), funnel.zone)
 
 
 class ActionsToStore(StreamJob):
