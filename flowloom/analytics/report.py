@@ -23,7 +23,6 @@ from flowloom.functions.numbers import or_zero
 from flowloom.functions.times import iso_text
 from flowloom.funnel import Funnel
 from flowloom.operators.flows import FLOW_COLUMNS, measure_flows, step_dwell
-from flowloom.operators.matching import step_page
 from flowloom.operators.quantiles import REPORT_QUANTILES
 from flowloom.operators.reconstruction import FlowTables
 from flowloom.operators.segmentation import FLOW_KEY
@@ -61,7 +60,8 @@ def flow_traces(assignments: DataFrame, funnel: Funnel) -> DataFrame:
     timings = {name: _statistics_in_place(name, value) for name, value in action_measures().items()}
     step = F.struct(
         "step_index",
-        *named(label=F.col("step_label"), pagina=step_page(funnel)),
+        F.col("step_label").alias("label"),
+        "pagina",
         "n_actions",
         *named(start=iso_text("step_start"), end=iso_text("step_end")),
         "dwell_s",

@@ -11,7 +11,6 @@ from flowloom.functions.columns import named
 from flowloom.functions.numbers import error_count, or_zero, rounded_quotient
 from flowloom.functions.times import iso_text
 from flowloom.operators.quantiles import distribution
-from flowloom.scratch import checkpointed
 
 # The four timings of an action: their name in reports, and the column that holds them in milliseconds.
 ACTION_MEASURES = {
@@ -87,7 +86,7 @@ def slowest_key_statistics(assignments: DataFrame, count: int = 15) -> DataFrame
     mean = rounded_quotient(F.sum("duration"), F.count("duration")) / 1000
     order = (or_zero("mean_duration_s").desc(), "action_key")
     top = assignments.groupBy("action_key").agg(mean.alias("mean_duration_s")).orderBy(*order).limit(count)
-    ranked = checkpointed(top.withColumn("place", F.row_number().over(Window.orderBy(*order))))
+    ranked = top.withColumn("place", F.row_number().over(Window.orderBy(*order)))
     return action_statistics(assignments.join(F.broadcast(ranked), "action_key"), *ranked.columns)
 
 

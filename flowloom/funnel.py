@@ -68,10 +68,9 @@ class Funnel:
         """The bits of several steps together."""
         return sum(self.bit(step) for step in steps)
 
-    def page_steps(self, step_index: int) -> list[int]:
-        """The indexes of all steps on the page of a step; none if that step is not in the funnel."""
-        pages = {step.pagina for step in self.steps if step.index == step_index}
-        return [step.index for step in self.steps if step.pagina in pages]
+    def page_of(self, step_index: int) -> str | None:
+        """The page of a step, or ``None`` if the funnel has no such step."""
+        return next((step.pagina for step in self.steps if step.index == step_index), None)
 
     def with_first_variants(self) -> Funnel:
         """The same funnel with each step recognised by its first variant only."""

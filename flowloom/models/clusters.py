@@ -34,7 +34,7 @@ def cluster_flows(flows: DataFrame, output_dir: str, clusters: int = 5, starts:
     Each cluster's centre, size and completion rate is written to ``output_dir``.
     """
     points = standardised_features(flows).withColumn("features", array_to_vector(F.array(*FEATURES)))
-    if points.isEmpty():
+    if points.select(*FEATURES).distinct().limit(2).count() < 2:
         grouped = points.withColumn("cluster_no", F.lit(0))
     else:
         tries = [KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_no").fit(points) for seed in range(starts)]

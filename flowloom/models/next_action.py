@@ -56,7 +56,8 @@ def apply_successors(transitions: DataFrame, model: DataFrame) -> DataFrame:
     scored = transitions.withColumns({"commonest_key": commonest, "predicted_key": commonest})
     for keys in reversed(_HISTORIES):
         heavy = HeavyKeys.find(transitions.withColumn("history", _history(keys)), "history")
-        joined = heavy.join(scored.withColumn("history", _history(keys)), model, ["history"], "left")
+        asking = scored.withColumn("history", _history(keys))
+        joined = heavy.salted_join(asking, model, ["history"], "left", spread=[*_SEQUENCE, "place"])
         scored = joined.withColumn("predicted_key", F.coalesce("likeliest", "predicted_key")).drop(*model.columns)
     return scored
 

@@ -21,10 +21,15 @@ PAGE_LOAD = LOAD_PREFIXES[0]
 
 
 def _family(depth: int) -> Column:
-    """A page load's full name, or the first ``depth`` path segments of another action, up to any number."""
+    """A name pattern, followed by ``?`` and a URL parameter if a page load has one that is made of words.
+
+    A page load keeps its full name. Other actions keep the first ``depth`` path segments, up to any number.
+    """
     key = F.col("action_key")
     head = F.regexp_replace(F.substring_index(key, "/", depth + 1), r"(?s)/[0-9]+(/.*)?\z", "")
-    return F.when(folded("action_name").startswith(PAGE_LOAD), F.concat(F.lit(PAGE_LOAD), key)).otherwise(head)
+    stage = F.nullif(F.regexp_extract(F.lower("target_url"), r"[?&]([a-z_]+=[a-z_-]+)\z", 1), F.lit(""))
+    page = F.concat_ws("?", F.concat(F.lit(PAGE_LOAD), key), stage)
+    return F.when(folded("action_name").startswith(PAGE_LOAD), page).otherwise(head)
 
 
 def _routes(raw: DataFrame, depth: int, least_share: float) -> DataFrame:
@@ -46,7 +51,7 @@ def _routes(raw: DataFrame, depth: int, least_share: float) -> DataFrame:
 
 
 def suggest_funnel_steps(
-    raw: DataFrame, depth: int = 3, least_share: float = 0.01, least_dependence: float = 0.85
+    raw: DataFrame, depth: int = 3, least_share: float = 0.01, least_dependence: float = 0.7
 ) -> DataFrame:
     """A catalogue in the form that ``load_funnel`` reads, with each step's ``sessions`` and ``reach_rate``.
 
@@ -56,11 +61,15 @@ def suggest_funnel_steps(
     stops = routes.select("*", F.posexplode("route").alias("place", "family"))
     support = stops.groupBy("family").agg(F.sum("sessions").alias("support"))
     onward = F.posexplode(F.slice("route", F.col("place") + 1, F.array_size("route"))).alias("distance", "family")
+    # Sessions that resume an attempt reach late steps early, which would pull a mean forward; it only breaks ties.
+    typical_distance = F.struct(
+        F.percentile("distance", 0.5, F.col("sessions")), F.sum(F.col("distance") * F.col("sessions")) / F.sum("sessions")
+    )
     dependants = (
         stops.where(F.col("family").startswith(PAGE_LOAD))
         .select(F.col("family").alias("entry"), "sessions", onward)
         .groupBy("entry", "family")
-        .agg(*named(sessions=F.sum("sessions"), distance=F.sum(F.col("distance") * F.col("sessions")) / F.sum("sessions")))
+        .agg(*named(sessions=F.sum("sessions"), distance=typical_distance))
         .join(support, "family")
         .where(F.col("sessions") >= least_dependence * F.col("support"))
     )
@@ -70,7 +79,8 @@ def suggest_funnel_steps(
     chosen = dependants.withColumn("rank", F.rank().over(Window.orderBy(traffic.desc(), "entry"))).where("rank = 1")
     in_order, is_load = Window.orderBy("distance", "family"), F.col("family").startswith(PAGE_LOAD)
     number = F.row_number().over(in_order)
-    name = F.substring_index("family", "/", -1)
+    name = F.regexp_extract("family", r"([^/=]*)\z", 1)
+    parts = F.split("family", r"\?")
     page = F.last(F.when(is_load, F.replace("family", F.lit(PAGE_LOAD))), ignorenulls=True).over(up_to_here(in_order))
     return chosen.select(
         *named(
@@ -78,8 +88,8 @@ def suggest_funnel_steps(
             step_index=number,
             pagina=page,
             step_label=F.concat_ws(" ", number.cast("string"), F.initcap(name)),
-            patterns=F.array("family"),
-            target_url=F.lit(None).cast("string"),
+            patterns=F.slice(parts, 1, 1),
+            target_url=F.get(parts, 1),
             match_exact=is_load,
             can_repeat=F.lit(True),
             sessions=F.col("sessions"),

@@ -64,12 +64,13 @@ def _load_steps(funnel_steps: DataFrame) -> tuple[Step, ...]:
     )
 
 
-def _load_categories(category_keywords: DataFrame) -> dict[str, tuple[str, ...]]:
+def load_categories(category_keywords: DataFrame) -> dict[str, tuple[str, ...]]:
+    """Each goods category with its keywords, less the null and empty ones."""
     rows = _read_catalog(category_keywords, "category")
     return {row.category: tuple(word for word in row.keywords or () if word) for row in rows}
 
 
 def load_funnel(funnel_steps: DataFrame, category_keywords: DataFrame | None = None, **settings) -> Funnel:
     """Read the catalogues into a ``Funnel``; ``settings`` are its other fields, such as ``zone``."""
-    categories = {} if category_keywords is None else _load_categories(category_keywords)
+    categories = {} if category_keywords is None else load_categories(category_keywords)
     return Funnel(_load_steps(funnel_steps), categories, **settings)

@@ -10,12 +10,13 @@ from flowloom.functions.numbers import rounded_seconds, total
 from flowloom.functions.text import contains_any
 from flowloom.functions.times import local_day
 from flowloom.funnel import Funnel
-from flowloom.operators.matching import step_label, step_page
 from flowloom.operators.occurrences import mark_leaders
 from flowloom.operators.segmentation import FLOW_KEY, flusso_id
 from flowloom.operators.skew import count_distinct
 from flowloom.schemas import TIMING_COLUMNS
 
+STEP_FIELDS = ("step_index", "step_label", "pagina")
+
 ASSIGNMENT_COLUMNS = (
     "flusso_id",
     "action_no",
@@ -116,8 +117,13 @@ def _page_budget(funnel: Funnel, target_step: int, counts: Column) -> Column:
 def measure_flows(assignments: DataFrame, funnel: Funnel, **more: Column) -> DataFrame:
     """One row per flow with ``FLOW_COLUMNS``, the columns of ``flow_outcomes``, ``n_days`` and ``more``.
 
-    Sums run over assignments, so an action on two steps counts twice.
+    Sums run over assignments, so an action on two steps counts twice. Goods categories are found by keyword,
+    unless the assignments bring their own ``categorie_beni``.
     """
+    if "categorie_beni" in assignments.columns:
+        categories = F.min_by("categorie_beni", F.when(F.isnotnull("categorie_beni"), F.col("step_index")))
+    else:
+        categories = F.array_join(_touched_categories(funnel), ",")
     flows = flow_outcomes(
         assignments,
         funnel,
@@ -128,12 +134,12 @@ def measure_flows(assignments: DataFrame, funnel: Funnel, **more: Column) -> Dat
         request_errors=total("request_error_count"),
         js_errors=total("javascript_error_count"),
         _active_ms=total("duration"),
-        _categories=_touched_categories(funnel),
+        _categories=categories,
         **more,
     )
     elapsed = F.col("block_end") - F.col("block_start")
     errors = F.col("request_errors") + F.col("js_errors")
-    listed = F.when(F.array_size("_categories") > 0, F.array_join("_categories", ","))
+    listed = F.when(F.col("_categories") != "", F.col("_categories"))
     derived = {
         "session_id": F.get("session_ids", 0),
         "duration_s": rounded_seconds(elapsed),
@@ -147,19 +153,20 @@ def measure_flows(assignments: DataFrame, funnel: Funnel, **more: Column) -> Dat
     return flows.withColumns(derived).select(*FLOW_COLUMNS, "flusso_number", "block_start", "block_end", "n_days", *more)
 
 
-def build_flows(assignments: DataFrame, funnel: Funnel) -> DataFrame:
+def build_flows(assignments: DataFrame, funnel: Funnel, **more: Column) -> DataFrame:
     """The flows table: ``measure_flows`` and the measures that count each occurrence once.
 
     Those are ``n_occurrences``, their summed duration ``occurrence_ms``, and one struct per target with the time
     spent on its page, null for a flow that did not get there.
     """
-    on_page = {f"_on_{name}": F.col("step_index").isin(funnel.page_steps(step)) for name, step in funnel.targets.items()}
+    on_page = {f"_on_{name}": F.col("pagina") == funnel.page_of(step) for name, step in funnel.targets.items()}
     return measure_flows(
         mark_leaders(assignments, _leads=F.lit(True), **on_page),
         funnel,
         n_occurrences=F.count_if("_leads"),
         occurrence_ms=total(F.when(F.col("_leads"), F.col("duration"))),
         **{name: _page_budget(funnel, step, F.col(f"_on_{name}")) for name, step in funnel.targets.items()},
+        **more,
     )
 
 
@@ -180,9 +187,9 @@ def category_flags(assignments: DataFrame, funnel: Funnel) -> DataFrame:
     )
 
 
-def step_breakdown(assignments: DataFrame, funnel: Funnel) -> DataFrame:
+def step_breakdown(assignments: DataFrame) -> DataFrame:
     """One row per flow and step reached, with its page, label, first session and number of actions."""
-    steps = assignments.groupBy(*FLOW_KEY, "step_index").agg(
+    steps = assignments.groupBy(*FLOW_KEY, *STEP_FIELDS).agg(
         *named(
             step_start=F.min("start_time"),
             session_id=F.min_by("session_id", "action_no"),
@@ -194,7 +201,8 @@ def step_breakdown(assignments: DataFrame, funnel: Funnel) -> DataFrame:
         "step_index",
         *FLOW_KEY,
         F.min("step_start").over(Window.partitionBy(*FLOW_KEY)).alias("block_start"),
-        *named(pagina=step_page(funnel), step_label=step_label(funnel)),
+        "pagina",
+        "step_label",
         "session_id",
         "matched_actions",
     )
@@ -205,7 +213,7 @@ def step_dwell(assignments: DataFrame, **more: Column) -> DataFrame:
 
     The wait is negative where steps overlap or were revisited.
     """
-    steps = assignments.groupBy(*FLOW_KEY, "step_index", "step_label").agg(
+    steps = assignments.groupBy(*FLOW_KEY, *STEP_FIELDS).agg(
         flusso_id(), *named(n_actions=F.count("*"), step_start=F.min("start_time"), step_end=F.max("end_time"), **more)
     )
     next_start = F.lead("step_start").over(Window.partitionBy(*FLOW_KEY).orderBy("step_index"))

@@ -43,14 +43,12 @@ def has_any(steps: ColumnOrName, bits: int | Column) -> Column:
     return as_column(steps).bitwiseAND(bits) != 0
 
 
-def step_label(funnel: Funnel) -> Column:
-    """The label of the row's ``step_index``."""
-    return text_for("step_index", {step.index: step.label for step in funnel.steps})
-
-
-def step_page(funnel: Funnel) -> Column:
-    """The page of the row's ``step_index``."""
-    return text_for("step_index", {step.index: step.pagina for step in funnel.steps})
+def step_names(funnel: Funnel) -> dict[str, Column]:
+    """The ``step_label`` and ``pagina`` of the row's ``step_index``."""
+    return {
+        "step_label": text_for("step_index", {step.index: step.label for step in funnel.steps}),
+        "pagina": text_for("step_index", {step.index: step.pagina for step in funnel.steps}),
+    }
 
 
 def with_steps(actions: DataFrame, funnel: Funnel) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowloom.functions.columns import ColumnOrName, as_column, named
 from flowloom.functions.numbers import or_zero
 from flowloom.operators.ordered import before_here
+from flowloom.scratch import checkpointed
 
 REPORT_QUANTILES = {"median": 0.5, "p90": 0.9, "p95": 0.95}
 
@@ -37,6 +38,9 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, **s
         .agg(*named(n_rows=F.count("*"), **sums))
         .withColumns({"n": F.when(F.isnotnull("value"), F.col("n_rows")).otherwise(0), "_band": or_zero(band.cast("int"))})
     )
+    if sums:
+        # The two uses below would need different columns, and Spark would compute ``rows`` for each.
+        counts = checkpointed(counts)
     in_group = Window.partitionBy(*group_name)
     bands = (
         counts.groupBy(*group_name, "_band")

@@ -8,17 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowloom.functions.text import stripped_or_null
 from flowloom.funnel import Funnel
 from flowloom.operators.actions import normalize_actions, with_action_id
 from flowloom.operators.flows import build_flows, step_breakdown
-from flowloom.operators.matching import step_label
+from flowloom.operators.matching import step_names
 from flowloom.operators.segmentation import FLOW_KEY, assign_steps, flusso_id, heavy_users
 from flowloom.operators.skew import SLICE
 
 Matcher = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 """Takes normalised actions, each with an ``action_id``, and returns a step breakdown and assignments.
 
-Assignments need ``MATCHER_COLUMNS``. They may also have a ``step_label`` that overrides the funnel's.
+Assignments need ``MATCHER_COLUMNS``. They may also have a ``step_label`` and a ``pagina``, which override the
+funnel's unless blank and must be the same throughout a flow's step, and the flow's ``categorie_beni``.
 """
 
 MATCHER_COLUMNS = ("action_id", *FLOW_KEY, "action_no", "step_index")
@@ -38,8 +40,11 @@ def attach_actions(assignments: DataFrame, actions: DataFrame, funnel: Funnel) -
     missing = [name for name in MATCHER_COLUMNS if name not in assignments.columns]
     if missing:
         raise ValueError(f"the matcher's assignments lack columns: {', '.join(missing)}")
-    own_label = ["step_label"] if "step_label" in assignments.columns else []
-    labelled = assignments.select(*MATCHER_COLUMNS, F.coalesce(*own_label, step_label(funnel)).alias("step_label"))
+    names = [
+        (F.coalesce(stripped_or_null(name), default) if name in assignments.columns else default).alias(name)
+        for name, default in step_names(funnel).items()
+    ]
+    labelled = assignments.select(*MATCHER_COLUMNS, *names, *({"categorie_beni"} & set(assignments.columns)))
     joined = labelled.join(actions.drop(*FLOW_KEY), "action_id")
     return joined.withColumn("flusso_id", flusso_id()).drop("action_id")
 
@@ -54,7 +59,7 @@ def reconstruct_flows(
     """
     if matcher is None:
         matched = assign_steps(raw, funnel, across_days=across_days)
-        breakdown = step_breakdown(matched, funnel)
+        breakdown = step_breakdown(matched)
     elif across_days:
         raise ValueError("across_days applies to the built-in matcher only")
     else:

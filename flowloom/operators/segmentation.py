@@ -21,7 +21,7 @@ from flowloom.functions.identifiers import flow_id
 from flowloom.functions.numbers import or_zero
 from flowloom.funnel import Funnel
 from flowloom.operators.actions import conform_actions, dated, is_tagged, sequence_actions
-from flowloom.operators.matching import ENTRY_BIT, has_any, in_funnel, one_row_per_step, step_label
+from flowloom.operators.matching import ENTRY_BIT, has_any, in_funnel, one_row_per_step, step_names
 from flowloom.operators.ordered import before_here, up_to_here
 from flowloom.operators.skew import HeavyKeys, slice_columns
 
@@ -189,6 +189,4 @@ def assign_steps(
     """
     placed = place_actions(raw, funnel, across_days=across_days, heavy=heavy)
     in_flows = placed.where(F.isnotnull("flusso_number")).drop("steps")
-    return one_row_per_step(in_flows, funnel, "kept_steps").withColumns(
-        {"flusso_id": flusso_id(), "step_label": step_label(funnel)}
-    )
+    return one_row_per_step(in_flows, funnel, "kept_steps").withColumns({"flusso_id": flusso_id()} | step_names(funnel))

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 from flowloom.funnel import Funnel
 from flowloom.operators.actions import action_order
 from flowloom.operators.flows import step_breakdown
-from flowloom.operators.matching import in_funnel, one_row_per_step
+from flowloom.operators.matching import in_funnel, one_row_per_step, step_names
 from flowloom.operators.segmentation import USER_DAY
 from flowloom.operators.skew import SLICE, slice_columns
 from flowloom.schemas import INT, LONG, record, without
@@ -162,7 +162,7 @@ class SequentialMatcher:
         schema = record(without(ready.schema, "steps", "_start"), flusso_number=INT, action_no=INT, kept_steps=LONG)
         assigned = ready.mapInArrow(lambda batches: machine.assign(batches), schema)
         assignments = one_row_per_step(assigned, self.funnel, "kept_steps")
-        return step_breakdown(assignments, self.funnel), assignments
+        return step_breakdown(assignments.withColumns(step_names(self.funnel))), assignments
 
     @staticmethod
     def _slice_starts(matched: DataFrame, machine: _Machine, piece: list[str]) -> DataFrame:

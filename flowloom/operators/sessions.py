@@ -112,12 +112,17 @@ def session_day_windows(found: DataFrame) -> DataFrame:
     )
 
 
-def windowed_session_actions(raw: DataFrame, found: DataFrame) -> DataFrame:
-    """The distinct actions of located sessions that start inside the window of their session's ``window_day``."""
+def session_windows(found: DataFrame) -> DataFrame:
+    """Each located session with its ``window_day`` and that day's window."""
     one_row_per_day = F.broadcast(session_day_windows(found))
-    windows = found.join(one_row_per_day, "local_day").select(
+    return found.join(one_row_per_day, "local_day").select(
         "session_id", F.col("local_day").alias("window_day"), "window_start", "window_end"
     )
+
+
+def windowed_session_actions(raw: DataFrame, found: DataFrame) -> DataFrame:
+    """The distinct actions of located sessions that start inside the window of their session's ``window_day``."""
+    windows = session_windows(found)
     inside = (F.col("start_time") >= F.col("window_start")) & (F.col("start_time") < F.col("window_end"))
     return distinct_actions(heavy_sessions(raw).join(raw, windows, ["session_id"]).where(inside), ["window_day"])
 

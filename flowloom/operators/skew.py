@@ -24,6 +24,7 @@ DEFAULT_HEAVY_ROWS = 200_000
 # A key outside the heaviest 4096 holds less than one 4096th of the rows, so it cannot hold up a stage.
 MAX_HEAVY_KEYS = 4096
 MAX_RANGE_SLICES = 16_384
+SALTS = 1024
 
 # The column that cuts a group into consecutive pieces; ``operators.ordered`` looks for it.
 SLICE = "_slice"
@@ -87,6 +88,19 @@ class HeavyKeys:
         in_place = rows.where(heavy).join(F.broadcast(lookup.where(heavy)), list(on), how)
         return rows.where(~heavy).join(lookup, list(on), how).unionByName(in_place)
 
+    def salted_join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread: Sequence[str]) -> DataFrame:
+        """Like ``join``, but reads ``rows`` only once, which matters when they are costly to compute.
+
+        A heavy key's rows are dealt out by the columns ``spread``, in which they must differ, and its lookup rows
+        are repeated for each share.
+        """
+        if not self.values:
+            return rows.join(lookup, list(on), how)
+        shares = F.when(self.is_heavy(), SALTS).otherwise(1)
+        dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread), shares))
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+        return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
 
 def range_sliced(rows: DataFrame, column: str, like: DataFrame | None = None) -> DataFrame:
     """Cut all rows into slices of about equal size along a numeric, non-null column.

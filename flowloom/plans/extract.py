@@ -27,7 +27,7 @@ from flowloom.schemas import DAY_MANIFEST
 from flowloom.scratch import checkpointed
 from flowloom.sources.day_store import DayStore, count_by_day
 from flowloom.sources.table_api import TableApi
-from flowloom.sources.tables import DayTable, small_frame
+from flowloom.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -59,15 +59,23 @@ def _reusable_rows(staged: DataFrame, store: DayStore, wanted: DataFrame) -> Dat
     return distinct_actions(heavy_sessions(staged).join(rows, wanted, _SESSION_DAY, "left_semi"), ["local_day"])
 
 
-def _store_days(table: DayTable, rows: DataFrame, days: set[date], refresh: bool) -> dict[date, int]:
-    """Make ``rows`` the content of ``days`` and return how many each day now has."""
-    had_rows = days & set(table.days())
-    if had_rows:
-        rows = checkpointed(rows)
-        table.write_empty_days(had_rows - set(count_by_day(rows)))
-    write = table.rewrite_partitions if refresh else table.replace_partitions
-    write(rows)
-    return dict.fromkeys(days, 0) | count_by_day(table.read_days(days))
+def _with_origins(sessions: DataFrame, reused: DataFrame | None) -> DataFrame:
+    if reused is None:
+        return sessions.withColumn("origin", F.lit(FETCHED))
+    in_chunks = reused.select(*_SESSION_DAY, F.lit(STAGED).alias("origin")).distinct()
+    return sessions.join(in_chunks, _SESSION_DAY, "left").fillna(FETCHED, "origin")
+
+
+def _record(store: DayStore, windows: Mapping[date, TimeRange], prefixes: Sequence[str], **rows: dict[date, int]) -> None:
+    """Append one manifest entry per day and kind of extract, all in one file."""
+    queries, now = {DISCOVERY: json.dumps({"prefixes": sorted(prefixes)})}, datetime.now(UTC)
+    entries = [
+        (day, kind, SOURCE_MARK, queries.get(kind), window.start_ms, window.end_ms, counts.get(day, 0), now)
+        for day, window in windows.items()
+        for kind, counts in rows.items()
+    ]
+    manifest = small_frame(store.spark, entries, DAY_MANIFEST)
+    store.manifest.append(manifest.withColumn("query_fingerprint", query_fingerprint("query_fingerprint")))
 
 
 def _extract(
@@ -78,30 +86,22 @@ def _extract(
     staged: DataFrame | None,
     refresh: bool,
 ) -> None:
-    days = set(windows)
     rows = _read_source(source, store, windows)
-    sessions = discover_sessions(rows, prefixes).withColumn("origin", F.lit(FETCHED))
-    if staged is not None:
-        reused = checkpointed(_reusable_rows(staged, store, sessions))
-        origins = sessions.unionByName(reused.select(*_SESSION_DAY, F.lit(STAGED).alias("origin")))
-        is_staged = F.bool_or(F.col("origin") == STAGED)
-        sessions = origins.groupBy(_SESSION_DAY).agg(F.when(is_staged, STAGED).otherwise(FETCHED).alias("origin"))
-    counts = {DISCOVERY: _store_days(store.discovery, sessions, days, refresh=False)}
-
-    actions = session_actions(rows, store.discovery.read_days(days).where(F.col("origin") == FETCHED))
-    if staged is not None:
-        actions = actions.unionByName(reused)
-    counts[ACTIONS] = _store_days(store.actions, actions, days, refresh)
-
-    query, now = json.dumps({"prefixes": sorted(prefixes)}), datetime.now(UTC)
-    entries = [
-        (day, kind, SOURCE_MARK, query if kind == DISCOVERY else None, window.start_ms, window.end_ms, rows_of[day], now)
-        for day, window in windows.items()
-        for kind, rows_of in counts.items()
-    ]
-    manifest = small_frame(store.spark, entries, DAY_MANIFEST)
-    store.manifest.append(manifest.withColumn("query_fingerprint", query_fingerprint("query_fingerprint")))
-    log.info("extracted %d actions on %d days", sum(counts[ACTIONS].values()), len(days))
+    wanted = checkpointed(discover_sessions(rows, prefixes))
+    discovered = count_by_day(wanted)
+    reused = None if staged is None else checkpointed(_reusable_rows(staged, store, wanted))
+    store.discovery.replace_partitions(_with_origins(wanted, reused))
+
+    actions = session_actions(rows, store.discovery.read_days(discovered).where(F.col("origin") == FETCHED))
+    # The manifest still vouches for a day that is being refreshed, so its swap must survive a stop.
+    write = store.actions.rewrite_partitions if refresh else store.actions.replace_partitions
+    write(actions if reused is None else actions.unionByName(reused))
+    for table in (store.discovery, store.actions):
+        table.write_empty_days(windows.keys() - discovered.keys())
+
+    stored = count_by_day(store.actions.read_days(discovered))
+    _record(store, windows, prefixes, **{DISCOVERY: discovered, ACTIONS: stored})
+    log.info("extracted %d actions on %d days", sum(stored.values()), len(windows))
 
 
 def extract_days(

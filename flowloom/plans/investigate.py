@@ -13,10 +13,12 @@ from flowloom.funnel import Funnel
 from flowloom.operators.flows import outcome_totals
 from flowloom.operators.reconstruction import FlowTables
 from flowloom.operators.segmentation import assign_steps
-from flowloom.operators.sessions import lookup_sessions, missing_sessions, windowed_session_actions
+from flowloom.operators.sessions import lookup_sessions, missing_sessions, session_windows, windowed_session_actions
+from flowloom.plans.extract import Source
 from flowloom.sources.files import Folder
 from flowloom.sources.flow_tables import write_flow_tables
 from flowloom.sources.id_lists import NoSessionsError, parse_id_list
+from flowloom.sources.table_api import TableApi
 from flowloom.sources.tables import read_actions, write_table
 
 
@@ -28,12 +30,13 @@ class Investigation:
     summary: dict
 
 
-def _stored_actions(raw: DataFrame, found: DataFrame, checksum: int, output: Folder, force: bool) -> DataFrame:
+def _stored_actions(source: Source, found: DataFrame, checksum: int, output: Folder, force: bool) -> DataFrame:
     """The sessions' actions, fetched unless the stored ones are for the very same sessions."""
     note, folder = output / "actions.json", output / "actions"
     if not force and note.read_json().get("sessions_checksum") == checksum:
-        return read_actions(raw.sparkSession, folder.path)
+        return read_actions(found.sparkSession, folder.path)
     note.write_json({})
+    raw = source.fetch_sessions(session_windows(found)) if isinstance(source, TableApi) else source
     actions = write_table(windowed_session_actions(raw, found), folder)
     note.write_json({"sessions_checksum": checksum})
     return actions
@@ -42,7 +45,7 @@ def _stored_actions(raw: DataFrame, found: DataFrame, checksum: int, output: Fol
 def investigate_sessions(
     id_lines: DataFrame,
     sessions: DataFrame,
-    raw: DataFrame,
+    source: Source,
     time_range: TimeRange,
     output_dir: str,
     funnel: Funnel,
@@ -55,7 +58,7 @@ def investigate_sessions(
     Use ``TimeRange.last_days`` for a range that ends now. A rerun reuses the written actions unless ``force`` is
     set. Raises ``NoSessionsError`` if no listed session is found.
     """
-    output = Folder(raw.sparkSession, output_dir)
+    output = Folder(sessions.sparkSession, output_dir)
     ids = parse_id_list(id_lines, extra_ids)
     found = write_table(lookup_sessions(ids, sessions, time_range, funnel.zone), output / "sessions")
     missing = write_table(missing_sessions(ids, sessions, found), output / "missing_sessions").count()
@@ -63,7 +66,7 @@ def investigate_sessions(
     if not n_found:
         raise NoSessionsError(f"none of the {missing} listed sessions was found in the range")
 
-    actions = _stored_actions(raw, found, checksum, output, force)
+    actions = _stored_actions(source, found, checksum, output, force)
     tables = write_flow_tables(assign_steps(actions, funnel, across_days=True), funnel, output_dir)
     summary = {
         "requested_sessions": n_found + missing,

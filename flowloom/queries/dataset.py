@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from functools import cached_property
 from zoneinfo import ZoneInfo
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.days import DEFAULT_ZONE, TimeRange
 from flowloom.funnel import Funnel
-from flowloom.operators.catalog import load_funnel
+from flowloom.operators.catalog import load_categories, load_funnel
 from flowloom.operators.segmentation import assign_steps
 from flowloom.plans.extract import whole_days_of
 from flowloom.schemas import TABLES
@@ -59,7 +60,7 @@ class Dataset:
     @cached_property
     def funnel_with_goods(self) -> Funnel:
         """The funnel with its goods categories."""
-        return load_funnel(self.table("funnel_steps"), self.table("category_keywords"))
+        return replace(self.funnel, categories=load_categories(self.table("category_keywords")))
 
     @cached_property
     def assignments(self) -> DataFrame:

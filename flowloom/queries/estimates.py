@@ -9,7 +9,6 @@ from flowloom.models import clusters, completion, durations, forecast, next_acti
 from flowloom.operators.actions import timed_actions
 from flowloom.operators.flows import flow_outcomes, measure_flows
 from flowloom.operators.matching import match_steps
-from flowloom.operators.segmentation import assign_steps
 from flowloom.queries.dataset import FIRST_SCORED_DAY, Dataset
 
 
@@ -37,8 +36,8 @@ def sampled_funnel_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_flow_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each attempt of the last week, the chance at its first action that it would be completed."""
     data = Dataset(spark, data_dir)
-    assignments = assign_steps(data.raw, data.funnel)
-    return completion.predict_completion(assignments, data.funnel, FIRST_SCORED_DAY, data.workspace.path("model")).rows
+    output_dir = data.workspace.path("model")
+    return completion.predict_completion(data.assignments, data.funnel, FIRST_SCORED_DAY, output_dir).rows
 
 
 def predict_next_action(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.functions.columns import named
-from flowloom.operators import fetch_windows, manifests
+from flowloom.operators import actions, fetch_windows, manifests
 from flowloom.operators.actions import action_totals, dated, distinct_actions
 from flowloom.plans import intake, maintenance
 from flowloom.plans.build import extract_and_build
@@ -95,6 +95,12 @@ def compact_staged_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact_chunks(staged, manifest, data.workspace.path("chunks"))
 
 
+def merge_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct action that is known, from the deliveries and the staged chunks together."""
+    data = Dataset(spark, data_dir)
+    return actions.merge_chunks(data.raw, data.table("staged_actions"))
+
+
 def load_cached_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's totals from its best stored tier: the consolidated extract, else staged chunks."""
     data = Dataset(spark, data_dir)

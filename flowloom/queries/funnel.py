@@ -62,6 +62,12 @@ def retries_until_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.retries_until_completion(data.assignments, data.funnel)
 
 
+def hourly_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts that start in each local hour, with all 24 hours of every day that has one."""
+    data = Dataset(spark, data_dir)
+    return load.hourly_flow_counts(flow_outcomes(data.assignments, data.funnel), data.funnel.zone)
+
+
 def peak_concurrent_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's greatest number of attempts open at the same time."""
     data = Dataset(spark, data_dir)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from flowloom.analytics import timings
 from flowloom.functions.columns import named
 from flowloom.operators.flows import step_dwell
-from flowloom.operators.segmentation import assign_steps
 from flowloom.plans.report import write_metrics_report, write_traces
 from flowloom.queries.dataset import Dataset
 from flowloom.sources.flow_tables import write_flow_tables
@@ -20,6 +19,16 @@ def step_dwell_and_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.select("flusso_id", "step_index", "n_actions", "step_start", "step_end", "dwell_s", "wait_to_next_step_s")
 
 
+def action_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every assignment as reports show it: ISO times, seconds and milliseconds, and error counts without nulls."""
+    return Dataset(spark, data_dir).assignments.select("flusso_id", "step_index", *timings.action_record())
+
+
+def stats_by_action_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact statistics of the four timings for each type of funnel action."""
+    return timings.action_statistics(Dataset(spark, data_dir).assignments, "action_type")
+
+
 def top_action_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 funnel action keys with the highest mean duration."""
     return timings.top_action_keys(Dataset(spark, data_dir).assignments)
@@ -39,7 +48,7 @@ def action_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flow tables and write the timing report from them; returns the report's statistics."""
     data = Dataset(spark, data_dir)
     funnel, tables_dir = data.funnel_with_goods, data.workspace.path("tables")
-    write_flow_tables(assign_steps(data.raw, funnel), funnel, tables_dir)
+    write_flow_tables(data.assignments, funnel, tables_dir)
     return write_metrics_report(spark, tables_dir, data.workspace.path("report"), funnel)
 
 

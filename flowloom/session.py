@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Long-running streams would otherwise keep every batch's checkpoints.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat the same stages; these two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
-def build_session(name: str = "flowloom", cores: int | None = None, **settings: str) -> SparkSession:
+def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on ``cores`` local cores or, without them, on the cluster that ``spark-submit`` names.
 
     No result depends on these settings, so any other session serves as well.
     """
-    builder = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
+    builder = SparkSession.builder.appName("flowloom").config(map=SESSION_SETTINGS)
     if cores:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
-    return builder.config(map=settings).getOrCreate()
+    return builder.config(map=dict(settings or {})).getOrCreate()
