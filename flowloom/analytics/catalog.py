@@ -16,9 +16,8 @@ from flowloom.operators.segmentation import USER_DAY, assign_steps, heavy_users,
 
 def catalog_coverage(raw: DataFrame, funnel: Funnel) -> DataFrame:
     """Per action key, how many actions are ``unmatched``, ``before_entry``, ``assigned`` or dropped ``repeats``."""
-    fate = (
-        F.when(F.isnull("flusso_number"), "before_entry").when(F.col("kept_steps") != 0, "assigned").otherwise("repeats")
-    )
+    in_flow = F.when(F.col("kept_steps") != 0, "assigned").otherwise("repeats")
+    fate = F.when(F.isnull("flusso_number"), "before_entry").otherwise(in_flow)
     matched = place_actions(raw, funnel).select("action_key", "user_id", fate.alias("fate"))
     unmatched = timed_actions(with_steps(raw, funnel).where(F.col("steps") == 0), funnel.zone)
     fates = ("unmatched", "before_entry", "assigned", "repeats")

@@ -171,6 +171,8 @@ def step_latency_regressions(
     days_before = Window.partitionBy("step_index").orderBy(F.unix_date("local_day")).rangeBetween(-lookback_days, -1)
     baseline_days = F.count("*").over(days_before).cast("int")
     baseline = F.when(baseline_days >= least_days, F.percentile("p95_server_ms", 0.5).over(days_before))
-    return daily.select(
-        "local_day", "step_index", "n_values", "p95_server_ms", *named(baseline_days=baseline_days, baseline_ms=baseline)
-    ).withColumn("regressed", F.coalesce(F.col("p95_server_ms") > factor * F.col("baseline_ms"), F.lit(False)))
+    return (
+        daily.select("local_day", "step_index", "n_values", "p95_server_ms")
+        .withColumns({"baseline_days": baseline_days, "baseline_ms": baseline})
+        .withColumn("regressed", F.coalesce(F.col("p95_server_ms") > factor * F.col("baseline_ms"), F.lit(False)))
+    )

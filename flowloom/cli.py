@@ -12,8 +12,7 @@ from pyspark.sql import SparkSession
 
 from flowloom.days import TimeRange, as_instant
 from flowloom.installation import Installation
-from flowloom.operators.flows import outcome_totals
-from flowloom.plans.build import build_flow_tables, extract_and_build
+from flowloom.plans.build import Build, build_flow_tables, extract_and_build
 from flowloom.plans.daily import DailyJob
 from flowloom.plans.export import export_events, export_hourly_events
 from flowloom.plans.extract import extract_days
@@ -31,21 +30,22 @@ def _listed(rows: Sequence) -> list[dict]:
     return [row._asdict() for row in rows]
 
 
+def _built(build: Build) -> dict:
+    return {"days": [row.asDict() for row in build.day_totals().orderBy("local_day").collect()]}
+
+
 def _extract(site: Installation, options: Options) -> dict:
     """Extract a range into the day store and, with an output folder, build its flow tables."""
     what = (site.source, site.store, TimeRange.between(options.start, options.end), site.prefixes)
     if not options.output:
         return {"fetched": extract_days(*what, force=options.force)}
-    totals = extract_and_build(*what, options.output, site.funnel, force=options.force)
-    return {"days": [row.asDict() for row in sorted(totals.collect())]}
+    return _built(extract_and_build(*what, options.output, site.funnel, force=options.force))
 
 
 def _build(site: Installation, options: Options) -> dict:
     """Write the flow, matched-action and step tables of some actions."""
-    built = build_flow_tables(
-        site.spark, options.actions, options.output, site.funnel, day=options.day, across_days=options.across_days
-    )
-    return outcome_totals(built.tables.flows).first().asDict() | {"untagged_actions": built.untagged_actions}
+    what = (site.spark, options.actions, options.output, site.funnel)
+    return _built(build_flow_tables(*what, day=options.day, across_days=options.across_days))
 
 
 def _export(site: Installation, options: Options) -> dict:
@@ -155,7 +155,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         summary = options.run(Installation(spark or build_session(), options.settings), options)
     except ShippingStopped as stop:
         summary = {"error": str(stop), "days": _listed(stop.results)}
-    except (ValueError, FileNotFoundError, NoSessionsError) as problem:
+    except (ValueError, FileExistsError, FileNotFoundError, NoSessionsError) as problem:
         summary = {"error": str(problem)}
     print(json.dumps(summary, indent=2, default=str))
     return 1 if "error" in summary else 0

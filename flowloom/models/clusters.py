@@ -18,14 +18,20 @@ FEATURES = tuple(f"z_{name}" for name in ("max_step", *_SKEWED_FEATURES))
 
 def standardised_features(flows: DataFrame) -> DataFrame:
     """Add ``FEATURES``: the highest step and the logarithms of size, times and errors, as standard scores."""
-    values = [F.col("max_step").cast("double"), *(F.log1p(F.greatest(name, F.lit(0))) for name in _SKEWED_FEATURES)]
+    values = {f"z_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in _SKEWED_FEATURES}
+    described = flows.select("flusso_id", "max_step", "n_actions", "completed", *named(**values))
     # A fixed layout makes the seeded choice of starting centres repeatable.
     tasks = flows.sparkSession.sparkContext.defaultParallelism
-    described = flows.select("flusso_id", "max_step", "n_actions", "completed", *named(**dict(zip(FEATURES, values))))
     described = checkpointed(described.repartition(tasks, "flusso_id").sortWithinPartitions("flusso_id"))
-    moments = described.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
-    scores = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments)]
-    return described.withColumns(dict(zip(FEATURES, scores)))
+    described = described.withColumn("z_max_step", F.col("max_step").cast("double"))
+
+    moments = [F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in FEATURES]
+    return described.withColumns(
+        {
+            name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
+            for name, (mean, spread) in zip(FEATURES, described.agg(*moments).first(), strict=True)
+        }
+    )
 
 
 def cluster_flows(flows: DataFrame, output_dir: str, clusters: int = 5, starts: int = 2) -> DataFrame:
@@ -37,7 +43,8 @@ def cluster_flows(flows: DataFrame, output_dir: str, clusters: int = 5, starts:
     if points.select(*FEATURES).distinct().limit(2).count() < 2:
         grouped = points.withColumn("cluster_no", F.lit(0))
     else:
-        tries = [KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_no").fit(points) for seed in range(starts)]
+        learner = KMeans(k=clusters, tol=0.01, predictionCol="cluster_no")
+        tries = [learner.setSeed(seed).fit(points) for seed in range(starts)]
         grouped = min(tries, key=lambda model: round(model.summary.trainingCost, 3)).transform(points)
     summary = grouped.groupBy("cluster_no").agg(
         F.struct(*[F.avg(name).alias(name) for name in FEATURES]).alias("centre"),

@@ -31,7 +31,7 @@ class Scored:
 
 def reported(rows: DataFrame, metrics: dict, output_dir: str) -> Scored:
     """Write and log the metrics of ``rows``."""
-    (Folder(rows.sparkSession, output_dir) / "metrics.json").write_json(metrics)
+    (Folder(rows.sparkSession, output_dir) / "metrics.json").claim().write_json(metrics)
     log.info("model metrics: %s", metrics)
     return Scored(rows, metrics)
 
@@ -39,6 +39,6 @@ def reported(rows: DataFrame, metrics: dict, output_dir: str) -> Scored:
 def fit_hashed(training: DataFrame, features: Sequence[str], estimator: Estimator, output_dir: str) -> PipelineModel:
     """Fit ``estimator`` on hashed columns, of which nulls are skipped, and return the saved model, reloaded."""
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    path = (Folder(training.sparkSession, output_dir) / "model").path
+    path = (Folder(training.sparkSession, output_dir) / "model").claim().path
     Pipeline(stages=[hasher, estimator]).fit(training).write().overwrite().save(path)
     return PipelineModel.load(path)

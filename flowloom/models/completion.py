@@ -40,8 +40,8 @@ def opening_features(assignments: DataFrame, funnel: Funnel) -> DataFrame:
 def area_under_roc(scored: DataFrame, score: str, label: str) -> float | None:
     """The exact chance that a positive row scores above a negative one, ties as half; ``None`` without both."""
     ranked = ranked_values(scored, [], score, positives=F.count_if(label))
-    middle_rank = F.col("n_below") + (F.col("n") + 1) / 2
-    rank_sum, positives, rows = ranked.agg(total(middle_rank * F.col("positives")), total("positives"), total("n")).first()
+    rank_sums = (F.col("n_below") + (F.col("n") + 1) / 2) * F.col("positives")
+    rank_sum, positives, rows = ranked.agg(total(rank_sums), total("positives"), total("n")).first()
     pairs = positives * (rows - positives)
     return (rank_sum - positives * (positives + 1) / 2) / pairs if pairs else None
 

@@ -27,7 +27,9 @@ def _log_error(expected: Column) -> Column:
     return F.avg(F.abs(F.log(F.col("duration") / expected)))
 
 
-def learn_duration_baseline(raw: DataFrame, first_scored_day: date, output_dir: str, zone: str = DEFAULT_ZONE) -> Scored:
+def learn_duration_baseline(
+    raw: DataFrame, first_scored_day: date, output_dir: str, zone: str = DEFAULT_ZONE
+) -> Scored:
     """Learn from the actions before a day, and give each later one its ``expected_ms`` and ``is_slow``.
 
     The model is linear in the logarithm of the duration, so a browser or an hour scales all actions alike.

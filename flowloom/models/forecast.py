@@ -41,6 +41,7 @@ def forecast_hourly_flows(flows: DataFrame, first_day: date, output_dir: str, zo
     counts = checkpointed(hourly_flow_counts(flows, zone).select("local_day", "local_hour", "n_flussi"))
     last_day = first_day + timedelta(days=days - 1)
     is_past = F.col("local_day") < first_day
+    # From here on there are 24 rows a day, however many flows they count.
     hours = (
         counts.unionByName(every_hour(day_spine(flows.sparkSession, first_day, last_day)), allowMissingColumns=True)
         .coalesce(1)

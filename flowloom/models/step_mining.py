@@ -62,9 +62,8 @@ def suggest_funnel_steps(
     support = stops.groupBy("family").agg(F.sum("sessions").alias("support"))
     onward = F.posexplode(F.slice("route", F.col("place") + 1, F.array_size("route"))).alias("distance", "family")
     # Sessions that resume an attempt reach late steps early, which would pull a mean forward; it only breaks ties.
-    typical_distance = F.struct(
-        F.percentile("distance", 0.5, F.col("sessions")), F.sum(F.col("distance") * F.col("sessions")) / F.sum("sessions")
-    )
+    mean_distance = F.sum(F.col("distance") * F.col("sessions")) / F.sum("sessions")
+    typical_distance = F.struct(F.percentile("distance", 0.5, F.col("sessions")), mean_distance)
     dependants = (
         stops.where(F.col("family").startswith(PAGE_LOAD))
         .select(F.col("family").alias("entry"), "sessions", onward)

@@ -46,10 +46,11 @@ def _with_blocks(moves: DataFrame, block_states: int, workspace: Workspace) -> D
     states = moves.groupBy("state").agg(*named(visits=F.sum("n"), first_seen=F.min("first_seen")))
     if states.count() <= block_states:
         return moves.withColumns({"block": F.lit(0), "stays": F.isnotnull("next_state")})
-    busiest = F.broadcast(states.orderBy(F.desc("visits"), "state").limit(block_states).select("state", F.lit(0).alias("busy")))
+    busiest = states.orderBy(F.desc("visits"), "state").limit(block_states).select("state", F.lit(0).alias("busy"))
     numbered = with_row_number(range_sliced(states, "first_seen"), [], ["first_seen", "state"], "place")
     block = F.coalesce("busy", F.ceil(F.col("place") / max(block_states // 4, 1)))
-    blocks = workspace.keep(numbered.join(busiest, "state", "left").select("state", block.alias("block")), "blocks")
+    dealt = numbered.join(F.broadcast(busiest), "state", "left")
+    blocks = workspace.keep(dealt.select("state", block.alias("block")), "blocks")
     placed = HeavyKeys.find(moves, "state").join(moves, blocks, ["state"])
     targets = blocks.toDF("next_state", "next_block")
     placed = HeavyKeys.find(moves, "next_state").join(placed, targets, ["next_state"], "left")
@@ -93,8 +94,8 @@ def absorption(moves: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
             .groupBy("state")
             .agg(F.struct(*[F.sum(n * F.col(name)).alias(name) for name in _UNKNOWNS]).alias("outside"))
         )
-        known = equations.join(outside, "state", "left")
-        known = known.withColumns({name: F.col(name) + or_zero(f"outside.{name}") for name in _UNKNOWNS}).drop("outside")
+        right_sides = {name: F.col(name) + or_zero(f"outside.{name}") for name in _UNKNOWNS}
+        known = equations.join(outside, "state", "left").withColumns(right_sides).drop("outside")
         decided_before = decided
     chance = F.least(F.greatest("won", F.lit(0.0)), F.lit(1.0))
     return solution.select("state", "visits", *named(won=chance, moves=F.greatest("moves", F.lit(1.0))))

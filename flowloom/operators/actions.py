@@ -150,12 +150,16 @@ def sequence_actions(
     # Null and empty text sort alike once cleaned, but they make different actions.
     was_null = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(_NEVER_NULL_TEXT))
     actions = heavy.sliced(_with_day_and_filled_text(timed.withColumn("_was_null", was_null), zone))
-    in_order = Window.partitionBy(*keys, *slice_columns(actions)).orderBy(*action_order(actions), "_was_null")
-    numbered = actions.withColumns(
+    piece = [*keys, *slice_columns(actions)]
+    # Packed into one struct, the tie-breaking columns pass through the sort and the window as a single block of bytes.
+    ties = F.struct(*(name for name in action_order(actions)[1:] if name not in keys), "_was_null")
+    in_order = Window.partitionBy(*piece).orderBy("start_time", "_ties")
+    numbered = actions.select(*piece, "start_time", ties.alias("_ties"), *carry).withColumns(
         {"position": F.row_number().over(in_order), "_rank": F.rank().over(in_order)}
         | {name: F.lag(value).over(in_order) for name, value in lagged.items()}
     )
-    return _with_derived(numbered.where("position = _rank").drop("_rank", "_was_null"))
+    first_copies = numbered.where("position = _rank").select("*", "_ties.*")
+    return _with_derived(first_copies.drop("_rank", "_ties", "_was_null"))
 
 
 def action_timeline(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.columns import named
@@ -56,7 +56,7 @@ def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     return HeavyKeys.find(edges, "node").join(edges, least, ["node"])
 
 
-def _edge(node: str, parent: str):
+def _edge(node: str, parent: str) -> Column:
     return F.struct(*named(node=F.col(node), parent=F.col(parent)))
 
 
@@ -72,6 +72,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _only_stars(edges: DataFrame) -> bool:
+    """True when no node has two parents and no parent has one of its own."""
     parents = F.explode(F.array(_edge("node", "parent"), _edge("parent", "parent"))).alias("edge")
     spread = edges.select(parents).groupBy("edge.node").agg((F.min("edge.parent") < F.max("edge.parent")).alias("torn"))
     return spread.where("torn").isEmpty()

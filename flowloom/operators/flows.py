@@ -124,19 +124,17 @@ def measure_flows(assignments: DataFrame, funnel: Funnel, **more: Column) -> Dat
         categories = F.min_by("categorie_beni", F.when(F.isnotnull("categorie_beni"), F.col("step_index")))
     else:
         categories = F.array_join(_touched_categories(funnel), ",")
-    flows = flow_outcomes(
-        assignments,
-        funnel,
-        session_ids=F.sort_array(F.collect_set("session_id")),
-        n_unique_actions=count_distinct(assignments, "action_key"),
-        n_steps=F.array_size(F.collect_set("step_index")),
-        n_days=F.array_size(F.collect_set(local_day("start_time", funnel.zone))),
-        request_errors=total("request_error_count"),
-        js_errors=total("javascript_error_count"),
-        _active_ms=total("duration"),
-        _categories=categories,
-        **more,
-    )
+    aggregates = {
+        "session_ids": F.sort_array(F.collect_set("session_id")),
+        "n_unique_actions": count_distinct(assignments, "action_key"),
+        "n_steps": F.array_size(F.collect_set("step_index")),
+        "n_days": F.array_size(F.collect_set(local_day("start_time", funnel.zone))),
+        "request_errors": total("request_error_count"),
+        "js_errors": total("javascript_error_count"),
+        "_active_ms": total("duration"),
+        "_categories": categories,
+    }
+    flows = flow_outcomes(assignments, funnel, **aggregates | more)
     elapsed = F.col("block_end") - F.col("block_start")
     errors = F.col("request_errors") + F.col("js_errors")
     listed = F.when(F.col("_categories") != "", F.col("_categories"))
@@ -150,7 +148,8 @@ def measure_flows(assignments: DataFrame, funnel: Funnel, **more: Column) -> Dat
         "has_error": errors > 0,
         "categorie_beni": listed.otherwise(funnel.default_category),
     }
-    return flows.withColumns(derived).select(*FLOW_COLUMNS, "flusso_number", "block_start", "block_end", "n_days", *more)
+    others = [name for name in flows.columns if name not in FLOW_COLUMNS and not name.startswith("_")]
+    return flows.withColumns(derived).select(*FLOW_COLUMNS, *others)
 
 
 def build_flows(assignments: DataFrame, funnel: Funnel, **more: Column) -> DataFrame:

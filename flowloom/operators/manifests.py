@@ -120,7 +120,10 @@ def audit_chunks(staged: DataFrame, chunk_manifest: DataFrame) -> DataFrame:
     return counted.join(chunk_manifest, "chunk_id", "full").select(
         "chunk_id",
         *named(
-            stored_rows=stored, distinct_rows=or_zero("distinct_rows"), declared_rows=F.col("row_count"), verdict=verdict
+            stored_rows=stored,
+            distinct_rows=or_zero("distinct_rows"),
+            declared_rows=F.col("row_count"),
+            verdict=verdict,
         ),
     )
 

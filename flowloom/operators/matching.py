@@ -54,12 +54,13 @@ def step_names(funnel: Funnel) -> dict[str, Column]:
 def with_steps(actions: DataFrame, funnel: Funnel) -> DataFrame:
     """Add ``steps``, the set of steps that each row matches by name and URL; 0 is the empty set."""
     named_rows = conform_actions(actions).withColumn(_NAME, folded("action_name"))
-    return named_rows.withColumn("steps", _matched_bits(funnel)).drop(_NAME)
+    matched = named_rows.withColumn("steps", _matched_bits(funnel)).drop(_NAME)
+    return matched.withColumn("steps", evaluated_once(F.col("steps")))
 
 
 def in_funnel(raw: DataFrame, funnel: Funnel) -> DataFrame:
     """The rows that match a step, with their ``steps``."""
-    return with_steps(raw, funnel).withColumn("steps", evaluated_once(F.col("steps"))).where("steps != 0")
+    return with_steps(raw, funnel).where("steps != 0")
 
 
 def one_row_per_step(actions: DataFrame, funnel: Funnel, steps: str = "steps") -> DataFrame:

@@ -22,7 +22,8 @@ def _occurrence(assignments: DataFrame) -> WindowSpec:
 def mark_leaders(assignments: DataFrame, **among: Column) -> DataFrame:
     """Add, per named condition, whether the assignment stands for its occurrence among those that meet it."""
     so_far = up_to_here(_occurrence(assignments))
-    return assignments.withColumns({name: meets & (F.count_if(meets).over(so_far) == 1) for name, meets in among.items()})
+    marks = {name: meets & (F.count_if(meets).over(so_far) == 1) for name, meets in among.items()}
+    return assignments.withColumns(marks)
 
 
 def number_occurrences(assignments: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.columns import ColumnOrName, as_column
 from flowloom.functions.numbers import or_zero
-from flowloom.operators.skew import SLICE, slice_columns
+from flowloom.operators.skew import SLICE, is_split, slice_columns
 
 
 def up_to_here(window: WindowSpec) -> WindowSpec:
@@ -37,11 +37,12 @@ def with_running_total(
         return summed
     earlier_slices = before_here(Window.partitionBy(*keys).orderBy(SLICE))
     offsets = (
-        rows.groupBy(*piece)
+        rows.where(is_split())
+        .groupBy(*piece)
         .agg(F.sum(amount).alias("_amount"))
-        .select(*piece, or_zero(F.sum("_amount").over(earlier_slices)).alias("_offset"))
+        .select(*piece, F.sum("_amount").over(earlier_slices).alias("_offset"))
     )
-    return summed.join(offsets, piece).withColumn(name, F.col(name) + F.col("_offset")).drop("_offset")
+    return summed.join(offsets, piece, "left").withColumn(name, F.col(name) + or_zero("_offset")).drop("_offset")
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -75,8 +76,8 @@ def _with_neighbour(
     marked = rows.withColumns(
         {"_near": F.lead(boxed, offset).over(in_piece), "_inner": F.lead(F.lit(True), -offset).over(in_piece)}
     )
-    edges = marked.where(F.col("_inner").isNull()).select(
+    edges = marked.where(is_split() & F.isnull("_inner")).select(
         *piece, F.lead(boxed, offset).over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_far")
     )
-    joined = marked.join(edges, piece)
+    joined = marked.join(edges, piece, "left")
     return joined.withColumn(name, F.coalesce("_near", "_far")["value"]).drop("_near", "_inner", "_far")

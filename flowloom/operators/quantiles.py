@@ -20,6 +20,7 @@ REPORT_QUANTILES = {"median": 0.5, "p90": 0.9, "p95": 0.95}
 
 # Bands are 1% wide, so all 64-bit integers fall into fewer than 9000 of them.
 _BANDS_PER_E_FOLD = 100
+_LAST_E_FOLD = 44
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, **sums: Column) -> DataFrame:
@@ -32,11 +33,12 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, **s
     # Struct keys compare nulls as equal, so groups with null keys survive the join.
     group = [F.struct(*keys).alias("_group")] if keys else []
     group_name = ["_group"] if keys else []
-    band = F.signum("value") * F.floor(F.log1p(F.abs("value")) * _BANDS_PER_E_FOLD)
+    magnitude = F.least(F.log1p(F.abs("value")), F.lit(_LAST_E_FOLD))
+    band = or_zero((F.signum("value") * magnitude * _BANDS_PER_E_FOLD).cast("int"))
     counts = (
         rows.groupBy(*group, as_column(value).alias("value"))
         .agg(*named(n_rows=F.count("*"), **sums))
-        .withColumns({"n": F.when(F.isnotnull("value"), F.col("n_rows")).otherwise(0), "_band": or_zero(band.cast("int"))})
+        .withColumns({"n": F.when(F.isnotnull("value"), F.col("n_rows")).otherwise(0), "_band": band})
     )
     if sums:
         # The two uses below would need different columns, and Spark would compute ``rows`` for each.

@@ -23,7 +23,7 @@ from flowloom.funnel import Funnel
 from flowloom.operators.actions import conform_actions, dated, is_tagged, sequence_actions
 from flowloom.operators.matching import ENTRY_BIT, has_any, in_funnel, one_row_per_step, step_names
 from flowloom.operators.ordered import before_here, up_to_here
-from flowloom.operators.skew import HeavyKeys, slice_columns
+from flowloom.operators.skew import HeavyKeys, is_split, slice_columns
 
 USER_DAY = ("user_id", "local_day")
 
@@ -149,11 +149,13 @@ def segment_flows(matched: DataFrame, funnel: Funnel, across_days: bool = False)
     if piece == scope:
         placed = cut.withColumns({"flusso_number": F.nullif("_segment", F.lit(0)), "action_no": kept_so_far})
     else:
-        links = _chain_pieces(_summarise_pieces(cut, funnel, piece), funnel, piece, scope)
+        linked = cut if across_days else cut.where(is_split())
+        links = _chain_pieces(_summarise_pieces(linked, funnel, piece), funnel, piece, scope)
         is_new = F.col("_segment") > F.col("_head")
         inherited = F.when(~is_new, F.col("_inherited"))
         placed = (
-            cut.join(links, piece)
+            cut.join(links, piece, "left")
+            .fillna(0, ["_head", "_shift"])
             .withColumn("kept_steps", _less("kept_steps", inherited["spent"]))
             .withColumns(
                 {
@@ -176,7 +178,8 @@ def place_actions(
     A caller who already knows the ``heavy`` users can spare the count.
     """
     heavy = heavy or heavy_users(raw, funnel.zone)
-    matched = sequence_actions(in_funnel(raw, funnel), USER_DAY, heavy, funnel.zone, ["steps"], previous_steps=F.col("steps"))
+    matching = in_funnel(raw, funnel)
+    matched = sequence_actions(matching, USER_DAY, heavy, funnel.zone, ["steps"], previous_steps=F.col("steps"))
     return segment_flows(matched, funnel, across_days).drop("position", "previous_steps")
 
 

@@ -22,7 +22,7 @@ from flowloom.operators.actions import action_order
 from flowloom.operators.flows import step_breakdown
 from flowloom.operators.matching import in_funnel, one_row_per_step, step_names
 from flowloom.operators.segmentation import USER_DAY
-from flowloom.operators.skew import SLICE, slice_columns
+from flowloom.operators.skew import SLICE, is_split, slice_columns
 from flowloom.schemas import INT, LONG, record, without
 
 MAX_STATES = 256
@@ -130,6 +130,21 @@ def _chain_slices(slices: pd.DataFrame) -> pd.DataFrame:
     return slices.drop(columns="outcomes").assign(_start=starts)
 
 
+def _in_order(matched: DataFrame, piece: list[str]) -> DataFrame:
+    """Each piece's rows next to each other in one task, in action order, with its ``_first`` and ``_last`` marked."""
+    in_piece = Window.partitionBy(*piece).orderBy(*action_order(matched), "action_id")
+    position = F.row_number().over(in_piece)
+    marks = {"_position": position, "_first": position == 1, "_last": F.lead("steps").over(in_piece).isNull()}
+    return matched.withColumns(marks).sortWithinPartitions(*piece, "_position")
+
+
+def _slice_starts(split: DataFrame, machine: _Machine, piece: list[str]) -> DataFrame:
+    rows = _in_order(split, piece).select(*piece, "steps", "_last")
+    explored = rows.mapInArrow(machine.explore, record(rows.schema, outcomes=ArrayType(ArrayType(LONG))))
+    schema = record(without(rows.schema, "steps", "_last"), _start=ArrayType(LONG))
+    return explored.select(*piece, "outcomes").groupBy(*USER_DAY).applyInPandas(_chain_slices, schema)
+
+
 @dataclass(frozen=True)
 class SequentialMatcher:
     """A matcher for ``reconstruct_flows`` that applies ``rule`` to each user's day, starting from ``initial``."""
@@ -141,40 +156,15 @@ class SequentialMatcher:
     def __call__(self, actions: DataFrame) -> tuple[DataFrame, DataFrame]:
         machine = _Machine(self.rule, self.initial, [step.index for step in self.funnel.steps])
         piece = [*USER_DAY, *slice_columns(actions)]
-        in_piece = Window.partitionBy(*piece).orderBy(*action_order(actions), "action_id")
-        matched = (
-            in_funnel(actions.where(F.isnotnull("start_time")), self.funnel)
-            .select(
-                *piece,
-                "action_id",
-                "session_id",
-                "start_time",
-                "steps",
-                F.row_number().over(in_piece).alias("_position"),
-                F.lead("steps").over(in_piece).isNull().alias("_last"),
-            )
-        )
+        matched = in_funnel(actions.where(F.isnotnull("start_time")), self.funnel)
         start = F.array_repeat(F.lit(0).cast("long"), 3)
         if SLICE in piece:
-            matched = matched.join(self._slice_starts(matched, machine, piece), piece, "left")
+            matched = matched.join(_slice_starts(matched.where(is_split()), machine, piece), piece, "left")
             start = F.coalesce("_start", start)
-        ready = _in_pieces(matched.withColumn("_start", F.when(F.col("_position") == 1, start)), piece)
+        ready = _in_order(matched, piece).select(
+            *USER_DAY, "action_id", "session_id", "start_time", "steps", F.when(F.col("_first"), start).alias("_start")
+        )
         schema = record(without(ready.schema, "steps", "_start"), flusso_number=INT, action_no=INT, kept_steps=LONG)
-        assigned = ready.mapInArrow(lambda batches: machine.assign(batches), schema)
+        assigned = ready.mapInArrow(machine.assign, schema)
         assignments = one_row_per_step(assigned, self.funnel, "kept_steps")
         return step_breakdown(assignments.withColumns(step_names(self.funnel))), assignments
-
-    @staticmethod
-    def _slice_starts(matched: DataFrame, machine: _Machine, piece: list[str]) -> DataFrame:
-        split_days = matched.where(F.col(SLICE) != 0).select(*USER_DAY).distinct()
-        split = matched.join(F.broadcast(split_days), list(USER_DAY)).select(*piece, "steps", "_position", "_last")
-        explored = _in_pieces(split, piece).mapInArrow(
-            lambda batches: machine.explore(batches), record(split.schema, outcomes=ArrayType(ArrayType(LONG)))
-        )
-        slices = explored.select(*piece, "outcomes")
-        schema = record(without(slices.schema, "outcomes"), _start=ArrayType(LONG))
-        return slices.groupBy(*USER_DAY).applyInPandas(_chain_slices, schema)
-
-
-def _in_pieces(rows: DataFrame, piece: list[str]) -> DataFrame:
-    return rows.repartition(*piece).sortWithinPartitions(*piece, "_position")

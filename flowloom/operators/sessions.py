@@ -84,10 +84,10 @@ def lookup_sessions(ids: DataFrame, sessions: DataFrame, time_range: TimeRange,
     Of several delivered states the one that starts first and lasts longest is taken.
     """
     overlaps = (F.col("start_time") < time_range.end_ms) & (F.col("end_time") > time_range.start_ms)
-    states = sessions.where(is_tagged() & overlaps).select("session_id", "user_id", "start_time", "end_time", "duration")
+    states = sessions.select("session_id", "user_id", "start_time", "end_time", "duration")
     order = (F.col("start_time"), -F.col("end_time"), _nulls_last(-F.col("duration")), F.col("user_id"))
     return (
-        _first_per_session(states, *order)
+        _first_per_session(states.where(is_tagged() & overlaps), *order)
         .join(ids, "session_id", "left_semi")
         .withColumns({"effective_end": effective_end(), "local_day": local_day("start_time", zone)})
     )

@@ -29,6 +29,7 @@ SALTS = 1024
 # The column that cuts a group into consecutive pieces; ``operators.ordered`` looks for it.
 SLICE = "_slice"
 SLICE_MS = 10_000
+_WHOLE_GROUP = -(2**62)
 
 
 def heavy_rows(spark: SparkSession) -> int:
@@ -41,6 +42,11 @@ def slice_columns(rows: DataFrame) -> list[str]:
     return [SLICE] if SLICE in rows.columns else []
 
 
+def is_split() -> Column:
+    """True for the rows of a group that was cut into slices; only those need to be stitched together."""
+    return F.col(SLICE) != _WHOLE_GROUP
+
+
 def time_slice(ms: ColumnOrName) -> Column:
     """The ten-second slice of an epoch millisecond. A day has 8640, however many rows it holds."""
     return F.floor(as_column(ms) / SLICE_MS)
@@ -74,7 +80,7 @@ class HeavyKeys:
         """Cut the heavy keys' rows into time slices. Without heavy keys no slice column is added."""
         if not self.values:
             return rows.drop(SLICE)
-        return rows.withColumn(SLICE, F.coalesce(F.when(self.is_heavy(), time_slice(ms)), F.lit(0)))
+        return rows.withColumn(SLICE, F.coalesce(F.when(self.is_heavy(), time_slice(ms)), F.lit(_WHOLE_GROUP)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to a ``lookup`` that has one row per key, or one per key and day.
@@ -88,7 +94,9 @@ class HeavyKeys:
         in_place = rows.where(heavy).join(F.broadcast(lookup.where(heavy)), list(on), how)
         return rows.where(~heavy).join(lookup, list(on), how).unionByName(in_place)
 
-    def salted_join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread: Sequence[str]) -> DataFrame:
+    def salted_join(
+        self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread: Sequence[str]
+    ) -> DataFrame:
         """Like ``join``, but reads ``rows`` only once, which matters when they are costly to compute.
 
         A heavy key's rows are dealt out by the columns ``spread``, in which they must differ, and its lookup rows

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.days import TimeRange
+from flowloom.functions.times import local_day
 from flowloom.funnel import Funnel
 from flowloom.operators.actions import action_totals, count_untagged
 from flowloom.operators.flows import outcome_totals
@@ -24,10 +25,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Build:
-    """The stored tables, and how many actions were left out because they had no user."""
+    """The stored tables, and the distinct actions, with their ``local_day``, that they were built from."""
 
     tables: FlowTables
-    untagged_actions: int
+    actions: DataFrame
+
+    def day_totals(self) -> DataFrame:
+        """Per day with an action: its rows, sessions and users, the untagged rows dropped, and the flows built."""
+        columns = ("local_day", "action_rows", "sessions", "users", "untagged_rows")
+        read = action_totals(self.actions, "local_day").select(*columns)
+        return read.join(outcome_totals(self.tables.flows, "local_day"), "local_day", "left").fillna(0)
 
 
 def build_flow_tables(
@@ -41,16 +48,9 @@ def build_flow_tables(
 ) -> Build:
     """Rebuild the flows of a folder of actions, or of one ``day`` of the day store there, and write the tables."""
     raw = open_actions(spark, actions_dir, day)
-    untagged = count_untagged(raw)
-    log.info("dropped %d untagged actions", untagged)
-    assignments = assign_steps(raw, funnel, across_days=across_days)
-    return Build(write_flow_tables(assignments, funnel, output_dir), untagged)
-
-
-def day_totals(actions: DataFrame, flows: DataFrame) -> DataFrame:
-    """Per day with an action: its rows, sessions and users, and what became of them."""
-    extracted = action_totals(actions, "local_day").select("local_day", "action_rows", "sessions", "users", "untagged_rows")
-    return extracted.join(outcome_totals(flows, "local_day"), "local_day", "left").fillna(0)
+    log.info("dropped %d untagged actions", count_untagged(raw))
+    tables = write_flow_tables(assign_steps(raw, funnel, across_days=across_days), funnel, output_dir)
+    return Build(tables, distinct_actions(raw).withColumn("local_day", local_day("start_time", funnel.zone)))
 
 
 def extract_and_build(
@@ -62,9 +62,11 @@ def extract_and_build(
     funnel: Funnel,
     *,
     force: bool = False,
-) -> DataFrame:
-    """Extract a range, write the flow tables of its days, and return their ``day_totals``."""
+) -> Build:
+    """Extract a range, such as ``TimeRange.between`` two ISO-8601 times, and write the flow tables of its days.
+
+    To skip the extract and start from an existing folder of actions, use ``build_flow_tables``.
+    """
     extract_days(source, store, time_range, prefixes, force=force)
     actions = store.actions.read_days(time_range.days(store.zone))
-    tables = write_flow_tables(assign_steps(actions, funnel), funnel, output_dir)
-    return day_totals(actions, tables.flows)
+    return Build(write_flow_tables(assign_steps(actions, funnel), funnel, output_dir), actions)

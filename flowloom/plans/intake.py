@@ -23,8 +23,8 @@ def check_actions(
 
 def check_pages(pages: DataFrame, output_dir: str) -> DataFrame:
     """Set aside the API answers that are not complete, and return every page with its verdict."""
-    judged = judge_pages(pages).drop("answer")
-    write_table(judged.where(F.col("verdict") != COMPLETE), Folder(pages.sparkSession, output_dir) / "quarantined_pages")
+    judged, output = judge_pages(pages).drop("answer"), Folder(pages.sparkSession, output_dir)
+    write_table(judged.where(F.col("verdict") != COMPLETE), output / "quarantined_pages")
     return judged
 
 

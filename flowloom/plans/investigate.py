@@ -32,7 +32,7 @@ class Investigation:
 
 def _stored_actions(source: Source, found: DataFrame, checksum: int, output: Folder, force: bool) -> DataFrame:
     """The sessions' actions, fetched unless the stored ones are for the very same sessions."""
-    note, folder = output / "actions.json", output / "actions"
+    note, folder = (output / "actions.json").claim(), output / "actions"
     if not force and note.read_json().get("sessions_checksum") == checksum:
         return read_actions(found.sparkSession, folder.path)
     note.write_json({})
@@ -75,5 +75,5 @@ def investigate_sessions(
         "action_rows": actions.count(),
         **outcome_totals(tables.flows).first().asDict(),
     }
-    (output / "summary.json").write_json(summary)
+    (output / "summary.json").claim().write_json(summary)
     return Investigation(tables, summary)

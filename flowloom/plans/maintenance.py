@@ -15,11 +15,11 @@ from flowloom.operators.actions import action_totals, conform_actions, dated, di
 from flowloom.operators.manifests import extract_watermarks, highest_marks, is_own_entry
 from flowloom.operators.sessions import heavy_sessions
 from flowloom.operators.skew import HeavyKeys
-from flowloom.schemas import SOURCE_COLUMNS
+from flowloom.schemas import ACTION, SOURCE_COLUMNS
 from flowloom.scratch import Workspace, checkpointed
 from flowloom.sources.day_store import DATED_ACTION, DayStore, count_by_day
 from flowloom.sources.files import Folder
-from flowloom.sources.tables import DayTable, Table, write_table
+from flowloom.sources.tables import DayTable, Table
 
 RETENTION_DAYS = 14
 
@@ -45,7 +45,8 @@ def compact_chunks(
     output = Folder(staged.sparkSession, output_dir)
     days = DayTable(output / "compacted", DATED_ACTION)
     days.replace_partitions(distinct_actions(rows, ["local_day"]))
-    write_table(distinct_actions(own.where(F.isnull("start_time"))), output / "undated")
+    undated = Table(output / "undated", ACTION)
+    undated.append(distinct_actions(own.where(F.isnull("start_time"))).subtract(undated.read()))
     written = action_totals(days.read(), "local_day").withColumnRenamed("action_rows", "rows_out")
     return fed.join(written.select("local_day", "rows_out", "sessions", "duration_ms"), "local_day")
 

@@ -81,7 +81,8 @@ def target_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_duration_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the time on the save, print and sign pages, per goods category."""
-    return collected.target_duration_buckets(collected_events(_lines(spark, data_dir), "categories", *collected.TARGETS))
+    events = collected_events(_lines(spark, data_dir), "categories", *collected.TARGETS)
+    return collected.target_duration_buckets(events)
 
 
 def collector_page_timings(spark: SparkSession, data_dir: str) -> DataFrame:

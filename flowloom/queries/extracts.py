@@ -31,7 +31,8 @@ def extract_and_build_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run from the source to the flow tables in one go; returns each day's totals."""
     data = Dataset(spark, data_dir)
     store, tables_dir = DayStore(spark, data.workspace.path("store")), data.workspace.path("tables")
-    return extract_and_build(data.raw, store, data.whole_range, DISCOVERY_PREFIXES, tables_dir, data.funnel_with_goods)
+    built = extract_and_build(data.raw, store, data.whole_range, DISCOVERY_PREFIXES, tables_dir, data.funnel_with_goods)
+    return built.day_totals()
 
 
 def resume_interrupted_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,4 +137,5 @@ def prune_expired_days(spark: SparkSession, data_dir: str) -> DataFrame:
     decisions = maintenance.prune_expired_days(store, NOW.date(), watermark, remove=data.workspace.remove)
     after = count_by_day(store.actions.read())
     rows = [(day, decision, before[day], after.get(day, 0), size) for day, decision, size, _ in decisions]
-    return small_frame(spark, rows, record(local_day=DATE, decision=TEXT, rows_before=LONG, rows_after=LONG, bytes_freed=LONG))
+    schema = record(local_day=DATE, decision=TEXT, rows_before=LONG, rows_after=LONG, bytes_freed=LONG)
+    return small_frame(spark, rows, schema)

@@ -21,7 +21,8 @@ def stream_settled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each local day's flows, emitted once when the day settled."""
     data = Dataset(spark, data_dir)
     flows = replay(SettledFlows(spark, data.workspace.path("stream"), data.funnel_with_goods), "arrived_at", data.raw)
-    return flows.select("flusso_id", "user_id", "local_day", "session_ids", *OUTCOME_COLUMNS, "total_errors", "categorie_beni")
+    whose = ("flusso_id", "user_id", "local_day", "session_ids")
+    return flows.select(*whose, *OUTCOME_COLUMNS, "total_errors", "categorie_beni")
 
 
 def stream_actions_to_store(spark: SparkSession, data_dir: str) -> DataFrame:

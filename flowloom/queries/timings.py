@@ -16,7 +16,8 @@ from flowloom.sources.flow_tables import write_flow_tables
 def step_dwell_and_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each flow stayed on each step and waited before the next."""
     steps = step_dwell(Dataset(spark, data_dir).assignments)
-    return steps.select("flusso_id", "step_index", "n_actions", "step_start", "step_end", "dwell_s", "wait_to_next_step_s")
+    times = ("step_start", "step_end", "dwell_s", "wait_to_next_step_s")
+    return steps.select("flusso_id", "step_index", "n_actions", *times)
 
 
 def action_records(spark: SparkSession, data_dir: str) -> DataFrame:

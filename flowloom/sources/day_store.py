@@ -79,7 +79,8 @@ class DayStore:
         """The store as it is now. A day whose folder was removed is no longer vouched for."""
         self.actions.finish_rewrite()
         is_gone = (F.col("kind") == ACTIONS) & (F.col("row_count") > 0) & ~among_days("local_day", self.actions.days())
-        return Extracts(self.actions.read(), self.manifest.read().where(~is_gone), self.chunk_manifest.read(), self.zone)
+        entries = self.manifest.read().where(~is_gone)
+        return Extracts(self.actions.read(), entries, self.chunk_manifest.read(), self.zone)
 
     def adopt(self, extracts: Extracts) -> None:
         """Take over the whole days and the manifests of extracts that were made elsewhere."""

@@ -35,6 +35,19 @@ class Folder:
         system, path = self.in_hadoop()
         system.mkdirs(path)
 
+    def claim(self) -> Folder:
+        """Mark this path as the library's own output, which a rerun may replace, and return it.
+
+        A path that is already taken by anything else is refused, so a mistyped output folder destroys nothing.
+        """
+        parent, _, name = self.path.rpartition("/")
+        marker = Folder(self.spark, f"{parent}/.{name}.flowloom")
+        if not marker.exists():
+            if self.exists():
+                raise FileExistsError(f"{self.path} exists and was not written by this library")
+            marker.write_json({})
+        return self
+
     def uri(self) -> str:
         """The absolute path with its scheme, for use outside Spark."""
         system, path = self.in_hadoop()

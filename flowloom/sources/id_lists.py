@@ -54,6 +54,6 @@ def parse_id_list(lines: DataFrame, extra_ids: Iterable[str] = ()) -> DataFrame:
 def write_id_csv(ids: DataFrame, folder: Folder) -> DataFrame:
     """Write or replace CSV files of the non-null ``session_id`` values, and return them as stored."""
     column = ids.select(F.col("session_id").alias(CSV_HEADER))
-    column.write.mode("overwrite").options(**_CSV_VERBATIM).csv(folder.path)
+    column.write.mode("overwrite").options(**_CSV_VERBATIM).csv(folder.claim().path)
     stored = ids.sparkSession.read.schema(column.schema).options(**_CSV_VERBATIM).csv(folder.path, multiLine=True)
     return stored.select(or_empty(CSV_HEADER).alias("session_id"))

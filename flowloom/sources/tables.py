@@ -43,7 +43,7 @@ def read_actions(spark: SparkSession, path: str, merge_schemas: bool = False) ->
 
 def write_table(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write or replace a zstd Parquet table and return it as stored."""
-    rows.write.mode("overwrite").parquet(folder.path, compression="zstd")
+    rows.write.mode("overwrite").parquet(folder.claim().path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -76,6 +76,7 @@ class Table:
         return reader.parquet(*(folder.path for folder in folders)).select(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self.folder.claim()
         # Rebalancing merges small partitions and splits large ones, so a huge day is written by many tasks.
         laid_out = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
         return laid_out.write.partitionBy(*self.partition_by).option("compression", "zstd")
@@ -100,6 +101,7 @@ class Table:
         """
         workspace = Workspace(self.folder.spark, "rewrite")
         staged = workspace.keep(rows.select(*self.schema.names), "rows")
+        self.folder.claim()
         self._rewrite_note.write_json({"staged_at": workspace.path("rows")})
         self.replace_partitions(staged)
         self._rewrite_note.write_json({})
@@ -156,10 +158,11 @@ class DayTable(Table):
 
     def write_empty_days(self, days: Iterable[date]) -> None:
         """Store days as having no rows, which a partitioned write cannot express."""
+        self.folder.claim()
         present = self.days()
         for day in days:
             if day in present:
                 nothing = small_frame(self.folder.spark, [], without(self.schema, *self.partition_by))
-                write_table(nothing, self.day_folder(day))
+                nothing.write.mode("overwrite").parquet(self.day_folder(day).path, compression="zstd")
             else:
                 self.day_folder(day).create()

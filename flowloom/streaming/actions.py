@@ -79,7 +79,8 @@ class SettledFlows(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         zone = self._funnel.zone
         settled_before, ignored_before = self._progress(batch_id - 1)
-        too_late = is_late(self._lag_hours, zone) | (local_day("start_time", zone) <= F.to_date(F.lit(str(settled_before))))
+        was_emitted = local_day("start_time", zone) <= F.lit(settled_before.isoformat()).cast("date")
+        too_late = is_late(self._lag_hours, zone) | was_emitted
         clock_s, ignored = batch.agg(F.max(F.unix_seconds("arrived_at")), F.count_if(too_late)).first()
         self._waiting.put(flow_material(batch.where(~too_late), self._funnel), batch_id)
 

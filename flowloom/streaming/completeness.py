@@ -103,7 +103,8 @@ class SessionCompleteness(StreamJob):
         days = [day for (day,) in batch.select(nearby).distinct().collect()]
         reach = range(-self._reach_days, self._reach_days + 1)
         arrivals = self._arrivals.read({day + timedelta(days=offset) for day in days for offset in reach})
-        verdicts = judge_announcements(arrivals, tolerance).withColumn("local_day", self._day(F.unix_micros("announced_at")))
+        announced_on = self._day(F.unix_micros("announced_at"))
+        verdicts = judge_announcements(arrivals, tolerance).withColumn("local_day", announced_on)
         self._verdicts.replace_partitions(verdicts.where(among_days("local_day", days)))
 
     def result(self) -> DataFrame:

@@ -17,6 +17,7 @@ from flowloom.sources.collector_lines import VALID, parse_lines, valid_lines
 from flowloom.sources.tables import DayTable, replacing
 from flowloom.streaming.base import BatchLog, Quarantine, StreamJob
 
+_PASSED_LINE = record(COLLECTOR_LINES, event_id=TEXT, version=INT, max_step=INT)
 _FIGURES = record(completed=FLAG, total_errors=LONG, **dict.fromkeys(TARGETS, DOUBLE))
 
 
@@ -36,7 +37,7 @@ class FirstDeliveries(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._passed = BatchLog(self.folder / "events", record(COLLECTOR_LINES, event_id=TEXT, version=INT, max_step=INT))
+        self._passed = BatchLog(self.folder / "events", _PASSED_LINE)
         self.quarantine = Quarantine(self.folder / "quarantine", record(COLLECTOR_LINES, verdict=TEXT))
 
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -88,8 +89,8 @@ class TargetTotals(StreamJob):
         """Per changed event, its figures on its latest copy's day, and null on other days that copies have named."""
         (lines,) = streams
         elapsed = {target: F.col(f"event.{target}.elapsedSeconds") for target in TARGETS}
-        figures = F.struct(*named(completed=F.col("event.completed"), total_errors=F.col("event.totalErrors"), **elapsed))
-        copy = F.struct("received_at", "receipt_id", "local_day", figures.alias("figures"))
+        figures = named(completed=F.col("event.completed"), total_errors=F.col("event.totalErrors"), **elapsed)
+        copy = F.struct("received_at", "receipt_id", "local_day", F.struct(*figures).alias("figures"))
         return (
             valid_lines(lines, ["completed", "totalErrors", *TARGETS])
             .groupBy("event_id")

@@ -28,7 +28,8 @@ def matched_steps(row: dict, funnel: Funnel) -> list:
         (step, variant)
         for step in funnel.steps
         for variant in step.variants
-        if variant.url_fragment in url and any(name == p if variant.match_exact else p in name for p in variant.patterns)
+        if variant.url_fragment in url
+        and any(name == p if variant.match_exact else p in name for p in variant.patterns)
     ]
     claimed = any(variant.url_fragment for step, variant in fits if step != funnel.steps[0])
     return [step for step in dict(fits) if not (claimed and step == funnel.steps[0])]

@@ -50,7 +50,7 @@ def test_fetching_and_shipping(run, tmp_path):
 
 
 def test_building_exporting_and_investigating(run, tmp_path):
-    assert run("build", tmp_path / "raw", tmp_path / "tables")[1]["completed"] == 2
+    assert [day["completed"] for day in run("build", tmp_path / "raw", tmp_path / "tables")[1]["days"]] == [1, 1]
     assert run("export", tmp_path / "raw", tmp_path / "events", "--hash-user-id")[1]["flussi"] == 2
     _, summary = run("investigate", tmp_path / "case", "--id", "s0", "--range", "2026-07-01", "2026-08-01")
     assert (summary["found_sessions"], summary["completed"]) == (1, 1)

@@ -64,9 +64,9 @@ def test_distinct_users_are_within_five_percent(spark, data_dir):
 
 
 def test_sampled_funnel_is_within_four_standard_errors(spark, data_dir):
-    sizes = exactly("clean_actions", "SELECT user_id, local_day, count(*) > 200 AS certain FROM part GROUP BY ALL", data_dir)
+    sized = "SELECT user_id, local_day, count(*) > 200 AS certain FROM part GROUP BY ALL"
     counted = "SELECT user_id, local_day, step_index, count(DISTINCT flusso_id) AS flows FROM part GROUP BY ALL"
-    units = exactly("assignments", counted, data_dir).merge(sizes)
+    units = exactly("assignments", counted, data_dir).merge(exactly("clean_actions", sized, data_dir))
     found = estimates.sampled_funnel_estimate(spark, data_dir).collect()
     assert sorted(row.step_index for row in found) == list(range(1, 9))
     for step, certain, estimated in found:
@@ -89,7 +89,8 @@ def test_completion_model_ranks_and_is_calibrated(spark, data_dir):
 def test_next_action_model_beats_the_commonest_successor(spark, data_dir):
     moves = exactly(
         "clean_actions",
-        """SELECT local_day, session_id, row_number() OVER walk AS place, action_key, lead(action_key) OVER walk AS next_key
+        """SELECT local_day, session_id, row_number() OVER walk AS place, action_key,
+                  lead(action_key) OVER walk AS next_key
            FROM part WHERE start_time IS NOT NULL AND session_id IS NOT NULL
            WINDOW walk AS (PARTITION BY local_day, session_id ORDER BY part.place) QUALIFY next_key IS NOT NULL""",
         data_dir,
@@ -98,7 +99,8 @@ def test_next_action_model_beats_the_commonest_successor(spark, data_dir):
     rows = estimates.predict_next_action(spark, data_dir).toPandas()
     assert_same_rows(rows.drop(columns="predicted_key").to_dict("records"), moves[~is_past].to_dict("records"))
     assert set(rows.predicted_key) <= set(moves.next_key[is_past])
-    assert (rows.predicted_key == rows.next_key).mean() > 2 * (rows.next_key == moves.next_key[is_past].mode()[0]).mean()
+    commonest = moves.next_key[is_past].mode()[0]
+    assert (rows.predicted_key == rows.next_key).mean() > 2 * (rows.next_key == commonest).mean()
 
 
 def test_duration_model_beats_the_median(spark, data_dir):
@@ -110,7 +112,8 @@ def test_duration_model_beats_the_median(spark, data_dir):
     ).iloc[0]
     rows = estimates.learn_duration_baseline(spark, data_dir).toPandas()
     assert len(rows) == facts.later and (rows.is_slow == (rows.duration > 3 * rows.expected_ms)).all()
-    assert abs(np.log(rows.duration / rows.expected_ms)).mean() < 0.7 * abs(np.log(rows.duration / facts.typical)).mean()
+    constant_error = abs(np.log(rows.duration / facts.typical)).mean()
+    assert abs(np.log(rows.duration / rows.expected_ms)).mean() < 0.7 * constant_error
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -128,7 +131,7 @@ def test_clusters_are_tight_and_repeatable(spark, tables, scale):
 
 
 def test_forecast_beats_a_constant(spark, data_dir):
-    constant = exactly("flows", "SELECT count(*) / 504 AS mean FROM part WHERE local_day < '2026-10-26'", data_dir).iloc[0, 0]
+    constant = exactly("flows", "SELECT count(*) / 504 FROM part WHERE local_day < '2026-10-26'", data_dir).iloc[0, 0]
     rows = estimates.forecast_hourly_flows(spark, data_dir).toPandas()
     assert len(rows) == 168 and (rows.forecast_flussi >= 0).all()
     assert abs(rows.actual_flussi - rows.forecast_flussi).mean() < 0.35 * abs(rows.actual_flussi - constant).mean()
@@ -148,7 +151,8 @@ def test_models_without_training_rows_fall_back(spark, tmp_path):
     assert predict_completion(assignments, SHOP, day(0), output).rows.first().probability == 0.5
     assert predict_next_action(raw, day(0), output).rows.first().predicted_key is None
     assert {row.expected_ms for row in learn_duration_baseline(raw, day(0), output).rows.collect()} == {1000}
-    assert {row.forecast_flussi for row in forecast_hourly_flows(flows, day(0), output, SHOP.zone).rows.collect()} == {0}
+    forecast = forecast_hourly_flows(flows, day(0), output, SHOP.zone).rows
+    assert {row.forecast_flussi for row in forecast.collect()} == {0}
     assert [row[3:] for row in cluster_flows(flows, output).collect()] == [(0, 0.0)]
     assert cluster_flows(flows.limit(0), output).isEmpty()
 

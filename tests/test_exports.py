@@ -55,9 +55,10 @@ def test_exported_events(spark, actions_dir, tmp_path):
     assert list(first) == [name for name in EVENT.names if name not in ("browserType", "country", "bounce", "firma")]
     start, timings = T0 + 100_000, dict.fromkeys(["frontendTime", "networkTime", "serverTime"], 100)
     only_action = {"seq": 1, "sessionId": "s1", "startTime": start, "actionKey": "/shop/checkout", "actionType": "Xhr"}
+    only_action |= {"duration": 1000} | timings
     assert second["steps"] == [
         {"stepIndex": 1, "stepLabel": "Entry", "pagina": "Start", "actionCount": 1}
-        | {"firstStartTime": start, "lastEndTime": start + 1000, "actions": [only_action | {"duration": 1000} | timings]}
+        | {"firstStartTime": start, "lastEndTime": start + 1000, "actions": [only_action]}
     ]
     assert elements(tmp_path / export.ARRAYS) == [first, second]
     assert json.loads((tmp_path / "summary.json").read_text()) == summary
@@ -71,11 +72,19 @@ def test_a_rerun_replaces_the_export_even_by_nothing(spark, actions_dir, no_acti
     assert elements(tmp_path / export.ARRAYS) == []
 
 
+def test_output_that_is_not_the_librarys_own_is_never_replaced(spark, actions_dir, tmp_path):
+    (tmp_path / export.LINES).mkdir()
+    (tmp_path / export.LINES / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        export.export_events(spark, actions_dir, str(tmp_path), SHOP)
+    assert (tmp_path / export.LINES / "notes.txt").read_text() == "keep me"
+
+
 def test_hourly_export_has_all_hours(spark, actions_dir, tmp_path):
     summary = export.export_hourly_events(spark, actions_dir, str(tmp_path), SHOP)
     folders = (tmp_path / export.HOURLY / "local_day=2026-07-21").iterdir()
-    counts = {folder.name.removeprefix("hour="): [len(json.loads(text)) for text in parts(folder)] for folder in folders}
-    assert counts == {f"h{hour:02}": [2 if hour == 10 else 0] for hour in range(24)}
+    counts = {folder.name: [len(json.loads(text)) for text in parts(folder)] for folder in folders}
+    assert counts == {f"hour=h{hour:02}": [2 if hour == 10 else 0] for hour in range(24)}
     assert summary["days"]["2026-07-21"]["hourly"]["h10"] == summary["flussi"] == 2
 
 
@@ -98,7 +107,8 @@ def test_envelopes_and_pseudonyms(spark):
 
 
 def test_session_ids_survive_csv(spark, tmp_path):
-    ids = ["plain", " padded\t", "a,b", 'say "hi"', "back\\slash", "two\nlines", "cr\r\nlf", "#hash", "", "sessionId", "港"]
+    ids = ["plain", " padded\t", "a,b", 'say "hi"', "back\\slash", "two\nlines", "cr\r\nlf"]
+    ids += ["#hash", "", "sessionId", "港"]
     raw = frame(spark, [action(ENTRY, 0, session_id=session) for session in [*ids, None]])
     stored = export.export_discovered_sessions(raw, PREFIXES, str(tmp_path))
     assert sorted(row.session_id for row in stored.collect()) == sorted(ids)
@@ -108,7 +118,7 @@ def test_session_ids_survive_csv(spark, tmp_path):
 def test_tables_report_and_traces(spark, actions_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="step_breakdown"):
         write_metrics_report(spark, str(tmp_path), str(tmp_path), SHOP)
-    assert build_flow_tables(spark, actions_dir, str(tmp_path), SHOP).untagged_actions == 1
+    assert build_flow_tables(spark, actions_dir, str(tmp_path), SHOP).day_totals().first().untagged_rows == 1
     files = [pq.ParquetFile(path).metadata for path in tmp_path.rglob("part-*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
 

@@ -105,8 +105,8 @@ def test_actions_in_one_millisecond_are_one_occurrence(spark):
 
 def test_normalising_checks_and_repairs_columns(spark):
     raw = frame(spark, [action(None, 0), action("", 0), action(ENTRY, 0, user_id="\t"), action(ENTRY, 0, user_id="\t")])
-    loose = raw.drop("apdex").withColumns({"duration": F.lit("abc"), "server_time": F.lit(12.7), "bounce": F.lit("YES")})
-    cleaned = normalize_actions(loose).select("action_name", "apdex", "duration", "server_time", "bounce")
+    loose = raw.withColumns({"duration": F.lit("abc"), "server_time": F.lit(12.7), "bounce": F.lit("YES")})
+    cleaned = normalize_actions(loose.drop("apdex")).select("action_name", "apdex", "duration", "server_time", "bounce")
     assert cleaned.collect() == [("", None, None, 12, True)] * 2
     assert count_untagged(raw) == 1
     with pytest.raises(MissingColumnsError, match="session_id, target_url"):

@@ -32,7 +32,11 @@ def test_completion_chances_solve_the_observed_chain(request, session, block_sta
     names = [f"/page{n}" for n in range(7)] * 6 + [SAVE] * 4
     walks = [noise.choices(names, k=noise.randrange(1, 9)) for _ in range(150)]
     walks += [["/rare1", "/rare2", "/page0", "/rare3", SAVE], ["/stuck"] * 40, [SAVE, "/after"]]
-    rows = [action(name, 4000 * (place // 2), session_id=f"s{n}", duration=place) for n, walk in enumerate(walks) for place, name in enumerate(walk)]
+    rows = [
+        action(name, 4000 * (place // 2), session_id=f"s{n}", duration=place)
+        for n, walk in enumerate(walks)
+        for place, name in enumerate(walk)
+    ]
 
     by_session = defaultdict(list)
     for row in brute_force.ordered_actions(rows):
@@ -45,6 +49,7 @@ def test_completion_chances_solve_the_observed_chain(request, session, block_sta
     visits = counts.sum(axis=1)
     solved = np.linalg.solve(np.diag(visits) - counts[:, :-2], np.column_stack([counts[:, -2], visits]))
 
-    found = sorted(completion_chance_by_action(frame(request.getfixturevalue(session), rows), SHOP, block_states).collect())
+    raw = frame(request.getfixturevalue(session), rows)
+    found = sorted(completion_chance_by_action(raw, SHOP, block_states).collect())
     assert [row.action_key for row in found] == keys
     np.testing.assert_allclose([row[1:] for row in found], np.column_stack([visits, solved]), rtol=1e-9, atol=1e-10)

@@ -23,7 +23,9 @@ from tests.comparing import assert_same_rows
 @pytest.fixture
 def readings(splitting_spark):
     pick = random.Random(1).choice
-    rows = [(pick(["hot", "hot", None, f"cold{n % 60}"]), n * 3000 - 90_000, pick([None, -4, 0, 7, n])) for n in range(200)]
+    rows = [
+        (pick(["hot", "hot", None, f"cold{n % 60}"]), n * 3000 - 90_000, pick([None, -4, 0, 7, n])) for n in range(200)
+    ]
     return small_frame(splitting_spark, rows, record(key=TEXT, start_time=LONG, value=LONG))
 
 
@@ -54,7 +56,8 @@ def test_sliced_windows_equal_plain_ones(readings, by_range):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_joins_on_heavy_keys_equal_plain_ones(readings, how):
     listed = [("hot", 1), (None, 2), *((f"cold{n}", n) for n in range(30))]
-    lookup, heavy = small_frame(readings.sparkSession, listed, record(key=TEXT, extra=LONG)), HeavyKeys.find(readings, "key")
+    lookup = small_frame(readings.sparkSession, listed, record(key=TEXT, extra=LONG))
+    heavy = HeavyKeys.find(readings, "key")
     plain = readings.join(lookup, "key", how)
     assert_same_rows(heavy.join(readings, lookup, ["key"], how), plain)
     assert_same_rows(heavy.salted_join(readings, lookup, ["key"], how, spread=["start_time"]), plain)
@@ -98,5 +101,5 @@ def test_packing_in_blocks_equals_packing_in_one_go(splitting_spark, lines):
             expected[-1] = (*last[:3], receipt, last[4] + 1, last[5] + size)
         else:
             expected.append((local_day, last[1] + 1 if last else 1, receipt, receipt, 1, size))
-    packed = pack_batches(small_frame(splitting_spark, rows, record(local_day=DATE, receipt_id=LONG, size=LONG)), limits)
-    assert sorted(packed.collect()) == expected
+    sizes = small_frame(splitting_spark, rows, record(local_day=DATE, receipt_id=LONG, size=LONG))
+    assert sorted(pack_batches(sizes, limits).collect()) == expected

@@ -131,7 +131,8 @@ def test_compaction_sets_undated_rows_apart_and_can_be_repeated(spark, tmp_path)
 def test_a_stored_mark_never_moves_back(spark, tmp_path):
     for end_ms, expected in [(T0, T0), (T0 - 5, T0), (T0 + 5, T0 + 5)]:
         manifest = frame(spark, [chunk_entry(1, 0, 1, end_ms=end_ms)], CHUNK_MANIFEST)
-        assert [row.high_water_ms for row in maintenance.update_extract_marks(str(tmp_path), manifest).collect()] == [expected]
+        (mark,) = maintenance.update_extract_marks(str(tmp_path), manifest).collect()
+        assert mark.high_water_ms == expected
 
 
 def test_retention_removes_only_shipped_old_days_of_its_own_store(spark):
@@ -143,7 +144,8 @@ def test_retention_removes_only_shipped_old_days_of_its_own_store(spark):
     bystander.create()
 
     def decisions(watermark, retention_days=3, **options) -> list[str]:
-        return [row.decision for row in maintenance.prune_expired_days(store, day(12), watermark, retention_days, **options)]
+        decided = maintenance.prune_expired_days(store, day(12), watermark, retention_days, **options)
+        return [row.decision for row in decided]
 
     assert decisions(None, remove=workspace.remove) == ["protected", "protected", "recent"]
     assert decisions(day(9), 0, remove=workspace.remove) == ["recent"] * 3

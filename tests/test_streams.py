@@ -98,7 +98,8 @@ def test_completeness_does_not_depend_on_which_stream_is_ahead(splitting_spark,
 
 def test_only_first_deliveries_pass(spark, tmp_path):
     job = FirstDeliveries(spark, str(tmp_path))
-    lines = collector_lines(event_line("a"), event_line("a", maxStep=1), event_line("a"), "", event_line("a", version=4))
+    plain = event_line("a")
+    lines = collector_lines(plain, event_line("a", maxStep=1), plain, "", event_line("a", version=4))
     deliver(job, lines[3:0:-1], schemas=[COLLECTOR_LINES])
     deliver(job, [lines[0], lines[4]], schemas=[COLLECTOR_LINES])
     assert sorted(job.result().select("version", "receipt_id", "max_step").collect()) == [(4, 4, None), (5, 1, 1)]

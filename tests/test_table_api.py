@@ -57,7 +57,7 @@ def test_windows_narrow_on_bad_answers_and_widen_on_sparse_ones():
     assert asked == [(0, 8000), (0, 4000), *accepted]
 
 
-@pytest.mark.parametrize("body", [answer(4), answer(extrapolationLevel=None), "<html>"], ids=["full", "no level", "html"])
+@pytest.mark.parametrize("body", [answer(4), answer(extrapolationLevel=None), "<html>"], ids=["full", "level", "html"])
 def test_an_incomplete_second_is_an_error(body):
     connection, asked = scripted(Reply(200, body))
     with pytest.raises(FetchError, match="still incomplete"):
@@ -94,7 +94,8 @@ def test_http_source_builds_its_request_and_reads_refusals(monkeypatch):
 
 
 def test_fetch_returns_every_action_once(spark):
-    rows = [action(f"{ENTRY}/é{n % 90}", n % 90 * 70_000, session_id=f"s{n % 9}", bounce=n % 2 == 0) for n in range(100)]
+    rows = [action(f"{ENTRY}/é{n}", n * 70_000, session_id=f"s{n % 9}", bounce=n % 2 == 0) for n in range(90)]
+    rows += rows[:10]
     api = TableApi(source_of(rows, flaky=True), page_size=7, first_wait_s=0.001)
     everything = distinct_actions(frame(spark, rows))
     assert_same_rows(api.fetch(spark, TimeRange(T0, T0 + 2 * HOUR_MS + 5)), everything)
@@ -113,7 +114,7 @@ def test_fetch_does_not_skip_an_undecodable_answer(spark):
 def test_verdicts_and_quarantine(spark, tmp_path):
     # Deliberately corrupted answers, made up for the test.
     verdicts = {
-        "malformed": [None, "<html>", answer(1)[:-1], answer(values=[[1]]), answer(values=[None]), answer(values=[7]), "{}"],
+        "malformed": [None, "<html>", answer(1)[:-1], "{}", *(answer(values=[row]) for row in ([1], None, 7))],
         "sampled": [answer(extrapolationLevel=level) for level in (2, None, "1")],
         "truncated": [answer(2)],
         "missing_columns": [answer(columnNames=NAMES[2:])],
@@ -121,7 +122,7 @@ def test_verdicts_and_quarantine(spark, tmp_path):
     }
     cases = [(verdict, 200, body) for verdict, bodies in verdicts.items() for body in bodies]
     cases += [("failed", None, answer()), ("failed", 503, answer())]
-    rows = [{"page_id": n, "page_size": 2, "http_status": status, "body": body} for n, (_, status, body) in enumerate(cases)]
+    rows = [{"page_id": n, "page_size": 2, "http_status": case[1], "body": case[2]} for n, case in enumerate(cases)]
     judged = check_pages(frame(spark, rows, API_PAGES), str(tmp_path)).orderBy("page_id").collect()
     assert [row.verdict for row in judged] == [verdict for verdict, _, _ in cases]
     assert [row.missing_names for row in judged if row.missing_names] == [["sessionId", "userId"]]
@@ -153,13 +154,15 @@ def test_coverage_of_odd_windows(either_spark):
         for start, end in windows
     ]
     pages = frame(either_spark, rows, API_PAGES)
-    assert {row[0]: row[3:] for row in fetch_coverage(pages, pages).collect()} == {n: case[2] for n, case in fetches.items()}
+    found = {row.fetch_id: row[3:] for row in fetch_coverage(pages, pages).collect()}
+    assert found == {fetch: expected for fetch, (_, _, expected) in fetches.items()}
     assert fetch_coverage(pages, pages.limit(0)).where("fetch_id = 1").first() == (1, 5, 0, 0, 1, 0)
 
 
 def test_window_plan_equals_plain_halving(spark):
     noise, widest = random.Random(4), 90 * DAY_MS
-    starts = [-1, *[T0 + 17] * 9, *(T0 + noise.randrange(spread) for spread in (9000, HOUR_MS, widest) for _ in range(40))]
+    starts = [T0 + noise.randrange(spread) for spread in (9000, HOUR_MS, widest) for _ in range(40)]
+    starts += [-1, *[T0 + 17] * 9]
 
     def halve(start: int, end: int, depth: int) -> list[tuple]:
         count, middle = sum(start <= ms < end for ms in starts), start + (end - start) // 2
@@ -167,6 +170,6 @@ def test_window_plan_equals_plain_halving(spark):
             return [(start, end, depth, count, count < 5)]
         return halve(start, middle, depth + 1) + halve(middle, end, depth + 1)
 
-    expected = [row for root in sorted({ms // widest for ms in starts}) for row in halve(root * widest, (root + 1) * widest, 0)]
+    expected = [row for root in sorted({ms - ms % widest for ms in starts}) for row in halve(root, root + widest, 0)]
     rows = small_frame(spark, [(ms,) for ms in [*starts, None]], record(start_time=LONG))
     assert sorted(plan_fetch_windows(rows, row_cap=5).collect()) == expected
