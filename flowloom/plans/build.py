@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowloom.days import TimeRange
 from flowloom.functions.times import local_day
 from flowloom.funnel import Funnel
-from flowloom.operators.actions import action_totals, count_untagged
+from flowloom.operators.actions import action_totals, count_untagged, distinct_actions
 from flowloom.operators.flows import outcome_totals
 from flowloom.operators.reconstruction import FlowTables
 from flowloom.operators.segmentation import assign_steps

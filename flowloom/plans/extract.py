@@ -66,7 +66,9 @@ def _with_origins(sessions: DataFrame, reused: DataFrame | None) -> DataFrame:
     return sessions.join(in_chunks, _SESSION_DAY, "left").fillna(FETCHED, "origin")
 
 
-def _record(store: DayStore, windows: Mapping[date, TimeRange], prefixes: Sequence[str], **rows: dict[date, int]) -> None:
+def _record(
+    store: DayStore, windows: Mapping[date, TimeRange], prefixes: Sequence[str], rows: Mapping[str, Mapping[date, int]]
+) -> None:
     """Append one manifest entry per day and kind of extract, all in one file."""
     queries, now = {DISCOVERY: json.dumps({"prefixes": sorted(prefixes)})}, datetime.now(UTC)
     entries = [
@@ -100,7 +102,7 @@ def _extract(
         table.write_empty_days(windows.keys() - discovered.keys())
 
     stored = count_by_day(store.actions.read_days(discovered))
-    _record(store, windows, prefixes, **{DISCOVERY: discovered, ACTIONS: stored})
+    _record(store, windows, prefixes, {DISCOVERY: discovered, ACTIONS: stored})
     log.info("extracted %d actions on %d days", sum(stored.values()), len(windows))
 
 

@@ -1,7 +1,7 @@
 """Shipping whole days of flow events to the collector: incrementally, as a backfill, or again after late actions.
 
-All days of a run are built and sent in one Spark job, and state is committed only afterwards. A stop can
-therefore repeat a day, which the receiver sorts out by event id, but it cannot lose one.
+Up to ``days_per_commit`` days are built and sent in one Spark job, and their state is committed only afterwards.
+A stop can therefore repeat those days, which the receiver sorts out by event id, but it cannot lose one.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 
 OK, REFUSED, HELD = "ok", "refused", "held"
 
+DAYS_PER_COMMIT = 31
+
 
 class DayResult(NamedTuple):
     """What became of a day.
@@ -65,36 +67,48 @@ def ship_all(raw: DataFrame, funnel: Funnel, shipper: Shipper, assignments: Data
     return {day: delivery.sent for day, delivery in deliveries.items()}
 
 
+def _send_days(
+    extracts: Extracts, days: Collection[date], funnel: Funnel, shipper: Shipper, dry_run: bool
+) -> tuple[dict[date, int], dict[date, Delivery]]:
+    """The number of actions and the delivery of each of the stored ``days`` that has any."""
+    if not days:
+        return {}, {}
+    raw = of_days(extracts.actions, days, funnel.zone)
+    rows = count_by_day(distinct_actions(raw, ["local_day"]))
+    if dry_run:
+        flows = count_by_day(flow_outcomes(assign_steps(raw, funnel), funnel))
+        return rows, {day: Delivery(count) for day, count in flows.items()}
+    return rows, shipper.send(flow_events(raw, funnel))
+
+
 def _ship_in_order(
     extracts: Extracts,
     days: Collection[date],
     funnel: Funnel,
     shipper: Shipper,
     commit: Callable[[dict[date, int]], None],
+    days_per_commit: int,
     dry_run: bool,
 ) -> list[DayResult]:
     status = extracts.status(days)
     ready = list(itertools.takewhile(lambda day: status[day] != INCOMPLETE, status))
-    rows: dict[date, int] = {}
-    deliveries: dict[date, Delivery] = {}
-    if stored := [day for day in ready if status[day] == ACTIONS]:
-        raw = of_days(extracts.actions, stored, funnel.zone)
-        rows = count_by_day(distinct_actions(raw, ["local_day"]))
-        if dry_run:
-            flows = count_by_day(flow_outcomes(assign_steps(raw, funnel), funnel))
-            deliveries = {day: Delivery(count) for day, count in flows.items()}
-        else:
-            deliveries = shipper.send(flow_events(raw, funnel))
-    deliveries = dict.fromkeys(ready, Delivery()) | deliveries
-
-    done = list(itertools.takewhile(lambda day: not deliveries[day].error, ready))
-    results = [DayResult(day, OK if day in rows else EMPTY, rows.get(day, 0), deliveries[day].sent) for day in done]
-    if done and not dry_run:
-        commit({day: deliveries[day].sent for day in done})
-        log.info("shipped %d events of %d days", sum(result.n_flussi for result in results), len(done))
-    if left := list(status)[len(done) :]:
+    results: list[DayResult] = []
+    refusal = None
+    while not refusal and (group := ready[len(results) : len(results) + days_per_commit]):
+        stored = [day for day in group if status[day] == ACTIONS]
+        rows, deliveries = _send_days(extracts, stored, funnel, shipper, dry_run)
+        done = {}
+        for day in group:
+            sent, refusal = deliveries.get(day, Delivery())
+            if refusal:
+                break
+            done[day] = sent
+            results.append(DayResult(day, OK if day in rows else EMPTY, rows.get(day, 0), sent))
+        if done and not dry_run:
+            commit(done)
+            log.info("shipped %d events of %d days", sum(done.values()), len(done))
+    if left := list(status)[len(results) :]:
         stop, *held = left
-        refusal = deliveries.get(stop, Delivery()).error
         results += [DayResult(stop, REFUSED if refusal else INCOMPLETE), *(DayResult(day, HELD) for day in held)]
         raise ShippingStopped(f"shipping stopped at {stop}: {refusal or 'its fetch is incomplete'}", results)
     return results
@@ -109,6 +123,7 @@ def ingest_settled_days(
     now: datetime,
     lag_hours: float = SETTLEMENT_LAG_HOURS,
     first_day: date | None = None,
+    days_per_commit: int = DAYS_PER_COMMIT,
     dry_run: bool = False,
 ) -> list[DayResult]:
     """Ship every settled day after the watermark, then note them in the ledger and advance the watermark.
@@ -122,7 +137,7 @@ def ingest_settled_days(
         state.advance_watermark(max(events_by_day))
 
     days = pending_days(latest_settled_day(now, lag_hours, funnel.zone), state.watermark(), first_day)
-    return _ship_in_order(extracts, days, funnel, shipper, commit, dry_run)
+    return _ship_in_order(extracts, days, funnel, shipper, commit, days_per_commit, dry_run)
 
 
 def backfill_days(
@@ -134,6 +149,7 @@ def backfill_days(
     last_day: date,
     *,
     force: bool = False,
+    days_per_commit: int = DAYS_PER_COMMIT,
     dry_run: bool = False,
 ) -> list[DayResult]:
     """Ship the days of a range that the ledger lacks, or with ``force`` all of them, whether settled or not.
@@ -141,7 +157,7 @@ def backfill_days(
     The watermark is left alone. Raises ``ShippingStopped`` at a day that cannot be shipped.
     """
     days = set(days_between(first_day, last_day)) - (set() if force else state.shipped_days())
-    return _ship_in_order(extracts, days, funnel, shipper, state.record_shipped, dry_run)
+    return _ship_in_order(extracts, days, funnel, shipper, state.record_shipped, days_per_commit, dry_run)
 
 
 def late_days(raw: DataFrame, zone: str, lag_hours: float = SETTLEMENT_LAG_HOURS) -> list[date]:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 
 from flowloom.days import DAY_MS
 from flowloom.plans.daily import DailyJob, UnsettledDayError
 from flowloom.plans.extract import extract_days
 from flowloom.plans.shipping import ShippingStopped, backfill_days, ingest_settled_days, late_days, reship_days
 from flowloom.scratch import Workspace
+from flowloom.sources.collector import Shipper
 from flowloom.sources.day_store import DayStore
 from flowloom.sources.ship_state import ShipState
 from tests.builders import ENTRY, PREFIXES, SHOP, action, attempt, day, frame, instant
@@ -72,6 +74,17 @@ def test_backfill_skips_ledger_days_and_stops_at_a_refusal(extracts, state, tmp_
     assert (state.watermark(), ledger(state)) == (None, {day(0): 1, day(1): 0, day(2): 77, day(3): 1})
 
 
+def test_a_crash_keeps_the_days_committed_before_it(extracts, state):
+    def connection(body: bytes, headers: dict) -> int:
+        assert b"20260724" not in body, "crash for the test"
+        return 200
+
+    state.record_shipped({day(2): 77})
+    with pytest.raises(PySparkException, match="crash for the test"):
+        backfill_days(extracts, state, SHOP, Shipper(connection, compress=False), day(0), day(3), days_per_commit=1)
+    assert ledger(state) == {day(0): 1, day(1): 0, day(2): 77}
+
+
 def test_a_forced_backfill_replaces_ledger_rows(extracts, state, tmp_path):
     state.record_shipped({day(0): 77, day(3): 77})
     backfill_days(extracts, state, SHOP, shipper_to(tmp_path / "inbox"), day(0), day(0), force=True)
