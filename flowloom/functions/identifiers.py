@@ -34,11 +34,14 @@ def hash_user_id(user: ColumnOrName) -> Column:
     return F.when(user != "", F.substring(F.sha1(user), 1, HASH_DIGITS)).otherwise(user)
 
 
+def flow_id_user(flusso_id: ColumnOrName) -> Column:
+    """The user in a flow id, who may have ``_`` in their own id."""
+    return F.regexp_replace(flusso_id, r"_[^_]*_[^_]*\z", "")
+
+
 def hash_flow_id(flusso_id: ColumnOrName) -> Column:
-    """The flow id with its user, who may have ``_`` in their id, replaced by the pseudonym."""
-    day_and_number = F.substring_index(flusso_id, "_", -2)
-    user = F.left(flusso_id, F.length(flusso_id) - F.length(day_and_number) - 1)
-    return F.concat(hash_user_id(user), F.lit("_"), day_and_number)
+    """The flow id with its user replaced by the pseudonym."""
+    return F.concat(hash_user_id(flow_id_user(flusso_id)), F.lit("_"), F.substring_index(flusso_id, "_", -2))
 
 
 def query_fingerprint(query: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.analytics import collected
+from flowloom.analytics import collected, continuity
 from flowloom.functions.columns import named
 from flowloom.functions.identifiers import flow_id_day
 from flowloom.functions.times import local_day
@@ -74,6 +74,12 @@ def reconcile_ship_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return collected.reconcile_ledger(collected_events(data.table("collector_lines")), data.table("ship_ledger"))
 
 
+def replay_shipped_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shipped day, how many events the built-in matching rules would reproduce from their own actions."""
+    data = Dataset(spark, data_dir)
+    return continuity.replay_shipped_flows(collected_events(data.table("collector_lines"), "steps"), data.funnel)
+
+
 def target_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures for save, print and sign: how many flows got there and how long it took."""
     return collected.target_kpis(collected_events(_lines(spark, data_dir), *collected.TARGETS))

@@ -7,7 +7,7 @@ import gzip
 import pytest
 
 from flowloom import flow_events
-from flowloom.analytics import collected
+from flowloom.analytics import collected, continuity
 from flowloom.operators.batching import BatchLimits
 from flowloom.plans.intake import store_collector_lines
 from flowloom.schemas import COLLECTOR_LINES, EVENT
@@ -77,6 +77,23 @@ def test_bad_lines_are_set_aside(spark, tmp_path):
     assert (odd.version, odd.maxStep, odd.steps, odd.salva, odd.nSteps) == (4, None, None, None, 2)
 
 
+def test_replaying_shipped_flows_shows_where_the_rules_differ(either_spark):
+    def shipped(flow: str, *steps: int) -> str:
+        visits = [{"stepIndex": step, "actions": [{"seq": n, "startTime": 8000 * n}]} for n, step in enumerate(steps)]
+        return event_line(f"f:{flow}", steps=visits)
+
+    texts = [
+        shipped("same_user_20260721_1", 1, 1, 2, 6),
+        shipped("second alone_20260721_2", 1),
+        shipped("reentered_20260721_1", 1, 2, 2, 1),
+        shipped("saved twice_20260721_1", 1, 6, 2, 6),
+        shipped("no entry_20260721_1", 2),
+        shipped("retired step_20260721_1", 1, 9),
+    ]
+    events = collected_events(frame(either_spark, collector_lines(*texts), COLLECTOR_LINES), "steps")
+    assert [row[1:] for row in continuity.replay_shipped_flows(events, SHOP).collect()] == [(6, 1, 1, 1, 3)]
+
+
 def test_dashboards_on_odd_events(spark):
     twice = {"sessionId": "s", "startTime": 10}
     steps = [
