@@ -42,9 +42,9 @@ class Funnel:
     """Everything that turns actions into flows. Steps are in ascending order; the first is the entry step."""
 
     steps: tuple[Step, ...]
-    categories: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    categories: Mapping[str, tuple[str, ...]] = field(default_factory=dict, hash=False)
     completion_step: int = COMPLETION_STEP
-    targets: Mapping[str, int] = field(default_factory=TARGET_STEPS.copy)
+    targets: Mapping[str, int] = field(default_factory=TARGET_STEPS.copy, hash=False)
     default_category: str = DEFAULT_CATEGORY
     zone: str = DEFAULT_ZONE
 

@@ -1 +1 @@
-"""DataFrame operators. They take frames and return frames, and neither read nor write files of their own."""
+"""DataFrame operators. They take frames and return frames, and write nothing but intermediate results."""

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.columns import named
 from flowloom.functions.numbers import or_zero, total
-from flowloom.operators.ordered import with_row_number
-from flowloom.operators.skew import HeavyKeys, range_sliced
+from flowloom.operators.ordered import with_place
+from flowloom.operators.skew import HeavyKeys
 from flowloom.scratch import Workspace
 
 BLOCK_STATES = 2500
@@ -47,7 +47,7 @@ def _with_blocks(moves: DataFrame, block_states: int, workspace: Workspace) -> D
     if states.count() <= block_states:
         return moves.withColumns({"block": F.lit(0), "stays": F.isnotnull("next_state")})
     busiest = states.orderBy(F.desc("visits"), "state").limit(block_states).select("state", F.lit(0).alias("busy"))
-    numbered = with_row_number(range_sliced(states, "first_seen"), [], ["first_seen", "state"], "place")
+    numbered = with_place(states, [], ["first_seen", "state"], ["state"])
     block = F.coalesce("busy", F.ceil(F.col("place") / max(block_states // 4, 1)))
     dealt = numbered.join(F.broadcast(busiest), "state", "left")
     blocks = workspace.keep(dealt.select("state", block.alias("block")), "blocks")

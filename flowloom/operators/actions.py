@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from flowloom.functions.identifiers import row_fingerprint
 from flowloom.functions.numbers import to_flag, to_long, total
 from flowloom.functions.text import action_key, has_text, or_empty
 from flowloom.functions.times import among_days, local_day, starts_on
-from flowloom.operators.ordered import with_previous, with_row_number
-from flowloom.operators.skew import HeavyKeys, range_sliced, slice_columns, time_slice
+from flowloom.operators.ordered import with_place, with_previous, with_row_number
+from flowloom.operators.skew import HeavyKeys, range_sliced, slice_columns
 from flowloom.schemas import ACTION, FLAG, LONG, REQUIRED_COLUMNS, SOURCE_COLUMNS
 
 _NEVER_NULL_TEXT = ("action_name", "action_type", "target_url")
@@ -83,6 +83,7 @@ def of_days(actions: DataFrame, days: Collection[date], zone: str = DEFAULT_ZONE
     return dated(actions.where(starts_on("start_time", days, zone)), zone)
 
 
+@cache
 def is_tagged() -> Column:
     """True for rows of an identified user, that is with a ``user_id`` other than white space."""
     return has_text("user_id")
@@ -98,20 +99,19 @@ def _with_day_and_filled_text(actions: DataFrame, zone: str) -> DataFrame:
     return actions.where(is_tagged()).withColumns(filled | {"local_day": local_day("start_time", zone)})
 
 
-def _with_derived(actions: DataFrame) -> DataFrame:
-    return actions.withColumns(
-        {
-            "action_key": action_key("action_name"),
-            "started_at": F.timestamp_millis("start_time"),
-            "ended_at": F.timestamp_millis("end_time"),
-            "duration_s": F.col("duration") / 1000,
-        }
-    )
+@cache
+def _derived_columns() -> dict[str, Column]:
+    return {
+        "action_key": action_key("action_name"),
+        "started_at": F.timestamp_millis("start_time"),
+        "ended_at": F.timestamp_millis("end_time"),
+        "duration_s": F.col("duration") / 1000,
+    }
 
 
 def clean_actions(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The row-by-row part of ``normalize_actions``, which leaves copies in and so needs no shuffle."""
-    return _with_derived(_with_day_and_filled_text(conform_actions(raw), zone))
+    return _with_day_and_filled_text(conform_actions(raw), zone).withColumns(_derived_columns())
 
 
 def normalize_actions(raw: DataFrame, zone: str = DEFAULT_ZONE, carry: Sequence[str] = ()) -> DataFrame:
@@ -142,14 +142,16 @@ def sequence_actions(
     Positions compare within one group and slice. ``lagged`` columns take their value from the row before.
 
     Copies sort next to each other, so they are dropped on the way and the rows are shuffled only once. The
-    exception is a flood of copies, which no slice could hold: then they are dropped in a shuffle of their own.
+    exception is a burst that no time slice could hold: then copies are dropped first and slices are cut by size.
     """
-    timed = conform_actions(rows).where(F.isnotnull("start_time")).select(*SOURCE_COLUMNS, *carry)
-    if heavy.values and HeavyKeys.find(timed.where(heavy.is_heavy()), heavy.column, time_slice("start_time")).values:
-        timed = timed.distinct()
+    timed = conform_actions(rows).where(F.isnotnull("start_time"))
     # Null and empty text sort alike once cleaned, but they make different actions.
     was_null = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(_NEVER_NULL_TEXT))
-    actions = heavy.sliced(_with_day_and_filled_text(timed.withColumn("_was_null", was_null), zone))
+    actions = _with_day_and_filled_text(timed.select(*SOURCE_COLUMNS, *carry, was_null.alias("_was_null")), zone)
+    if heavy.has_burst(actions):
+        actions = range_sliced(actions.distinct(), [*keys, "start_time", "session_id"], "*")
+    else:
+        actions = heavy.sliced(actions)
     piece = [*keys, *slice_columns(actions)]
     # Packed into one struct, the tie-breaking columns pass through the sort and the window as a single block of bytes.
     ties = F.struct(*(name for name in action_order(actions)[1:] if name not in keys), "_was_null")
@@ -159,15 +161,15 @@ def sequence_actions(
         | {name: F.lag(value).over(in_order) for name, value in lagged.items()}
     )
     first_copies = numbered.where("position = _rank").select("*", "_ties.*")
-    return _with_derived(first_copies.drop("_rank", "_ties", "_was_null"))
+    return first_copies.drop("_rank", "_ties", "_was_null").withColumns(_derived_columns())
 
 
 def action_timeline(raw: DataFrame) -> DataFrame:
     """Give every action its ``place`` in time, its ``user_place`` and the pause since the user's last action."""
     actions = timed_actions(raw)
-    tagged = conform_actions(raw).where(is_tagged())
-    placed = with_row_number(range_sliced(actions, "start_time", like=tagged), [], action_order(actions), "place")
-    by_user = HeavyKeys.find(tagged, "user_id").sliced(placed)
+    kept = ("user_id", "session_id", "action_key", "start_time", "end_time")
+    placed = with_place(actions, [], action_order(actions), kept)
+    by_user = HeavyKeys.find(placed, "user_id").sliced(placed)
     by_user = with_row_number(by_user, ["user_id"], ["place"], "user_place")
     by_user = with_previous(by_user, ["user_id"], ["place"], "previous_end", "end_time")
     pause = F.col("start_time") - F.col("previous_end")

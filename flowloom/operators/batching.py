@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.operators.ordered import with_row_number
-from flowloom.operators.skew import heavy_rows, range_sliced
+from flowloom.operators.ordered import with_place
+from flowloom.operators.skew import heavy_rows
 
 _BLOCK = ["local_day", "block"]
 _HANDOVERS = "local_day date, block long, exits array<int>, batches array<int>"
@@ -85,7 +85,7 @@ def pack_batches(lines: DataFrame, limits: BatchLimits = BatchLimits()) -> DataF
             }
         )
 
-    numbered = with_row_number(range_sliced(lines, "receipt_id"), ["local_day"], ["receipt_id"], "place")
+    numbered = with_place(lines, ["local_day"], ["receipt_id"], ["receipt_id", "size"])
     own_block = F.floor((F.col("place") - 1) / block_lines)
     seen_ahead = (own_block > 0) & ((F.col("place") - 1) % block_lines < limits.max_lines)
     blocks = numbered.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,6 +86,7 @@ def outcome_totals(flows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+@lru_cache
 def _touched_categories(funnel: Funnel) -> Column:
     """Aggregate: the sorted categories that have a keyword in one of the flow's action keys."""
     touched = [
@@ -93,8 +96,10 @@ def _touched_categories(funnel: Funnel) -> Column:
     return F.array_compact(F.array(*touched).cast("array<string>"))
 
 
-def _page_budget(funnel: Funnel, target_step: int, counts: Column) -> Column:
-    """Aggregate: how the time on a target's page splits up, over the assignments for which ``counts`` holds."""
+@lru_cache
+def _page_budget(target_step: int, mark: str) -> Column:
+    """Aggregate: how the time on a target's page splits up, over the assignments whose column ``mark`` is true."""
+    counts = F.col(mark)
 
     def on_page(name: str) -> Column:
         return F.when(counts, F.col(name))
@@ -164,7 +169,7 @@ def build_flows(assignments: DataFrame, funnel: Funnel, **more: Column) -> DataF
         funnel,
         n_occurrences=F.count_if("_leads"),
         occurrence_ms=total(F.when(F.col("_leads"), F.col("duration"))),
-        **{name: _page_budget(funnel, step, F.col(f"_on_{name}")) for name, step in funnel.targets.items()},
+        **{name: _page_budget(step, f"_on_{name}") for name, step in funnel.targets.items()},
         **more,
     )
 

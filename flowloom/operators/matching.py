@@ -6,6 +6,8 @@ outside the funnel are gone before the first shuffle. The result is ``steps``, a
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ def _fits(variant: Variant) -> Column:
     return by_name & F.lower(or_empty("target_url")).contains(variant.url_fragment)
 
 
+@lru_cache
 def _matched_bits(funnel: Funnel) -> Column:
     # A late page can share its name with the entry page; its URL tells them apart.
     claimed_by_url = any_of(_fits(v) for step in funnel.steps[1:] for v in step.variants if v.url_fragment)
@@ -43,6 +46,7 @@ def has_any(steps: ColumnOrName, bits: int | Column) -> Column:
     return as_column(steps).bitwiseAND(bits) != 0
 
 
+@lru_cache
 def step_names(funnel: Funnel) -> dict[str, Column]:
     """The ``step_label`` and ``pagina`` of the row's ``step_index``."""
     return {

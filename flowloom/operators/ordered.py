@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.columns import ColumnOrName, as_column
 from flowloom.functions.numbers import or_zero
-from flowloom.operators.skew import SLICE, is_split, slice_columns
+from flowloom.operators.skew import SLICE, is_split, range_sliced, slice_columns
 
 
 def up_to_here(window: WindowSpec) -> WindowSpec:
@@ -50,6 +50,23 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return with_running_total(rows, keys, order, name, F.lit(1))
 
 
+def with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str], kept: Sequence[str]) -> DataFrame:
+    """``keys``, ``kept`` and each row's ``place`` from 1 in a whole table, or in a few huge groups such as days.
+
+    Rows are counted off where the sort leaves them. Only one offset per slice and group is broadcast.
+    """
+    piece = [*keys, SLICE]
+    sliced = range_sliced(rows, [*keys, *order], *keys, *kept, F.monotonically_increasing_id().alias("_counter"))
+    rows_before = or_zero(F.sum("rows").over(before_here(Window.partitionBy(*keys).orderBy(SLICE))))
+    offsets = (
+        sliced.groupBy(*piece)
+        .agg(F.count("*").alias("rows"), F.min("_counter").alias("first"))
+        .select(*piece, (rows_before + 1 - F.col("first")).alias("_offset"))
+    )
+    place = F.col("_counter") + F.col("_offset")
+    return sliced.join(F.broadcast(offsets), piece).select(*keys, *kept, place.alias("place"))
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, value: ColumnOrName
 ) -> DataFrame:

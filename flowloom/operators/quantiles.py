@@ -35,14 +35,11 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, **s
     group_name = ["_group"] if keys else []
     magnitude = F.least(F.log1p(F.abs("value")), F.lit(_LAST_E_FOLD))
     band = or_zero((F.signum("value") * magnitude * _BANDS_PER_E_FOLD).cast("int"))
-    counts = (
+    counts = checkpointed(
         rows.groupBy(*group, as_column(value).alias("value"))
         .agg(*named(n_rows=F.count("*"), **sums))
         .withColumns({"n": F.when(F.isnotnull("value"), F.col("n_rows")).otherwise(0), "_band": band})
     )
-    if sums:
-        # The two uses below would need different columns, and Spark would compute ``rows`` for each.
-        counts = checkpointed(counts)
     in_group = Window.partitionBy(*group_name)
     bands = (
         counts.groupBy(*group_name, "_band")

@@ -13,6 +13,8 @@ told which flow it inherits and what has happened in it. So neither a user nor a
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from flowloom.funnel import Funnel
 from flowloom.operators.actions import conform_actions, dated, is_tagged, sequence_actions
 from flowloom.operators.matching import ENTRY_BIT, has_any, in_funnel, one_row_per_step, step_names
 from flowloom.operators.ordered import before_here, up_to_here
-from flowloom.operators.skew import HeavyKeys, is_split, slice_columns
+from flowloom.operators.skew import SLICE, HeavyKeys, is_split, slice_columns
 
 USER_DAY = ("user_id", "local_day")
 
@@ -31,6 +33,7 @@ USER_DAY = ("user_id", "local_day")
 FLOW_KEY = (*USER_DAY, "flusso_number")
 
 
+@cache
 def flusso_id() -> Column:
     """The id of the row's flow."""
     return flow_id(*FLOW_KEY).alias("flusso_id")
@@ -41,6 +44,12 @@ def heavy_users(raw: DataFrame, zone: str) -> HeavyKeys:
     return HeavyKeys.find(dated(conform_actions(raw).where(is_tagged()), zone), "user_id", "local_day")
 
 
+def by_user_day(assignments: DataFrame) -> DataFrame:
+    """Stored assignments, partitioned as the matcher leaves them, so that one shuffle serves all measures."""
+    finer = [SLICE, "session_id"] if slice_columns(assignments) else []
+    return assignments.repartition(*USER_DAY, *finer)
+
+
 def _once_only(funnel: Funnel) -> int:
     return funnel.bits(step for step in funnel.steps if not step.can_repeat)
 

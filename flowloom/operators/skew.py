@@ -8,22 +8,20 @@ whichever keys are called heavy.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.functions.columns import ColumnOrName, as_column
+from flowloom.scratch import checkpointed
 
 HEAVY_ROWS_SETTING = "spark.flowloom.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 200_000
 
 # A key outside the heaviest 4096 holds less than one 4096th of the rows, so it cannot hold up a stage.
 MAX_HEAVY_KEYS = 4096
-MAX_RANGE_SLICES = 16_384
 SALTS = 1024
 
 # The column that cuts a group into consecutive pieces; ``operators.ordered`` looks for it.
@@ -82,6 +80,12 @@ class HeavyKeys:
             return rows.drop(SLICE)
         return rows.withColumn(SLICE, F.coalesce(F.when(self.is_heavy(), time_slice(ms)), F.lit(_WHOLE_GROUP)))
 
+    def has_burst(self, rows: DataFrame) -> bool:
+        """Whether even one time slice of a heavy key is too heavy, as in a flood of copies or with a stuck clock."""
+        if not self.values:
+            return False
+        return bool(self.find(rows.where(self.is_heavy()), self.column, time_slice("start_time")).values)
+
     def join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to a ``lookup`` that has one row per key, or one per key and day.
 
@@ -110,17 +114,11 @@ class HeavyKeys:
         return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def range_sliced(rows: DataFrame, column: str, like: DataFrame | None = None) -> DataFrame:
-    """Cut all rows into slices of about equal size along a numeric, non-null column.
+def range_sliced(rows: DataFrame, order: Sequence[str], *kept: ColumnOrName) -> DataFrame:
+    """Sort all rows into slices of about equal size, and keep the given columns of them.
 
-    The borders are quantiles of the column in ``like``, a cheaper frame with a similar distribution that
-    defaults to ``rows``. Their accuracy affects only the balance of the slices.
+    Unlike time slices these adapt to any distribution, at the price of a shuffle. Spark draws their borders anew
+    on every evaluation, so the result is checkpointed.
     """
-    values = (rows if like is None else like).select(column).dropna()
-    spark = rows.sparkSession
-    wanted = max(math.ceil(values.count() / heavy_rows(spark)), spark.sparkContext.defaultParallelism, 2)
-    count = min(wanted, MAX_RANGE_SLICES)
-    borders = values.approxQuantile(column, [n / count for n in range(1, count)], 0.25 / count) or [0.0]
-    splits = [-math.inf, *sorted(set(borders)), math.inf]
-    sliced = Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
-    return sliced.withColumn(SLICE, F.coalesce(F.col(SLICE).cast("long"), F.lit(0)))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpointed(in_order.select(*kept, F.spark_partition_id().cast("long").alias(SLICE)))

@@ -15,7 +15,6 @@ from flowloom.funnel import Funnel
 from flowloom.operators.actions import action_totals, count_untagged, distinct_actions
 from flowloom.operators.flows import outcome_totals
 from flowloom.operators.reconstruction import FlowTables
-from flowloom.operators.segmentation import assign_steps
 from flowloom.plans.extract import Source, extract_days
 from flowloom.sources.day_store import DayStore, open_actions
 from flowloom.sources.flow_tables import write_flow_tables
@@ -49,7 +48,7 @@ def build_flow_tables(
     """Rebuild the flows of a folder of actions, or of one ``day`` of the day store there, and write the tables."""
     raw = open_actions(spark, actions_dir, day)
     log.info("dropped %d untagged actions", count_untagged(raw))
-    tables = write_flow_tables(assign_steps(raw, funnel, across_days=across_days), funnel, output_dir)
+    tables = write_flow_tables(raw, funnel, output_dir, across_days)
     return Build(tables, distinct_actions(raw).withColumn("local_day", local_day("start_time", funnel.zone)))
 
 
@@ -69,4 +68,4 @@ def extract_and_build(
     """
     extract_days(source, store, time_range, prefixes, force=force)
     actions = store.actions.read_days(time_range.days(store.zone))
-    return Build(write_flow_tables(assign_steps(actions, funnel), funnel, output_dir), actions)
+    return Build(write_flow_tables(actions, funnel, output_dir), actions)

@@ -12,7 +12,6 @@ from flowloom.days import TimeRange
 from flowloom.funnel import Funnel
 from flowloom.operators.flows import outcome_totals
 from flowloom.operators.reconstruction import FlowTables
-from flowloom.operators.segmentation import assign_steps
 from flowloom.operators.sessions import lookup_sessions, missing_sessions, session_windows, windowed_session_actions
 from flowloom.plans.extract import Source
 from flowloom.sources.files import Folder
@@ -67,7 +66,7 @@ def investigate_sessions(
         raise NoSessionsError(f"none of the {missing} listed sessions was found in the range")
 
     actions = _stored_actions(source, found, checksum, output, force)
-    tables = write_flow_tables(assign_steps(actions, funnel, across_days=True), funnel, output_dir)
+    tables = write_flow_tables(actions, funnel, output_dir, across_days=True)
     summary = {
         "requested_sessions": n_found + missing,
         "found_sessions": n_found,

@@ -19,10 +19,11 @@ from flowloom.days import SETTLEMENT_LAG_HOURS, days_between, latest_settled_day
 from flowloom.funnel import Funnel
 from flowloom.operators.actions import dated, distinct_actions, is_tagged, of_days
 from flowloom.operators.events import flow_events
-from flowloom.operators.flows import build_flows, flow_outcomes
+from flowloom.operators.flows import ASSIGNMENT_COLUMNS, build_flows, flow_outcomes
 from flowloom.operators.manifests import ACTIONS, EMPTY, INCOMPLETE
 from flowloom.operators.quality import first_arrivals, is_late
-from flowloom.operators.segmentation import assign_steps
+from flowloom.operators.segmentation import assign_steps, by_user_day
+from flowloom.operators.skew import slice_columns
 from flowloom.scratch import Workspace, checkpointed
 from flowloom.sources.collector import Delivery, Shipper
 from flowloom.sources.day_store import Extracts, count_by_day
@@ -188,7 +189,9 @@ def reship_days(
     Days go whole because one late action can split or renumber the flows after it.
     """
     actions, workspace = of_days(raw, days, funnel.zone), Workspace(raw.sparkSession, "reship")
-    assignments = workspace.keep(assign_steps(actions, funnel), "assignments")
+    needed = assign_steps(actions, funnel)
+    needed = needed.select(*ASSIGNMENT_COLUMNS, "pagina", *slice_columns(needed))
+    assignments = by_user_day(workspace.keep(needed, "assignments"))
     flows = build_flows(assignments, funnel)
     stored = DayTable(Folder(raw.sparkSession, flows_dir) / "flows_by_day", flows.schema)
     changes = checkpointed(flow_changes(stored.read_days(days), flow_outcomes(assignments, funnel)))

@@ -49,7 +49,7 @@ def action_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flow tables and write the timing report from them; returns the report's statistics."""
     data = Dataset(spark, data_dir)
     funnel, tables_dir = data.funnel_with_goods, data.workspace.path("tables")
-    write_flow_tables(data.assignments, funnel, tables_dir)
+    write_flow_tables(data.raw, funnel, tables_dir)
     return write_metrics_report(spark, tables_dir, data.workspace.path("report"), funnel)
 
 

@@ -28,14 +28,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def _splitting(spark, heavy_rows: int):
+    session = spark.newSession()
+    session.conf.set(HEAVY_ROWS_SETTING, heavy_rows)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 @pytest.fixture(scope="session")
 def splitting_spark(spark):
     """A session that takes any key with more than three rows for heavy, so that the paths for skew run."""
-    session = spark.newSession()
-    session.conf.set(HEAVY_ROWS_SETTING, "3")
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+    return _splitting(spark, 3)
+
+
+@pytest.fixture(scope="session")
+def slicing_spark(spark):
+    """A session in which busy users are heavy but none of their time slices is."""
+    return _splitting(spark, 25)
 
 
 @pytest.fixture(params=["spark", "splitting_spark"])
@@ -43,6 +54,11 @@ def either_spark(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["spark", "slicing_spark", "splitting_spark"])
+def any_spark(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def tables():
     """The folder of the input tables at a scale, such as ``tables("sf0.01")``."""

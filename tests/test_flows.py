@@ -13,6 +13,7 @@ from flowloom.operators.actions import MissingColumnsError, count_untagged, merg
 from flowloom.operators.flows import FLOW_COLUMNS, step_dwell
 from flowloom.operators.occurrences import flow_occurrences
 from flowloom.operators.sequential import SequentialMatcher, Verdict, strict_order
+from flowloom.operators.skew import SLICE
 from flowloom.queries.flows import flow_features
 from flowloom.schemas import CATEGORY_KEYWORDS, FUNNEL_STEPS
 from flowloom.sources.tables import small_frame
@@ -47,12 +48,20 @@ def test_worked_example(either_spark):
 
 @pytest.mark.parametrize("funnel", [SHOP, STRICT_SHOP], ids=["usual", "strict"])
 @pytest.mark.parametrize("across_days", [False, True])
-def test_assignments_equal_the_rules_applied_one_by_one(either_spark, funnel, across_days):
+def test_assignments_equal_the_rules_applied_one_by_one(any_spark, funnel, across_days):
     rows = odd_actions(seed=across_days + len(funnel.steps))
-    found = assign_steps(frame(either_spark, rows).repartition(5), funnel, across_days=across_days)
+    found = assign_steps(frame(any_spark, rows).repartition(5), funnel, across_days=across_days)
     assert_same_rows(found.select(*brute_force.ASSIGNED), brute_force.assignments(rows, funnel, across_days))
 
 
+@pytest.mark.parametrize("pace_ms", [1000, 0], ids=["busy user", "stuck clock"])
+def test_a_heavy_user_with_one_long_flow_is_spread_over_tasks(slicing_spark, pace_ms):
+    rows = [action(ENTRY, -1), *(action(DETAILS, n * pace_ms, session_id=f"s{n}") for n in range(600))]
+    assigned = assign_steps(frame(slicing_spark, rows), SHOP)
+    sizes = assigned.groupBy(SLICE).agg(F.count("*"), F.max("action_no")).collect()
+    assert max(size for _, size, _ in sizes) < 200 and max(last for _, _, last in sizes) == 601
+
+
 def test_one_flow_over_many_slices_keeps_each_once_only_step_once(splitting_spark):
     names = [ENTRY, ENTRY, ENTRY, SAVE, DETAILS, SAVE, SIGN, SAVE, SIGN, DETAILS, ENTRY, SAVE]
     rows = [action(name, 15_000 * place) for place, name in enumerate(names)] * 2

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowloom.operators.batching import BatchLimits, pack_batches
 from flowloom.operators.intervals import covered_length, sweep
-from flowloom.operators.ordered import with_next, with_previous, with_row_number, with_running_total
+from flowloom.operators.ordered import with_next, with_place, with_previous, with_row_number, with_running_total
 from flowloom.operators.quantiles import distribution
 from flowloom.operators.skew import SLICE, HeavyKeys, range_sliced
 from flowloom.schemas import DATE, LONG, TEXT, record
@@ -42,7 +42,7 @@ def test_only_heavy_keys_are_sliced(readings):
 def test_sliced_windows_equal_plain_ones(readings, by_range):
     rows = readings.dropna(subset="key")
     keys, order = [] if by_range else ["key"], ["start_time"]
-    sliced = range_sliced(rows, "start_time") if by_range else HeavyKeys.find(rows, "key").sliced(rows)
+    sliced = range_sliced(rows, order, "*") if by_range else HeavyKeys.find(rows, "key").sliced(rows)
     window, amount = Window.partitionBy(*keys).orderBy(*order), F.coalesce("value", F.lit(0))
     for actual, plain in [
         (with_row_number(sliced, keys, order, "x"), F.row_number()),
@@ -53,6 +53,12 @@ def test_sliced_windows_equal_plain_ones(readings, by_range):
         assert_same_rows(actual.select(*rows.columns, "x"), rows.withColumn("x", plain.over(window)))
 
 
+def test_places_run_through_all_slices(readings):
+    placed = with_place(readings, [], ["key", "start_time"], readings.columns)
+    plain = F.row_number().over(Window.orderBy("key", "start_time")).cast("long")
+    assert_same_rows(placed, readings.withColumn("place", plain))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_joins_on_heavy_keys_equal_plain_ones(readings, how):
     listed = [("hot", 1), (None, 2), *((f"cold{n}", n) for n in range(30))]

@@ -93,7 +93,8 @@ def test_only_sound_chunks_are_reused(spark, store):
 
 def test_building_from_an_empty_extract_and_from_a_stored_day(spark, store, tmp_path):
     raw, output = frame(spark, ROWS), str(tmp_path / "tables")
-    assert extract_and_build(raw, store, TimeRange.of_days(day(1), day(1)), PREFIXES, output, SHOP).isEmpty()
+    quiet_day = TimeRange.of_days(day(1), day(1))
+    assert extract_and_build(raw, store, quiet_day, PREFIXES, output, SHOP).day_totals().isEmpty()
     extract_days(raw, store, THREE_DAYS, PREFIXES)
     built = build_flow_tables(spark, str(tmp_path / "store"), output, SHOP, day=day(2))
     assert [row.flusso_id for row in built.tables.flows.collect()] == ["ann_b_20260723_1"]
