@@ -34,6 +34,7 @@ def compact_chunks(
 ) -> DataFrame:
     """Merge the library's own flat chunks into day folders of distinct rows; rows without a start go apart.
 
+    Read chunk files whose columns differ with ``read_actions(..., merge_schemas=True)``.
     Returns per day the chunks and rows that went in and, unless it is a dry run, totals of what was written.
     """
     own_entries = chunk_manifest.where(is_own_entry())
@@ -74,7 +75,7 @@ def merge_refetched(store: DayStore, staged: DataFrame) -> DataFrame:
         .agg(*named(rows_removed=F.count_if(F.col("change") < 0), rows_added=F.count_if(F.col("change") > 0)))
     )
     store.actions.rewrite_partitions(heavy.join(stored, pairs, pair, "left_anti").unionByName(fresh))
-    workspace.remove(workspace.path("fresh"))
+    workspace.discard()
     return changes
 
 

@@ -18,7 +18,7 @@ from flowloom.sources.tables import write_table
 def _write_arrays(rows: DataFrame, folder: Folder) -> DataFrame:
     workspace = Workspace(rows.sparkSession, "documents")
     write_json_arrays(workspace.keep(rows.select(as_document(rows)), "documents"), folder)
-    workspace.remove(workspace.path("documents"))
+    workspace.discard()
     return read_json_arrays(folder, rows.schema)
 
 

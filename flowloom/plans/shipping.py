@@ -200,5 +200,5 @@ def reship_days(
     stored.replace_partitions(flows)
     stored.write_empty_days(day for day, events in sent.items() if not events)
     state.record_shipped(sent)
-    workspace.remove(workspace.path("assignments"))
+    workspace.discard()
     return changes

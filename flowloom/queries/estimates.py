@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.analytics import estimates
 from flowloom.models import clusters, completion, durations, forecast, next_action, step_mining
-from flowloom.operators.actions import timed_actions
 from flowloom.operators.flows import flow_outcomes, measure_flows
-from flowloom.operators.matching import match_steps
+from flowloom.plans.summaries import DailySummaries
 from flowloom.queries.dataset import FIRST_SCORED_DAY, Dataset
 
 
 def approx_timing_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timing percentiles per action key, answered from stored daily sketches alone."""
     data = Dataset(spark, data_dir)
-    sketches = data.workspace.keep(estimates.timing_sketches(timed_actions(data.raw)), "timing_sketches")
-    return estimates.timing_percentiles(sketches)
+    summaries = DailySummaries(spark, data.workspace.path("summaries"))
+    summaries.add_timings(data.raw)
+    return summaries.timing_percentiles()
 
 
 def approx_step_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct users on each step per day and trailing week, answered from stored daily sketches alone."""
     data = Dataset(spark, data_dir)
-    sketches = data.workspace.keep(estimates.step_user_sketches(match_steps(data.raw, data.funnel)), "user_sketches")
-    return estimates.step_users(sketches)
+    summaries = DailySummaries(spark, data.workspace.path("summaries"))
+    summaries.add_users(data.raw, data.funnel)
+    return summaries.step_users()
 
 
 def sampled_funnel_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

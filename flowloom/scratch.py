@@ -55,3 +55,8 @@ class Workspace:
             raise ValueError(f"{path} is not in this run's workspace")
         system, located = Folder(self._root.spark, path).in_hadoop()
         system.delete(located, True)
+
+    def discard(self) -> None:
+        """Delete the whole workspace, once nothing reads from it any more."""
+        system, root = self._root.in_hadoop()
+        system.delete(root, True)

@@ -70,7 +70,7 @@ class DayStore:
         folder = Folder(spark, root)
         self.spark = spark
         self.zone = zone
-        self.actions = DayTable(folder / "actions", DATED_ACTION)
+        self.actions = DayTable(folder / "actions", DATED_ACTION, sort_by=("start_time",))
         self.discovery = DayTable(folder / "discovery", record(session_id=TEXT, origin=TEXT, local_day=DATE))
         self.manifest = Table(folder / "manifest", DAY_MANIFEST)
         self.chunk_manifest = Table(folder / "chunk_manifest", CHUNK_MANIFEST)

@@ -64,6 +64,7 @@ class Table:
     folder: Folder
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
@@ -79,6 +80,8 @@ class Table:
         self.folder.claim()
         # Rebalancing merges small partitions and splits large ones, so a huge day is written by many tasks.
         laid_out = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            laid_out = laid_out.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return laid_out.write.partitionBy(*self.partition_by).option("compression", "zstd")
 
     def append(self, rows: DataFrame) -> None:
@@ -105,7 +108,7 @@ class Table:
         self._rewrite_note.write_json({"staged_at": workspace.path("rows")})
         self.replace_partitions(staged)
         self._rewrite_note.write_json({})
-        workspace.remove(workspace.path("rows"))
+        workspace.discard()
 
     def finish_rewrite(self) -> None:
         """Complete a rewrite that was stopped halfway. Writers call this before they read the table."""

@@ -11,7 +11,7 @@ from flowloom.funnel import Funnel
 from flowloom.operators.flows import flow_outcomes
 from flowloom.operators.segmentation import USER_DAY, assign_steps, heavy_users
 from flowloom.schemas import ACTION, DATE, FLAG, INT, LONG, TEXT, record
-from flowloom.scratch import checkpointed
+from flowloom.scratch import Workspace
 from flowloom.sources.tables import Table, bucket_of
 from flowloom.streaming.actions import flow_material
 from flowloom.streaming.base import BatchLog, StreamJob
@@ -55,7 +55,9 @@ class UserProgress(StreamJob):
         touched = history.where(F.col("batch_id") == batch_id).select(*USER_DAY).distinct()
         heavy = heavy_users(history, self._funnel.zone)
         assignments = assign_steps(heavy.join(history, touched, USER_DAY, "left_semi"), self._funnel, heavy=heavy)
-        self._users.upsert(checkpointed(self._per_user(assignments)), _merge_users)
+        workspace = Workspace(self.folder.spark, "progress")
+        self._users.upsert(workspace.keep(self._per_user(assignments), "changed"), _merge_users)
+        workspace.discard()
 
     def _per_user(self, assignments: DataFrame) -> DataFrame:
         last_step = F.max(F.struct("action_no", "step_index"))["step_index"]

@@ -15,6 +15,7 @@ from flowloom.models.durations import learn_duration_baseline
 from flowloom.models.forecast import forecast_hourly_flows
 from flowloom.models.next_action import predict_next_action
 from flowloom.operators.flows import measure_flows
+from flowloom.plans.summaries import DailySummaries
 from flowloom.queries import estimates, sql
 from tests.builders import SHOP, attempt, day, frame, odd_actions
 from tests.comparing import assert_same_rows, records, run_sql
@@ -63,6 +64,16 @@ def test_distinct_users_are_within_five_percent(spark, data_dir):
         assert (abs(estimate - true) <= np.maximum(0.05 * true, 2)).all()
 
 
+def test_summaries_of_days_added_one_by_one_merge(spark, tmp_path):
+    summaries = DailySummaries(spark, str(tmp_path))
+    for offset, user in [(0, "replaced"), (0, "ann_b"), (6, "bo"), (7, "bo")]:
+        raw = frame(spark, attempt(offset, user_id=user, duration=offset - 1))
+        summaries.add_users(raw, SHOP)
+        summaries.add_timings(raw)
+    assert [row.users_7d for row in sorted(summaries.step_users().where("step_index = 1").collect())] == [1, 2, 1]
+    assert {row[1:] for row in summaries.timing_percentiles().collect()} == {("duration", 3, 5, 6, 6, 6)}
+
+
 def test_sampled_funnel_is_within_four_standard_errors(spark, data_dir):
     sized = "SELECT user_id, local_day, count(*) > 200 AS certain FROM part GROUP BY ALL"
     counted = "SELECT user_id, local_day, step_index, count(DISTINCT flusso_id) AS flows FROM part GROUP BY ALL"

@@ -16,7 +16,7 @@ from flowloom.schemas import CHUNK_MANIFEST, STAGED_ACTIONS
 from flowloom.scratch import Workspace, shared_root
 from flowloom.sources.day_store import DayStore, count_by_day
 from flowloom.sources.table_api import TableApi
-from flowloom.sources.tables import Table
+from flowloom.sources.tables import Table, read_actions
 from tests.builders import ENTRY, HELP, PREFIXES, SAVE, SHOP, T0, action, attempt, day, frame, instant
 from tests.stand_ins import Stop, source_of, stopping_at
 
@@ -117,9 +117,13 @@ def test_a_stopped_merge_is_finished_and_a_repeated_one_changes_nothing(spark, s
     assert files_of(store, 2) == untouched
 
 
-def test_compaction_sets_undated_rows_apart_and_can_be_repeated(spark, tmp_path):
-    rows = [action(ENTRY, at, chunk_id=chunk) for chunk, at in [(1, 0), (2, 0), (2, DAY_MS), (3, 5)]]
-    staged = frame(spark, [*rows, action(ENTRY, 0, chunk_id=1, start_time=None)], STAGED_ACTIONS).drop("apdex")
+def test_compaction_sets_undated_rows_apart_and_can_be_repeated(spark, tmp_path, tmp_path_factory):
+    rows = [action(ENTRY, at, chunk_id=chunk) for chunk, at in [(2, 0), (2, DAY_MS), (3, 5)]]
+    older = [action(ENTRY, 0, chunk_id=1), action(ENTRY, 0, chunk_id=1, start_time=None)]
+    chunks_dir = str(tmp_path_factory.mktemp("chunks"))
+    for chunk in (frame(spark, rows, STAGED_ACTIONS), frame(spark, older, STAGED_ACTIONS).drop("apdex")):
+        chunk.write.mode("append").parquet(chunks_dir)
+    staged = read_actions(spark, chunks_dir, merge_schemas=True)
     manifest = frame(spark, [chunk_entry(1, 0, 2), chunk_entry(2, 0, 2)], CHUNK_MANIFEST)
     assert maintenance.compact_chunks(staged, manifest, str(tmp_path), dry_run=True).count() == 2
     assert not list(tmp_path.iterdir())
