@@ -20,17 +20,15 @@ _ASSIGNMENT_ORDER = ("action_no", "step_index")
 def step_transitions(assignments: DataFrame) -> DataFrame:
     """How often flows move from each step to each other step, or end there (``to_step`` null), and how fast."""
     followed = with_next(assignments, FLOW_KEY, _ASSIGNMENT_ORDER, "next", F.struct("step_index", "start_time"))
-    moves = followed.select(
-        *FLOW_KEY,
-        F.struct(*named(from_step=F.col("step_index"), to_step=F.col("next.step_index"))).alias("move"),
-        (F.col("next.start_time") - F.col("start_time")).alias("gap_ms"),
-    )
-    gaps = distribution(moves, ["move"], "gap_ms", {"median_gap_ms": 0.5})
-    flows = moves.groupBy("move").agg(F.count_distinct(*FLOW_KEY).alias("n_flussi"))
-    share = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("move.from_step"))
-    return gaps.join(flows, "move").select(
-        "move.*", F.col("n_rows").alias("moves"), "n_flussi", share.alias("share"), "median_gap_ms"
-    )
+    move = ["from_step", "to_step"]
+    gap = F.col("next.start_time") - F.col("start_time")
+    described = named(from_step=F.col("step_index"), to_step=F.col("next.step_index"), gap_ms=gap)
+    # A flow's gaps add up to its length, so even a flow of a whole day has only thousands of different ones.
+    once_per_flow = F.row_number().over(Window.partitionBy(*FLOW_KEY, *move).orderBy("gap_ms")) == 1
+    counted = followed.groupBy(*FLOW_KEY, *described).count().withColumn("once_per_flow", once_per_flow)
+    gaps = distribution(counted, move, "gap_ms", {"median_gap_ms": 0.5}, "count", n_flussi=F.count_if("once_per_flow"))
+    share = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("from_step"))
+    return gaps.select(*move, F.col("n_rows").alias("moves"), "n_flussi", share.alias("share"), "median_gap_ms")
 
 
 def flow_paths(assignments: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ class Installation:
         api = self._section("source_api")
         if not api:
             return read_actions(self.spark, self._required("tables", "raw_actions"))
-        walking = api.pop("walk", {})
+        walking = {"by_session": "session_query" in api} | api.pop("walk", {})
         return TableApi(HttpSource(authorization=os.environ.get(SOURCE_AUTHORIZATION_VARIABLE, ""), **api), **walking)
 
     @cached_property

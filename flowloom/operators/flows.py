@@ -6,6 +6,7 @@ from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowloom.functions.columns import named
 from flowloom.functions.numbers import rounded_seconds, total
@@ -15,7 +16,7 @@ from flowloom.funnel import Funnel
 from flowloom.operators.occurrences import mark_leaders
 from flowloom.operators.segmentation import FLOW_KEY, flusso_id
 from flowloom.operators.skew import count_distinct
-from flowloom.schemas import TIMING_COLUMNS
+from flowloom.schemas import FLOW, LONG, PAGE_BUDGET, TIMING_COLUMNS, record
 
 STEP_FIELDS = ("step_index", "step_label", "pagina")
 
@@ -36,27 +37,12 @@ ASSIGNMENT_COLUMNS = (
     "javascript_error_count",
 )
 
-FLOW_COLUMNS = (
-    "flusso_id",
-    "user_id",
-    "local_day",
-    "session_ids",
-    "session_id",
-    "n_actions",
-    "n_unique_actions",
-    "duration_s",
-    "active_s",
-    "dead_time_s",
-    "max_step",
-    "n_steps",
-    "completed",
-    "abandoned",
-    "request_errors",
-    "js_errors",
-    "total_errors",
-    "has_error",
-    "categorie_beni",
-)
+FLOW_COLUMNS = tuple(FLOW.names)
+
+
+def flows_schema(funnel: Funnel) -> StructType:
+    """The columns of ``build_flows`` that are kept where flows are stored by day."""
+    return record(FLOW, block_start=LONG, block_end=LONG, **dict.fromkeys(funnel.targets, PAGE_BUDGET))
 
 
 def flow_outcomes(assignments: DataFrame, funnel: Funnel, **more: Column) -> DataFrame:

@@ -23,12 +23,14 @@ _BANDS_PER_E_FOLD = 100
 _LAST_E_FOLD = 44
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, **sums: Column) -> DataFrame:
+def ranked_values(
+    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, weight: str | None = None, **sums: Column
+) -> DataFrame:
     """One row per group and distinct value, null included, with its place among the group's values.
 
     ``n_rows`` counts the rows with the value and ``n`` is the same except that it is 0 for null. ``n_below``
     counts the group's smaller values and ``n_all`` all its non-null values. ``sums`` are further aggregates
-    per value. Keys may be null.
+    per value. Keys may be null. If rows have already been counted, ``weight`` names the column with their number.
     """
     # Struct keys compare nulls as equal, so groups with null keys survive the join.
     group = [F.struct(*keys).alias("_group")] if keys else []
@@ -37,7 +39,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, **s
     band = or_zero((F.signum("value") * magnitude * _BANDS_PER_E_FOLD).cast("int"))
     counts = checkpointed(
         rows.groupBy(*group, as_column(value).alias("value"))
-        .agg(*named(n_rows=F.count("*"), **sums))
+        .agg(*named(n_rows=F.sum(weight) if weight else F.count("*"), **sums))
         .withColumns({"n": F.when(F.isnotnull("value"), F.col("n_rows")).otherwise(0), "_band": band})
     )
     in_group = Window.partitionBy(*group_name)
@@ -75,6 +77,7 @@ def distribution(
     keys: Sequence[str],
     value: ColumnOrName,
     quantiles: Mapping[str, float] = REPORT_QUANTILES,
+    weight: str | None = None,
     **sums: Column,
 ) -> DataFrame:
     """Per group: ``n_rows``, ``n_values``, ``min_value``, ``max_value``, ``mean``, the quantiles and ``total``.
@@ -84,7 +87,7 @@ def distribution(
     """
     summed = F.sum(F.col("value") * F.col("n"))
     return (
-        ranked_values(rows, keys, value, **sums)
+        ranked_values(rows, keys, value, weight, **sums)
         .groupBy(*keys)
         .agg(
             *named(

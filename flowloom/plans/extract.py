@@ -23,7 +23,7 @@ from flowloom.operators.actions import conform_actions, dated, distinct_actions
 from flowloom.operators.manifests import ACTIONS, DISCOVERY, INCOMPLETE, SOURCE_MARK, reusable_chunks
 from flowloom.operators.sessions import discover_sessions, heavy_sessions, session_actions
 from flowloom.operators.skew import HeavyKeys
-from flowloom.schemas import DAY_MANIFEST
+from flowloom.schemas import DATE, DAY_MANIFEST, LONG, record
 from flowloom.scratch import checkpointed
 from flowloom.sources.day_store import DayStore, count_by_day
 from flowloom.sources.table_api import TableApi
@@ -52,6 +52,12 @@ def _read_source(source: Source, store: DayStore, windows: Mapping[date, TimeRan
     return dated(conform_actions(source).where(any_of(in_range("start_time", part) for part in ranges)), store.zone)
 
 
+def _with_windows(sessions: DataFrame, windows: Mapping[date, TimeRange]) -> DataFrame:
+    days = [(day, window.start_ms, window.end_ms) for day, window in windows.items()]
+    schema = record(local_day=DATE, window_start=LONG, window_end=LONG)
+    return sessions.join(F.broadcast(small_frame(sessions.sparkSession, days, schema)), "local_day")
+
+
 def _reusable_rows(staged: DataFrame, store: DayStore, wanted: DataFrame) -> DataFrame:
     """The distinct rows of sound chunks, under their chunk's day, for the wanted pairs of day and session."""
     chunks = reusable_chunks(staged, store.chunk_manifest.read(), store.zone)
@@ -94,7 +100,10 @@ def _extract(
     reused = None if staged is None else checkpointed(_reusable_rows(staged, store, wanted))
     store.discovery.replace_partitions(_with_origins(wanted, reused))
 
-    actions = session_actions(rows, store.discovery.read_days(discovered).where(F.col("origin") == FETCHED))
+    to_fetch = store.discovery.read_days(discovered).where(F.col("origin") == FETCHED)
+    if isinstance(source, TableApi) and source.by_session:
+        rows = dated(source.fetch_sessions(_with_windows(to_fetch, windows)), store.zone)
+    actions = session_actions(rows, to_fetch)
     # The manifest still vouches for a day that is being refreshed, so its swap must survive a stop.
     write = store.actions.rewrite_partitions if refresh else store.actions.replace_partitions
     write(actions if reused is None else actions.unionByName(reused))

@@ -19,7 +19,7 @@ from flowloom.days import SETTLEMENT_LAG_HOURS, days_between, latest_settled_day
 from flowloom.funnel import Funnel
 from flowloom.operators.actions import dated, distinct_actions, is_tagged, of_days
 from flowloom.operators.events import flow_events
-from flowloom.operators.flows import ASSIGNMENT_COLUMNS, build_flows, flow_outcomes
+from flowloom.operators.flows import ASSIGNMENT_COLUMNS, build_flows, flow_outcomes, flows_schema
 from flowloom.operators.manifests import ACTIONS, EMPTY, INCOMPLETE
 from flowloom.operators.quality import first_arrivals, is_late
 from flowloom.operators.segmentation import assign_steps, by_user_day
@@ -192,12 +192,11 @@ def reship_days(
     needed = assign_steps(actions, funnel)
     needed = needed.select(*ASSIGNMENT_COLUMNS, "pagina", *slice_columns(needed))
     assignments = by_user_day(workspace.keep(needed, "assignments"))
-    flows = build_flows(assignments, funnel)
-    stored = DayTable(Folder(raw.sparkSession, flows_dir) / "flows_by_day", flows.schema)
+    stored = DayTable(Folder(raw.sparkSession, flows_dir) / "flows_by_day", flows_schema(funnel))
     changes = checkpointed(flow_changes(stored.read_days(days), flow_outcomes(assignments, funnel)))
 
     sent = dict.fromkeys(days, 0) | ship_all(actions, funnel, shipper, assignments)
-    stored.replace_partitions(flows)
+    stored.replace_partitions(build_flows(assignments, funnel))
     stored.write_empty_days(day for day, events in sent.items() if not events)
     state.record_shipped(sent)
     workspace.discard()

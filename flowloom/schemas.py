@@ -119,6 +119,37 @@ CATEGORY_KEYWORDS = record(category=TEXT, keywords=TEXTS)
 SHIP_LEDGER = record(local_day=DATE, shipped_at=INSTANT, n_flussi=LONG)
 SHIP_WATERMARK = record(last_settled_day=DATE)
 
+FLOW = record(
+    flusso_id=TEXT,
+    user_id=TEXT,
+    local_day=DATE,
+    session_ids=TEXTS,
+    session_id=TEXT,
+    n_actions=LONG,
+    n_unique_actions=LONG,
+    duration_s=DOUBLE,
+    active_s=DOUBLE,
+    dead_time_s=DOUBLE,
+    max_step=INT,
+    n_steps=INT,
+    completed=FLAG,
+    abandoned=FLAG,
+    request_errors=LONG,
+    js_errors=LONG,
+    total_errors=LONG,
+    has_error=FLAG,
+    categorie_beni=TEXT,
+)
+PAGE_BUDGET = record(
+    elapsed_seconds=DOUBLE,
+    machine_seconds=DOUBLE,
+    user_seconds=DOUBLE,
+    frontend_seconds=DOUBLE,
+    network_seconds=DOUBLE,
+    server_seconds=DOUBLE,
+    action_count=LONG,
+)
+
 # The flow event as the collector holds it. Version 4 is the same without the three target objects.
 EVENT_VERSION = 5
 EVENT_TARGET = record(

@@ -12,7 +12,7 @@ from flowloom.days import DEFAULT_ZONE, SETTLEMENT_LAG_HOURS, latest_settled_day
 from flowloom.functions.times import local_day
 from flowloom.funnel import Funnel
 from flowloom.operators.actions import dated, is_tagged, timed_actions, with_action_id
-from flowloom.operators.flows import build_flows
+from flowloom.operators.flows import build_flows, flows_schema
 from flowloom.operators.matching import in_funnel
 from flowloom.operators.quality import is_late, unusable_actions
 from flowloom.operators.segmentation import assign_steps
@@ -66,10 +66,7 @@ class SettledFlows(StreamJob):
         self._funnel = funnel
         self._lag_hours = lag_hours
         self._waiting = BatchLog(self.folder / "waiting", ACTION)
-        self._flows = DayTable(self.folder / "flows", self._build(small_frame(spark, [], ACTION)).schema)
-
-    def _build(self, rows: DataFrame) -> DataFrame:
-        return build_flows(assign_steps(rows, self._funnel), self._funnel)
+        self._flows = DayTable(self.folder / "flows", flows_schema(funnel))
 
     def _progress(self, batch_id: int) -> tuple[date, int]:
         """The last settled day and the number of rows ignored, as of the end of a batch."""
@@ -88,7 +85,8 @@ class SettledFlows(StreamJob):
         if clock_s is not None:
             settled = max(settled, latest_settled_day(datetime.fromtimestamp(clock_s, UTC), self._lag_hours, zone))
         if due := [day for day in self._waiting.days() if settled_before < day <= settled]:
-            self._flows.replace_partitions(self._build(self._waiting.read(due)))
+            assignments = assign_steps(self._waiting.read(due), self._funnel)
+            self._flows.replace_partitions(build_flows(assignments, self._funnel))
         note = {"settled": settled, "ignored_rows": ignored_before + ignored}
         (self.folder / "progress" / str(batch_id) / "progress.json").write_json(note)
         log.info("batch %d emitted %d days and ignored %d late rows", batch_id, len(due), ignored)

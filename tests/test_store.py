@@ -46,9 +46,15 @@ def chunk_entry(chunk_id: int, offset: int, row_count: int, **fields) -> dict:
     } | fields
 
 
-@pytest.mark.parametrize("through_api", [False, True])
-def test_extract_stores_whole_sessions_and_skips_complete_days(spark, store, through_api):
-    source = TableApi(source_of(ROWS)) if through_api else frame(spark, ROWS)
+def api_by_session(rows: list[dict]) -> TableApi:
+    """A source that answers range requests with entry actions only."""
+    entries, everything = source_of([row for row in rows if row["action_name"] == ENTRY]), source_of(rows)
+    return TableApi(lambda question: (everything if question.session_ids else entries)(question), by_session=True)
+
+
+@pytest.mark.parametrize("api", [None, TableApi(source_of(ROWS)), api_by_session(ROWS)], ids=["table", "range", "ids"])
+def test_extract_stores_whole_sessions_and_skips_complete_days(spark, store, api):
+    source = api or frame(spark, ROWS)
     assert extract_days(source, store, THREE_DAYS, PREFIXES) == [day(0), day(1), day(2)]
     assert count_by_day(store.actions.read()) == {day(0): 3, day(2): 2}
     entries = {row[:2]: row for row in store.manifest.read().collect()}

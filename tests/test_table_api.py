@@ -87,7 +87,7 @@ def test_http_source_builds_its_request_and_reads_refusals(monkeypatch):
 
     monkeypatch.setattr("urllib.request.urlopen", refuse)
     # The token is made up for the test.
-    source = HttpSource("https://source.example/table", "from {start_ms} of {session_ids}", "Token not-a-secret")
+    source = HttpSource("https://source.example/table", "", "Token not-a-secret", "from {start_ms} of {session_ids}")
     assert source(Question(1, 2, 5, ["o'b"])) == Reply(429, retry_after_s=7)
     assert parse_qs(urlsplit(calls[0].full_url).query)["query"] == ["from 1 of 'o''b'"]
     assert calls[0].get_header("Authorization") == "Token not-a-secret" and "not-a-secret" not in repr(source)
