@@ -18,7 +18,7 @@ from flowloom.analytics.timings import (
     slowest_assignments,
     slowest_key_statistics,
 )
-from flowloom.functions.columns import ColumnOrName, as_column, collect_in_order, named
+from flowloom.functions.columns import ColumnOrName, as_column, collect_in_order, named, set_size
 from flowloom.functions.numbers import or_zero
 from flowloom.functions.times import iso_text
 from flowloom.funnel import Funnel
@@ -40,9 +40,9 @@ _WRITTEN_NAMES = {
 
 def _written(measure: str, count: ColumnOrName, statistics: Iterable[ColumnOrName]) -> Column:
     """Statistics as documents hold them: seconds with 3 places and milliseconds with 1."""
-    places = 3 if measure.endswith("_s") else 1
+    scale = 1000 if measure.endswith("_s") else 10
     rounded = [
-        F.bround(as_column(value).cast("double"), places).alias(name)
+        (F.rint(as_column(value) * scale) / scale).alias(name)
         for name, value in zip(_WRITTEN_STATISTICS, statistics, strict=True)
     ]
     return F.struct(or_zero(count).alias("count"), *rounded)
@@ -77,8 +77,8 @@ def flow_traces(assignments: DataFrame, funnel: Funnel) -> DataFrame:
     )
     # A flow's own duration_s is its elapsed time.
     of_flow = {"action_duration_s" if name == "duration_s" else name: value for name, value in timings.items()}
-    traces = measure_flows(assignments, funnel, **of_flow).join(steps, list(FLOW_KEY))
-    return traces.select(*FLOW_COLUMNS, *of_flow, "steps").withColumnsRenamed(_WRITTEN_NAMES)
+    flows = measure_flows(assignments, funnel, n_unique_actions=set_size("action_key"), **of_flow)
+    return flows.join(steps, list(FLOW_KEY)).select(*FLOW_COLUMNS, *of_flow, "steps").withColumnsRenamed(_WRITTEN_NAMES)
 
 
 def flow_documents(flows: DataFrame, funnel: Funnel) -> DataFrame:

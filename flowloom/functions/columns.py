@@ -43,6 +43,11 @@ def collect_in_order(order: ColumnOrName, value: ColumnOrName) -> Column:
     return F.sort_array(pairs)["value"]
 
 
+def set_size(value: ColumnOrName) -> Column:
+    """Aggregate: the number of distinct values, without a second shuffle but with all of them in one buffer."""
+    return F.array_size(F.collect_set(value)).cast("long")
+
+
 def evaluated_once(value: Column) -> Column:
     """``value`` as a generator of one row.
 

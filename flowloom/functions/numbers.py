@@ -36,7 +36,8 @@ def total(value: ColumnOrName) -> Column:
 
 def rounded_seconds(ms: ColumnOrName) -> Column:
     """Whole milliseconds as seconds with 2 places, halves to even."""
-    return F.bround(ms, -1) / 1000
+    # A half is exact in binary, and the cast turns -0.0 into 0.
+    return F.rint(as_column(ms) / 10).cast("long") / 100
 
 
 def rounded_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:

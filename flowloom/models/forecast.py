@@ -44,7 +44,6 @@ def forecast_hourly_flows(flows: DataFrame, first_day: date, output_dir: str, zo
     # From here on there are 24 rows a day, however many flows they count.
     hours = (
         counts.unionByName(every_hour(day_spine(flows.sparkSession, first_day, last_day)), allowMissingColumns=True)
-        .coalesce(1)
         .groupBy("local_day", "local_hour")
         .agg(or_zero(F.sum("n_flussi")).alias("actual_flussi"))
     )

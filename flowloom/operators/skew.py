@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.functions.columns import ColumnOrName, as_column
+from flowloom.functions.columns import ColumnOrName, as_column, set_size
 from flowloom.scratch import checkpointed
 
 HEAVY_ROWS_SETTING = "spark.flowloom.heavyKeyRows"
@@ -52,7 +52,7 @@ def time_slice(ms: ColumnOrName) -> Column:
 
 def count_distinct(rows: DataFrame, value: ColumnOrName) -> Column:
     """Aggregate: the number of distinct values. A set is the quicker way, but only for groups that need no slices."""
-    return F.count_distinct(value) if slice_columns(rows) else F.array_size(F.collect_set(value)).cast("long")
+    return F.count_distinct(value) if slice_columns(rows) else set_size(value)
 
 
 @dataclass(frozen=True)

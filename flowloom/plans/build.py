@@ -46,7 +46,7 @@ def build_flow_tables(
     across_days: bool = False,
 ) -> Build:
     """Rebuild the flows of a folder of actions, or of one ``day`` of the day store there, and write the tables."""
-    raw = open_actions(spark, actions_dir, day)
+    raw = open_actions(spark, actions_dir, day, funnel.zone)
     log.info("dropped %d untagged actions", count_untagged(raw))
     tables = write_flow_tables(raw, funnel, output_dir, across_days)
     return Build(tables, distinct_actions(raw).withColumn("local_day", local_day("start_time", funnel.zone)))

@@ -9,7 +9,8 @@ measured AS (
            unnest([duration / 1000, frontend_time, network_time, server_time]) AS x
     FROM grouped
     UNION ALL
-    SELECT 'flows', 'all', unnest(['duration_s', 'active_s', 'dead_time_s']), unnest([duration_s, active_s, dead_time_s]) FROM flows
+    SELECT 'flows', 'all', unnest(['duration_s', 'active_s', 'dead_time_s']),
+           unnest([duration_s, active_s, dead_time_s]) FROM flows
 )
 SELECT section, group_name, measure, count(*) AS n_rows, count(x) AS n_values, min(x) AS min_value, max(x) AS max_value,
        avg(x) AS mean, median(x) AS median, quantile_cont(x, 0.9) AS p90, quantile_cont(x, 0.95) AS p95, sum(x) AS total

@@ -5,16 +5,20 @@ shaped AS (
     FROM parsed
 ),
 checked AS (
-    SELECT *, has_arrays AND len([r FOR r IN value_rows IF json_type(r) <> 'ARRAY' OR json_array_length(r) <> len(names)]) = 0
+    SELECT *, has_arrays
+           AND len([r FOR r IN value_rows IF json_type(r) <> 'ARRAY' OR json_array_length(r) <> len(names)]) = 0
            AS is_table,
-           list_sort([n FOR n IN ['userId', 'sessionId', 'name', 'type', 'targetUrl', 'startTime', 'endTime', 'duration',
-                                  'frontendTime', 'networkTime', 'serverTime'] IF NOT list_contains(names, n)]) AS lacking
+           list_sort([n FOR n IN ['userId', 'sessionId', 'name', 'type', 'targetUrl', 'startTime', 'endTime',
+                'duration',
+                                  'frontendTime', 'networkTime', 'serverTime']
+                                  IF NOT list_contains(names, n)]) AS lacking
     FROM shaped
 )
 SELECT *, CASE WHEN is_table THEN len(value_rows) END AS n_rows, CASE WHEN is_table THEN lacking END AS missing_names,
        CASE WHEN http_status IS DISTINCT FROM 200 THEN 'failed'
             WHEN is_table IS NOT TRUE THEN 'malformed'
-            WHEN try_cast(json_extract(doc, '$.extrapolationLevel')::VARCHAR AS DOUBLE) IS DISTINCT FROM 1 THEN 'sampled'
+            WHEN try_cast(json_extract(doc, '$.extrapolationLevel')::VARCHAR AS DOUBLE) IS DISTINCT FROM 1
+            THEN 'sampled'
             WHEN len(value_rows) >= page_size THEN 'truncated'
             WHEN len(lacking) > 0 THEN 'missing_columns'
             ELSE 'complete' END AS verdict

@@ -8,7 +8,8 @@ WITH fates AS (
     FROM clean_actions
     WHERE start_time IS NOT NULL
 )
-SELECT action_key, count(*) AS actions, count(DISTINCT user_id) AS users, count(*) FILTER (fate = 'unmatched') AS unmatched,
+SELECT action_key, count(*) AS actions, count(DISTINCT user_id) AS users,
+       count(*) FILTER (fate = 'unmatched') AS unmatched,
        count(*) FILTER (fate = 'before_entry') AS before_entry, count(*) FILTER (fate = 'assigned') AS assigned,
        count(*) FILTER (fate = 'repeats') AS repeats
 FROM fates

@@ -1,6 +1,7 @@
 -- uses: matches
 WITH numbered AS (
-    SELECT *, count(*) FILTER (is_entry) OVER (PARTITION BY user_id, local_day ORDER BY place, step_index) AS n FROM matches
+    SELECT *, count(*) FILTER (is_entry) OVER (PARTITION BY user_id, local_day ORDER BY place, step_index) AS n
+    FROM matches
 ),
 walked AS (
     SELECT *, list(step_index) OVER (PARTITION BY user_id, local_day, n ORDER BY place, step_index) AS so_far

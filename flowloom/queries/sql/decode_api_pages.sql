@@ -2,7 +2,9 @@
 WITH texts AS (
     SELECT names, json_extract_string(unnest(value_rows), '$[*]') AS cells FROM api_answers WHERE verdict = 'complete'
 ),
-typed AS (SELECT *, [try_cast(trunc(try_cast(trim(c) AS DECIMAL(38, 18))) AS BIGINT) FOR c IN cells] AS numbers FROM texts)
+typed AS (
+    SELECT *, [try_cast(trunc(try_cast(trim(c) AS DECIMAL(38, 18))) AS BIGINT) FOR c IN cells] AS numbers FROM texts
+)
 SELECT DISTINCT
     cells[list_position(names, 'sessionId')] AS session_id,
     cells[list_position(names, 'userId')] AS user_id,

@@ -1,5 +1,7 @@
 -- uses: assignments, flows
-WITH steps AS (SELECT flusso_id, step_index, sum(errors) > 0 AS had_error FROM assignments GROUP BY flusso_id, step_index),
+WITH steps AS (
+    SELECT flusso_id, step_index, sum(errors) > 0 AS had_error FROM assignments GROUP BY flusso_id, step_index
+),
 rates AS (
     SELECT step_index, had_error, count(*) AS n_flussi, count(*) FILTER (max_step = step_index) AS stopped_here,
            count(*) FILTER (max_step >= 6) AS completed, stopped_here / n_flussi AS stop_rate

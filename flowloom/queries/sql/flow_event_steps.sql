@@ -11,8 +11,10 @@ SELECT flusso_id, step_index, nullif(trim(min(step_label), $white_space), '') AS
        min(start_time) AS first_start_time, max(end_time) AS last_end_time,
        coalesce(list({
            'seq': seq, 'session_id': trim(session_id, $white_space), 'start_time': start_time,
-           'action_key': nullif(trim(action_key, $white_space), ''), 'action_type': nullif(trim(action_type, $white_space), ''),
-           'duration': duration, 'frontend_time': frontend_time, 'network_time': network_time, 'server_time': server_time
+           'action_key': nullif(trim(action_key, $white_space), ''),
+           'action_type': nullif(trim(action_type, $white_space), ''),
+           'duration': duration, 'frontend_time': frontend_time, 'network_time': network_time,
+           'server_time': server_time
        } ORDER BY action_no) FILTER (listed), []) AS actions
 FROM marked
 GROUP BY flusso_id, step_index

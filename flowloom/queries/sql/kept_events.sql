@@ -1,2 +1,3 @@
 -- uses: valid_lines
-SELECT * FROM valid_lines QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at DESC, receipt_id DESC) = 1
+SELECT * FROM valid_lines
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at DESC, receipt_id DESC) = 1

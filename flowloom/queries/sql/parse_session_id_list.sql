@@ -1,5 +1,6 @@
 WITH fields AS (
-    SELECT trim(trim(trim(split_part(line_text, ',', 1), $white_space), '"'), '''') AS session_id, line_id FROM session_id_lines
+    SELECT trim(trim(trim(split_part(line_text, ',', 1), $white_space), '"'), '''') AS session_id, line_id
+    FROM session_id_lines
     UNION ALL
     SELECT 'CALLED-IN-0', NULL
 )

@@ -7,7 +7,8 @@ WITH RECURSIVE windows AS (
     UNION ALL
     SELECT half[1], half[2], depth + 1, [t FOR t IN starts IF t >= half[1] AND t < half[2]]
     FROM (
-        SELECT depth, starts, start_ms + (end_ms - start_ms) // 2 AS middle, unnest([[start_ms, middle], [middle, end_ms]]) AS half
+        SELECT depth, starts, start_ms + (end_ms - start_ms) // 2 AS middle,
+               unnest([[start_ms, middle], [middle, end_ms]]) AS half
         FROM windows
         WHERE len(starts) >= 5000 AND end_ms - start_ms > 1000
     )

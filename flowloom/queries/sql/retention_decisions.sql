@@ -6,7 +6,8 @@ WITH days AS (
     GROUP BY local_day
 )
 SELECT local_day,
-       CASE WHEN local_day >= DATE '2026-11-02' - 14 THEN 'recent' WHEN local_day <= watermark THEN 'pruned' ELSE 'protected' END
+       CASE WHEN local_day >= DATE '2026-11-02' - 14 THEN 'recent' WHEN local_day <= watermark THEN 'pruned'
+            ELSE 'protected' END
        AS decision,
        rows_before, if(decision = 'pruned', 0, rows_before) AS rows_after
 FROM days

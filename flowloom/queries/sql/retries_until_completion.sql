@@ -2,7 +2,8 @@
 WITH numbered AS (
     SELECT *, (1 + count(*) FILTER (completed) OVER earlier)::INT AS run_no
     FROM flows
-    WINDOW earlier AS (PARTITION BY user_id ORDER BY local_day, flusso_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (PARTITION BY user_id ORDER BY local_day,
+         flusso_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT user_id, run_no, count(*) AS attempts, first(flusso_id ORDER BY local_day, flusso_number) AS first_flusso_id,
        last(flusso_id ORDER BY local_day, flusso_number) AS last_flusso_id,

@@ -19,7 +19,8 @@ openers AS (
     WHERE opens
 ),
 followers AS (
-    SELECT scenario, place, max(place) FILTER (opens) OVER (PARTITION BY scenario, user_id, scope ORDER BY place) AS opener
+    SELECT scenario, place,
+           max(place) FILTER (opens) OVER (PARTITION BY scenario, user_id, scope ORDER BY place) AS opener
     FROM marked
 )
 SELECT * FROM followers JOIN openers USING (scenario, opener)

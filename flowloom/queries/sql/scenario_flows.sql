@@ -8,7 +8,8 @@ measured AS (
     SELECT scenario, flusso_id, user_id, local_day, flusso_number, min(start_time) AS block_start,
            max(end_time) AS block_end, max(start_time) AS last_start, count(DISTINCT action_day)::INT AS n_days,
            list_sort(list_distinct(list(session_id))) AS session_ids, min(session_id) AS session_id,
-           count(*) AS n_actions, count(DISTINCT action_key) AS n_unique_actions, coalesce(sum(duration), 0) AS active_ms,
+           count(*) AS n_actions, count(DISTINCT action_key) AS n_unique_actions,
+           coalesce(sum(duration), 0) AS active_ms,
            max(step_index) AS max_step, count(DISTINCT step_index)::INT AS n_steps,
            coalesce(sum(request_error_count), 0)::BIGINT AS request_errors,
            coalesce(sum(javascript_error_count), 0)::BIGINT AS js_errors, max(settles_at) AS settles_at

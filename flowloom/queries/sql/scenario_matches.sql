@@ -6,7 +6,8 @@ WITH fits AS (
     UNION ALL SELECT *, 'across_days', NULL FROM variant_fits
     UNION ALL SELECT *, 'first_variants', local_day FROM variant_fits WHERE is_first_variant
     UNION ALL SELECT *, 'on_time', local_day FROM variant_fits WHERE first_arrival < settles_at
-    UNION ALL SELECT *, 'extracted', local_day FROM variant_fits SEMI JOIN discovered_sessions USING (local_day, session_id)
+    UNION ALL SELECT *, 'extracted', local_day
+    FROM variant_fits SEMI JOIN discovered_sessions USING (local_day, session_id)
     UNION ALL
     SELECT variant_fits.*, 'investigated', NULL
     FROM variant_fits JOIN session_windows USING (session_id)

@@ -1,6 +1,7 @@
 -- uses: assignments
 WITH pairs AS (
-    SELECT flusso_id, step_index AS from_step, lead(step_index) OVER flow AS to_step, lead(start_time) OVER flow - start_time AS gap
+    SELECT flusso_id, step_index AS from_step, lead(step_index) OVER flow AS to_step,
+           lead(start_time) OVER flow - start_time AS gap
     FROM assignments
     WINDOW flow AS (PARTITION BY flusso_id ORDER BY action_no, step_index)
 )

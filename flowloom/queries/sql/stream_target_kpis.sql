@@ -1,7 +1,9 @@
 -- uses: kept_events, event_targets
 WITH reached AS (
-    SELECT local_day, count(elapsed) FILTER (target = 'salva') AS n_salva, count(elapsed) FILTER (target = 'stampa') AS n_stampa,
-           count(elapsed) FILTER (target = 'firma') AS n_firma, avg(elapsed) FILTER (target = 'salva') AS mean_salva_elapsed
+    SELECT local_day, count(elapsed) FILTER (target = 'salva') AS n_salva,
+           count(elapsed) FILTER (target = 'stampa') AS n_stampa,
+           count(elapsed) FILTER (target = 'firma') AS n_firma,
+           avg(elapsed) FILTER (target = 'salva') AS mean_salva_elapsed
     FROM event_targets
     GROUP BY local_day
 ),

@@ -1,13 +1,15 @@
 -- uses: assignments, flows, step_catalog
 WITH targets AS (
     SELECT DISTINCT target, step_index AS target_step, pagina
-    FROM (VALUES ('salva', 6), ('stampa', 7), ('firma', 8)) AS named (target, step_index) JOIN step_catalog USING (step_index)
+    FROM (VALUES ('salva', 6), ('stampa', 7), ('firma', 8)) AS named (target, step_index)
+    JOIN step_catalog USING (step_index)
 ),
 kept AS (
     SELECT *
     FROM assignments JOIN targets USING (pagina) JOIN (SELECT flusso_id, max_step FROM flows) USING (flusso_id)
     WHERE max_step >= target_step
-    QUALIFY row_number() OVER (PARTITION BY flusso_id, target, session_id, start_time ORDER BY step_index, action_no) = 1
+    QUALIFY row_number() OVER (PARTITION BY flusso_id, target, session_id, start_time ORDER BY step_index,
+         action_no) = 1
 ),
 pages AS (
     SELECT flusso_id, target, max(end_time) - min(start_time) AS elapsed, coalesce(sum(frontend_time), 0) AS frontend,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from flowloom.days import DEFAULT_ZONE
 from flowloom.functions.times import among_days
 from flowloom.operators.actions import dated, distinct_actions, of_days
-from flowloom.operators.manifests import ACTIONS, covers_day, day_status, is_own_entry
+from flowloom.operators.manifests import ACTIONS, INCOMPLETE, covers_day, day_status, is_own_entry
 from flowloom.schemas import ACTION, CHUNK_MANIFEST, DATE, DAY_MANIFEST, TEXT, record
 from flowloom.sources.files import Folder
 from flowloom.sources.tables import DayTable, Table, read_actions
@@ -86,16 +86,17 @@ class DayStore:
         """Take over the whole days and the manifests of extracts that were made elsewhere."""
         days = extracts.whole_days()
         self.actions.replace_partitions(distinct_actions(of_days(extracts.actions, days, self.zone), ["local_day"]))
-        self.actions.write_empty_days(set(days) - set(self.actions.days()))
+        for day_without_rows in set(days) - set(self.actions.days()):
+            self.actions.day_folder(day_without_rows).create()
         self.chunk_manifest.append(extracts.chunk_manifest)
         self.manifest.append(extracts.day_manifest)
 
 
-def open_actions(spark: SparkSession, path: str, day: date | None = None) -> DataFrame:
+def open_actions(spark: SparkSession, path: str, day: date | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The actions in a Parquet folder or, with ``day``, that day's actions in the day store at ``path``."""
     if day is None:
         return read_actions(spark, path)
-    table = DayStore(spark, path).actions
-    if day not in table.days():
+    store = DayStore(spark, path, zone)
+    if store.extracts().status([day])[day] == INCOMPLETE and day not in store.actions.days():
         raise FileNotFoundError(f"the store at {path} does not hold {day}")
-    return table.read_days([day])
+    return store.actions.read_days([day])

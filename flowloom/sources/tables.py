@@ -160,12 +160,8 @@ class DayTable(Table):
         return self._read_folders([self.day_folder(day) for day in sorted(set(days) & set(self.days()))])
 
     def write_empty_days(self, days: Iterable[date]) -> None:
-        """Store days as having no rows, which a partitioned write cannot express."""
-        self.folder.claim()
-        present = self.days()
-        for day in days:
-            if day in present:
-                nothing = small_frame(self.folder.spark, [], without(self.schema, *self.partition_by))
-                nothing.write.mode("overwrite").parquet(self.day_folder(day).path, compression="zstd")
-            else:
-                self.day_folder(day).create()
+        """Refresh stored days that now have no rows, which a partitioned write cannot express."""
+        for day in sorted(set(days) & set(self.days())):
+            self.folder.claim()
+            nothing = small_frame(self.folder.spark, [], without(self.schema, *self.partition_by))
+            nothing.write.mode("overwrite").parquet(self.day_folder(day).path, compression="zstd")

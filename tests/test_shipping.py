@@ -104,13 +104,13 @@ def test_the_daily_job_ends_in_the_same_state_after_a_stop(job, tmp_path):
     assert job.store.actions.days() == []
     with stopping_at(ShipState, "advance_watermark"), pytest.raises(Stop):
         job.run(NOW, retention_days=2)
-    assert job.store.actions.days() == [day(1), day(2), day(3)]
+    assert job.store.actions.days() == [day(1), day(3)]
 
     report = job.run(NOW, retention_days=2)
     assert report.fetched == [] and [result.status for result in report.shipped] == ["ok", "empty", "ok"]
     assert received_ids(tmp_path / "inbox") == [event_of(1), event_of(3)]
     assert (job.state.watermark(), ledger(job.state)) == (day(3), {day(1): 1, day(2): 0, day(3): 1})
-    assert job.store.actions.days() == [day(2), day(3)]
+    assert job.store.actions.days() == [day(3)]
     assert job.run(NOW).shipped == []
 
 

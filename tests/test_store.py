@@ -14,7 +14,7 @@ from flowloom.plans.build import build_flow_tables, extract_and_build
 from flowloom.plans.extract import extract_days
 from flowloom.schemas import CHUNK_MANIFEST, STAGED_ACTIONS
 from flowloom.scratch import Workspace, shared_root
-from flowloom.sources.day_store import DayStore, count_by_day
+from flowloom.sources.day_store import DayStore, count_by_day, open_actions
 from flowloom.sources.table_api import TableApi
 from flowloom.sources.tables import Table, read_actions
 from tests.builders import ENTRY, HELP, PREFIXES, SAVE, SHOP, T0, action, attempt, day, frame, instant
@@ -104,6 +104,7 @@ def test_building_from_an_empty_extract_and_from_a_stored_day(spark, store, tmp_
     extract_days(raw, store, THREE_DAYS, PREFIXES)
     built = build_flow_tables(spark, str(tmp_path / "store"), output, SHOP, day=day(2))
     assert [row.flusso_id for row in built.tables.flows.collect()] == ["ann_b_20260723_1"]
+    assert open_actions(spark, str(tmp_path / "store"), day(1)).isEmpty()
     with pytest.raises(FileNotFoundError):
         build_flow_tables(spark, str(tmp_path / "store"), output, SHOP, day=day(9))
 
