@@ -18,22 +18,21 @@ SEGMENT_DIMENSIONS = ("browser_type", "country", "categorie_beni")
 
 def funnel_overview(assignments: DataFrame, funnel: Funnel) -> DataFrame:
     """One row with the funnel's totals and its completion rate."""
-    flows = flow_outcomes(assignments, funnel, n_steps=F.count_distinct("step_index"))
-    keys = assignments.agg(F.count_distinct("action_key"))
-    return flows.agg(
+    flows_and_keys = assignments.groupingSets([FLOW_KEY, ["action_key"]], *FLOW_KEY, "action_key").agg(
+        *named(n_actions=F.count("*"), steps=F.collect_set("step_index"))
+    )
+    is_flow = F.isnotnull("flusso_number")
+    flows, completed = F.count_if(is_flow), F.count_if(is_flow & (F.array_max("steps") >= funnel.completion_step))
+    return flows_and_keys.agg(
         *named(
-            n_flussi=F.count("*"),
-            completed=F.count_if("completed"),
-            n_matched_actions=total("n_actions"),
-            n_step_breakdown_rows=total("n_steps"),
+            n_flussi=flows,
+            completed=completed,
+            abandoned=flows - completed,
+            completion_rate=rounded_rate(completed, flows),
+            n_matched_actions=total(F.when(is_flow, F.col("n_actions"))),
+            n_unique_action_keys=F.count("action_key"),
+            n_step_breakdown_rows=total(F.when(is_flow, F.array_size("steps"))),
         )
-    ).select(
-        "n_flussi",
-        "completed",
-        *named(abandoned=F.col("n_flussi") - F.col("completed"), completion_rate=rounded_rate("completed", "n_flussi")),
-        "n_matched_actions",
-        keys.scalar().alias("n_unique_action_keys"),
-        "n_step_breakdown_rows",
     )
 
 

@@ -98,51 +98,52 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("settings", help="the installation's TOML file")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def job(run: Callable[[Installation, Options], dict], **switches: str) -> Callable:
+    def job(run: Callable[[Installation, Options], dict], **switches: str) -> argparse.ArgumentParser:
         command = jobs.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for name, meaning in switches.items():
             command.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
-        return command.add_argument
+        return command
 
     day, dry_run = date.fromisoformat, "count without sending or changing anything"
     now = {"type": as_instant, "default": datetime.now(UTC), "help": "act as if it were this ISO-8601 time"}
 
-    add = job(_extract, force="also fetch days that are complete")
-    add("start", help="ISO-8601, included")
-    add("end", help="ISO-8601, excluded")
-    add("--output", help="folder for the flow tables")
+    command = job(_extract, force="also fetch days that are complete")
+    command.add_argument("start", help="ISO-8601, included")
+    command.add_argument("end", help="ISO-8601, excluded")
+    command.add_argument("--output", help="folder for the flow tables")
 
     building = job(_build, across_days="let attempts run past midnight")
     exporting = job(_export, arrays="also write JSON arrays", hourly="split by hour", hash_user_id="hash the users")
-    for add in (building, exporting):
-        add("actions", help="a Parquet folder of actions or, with --day, a day store")
-        add("output")
-        add("--day", type=day)
-
-    add = job(_ingest, dry_run=dry_run)
-    add("--now", **now)
-    add("--first-day", type=day, help="where to start if there is no watermark")
-
-    add = job(_backfill, force="also send days that the ledger has", dry_run=dry_run)
-    add("first_day", type=day)
-    add("last_day", type=day)
-
-    add = job(_daily, force="allow a day that has not settled", refetch="fetch complete days again", dry_run=dry_run)
-    add("--now", **now)
-    add("--day", type=day, help="handle only this day")
-    add("--retention-days", type=int, default=RETENTION_DAYS)
-
-    add = job(_investigate, force="fetch the actions again")
-    add("output")
-    add("lists", nargs="*", help="text files with one session id per line")
-    add("--id", action="append", default=[], help="a further session id")
-    add("--range", nargs=2, metavar=("START", "END"), help="where to look, in ISO-8601")
-    add("--last-days", type=int, default=35, help="where to look if no range is given")
-
-    add = job(_report)
-    add("tables", help="the folder of the flow tables")
-    add("output")
+    for command in (building, exporting):
+        command.add_argument("actions", help="a Parquet folder of actions or, with --day, a day store")
+        command.add_argument("output")
+        command.add_argument("--day", type=day)
+
+    command = job(_ingest, dry_run=dry_run)
+    command.add_argument("--now", **now)
+    command.add_argument("--first-day", type=day, help="where to start if there is no watermark")
+
+    command = job(_backfill, force="also send days that the ledger has", dry_run=dry_run)
+    command.add_argument("first_day", type=day)
+    command.add_argument("last_day", type=day)
+
+    command = job(_daily, force="allow an unsettled day", refetch="fetch complete days again", dry_run=dry_run)
+    command.add_argument("--now", **now)
+    command.add_argument("--day", type=day, help="handle only this day")
+    command.add_argument("--retention-days", type=int, default=RETENTION_DAYS)
+
+    command = job(_investigate, force="fetch the actions again")
+    command.add_argument("output")
+    command.add_argument("lists", nargs="*", help="text files with one session id per line")
+    command.add_argument("--id", action="append", default=[], help="a further session id")
+    where = command.add_mutually_exclusive_group(required=True)
+    where.add_argument("--range", nargs=2, metavar=("START", "END"), help="look between two ISO-8601 times")
+    where.add_argument("--last-days", type=int, help="look back so many days from now")
+
+    command = job(_report)
+    command.add_argument("tables", help="the folder of the flow tables")
+    command.add_argument("output")
     return parser
 
 

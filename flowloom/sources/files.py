@@ -44,7 +44,7 @@ class Folder:
         marker = Folder(self.spark, f"{parent}/.{name}.flowloom")
         if not marker.exists():
             if self.exists():
-                raise FileExistsError(f"{self.path} exists and was not written by this library")
+                raise FileExistsError(f"{self.path} exists but lacks the library's marker {marker.path}")
             marker.write_json({})
         return self
 

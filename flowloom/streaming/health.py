@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,12 @@ class HealthRules:
     errors_one_in: int = 5
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a flood of copies before the shuffle, which Spark's streaming de-duplication does not do."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 class StepHealth(StreamJob):
     """Keeps the current figures of every window and step. The stream must come in order of ``arrived_at``.
 
@@ -57,9 +65,12 @@ class StepHealth(StreamJob):
         delay, started_at = f"{rules.max_delay_hours} hours", F.timestamp_millis("start_time")
         is_stale = F.col("arrived_at") >= started_at + timedelta(hours=rules.max_delay_hours)
         stale = stream.select(*_STALE_ROW.names).withWatermark("arrived_at", delay).where(is_stale)
+        copies = with_action_id(flow_material(stream.where(~is_stale), self._funnel)).select(
+            "action_id", "start_time", "steps", "server_time", (error_count() > 0).alias("failed")
+        )
         actions = (
-            with_action_id(flow_material(stream.where(~is_stale), self._funnel))
-            .select("action_id", "steps", "server_time", *named(started_at=started_at, failed=error_count() > 0))
+            copies.mapInArrow(_distinct_per_batch, copies.schema)
+            .withColumn("started_at", started_at)
             .withWatermark("started_at", delay)
             .dropDuplicates(["action_id", "started_at"])
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -26,12 +27,22 @@ def data_dir(tables):
     return tables("sf0.1")
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """The result of a query on the largest sample, by name. The queries run several at a time."""
+    names = ["approx_timing_percentiles", "approx_step_users", "sampled_funnel_estimate", "predict_flow_completion"]
+    names += ["predict_next_action", "learn_duration_baseline", "forecast_hourly_flows", "suggest_funnel_steps"]
+    with ThreadPoolExecutor(4) as pool:
+        running = {name: pool.submit(getattr(estimates, name), spark, data_dir) for name in names}
+        yield lambda name: running[name].result()
+
+
 def exactly(part: str, select: str, data_dir: str) -> pd.DataFrame:
     """The result of ``select`` over the table ``part`` as its SQL statement gives it."""
     return pd.DataFrame(run_sql(f"WITH part AS ({sql.statement(part)}) {select}", data_dir))
 
 
-def test_percentiles_are_within_two_percent_of_rank(spark, data_dir):
+def test_percentiles_are_within_two_percent_of_rank(results, data_dir):
     exact = exactly(
         "clean_actions",
         """SELECT action_key, measure, list(x ORDER BY x) AS ordered
@@ -39,7 +50,7 @@ def test_percentiles_are_within_two_percent_of_rank(spark, data_dir):
            WHERE start_time IS NOT NULL GROUP BY ALL""",
         data_dir,
     )
-    found = estimates.approx_timing_percentiles(spark, data_dir).toPandas()
+    found = results("approx_timing_percentiles").toPandas()
     assert len(found) == len(exact)
     for row in found.merge(exact, how="left").itertuples():
         n = len(row.ordered)
@@ -49,7 +60,7 @@ def test_percentiles_are_within_two_percent_of_rank(spark, data_dir):
             assert row.ordered[low - 1] <= estimate <= row.ordered[high - 1]
 
 
-def test_distinct_users_are_within_five_percent(spark, data_dir):
+def test_distinct_users_are_within_five_percent(results, data_dir):
     exact = exactly(
         "match_funnel_steps",
         """SELECT DISTINCT local_day, step_index, count(*) OVER today AS actions,
@@ -59,7 +70,7 @@ def test_distinct_users_are_within_five_percent(spark, data_dir):
                   week AS (PARTITION BY step_index ORDER BY local_day RANGE INTERVAL 6 DAY PRECEDING)""",
         data_dir,
     )
-    both = estimates.approx_step_users(spark, data_dir).toPandas().merge(exact, how="outer")
+    both = results("approx_step_users").toPandas().merge(exact, how="outer")
     for estimate, true in [(both.users_day, both.true_day), (both.users_7d, both.true_week)]:
         assert (abs(estimate - true) <= np.maximum(0.05 * true, 2)).all()
 
@@ -74,11 +85,11 @@ def test_summaries_of_days_added_one_by_one_merge(spark, tmp_path):
     assert {row[1:] for row in summaries.timing_percentiles().collect()} == {("duration", 3, 5, 6, 6, 6)}
 
 
-def test_sampled_funnel_is_within_four_standard_errors(spark, data_dir):
+def test_sampled_funnel_is_within_four_standard_errors(results, data_dir):
     sized = "SELECT user_id, local_day, count(*) > 200 AS certain FROM part GROUP BY ALL"
     counted = "SELECT user_id, local_day, step_index, count(DISTINCT flusso_id) AS flows FROM part GROUP BY ALL"
     units = exactly("assignments", counted, data_dir).merge(exactly("clean_actions", sized, data_dir))
-    found = estimates.sampled_funnel_estimate(spark, data_dir).collect()
+    found = results("sampled_funnel_estimate").collect()
     assert sorted(row.step_index for row in found) == list(range(1, 9))
     for step, certain, estimated in found:
         on_step = units[units.step_index == step]
@@ -86,8 +97,8 @@ def test_sampled_funnel_is_within_four_standard_errors(spark, data_dir):
         assert abs(estimated - on_step.flows.sum()) <= 4 * math.sqrt(9 * (on_step.flows[~on_step.certain] ** 2).sum())
 
 
-def test_completion_model_ranks_and_is_calibrated(spark, data_dir):
-    scored = estimates.predict_flow_completion(spark, data_dir)
+def test_completion_model_ranks_and_is_calibrated(results, data_dir):
+    scored = results("predict_flow_completion")
     rows = scored.toPandas()
     gaps = rows.probability[rows.completed].to_numpy()[:, None] - rows.probability[~rows.completed].to_numpy()
     area = (gaps > 0).mean() + (gaps == 0).mean() / 2
@@ -97,7 +108,7 @@ def test_completion_model_ranks_and_is_calibrated(spark, data_dir):
     assert_same_rows(scored.drop("probability"), later.to_dict("records"))
 
 
-def test_next_action_model_beats_the_commonest_successor(spark, data_dir):
+def test_next_action_model_beats_the_commonest_successor(results, data_dir):
     moves = exactly(
         "clean_actions",
         """SELECT local_day, session_id, row_number() OVER walk AS place, action_key,
@@ -107,21 +118,21 @@ def test_next_action_model_beats_the_commonest_successor(spark, data_dir):
         data_dir,
     )
     is_past = moves.local_day.astype(str) < "2026-10-26"
-    rows = estimates.predict_next_action(spark, data_dir).toPandas()
+    rows = results("predict_next_action").toPandas()
     assert_same_rows(rows.drop(columns="predicted_key").to_dict("records"), moves[~is_past].to_dict("records"))
     assert set(rows.predicted_key) <= set(moves.next_key[is_past])
     commonest = moves.next_key[is_past].mode()[0]
     assert (rows.predicted_key == rows.next_key).mean() > 2 * (rows.next_key == commonest).mean()
 
 
-def test_duration_model_beats_the_median(spark, data_dir):
+def test_duration_model_beats_the_median(results, data_dir):
     facts = exactly(
         "clean_actions",
         """SELECT median(duration) FILTER (local_day < '2026-10-26') AS typical,
                   count(*) FILTER (local_day >= '2026-10-26') AS later FROM part WHERE duration > 0""",
         data_dir,
     ).iloc[0]
-    rows = estimates.learn_duration_baseline(spark, data_dir).toPandas()
+    rows = results("learn_duration_baseline").toPandas()
     assert len(rows) == facts.later and (rows.is_slow == (rows.duration > 3 * rows.expected_ms)).all()
     constant_error = abs(np.log(rows.duration / facts.typical)).mean()
     assert abs(np.log(rows.duration / rows.expected_ms)).mean() < 0.7 * constant_error
@@ -141,15 +152,15 @@ def test_clusters_are_tight_and_repeatable(spark, tables, scale):
     assert_same_rows(estimates.cluster_flows(spark, tables(scale)), rows)
 
 
-def test_forecast_beats_a_constant(spark, data_dir):
+def test_forecast_beats_a_constant(results, data_dir):
     constant = exactly("flows", "SELECT count(*) / 504 FROM part WHERE local_day < '2026-10-26'", data_dir).iloc[0, 0]
-    rows = estimates.forecast_hourly_flows(spark, data_dir).toPandas()
+    rows = results("forecast_hourly_flows").toPandas()
     assert len(rows) == 168 and (rows.forecast_flussi >= 0).all()
     assert abs(rows.actual_flussi - rows.forecast_flussi).mean() < 0.35 * abs(rows.actual_flussi - constant).mean()
 
 
-def test_suggested_steps_recover_the_kept_catalogue(spark, data_dir):
-    funnel = load_funnel(estimates.suggest_funnel_steps(spark, data_dir))
+def test_suggested_steps_recover_the_kept_catalogue(results, data_dir):
+    funnel = load_funnel(results("suggest_funnel_steps"))
     names = [step.label.split()[1] for step in funnel.steps]
     assert names == ["New", "Goods", "Holder", "Postcode", "Terms", "Premium", "Store", "Papers", "Seal"]
     assert funnel.steps[7].variants[0].url_fragment == "stage=papers"
