@@ -28,7 +28,10 @@ MATCHER_COLUMNS = ("action_id", *FLOW_KEY, "action_no", "step_index")
 
 @dataclass(frozen=True)
 class FlowTables:
-    """One row per flow, per assignment of an action to a step, and per flow and step."""
+    """One row per flow, per assignment of an action to a step, and per flow and step.
+
+    Pass ``matched_actions`` through ``by_user_day`` before running further flow operators on a large table.
+    """
 
     flows: DataFrame
     matched_actions: DataFrame

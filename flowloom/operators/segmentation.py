@@ -44,10 +44,14 @@ def heavy_users(raw: DataFrame, zone: str) -> HeavyKeys:
     return HeavyKeys.find(dated(conform_actions(raw).where(is_tagged()), zone), "user_id", "local_day")
 
 
-def by_user_day(assignments: DataFrame) -> DataFrame:
-    """Stored assignments, partitioned as the matcher leaves them, so that one shuffle serves all measures."""
-    finer = [SLICE, "session_id"] if slice_columns(assignments) else []
-    return assignments.repartition(*USER_DAY, *finer)
+def by_user_day(assignments: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
+    """Make a table of matched actions ready for the flow operators again, as the matcher left it.
+
+    Heavy users are sliced, and rows are partitioned so that one shuffle serves all measures.
+    """
+    sliced = (heavy or HeavyKeys.find(assignments, *USER_DAY)).sliced(assignments)
+    finer = [SLICE, "session_id"] if slice_columns(sliced) else []
+    return sliced.repartition(*USER_DAY, *finer)
 
 
 def _once_only(funnel: Funnel) -> int:

@@ -22,8 +22,7 @@ from flowloom.operators.events import flow_events
 from flowloom.operators.flows import ASSIGNMENT_COLUMNS, build_flows, flow_outcomes, flows_schema
 from flowloom.operators.manifests import ACTIONS, EMPTY, INCOMPLETE
 from flowloom.operators.quality import first_arrivals, is_late
-from flowloom.operators.segmentation import assign_steps, by_user_day
-from flowloom.operators.skew import slice_columns
+from flowloom.operators.segmentation import assign_steps, by_user_day, heavy_users
 from flowloom.scratch import Workspace, checkpointed
 from flowloom.sources.collector import Delivery, Shipper
 from flowloom.sources.day_store import Extracts, count_by_day
@@ -189,9 +188,9 @@ def reship_days(
     Days go whole because one late action can split or renumber the flows after it.
     """
     actions, workspace = of_days(raw, days, funnel.zone), Workspace(raw.sparkSession, "reship")
-    needed = assign_steps(actions, funnel)
-    needed = needed.select(*ASSIGNMENT_COLUMNS, "pagina", *slice_columns(needed))
-    assignments = by_user_day(workspace.keep(needed, "assignments"))
+    heavy = heavy_users(actions, funnel.zone)
+    matched = assign_steps(actions, funnel, heavy=heavy).select(*ASSIGNMENT_COLUMNS, "pagina")
+    assignments = by_user_day(workspace.keep(matched, "assignments"), heavy)
     stored = DayTable(Folder(raw.sparkSession, flows_dir) / "flows_by_day", flows_schema(funnel))
     changes = checkpointed(flow_changes(stored.read_days(days), flow_outcomes(assignments, funnel)))
 
