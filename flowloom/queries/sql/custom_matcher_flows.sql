@@ -1,17 +1,24 @@
+-- A flow climbs to the next step at its first match of that step; until then it keeps only its present step.
 -- uses: matches
-WITH numbered AS (
-    SELECT *, count(*) FILTER (is_entry) OVER (PARTITION BY user_id, local_day ORDER BY place, step_index) AS n
+WITH RECURSIVE numbered AS MATERIALIZED (
+    SELECT *, row_number() OVER in_day AS turn,
+           concat_ws('_', user_id, strftime(local_day, '%Y%m%d'), count(*) FILTER (is_entry) OVER in_day) AS flusso_id
     FROM matches
+    WINDOW in_day AS (PARTITION BY user_id, local_day ORDER BY place, step_index)
 ),
-walked AS (
-    SELECT *, list(step_index) OVER (PARTITION BY user_id, local_day, n ORDER BY place, step_index) AS so_far
-    FROM numbered
-    WHERE n > 0
-)
-SELECT concat_ws('_', user_id, strftime(local_day, '%Y%m%d'), n) AS flusso_id, user_id, min(start_time) AS block_start,
-       count(*) AS n_actions, round_even((max(end_time) - min(start_time)) / 10, 0)::BIGINT / 100 AS duration_s,
+climbs AS (
+    SELECT flusso_id, step_index, turn AS since FROM numbered WHERE is_entry
+    UNION ALL
+    SELECT flusso_id, later.step_index, min(turn)
+    FROM climbs JOIN numbered later USING (flusso_id)
+    WHERE later.step_index = climbs.step_index + 1 AND turn > since
+    GROUP BY flusso_id, later.step_index
+),
+stays AS (SELECT *, lead(since) OVER (PARTITION BY flusso_id ORDER BY step_index) AS until FROM climbs)
+SELECT flusso_id, user_id, min(start_time) AS block_start, count(*) AS n_actions,
+       round_even((max(end_time) - min(start_time)) / 10, 0)::BIGINT / 100 AS duration_s,
        round_even(coalesce(sum(duration), 0) / 10, 0)::BIGINT / 100 AS active_s, max(step_index) AS max_step,
        max_step >= 6 AS completed, sum(errors)::BIGINT AS total_errors
-FROM walked
-WHERE step_index = list_reduce(so_far, lambda highest, step: if(step = highest + 1, step, highest))
-GROUP BY user_id, local_day, n
+FROM numbered JOIN stays USING (flusso_id, step_index)
+WHERE turn >= since AND (until IS NULL OR turn < until)
+GROUP BY flusso_id, user_id

@@ -175,7 +175,14 @@ def test_a_workspace_deletes_nothing_outside_itself(spark, tmp_path):
             workspace.remove(path)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_go_without_a_shared_folder(tmp_path, monkeypatch):
+    chosen = []
+
+    def session(master: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+        return SimpleNamespace(sparkContext=context, conf={})
+
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        shared_root(session("yarn"))
+    assert [shared_root(session("local[2]"))] == chosen and Path(chosen[0]).parent == tmp_path
