@@ -34,12 +34,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 class Workspace:
     """A new, uniquely named folder on shared storage that belongs to one run.
 
-    It is the only place where the library deletes anything.
+    It is the only place where the library deletes anything. As a context manager it is discarded on the way out.
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._root = Folder(spark, shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
     def path(self, name: str) -> str:
         """The path of a folder in the workspace."""
         return (self._root / name).path
