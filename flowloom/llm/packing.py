@@ -34,8 +34,8 @@ _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset",
 class PackingRules:
     """Sequences hold ``capacity`` tokens, and each document ends with ``end_id``.
 
-    A document causes at most ``max_padding`` of its own length in padding: a higher limit means fewer cuts. Pieces of
-    ``last_class`` and beyond share sequences without any padding.
+    A document leaves at most ``max_padding`` of its own length unused, so a higher limit means fewer cuts. Beyond
+    that, class k loses the remainder of ``capacity`` by k. Pieces of ``last_class`` and smaller need no padding.
     """
 
     capacity: int = 1024
@@ -109,10 +109,10 @@ def _piece_rows(sequences: list[tuple[int, list[Piece]]], first_id: int) -> pa.R
     numbers, ids = [], []
     for sequence_id, (size_class, pieces) in enumerate(sequences, first_id):
         offset = 0
-        for piece in pieces:
-            numbers.append((piece.doc_id, piece.start, len(piece.ids), piece.doc_tokens, sequence_id, offset, size_class))
-            ids.append(piece.ids.tobytes())
-            offset += len(piece.ids)
+        for doc_id, doc_tokens, start, piece_ids in pieces:
+            numbers.append((doc_id, start, len(piece_ids), doc_tokens, sequence_id, offset, size_class))
+            ids.append(piece_ids.tobytes())
+            offset += len(piece_ids)
     columns = np.array(numbers, np.int64).reshape(-1, len(_NUMBERS)).T
     return pa.record_batch([*columns, pa.array(ids, pa.binary())], [*_NUMBERS, "ids"])
 
@@ -144,8 +144,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, rules: PackingRules = P
             next_id += len(complete)
         yield _piece_rows(list(packer.finish()), next_id)
 
-    in_order = keyed_texts(docs).sortWithinPartitions("doc_id").withColumn("task", F.spark_partition_id())
-    return in_order.mapInArrow(pack, ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"]))
+    in_order = keyed_texts(docs).sortWithinPartitions("doc_id")
+    texts = in_order.withColumns({"text": F.make_valid_utf8("text"), "task": F.spark_partition_id()})
+    return texts.mapInArrow(pack, ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"]))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:

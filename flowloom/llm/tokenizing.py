@@ -2,62 +2,96 @@
 
 from __future__ import annotations
 
+import codecs
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from flowloom.llm.arrays import SPACE, Texts, in_chunks, offsets_of
+from flowloom.llm.arrays import SPACE, Texts
 
 _REMEMBERED_BYTES = 2**23
-_ENCODED_AT_ONCE = 2**16
 
 # The first bytes of the UTF-8 sequences among which Unicode has white space.
 _MAY_OPEN_WHITE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
 
+# Latin, Greek and Cyrillic letters after at most one space, which the byte-level splitter leaves in one piece.
+_PLAIN_WORD = r"\A ?[^\PL\x{530}-\x{10FFFF}]+\z"
+
+
+def _splits_by_words(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer is a plain byte-level one, whose added tokens cannot be mistaken for parts of words."""
+    splitter = tokenizer.pre_tokenizer
+    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
+        return False
+    return splitter.use_regex and not any(
+        token.lstrip or token.rstrip or token.single_word or " " in token.content or token.content.isalpha()
+        for token in tokenizer.get_added_tokens_decoder().values()
+    )
+
+
+def _byte_level_alphabet() -> str:
+    """The character that stands for each byte: visible ones for themselves, the others for code points from 256."""
+    visible, spare = set(ByteLevel.alphabet()), iter(range(256, 512))
+    return "".join(chr(byte if chr(byte) in visible else next(spare)) for byte in range(256))
+
 
 class WordCachingTokenizer:
     """Gives exactly the ids of the ``tokenizers`` definition that it is made from, without special tokens added.
 
-    A byte-level BPE always starts a new token at a lone space before a visible character, so texts are cut there,
-    Arrow numbers the distinct pieces, and only unknown ones are encoded. For other tokenizers texts are left whole.
+    No byte-level token runs from a letter into an ASCII sign, or across the start of a lone space. So texts are cut
+    there, Arrow numbers the distinct pieces, and only unknown ones are encoded. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._opens_word = np.zeros(256, bool)
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        splits_at_spaces = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        spans_spaces = any(token.lstrip or token.rstrip or " " in token.content for token in added)
-        if splits_at_spaces and not spans_spaces and tokenizer.normalizer is None:
-            self._opens_word[SPACE + 1 :] = True
-            self._opens_word[_MAY_OPEN_WHITE_SPACE + [token.content.encode()[0] for token in added]] = False
+        self._by_words = _splits_by_words(tokenizer)
+        added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        self._ends_letters = np.array([byte < 0x80 and not chr(byte).isalpha() for byte in range(256)])
+        self._ends_letters[list(b"".join(added))] = False
+        self._opens_word = np.arange(256) > SPACE
+        self._opens_word[[token[0] for token in added] + _MAY_OPEN_WHITE_SPACE] = False
         self._forget()
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        data, is_cut = texts.data, np.zeros(len(texts.data) + 1, bool)
+        if self._by_words:
+            is_letter = (data | 0x20) - ord("a") < 26
+            # From À to ÿ, all but the signs for times and divided by are letters.
+            is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+            after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+            is_cut[after_letters] = self._ends_letters[data[after_letters]]
+            spaces = np.flatnonzero((data[:-2] > SPACE) & ~is_letter[:-2] & (data[1:-1] == SPACE)) + 1
+            is_cut[spaces] = self._opens_word[data[spaces + 1]]
+        is_cut[texts.offsets] = True
+        return np.flatnonzero(is_cut)
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        pieces = words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        offsets = offsets_of(np.bincount(encoding.word_ids, minlength=len(words)))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(encoding.ids, pa.uint32()))
+        encode, merge, alphabet = self._tokenizer.encode, self._tokenizer.model.tokenize, _byte_level_alphabet()
+        plain = pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = (
+            [token.id for token in merge(codecs.charmap_decode(word, "strict", alphabet)[0])]
+            if is_plain
+            else encode(word.decode(), add_special_tokens=False).ids
+            for word, is_plain in zip(words.to_numpy(zero_copy_only=False), (plain & self._by_words).tolist())
+        )
+        return pa.array(ids, self._ids.type)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text's start and the last one's end."""
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        texts = Texts.of(column)
-        data, is_cut = texts.data, np.zeros(len(texts.data) + 1, bool)
-        is_cut[1:-2] = (data[:-2] > SPACE) & (data[1:-1] == SPACE) & self._opens_word[data[2:]]
-        is_cut[texts.offsets] = True
-        cuts, known = np.flatnonzero(is_cut), len(self._words)
-
-        numbered = pa.concat_arrays([self._words, Texts(data, cuts).to_arrow()]).dictionary_encode()
+        texts, known = Texts.of(column), len(self._words)
+        cuts = self._cuts(texts)
+        numbered = pa.concat_arrays([self._words, Texts(texts.data, cuts).to_arrow()]).dictionary_encode()
         self._words = numbered.dictionary
-        unknown = in_chunks([pa.record_batch({"text": self._words[known:]})], limit=_ENCODED_AT_ONCE)
-        self._ids = pa.concat_arrays([self._ids, *(self._ids_of(chunk["text"]) for chunk in unknown)])
+        self._ids = pa.concat_arrays([self._ids, self._ids_of(self._words[known:])])
         ids = self._ids.take(numbered.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
