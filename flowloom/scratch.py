@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, cached for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class Workspace:
     """A new, uniquely named folder on shared storage that belongs to one run.
 
