@@ -46,6 +46,11 @@ def ragged(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - offsets_of(sizes)[group]
 
 
+def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Consecutive groups of values as a column of lists."""
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
 def unnest(lists: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
     """The structs in a column of lists, and the row that each came from."""
     row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
@@ -170,4 +175,4 @@ class Words:
 
     def joined(self, chosen: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Text ``i`` is the words ``chosen[offsets[i]:offsets[i + 1]]`` with one space between them."""
-        return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), self.to_arrow(chosen)), b" ")
+        return pc.binary_join(as_lists(self.to_arrow(chosen), offsets), b" ")

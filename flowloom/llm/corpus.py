@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowloom.scratch import Workspace
+from flowloom.scratch import Workspace, checkpointed
 
 BROADCAST_BYTES_SETTING = "spark.flowloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 2**20
@@ -37,11 +37,12 @@ def _bytes_of(value: Column, kind: T.DataType) -> Column:
 def lookup_table(rows: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """Compute ``rows`` once, onto shared storage, as the smaller side of later joins.
 
+    Without a ``workspace`` it is a checkpoint, which Spark can clean up once no plan refers to it any more.
     The table is measured, and marked for broadcast only if it is within ``spark.flowloom.broadcastBytes``. A larger
     one takes a shuffle join, whose hot keys adaptive execution can split because the side is a plain scan.
     """
     spark = rows.sparkSession
-    stored = (workspace or Workspace(spark, "lookup")).keep(rows, uuid.uuid4().hex)
+    stored = workspace.keep(rows, uuid.uuid4().hex) if workspace else checkpointed(rows)
     size = stored.agg(F.sum(_bytes_of(F.struct(*stored.columns), stored.schema))).first()[0] or 0
     limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return F.broadcast(stored) if size <= limit else stored
@@ -66,8 +67,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
         .agg(F.max_by("row", "rank").alias("row"))
         .select("row.*")
     )
-    stored = Workspace(docs.sparkSession, "repeated-ids").keep(chosen, "rows")
-    return identified.join(repeated, "doc_id", "left_anti").unionByName(stored)
+    return identified.join(repeated, "doc_id", "left_anti").unionByName(checkpointed(chosen))
 
 
 def keyed_texts(docs: DataFrame, *others: Column) -> DataFrame:

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.columns import named
 from flowloom.llm.alignment import MATCH, align
-from flowloom.llm.arrays import Texts, in_chunks, offsets_of, ragged, unnest, window_hashes
+from flowloom.llm.arrays import Texts, as_lists, in_chunks, offsets_of, ragged, unnest, window_hashes
 from flowloom.llm.corpus import keyed_texts, lookup_table, text_or_empty
-from flowloom.scratch import Workspace
+from flowloom.scratch import Workspace, checkpointed
 
 _WORD_SLOTS = 2**20
 _FILTER_BITS = 2**26
@@ -56,13 +56,9 @@ def _grams(words: np.ndarray, width: int) -> np.ndarray:
     return window_hashes(words.view(np.uint64), width).view(np.int64)
 
 
-def _as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
-
-
 def _tokenize_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
-        yield chunk.select(["item", "item_id"]).append_column("words", _as_lists(*_hashed_words(chunk)))
+        yield chunk.select(["item", "item_id"]).append_column("words", as_lists(*_hashed_words(chunk)))
 
 
 def _word_surprise(texts: DataFrame, items: DataFrame) -> np.ndarray:
@@ -149,7 +145,7 @@ def _cut_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         sizes = np.minimum(offsets[row] + wanted["end"].to_numpy(), offsets[row + 1]) - first
         passage, place = ragged(sizes)
         source = {"doc_id": chunk["doc_id"].take(row), "item": wanted["item"], "start": wanted["start"]}
-        yield pa.record_batch({**source, "passage": _as_lists(words[first[passage] + place], offsets_of(sizes))})
+        yield pa.record_batch({**source, "passage": as_lists(words[first[passage] + place], offsets_of(sizes))})
 
 
 def _score_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,4 +189,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
             .agg(F.min(F.struct((-F.col("score")).alias("rank"), "start", "end", "score", "similarity")).alias("best"))
             .select("doc_id", "item_id", "best.score", "best.similarity", "best.start", "best.end")
         )
-        return Workspace(docs.sparkSession, "leaks").keep(leaks, "leaks")
+        return checkpointed(leaks)

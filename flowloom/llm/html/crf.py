@@ -56,7 +56,8 @@ class ChainCrf:
         for items in reversed(steps):
             backward[items - 1] += _passed_on(backward[items], self.transitions.T)
         later, label = np.flatnonzero(place), np.arange(2)
-        pairs = self.transitions[:, :, None] + np.outer(label, forward[later - 1])[:, None] + np.outer(label, backward[later])
+        behind, ahead = np.outer(label, forward[later - 1]), np.outer(label, backward[later])
+        pairs = self.transitions[:, :, None] + behind[:, None] + ahead
         pairs = np.exp(pairs - pairs.max(axis=(0, 1)))
         return np.exp(-np.logaddexp(0, emissions - forward - backward)), (pairs / pairs.sum(axis=(0, 1))).sum(axis=2)
 

@@ -47,7 +47,8 @@ class _Layout:
         return self._words(1, self._chance.choice([4, 15, 40, 90])) + self._chance.choice([".", ".", ".", "?", ""])
 
     def _links(self) -> str:
-        links = [f'<a href="/">{self._words(1, self._chance.choice([2, 7]))}</a>' for _ in range(self._chance.randint(2, 6))]
+        lengths = [self._chance.choice([2, 7]) for _ in range(self._chance.randint(2, 6))]
+        links = [f'<a href="/">{self._words(1, most)}</a>' for most in lengths]
         return self._chance.choice([" | ".join(links), f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"])
 
     def _part(self, tag: str, name: str, inside: str, odds: float = 1.0, always_named: bool = False) -> str:
@@ -74,22 +75,24 @@ class _Layout:
                 tags = self._chance.choice(["h2", "ul li", "ul li", "table tr td", "blockquote", "pre"])
                 blocks += [self._main_block(tags, self._words(1, 9)) for _ in range(self._chance.randint(1, 3))]
             tag, name = self._chance.choice([("", "ad"), ("aside", "related"), ("form", "newsletter"), ("", "share")])
-            blocks.append(self._part(tag, name, self._chance.choice([f"<p>{self._prose()}</p>", self._prose()]), 0.15, True))
+            inset = self._chance.choice([f"<p>{self._prose()}</p>", self._prose()])
+            blocks.append(self._part(tag, name, inset, 0.15, always_named=True))
         return "".join(blocks)
 
     def page(self) -> tuple[str, str]:
         """The page and its main text."""
-        part, count = self._part, self._chance.randint(1, 4)
-        remarks = "".join(part("", "comment", f"<b>{self._words(1, 2)}</b><p>{self._prose()}</p>") for _ in range(count))
-        column = part("article", "post", self._article()) + part("", "comments", f"<h3>Comments</h3>{remarks}", 0.5)
-        sidebar = part("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3><p>{self._words(3, 25)}.</p>{self._links()}", 0.6)
+        part, words = self._part, self._words
+        remarks = (f"<b>{words(1, 2)}</b><p>{self._prose()}</p>" for _ in range(self._chance.randint(1, 4)))
+        comments = "<h3>Comments</h3>" + "".join(part("", "comment", remark) for remark in remarks)
+        column = part("article", "post", self._article()) + part("", "comments", comments, 0.5)
+        sidebar = part("aside", "sidebar", f"<h3>{words(1, 3)}</h3><p>{words(3, 25)}.</p>{self._links()}", 0.6)
         parts = [
-            part("", "cookie-notice", f"<p>{self._words(6, 25)}.</p><button>{self._words(1, 2)}</button>", 0.4),
-            part("header", "header", f"<a>{self._words(1, 3)}</a><p>{self._words(2, 8)}</p>", 0.7),
+            part("", "cookie-notice", f"<p>{words(6, 25)}.</p><button>{words(1, 2)}</button>", 0.4),
+            part("header", "header", f"<a>{words(1, 3)}</a><p>{words(2, 8)}</p>", 0.7),
             part("nav", "menu", self._links(), 0.9),
-            part("", "ad", f"{self._words(3, 15)}.", 0.4),
+            part("", "ad", f"{words(3, 15)}.", 0.4),
             *self._chance.sample([self._chance.choice([column, part("main", "main", column)]), sidebar], 2),
-            part("footer", "footer", f"{self._links()}<p>&copy; {self._words(2, 14)}.</p>", 0.9),
+            part("footer", "footer", f"{self._links()}<p>&copy; {words(2, 14)}.</p>", 0.9),
         ]
         return f"<html><body>{''.join(parts)}</body></html>", "\n".join(self._main_text)
 

@@ -106,8 +106,9 @@ def propose(texts: DataFrame) -> DataFrame:
 
     def matches_of(number: int, generator: Generator) -> Column:
         def with_gaps(values: Column) -> Column:
-            gaps = F.when(F.array_size(values) > 0, F.split(text, generator.pattern))
-            found = let(gaps, lambda parts: F.slice(F.arrays_zip(values, parts, tail(parts, 1)), 1, F.array_size(values)))
+            count = F.array_size(values)
+            gaps = F.when(count > 0, F.split(text, generator.pattern))
+            found = F.slice(let(gaps, lambda parts: F.arrays_zip(values, parts, tail(parts, 1))), 1, count)
             return found.cast("array<struct<value string, gap string, next string>>")
 
         matches = let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)

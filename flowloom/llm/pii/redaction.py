@@ -129,4 +129,7 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
         rest = between(F.element_at("cuts", -1)["byte_end"], F.length(data))
         return F.concat(F.array_join(F.transform("cuts", up_to_mark), ""), rest)
 
-    return with_rewritten_text(docs, lookup_table(cuts), lambda text: let(F.make_valid_utf8(text).cast("binary"), spliced))
+    def redacted(text: Column) -> Column:
+        return let(F.make_valid_utf8(text).cast("binary"), spliced)
+
+    return with_rewritten_text(docs, lookup_table(cuts), redacted)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowloom.functions.columns import named
 from flowloom.llm.corpus import WORD, keyed_texts, lookup_table, one_row_per_id, with_rewritten_text, without_ids
 from flowloom.llm.expressions import let, total
-from flowloom.scratch import Workspace
+from flowloom.scratch import Workspace, checkpointed
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -110,25 +110,12 @@ def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def judge_quality(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per document, its measures, its boilerplate lines, and whether it is kept.
-
-    The columns are ``doc_id``, the ``MEASURES``, ``base_failed`` (it fails outright), ``kept`` (it neither fails nor is
-    depleted), ``kept_share`` of its lines' characters, and the ``removed_lines`` by number from 0.
-
-    A null text is empty, and so fails. Blank lines are never removed. Documents with a null ``host`` are one host.
-    Rows that share an id are one document (see ``corpus.one_row_per_id``), so they count once towards a line's
-    frequency. Other columns are ignored, and an empty table gives an empty result.
-    """
-    texts = keyed_texts(docs, F.xxhash64(host).alias("host"))
-    text, workspace = F.col("text"), Workspace(docs.sparkSession, "quality")
-    measures = F.inline(F.array(text_measures(text)))
-    measured = workspace.keep(texts.select("doc_id", "host", _hashed_lines(text).alias("lines"), measures), "measured")
+def _verdicts(measured: DataFrame, rules: QualityRules, scratch: Workspace) -> DataFrame:
     removals = (
         measured.select("doc_id", "host", F.posexplode("lines").alias("number", "line"))
         .select("doc_id", "host", "number", "line.*")
         .where(F.col("chars") > 0)
-        .join(lookup_table(_boilerplate(measured, rules), workspace), ["host", "hash"], "left_semi")
+        .join(lookup_table(_boilerplate(measured, rules), scratch), ["host", "hash"], "left_semi")
         .groupBy("doc_id")
         .agg(*named(removed_chars=F.sum("chars"), removed_lines=F.sort_array(F.collect_list("number"))))
     )
@@ -147,6 +134,23 @@ def judge_quality(docs: DataFrame, host: str = "source", rules: QualityRules = Q
     )
 
 
+def judge_quality(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
+    """Per document, its measures, its boilerplate lines, and whether it is kept.
+
+    The columns are ``doc_id``, the ``MEASURES``, ``base_failed`` (it fails outright), ``kept`` (it neither fails nor is
+    depleted), ``kept_share`` of its lines' characters, and the ``removed_lines`` by number from 0.
+
+    A null text is empty, and so fails. Blank lines are never removed. Documents with a null ``host`` are one host.
+    Rows that share an id are one document (see ``corpus.one_row_per_id``), so they count once towards a line's
+    frequency. Other columns are ignored, and an empty table gives an empty result.
+    """
+    texts = keyed_texts(docs, F.xxhash64(host).alias("host"))
+    lines, measures = _hashed_lines(F.col("text")).alias("lines"), F.inline(F.array(text_measures(F.col("text"))))
+    with Workspace(docs.sparkSession, "quality") as scratch:
+        measured = scratch.keep(texts.select("doc_id", "host", lines, measures), "measured")
+        return checkpointed(_verdicts(measured, rules, scratch))
+
+
 def clean_documents(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns and without their boilerplate lines."""
     docs = one_row_per_id(docs)

@@ -37,7 +37,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of what the base rules find, and all spans as ``kind:start:end``."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     def count_of(kind: str) -> Column:
         return F.array_size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

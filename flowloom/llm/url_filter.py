@@ -88,7 +88,8 @@ def _shrunk(children: DataFrame) -> DataFrame:
     good, labelled, prior = F.col("good"), F.col("labelled").cast("double"), F.col("prior")
     excess = (good - labelled * prior) ** 2 / (prior * (1 - prior)) - labelled
     # Weighting a child by its pages rather than by its pairs keeps one huge host from setting the estimate alone.
-    correlation = children.where(labelled > 1).agg(F.try_divide(F.sum(excess / labelled), F.sum(labelled - 1))).first()[0]
+    estimate = F.try_divide(F.sum(excess / labelled), F.sum(labelled - 1))
+    (correlation,) = children.where(labelled > 1).agg(estimate).first()
     strength = _DEFAULT_STRENGTH
     if correlation is not None:
         strength = max(1 / max(correlation, 1 / (_MAX_STRENGTH + 1)) - 1, _MIN_STRENGTH)
