@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.columns import named
 from flowloom.funnel import Funnel
-from flowloom.operators.absorption import BLOCK_STATES, absorption
+from flowloom.operators.absorption import absorption
 from flowloom.operators.actions import conform_actions, is_tagged, sequence_actions
 from flowloom.operators.components import connected_components
 from flowloom.operators.matching import has_any, with_steps
 from flowloom.operators.ordered import with_next, with_running_total
 from flowloom.operators.sessions import heavy_sessions
 from flowloom.operators.skew import HeavyKeys
-from flowloom.scratch import Workspace
+from flowloom.scratch import checkpointed
 
 
 def session_sequences(raw: DataFrame, keys: Sequence[str], zone: str, carry: Sequence[str] = ()) -> DataFrame:
@@ -37,20 +37,19 @@ def navigation_moves(raw: DataFrame, funnel: Funnel) -> DataFrame:
     return (
         counted.where(F.col("completions") == 0)
         .groupBy(*named(state=F.col("action_key"), next_state=F.when(~wins, F.col("next.action_key")), wins=wins))
-        .agg(*named(n=F.count("*"), first_seen=F.min("start_time")))
+        .agg(F.count("*").alias("n"))
     )
 
 
-def completion_chance_by_action(raw: DataFrame, funnel: Funnel, block_states: int = BLOCK_STATES) -> DataFrame:
+def completion_chance_by_action(raw: DataFrame, funnel: Funnel) -> DataFrame:
     """Per action key, the chance that a session which moves like the observed ones completes, and in how many moves."""
-    solved = absorption(navigation_moves(raw, funnel), block_states)
+    solved = absorption(navigation_moves(raw, funnel))
     return solved.toDF("action_key", "visits", "completion_chance", "expected_moves")
 
 
 def link_user_tags(raw: DataFrame) -> DataFrame:
     """Group the user tags that are connected by chains of shared sessions; one row per tag."""
-    workspace = Workspace(raw.sparkSession, "tags")
-    pairs = workspace.keep(conform_actions(raw).where(is_tagged()).select("session_id", "user_id").distinct(), "pairs")
+    pairs = checkpointed(conform_actions(raw).where(is_tagged()).select("session_id", "user_id").distinct())
     # Linking each tag to its session's least one connects as much as linking all pairs would.
     in_sessions = pairs.where(F.isnotnull("session_id"))
     owners = in_sessions.groupBy("session_id").agg(F.min("user_id").alias("parent"))
@@ -63,6 +62,6 @@ def link_user_tags(raw: DataFrame) -> DataFrame:
         .unionByName(groups.withColumnRenamed("node", "user_id"), allowMissingColumns=True)
     )
     per_tag = named(group_id=F.coalesce(F.min("parent"), "user_id"), owned_sessions=F.count("session_id"))
-    tags = workspace.keep(facts.groupBy("user_id").agg(*per_tag), "tags")
+    tags = checkpointed(facts.groupBy("user_id").agg(*per_tag))
     sizes = tags.groupBy("group_id").agg(*named(group_size=F.count("*"), group_sessions=F.sum("owned_sessions")))
     return HeavyKeys.find(tags, "group_id").join(tags, sizes, ["group_id"]).select("user_id", *sizes.columns)

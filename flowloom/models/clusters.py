@@ -1,13 +1,17 @@
-"""Grouping attempts into kinds of behaviour, such as quick exits, smooth completions and struggles."""
+"""Grouping attempts into kinds of behaviour, such as quick exits, smooth completions and struggles.
+
+This is k-means with starting centres that follow from a hash of the flow ids, and with every sum rounded before it
+decides anything. So the grouping depends on the flows alone, not on how many tasks read them.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.columns import named
+from flowloom.models.common import SCORE_PLACES
 from flowloom.scratch import checkpointed
 from flowloom.sources.files import Folder
 from flowloom.sources.tables import write_table
@@ -15,14 +19,16 @@ from flowloom.sources.tables import write_table
 _SKEWED_FEATURES = ("n_actions", "duration_s", "active_s", "total_errors")
 FEATURES = tuple(f"z_{name}" for name in ("max_step", *_SKEWED_FEATURES))
 
+SEEDING_FLOWS = 2048
+
+_MAX_PASSES = 20
+_SETTLED_SHIFT = 0.01
+
 
 def standardised_features(flows: DataFrame) -> DataFrame:
     """Add ``FEATURES``: the highest step and the logarithms of size, times and errors, as standard scores."""
     values = {f"z_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in _SKEWED_FEATURES}
-    described = flows.select("flusso_id", "max_step", "n_actions", "completed", *named(**values))
-    # A fixed layout makes the seeded choice of starting centres repeatable.
-    tasks = flows.sparkSession.sparkContext.defaultParallelism
-    described = checkpointed(described.repartition(tasks, "flusso_id").sortWithinPartitions("flusso_id"))
+    described = checkpointed(flows.select("flusso_id", "max_step", "n_actions", "completed", *named(**values)))
     described = described.withColumn("z_max_step", F.col("max_step").cast("double"))
 
     moments = [F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in FEATURES]
@@ -34,21 +40,41 @@ def standardised_features(flows: DataFrame) -> DataFrame:
     )
 
 
-def cluster_flows(flows: DataFrame, output_dir: str, clusters: int = 5, starts: int = 2) -> DataFrame:
-    """Give each flow a ``cluster_no`` by k-means, the best of ``starts`` tries, and its ``distance`` to the centre.
+def _starting_centres(points: DataFrame, clusters: int) -> np.ndarray:
+    """Among the ``SEEDING_FLOWS`` with the least hashes, add each time the one that lowers their cost the most."""
+    drawn = points.orderBy(F.xxhash64("flusso_id"), "flusso_id").limit(SEEDING_FLOWS).select(*FEATURES).collect()
+    sample = np.round(np.array(drawn or [[0.0] * len(FEATURES)]), SCORE_PLACES)
+    distances = sum((values[:, None] - values) ** 2 for values in sample.T)
+    chosen, costs = [], np.full(len(sample), np.inf)
+    while len(chosen) < clusters and costs.any():
+        chosen.append(np.minimum(distances, costs).sum(axis=1).argmin())
+        costs = np.minimum(distances[chosen[-1]], costs)
+    return sample[chosen]
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the closest centre; a tie goes to the lowest."""
+    squares = (" + ".join(f"pow({name} - {at}D, 2)" for name, at in zip(FEATURES, centre)) for centre in centres)
+    distances = F.array(*[F.rint(F.expr(square) * 10**SCORE_PLACES) for square in squares])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int").alias("cluster_no")
+
+
+def cluster_flows(flows: DataFrame, output_dir: str, clusters: int = 5) -> DataFrame:
+    """Give each flow a ``cluster_no`` by k-means over all flows, and its ``distance`` to the cluster's mean.
 
     Each cluster's centre, size and completion rate is written to ``output_dir``.
     """
-    points = standardised_features(flows).withColumn("features", array_to_vector(F.array(*FEATURES)))
-    if points.select(*FEATURES).distinct().limit(2).count() < 2:
-        grouped = points.withColumn("cluster_no", F.lit(0))
-    else:
-        learner = KMeans(k=clusters, tol=0.01, predictionCol="cluster_no")
-        tries = [learner.setSeed(seed).fit(points) for seed in range(starts)]
-        grouped = min(tries, key=lambda model: round(model.summary.trainingCost, 3)).transform(points)
+    points = standardised_features(flows)
+    centres, means = _starting_centres(points, clusters), [F.avg(name).alias(name) for name in FEATURES]
+    for _ in range(_MAX_PASSES):
+        before = centres.copy()
+        for number, *mean in points.groupBy(_nearest(centres)).agg(*means).collect():
+            centres[number] = np.round(mean, SCORE_PLACES)
+        if np.abs(centres - before).max() < _SETTLED_SHIFT:
+            break
+    grouped = points.select("*", _nearest(centres))
     summary = grouped.groupBy("cluster_no").agg(
-        F.struct(*[F.avg(name).alias(name) for name in FEATURES]).alias("centre"),
-        *named(n_flussi=F.count("*"), completion_rate=F.avg(F.col("completed").cast("int"))),
+        *named(centre=F.struct(*means), n_flussi=F.count("*"), completion_rate=F.avg(F.col("completed").cast("int")))
     )
     one_row_per_cluster = F.broadcast(write_table(summary, Folder(flows.sparkSession, output_dir) / "clusters"))
     distance = F.sqrt(sum((F.col(name) - F.col("centre")[name]) ** 2 for name in FEATURES))

@@ -13,7 +13,7 @@ from flowloom.functions.columns import named
 from flowloom.models.common import Scored, reported
 from flowloom.operators.ordered import with_next, with_previous, with_row_number
 from flowloom.operators.skew import HeavyKeys
-from flowloom.scratch import Workspace
+from flowloom.scratch import checkpointed
 from flowloom.sources.files import Folder
 from flowloom.sources.tables import write_table
 
@@ -64,7 +64,7 @@ def apply_successors(transitions: DataFrame, model: DataFrame) -> DataFrame:
 
 def predict_next_action(raw: DataFrame, first_scored_day: date, output_dir: str, zone: str = DEFAULT_ZONE) -> Scored:
     """Learn from the days before one, and give each later action that has a successor its ``predicted_key``."""
-    transitions = Workspace(raw.sparkSession, "next-action").keep(_transitions(raw, zone), "transitions")
+    transitions = checkpointed(_transitions(raw, zone))
     is_past = F.col("local_day") < first_scored_day
     model = write_table(learn_successors(transitions.where(is_past)), Folder(raw.sparkSession, output_dir) / "model")
     scored = apply_successors(transitions.where(~is_past), model)

@@ -1,9 +1,10 @@
 """Proposing a step catalogue from raw action sequences, for a site that has none yet.
 
-Action names are grouped into *families* by the start of their path. The entry is the page load on which most
-traffic depends: families that sessions seldom reach without having loaded that page first. Those families are the
-steps, in the order in which sessions first reach them, and a step that is a page load starts a new page. The
-result is a draft for a person to edit.
+Action keys are grouped into *families* along their paths, as deep as the sessions tell stages apart. Each family
+hangs under the page on which most of its sessions first reach it, and the entry is the page with the most steps
+under it per session. Its steps are the families that sessions seldom reach without having loaded it first. Every
+share is taken among the sessions concerned, so other traffic on the site changes nothing. The result is a draft for
+a person to edit.
 """
 
 from __future__ import annotations
@@ -11,72 +12,123 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowloom.functions.columns import collect_in_order, named
+from flowloom.functions.columns import named
 from flowloom.functions.text import LOAD_PREFIXES, folded
 from flowloom.operators.actions import clean_actions
-from flowloom.operators.ordered import up_to_here
+from flowloom.operators.components import connected_components
+from flowloom.operators.ordered import up_to_here, with_least, with_previous, with_running_total
+from flowloom.operators.sessions import heavy_sessions
+from flowloom.operators.skew import HeavyKeys
 from flowloom.scratch import checkpointed
 
 PAGE_LOAD = LOAD_PREFIXES[0]
 
+# Two branches of a path that each get this share of its sessions are stages of their own, not options of one step.
+_STAGE_SHARE = 0.45
 
-def _family(depth: int) -> Column:
-    """A name pattern, followed by ``?`` and a URL parameter if a page load has one that is made of words.
+# An entry is judged as if it had so many more sessions that went nowhere, so that one long session makes no funnel.
+_IDLE_SESSIONS = 20
 
-    A page load keeps its full name. Other actions keep the first ``depth`` path segments, up to any number.
-    """
-    key = F.col("action_key")
-    head = F.regexp_replace(F.substring_index(key, "/", depth + 1), r"(?s)/[0-9]+(/.*)?\z", "")
+
+def _is_load(name: str) -> Column:
+    return F.col(name).startswith(PAGE_LOAD)
+
+
+def _first_visits(raw: DataFrame) -> DataFrame:
+    """When each session first reached each ``name``: a whole key or, for a page load, its name and URL stage."""
     stage = F.nullif(F.regexp_extract(F.lower("target_url"), r"[?&]([a-z_]+=[a-z_-]+)\z", 1), F.lit(""))
-    page = F.concat_ws("?", F.concat(F.lit(PAGE_LOAD), key), stage)
-    return F.when(folded("action_name").startswith(PAGE_LOAD), page).otherwise(head)
+    page = F.concat_ws("?", F.concat(F.lit(PAGE_LOAD), "action_key"), stage)
+    name = F.when(folded("action_name").startswith(PAGE_LOAD), page).otherwise(F.col("action_key")).alias("name")
+    actions = clean_actions(raw).dropna(subset=["session_id", "start_time"]).where(F.col("action_key") != "")
+    return actions.groupBy("session_id", name).agg(F.min("start_time").alias("first_at"))
 
 
-def _routes(raw: DataFrame, depth: int, least_share: float) -> DataFrame:
-    """Each distinct ``route``, a session's common families by first visit, with its number of ``sessions``.
+def _with_branches(rows: DataFrame) -> DataFrame:
+    """One row per start of the path in ``name``, as ``branch``, with the ``stem`` that is one segment shorter."""
+    depths = rows.where(~_is_load("name")).selectExpr("*", "explode(sequence(1, size(split(name, '/')))) AS depth")
+    starts = "substring_index(name, '/', depth) AS branch", "substring_index(name, '/', depth - 1) AS stem"
+    return depths.selectExpr("*", *starts)
 
-    At most ``1 / least_share`` families can be common, which bounds the broadcast and the length of a route.
-    """
-    actions = clean_actions(raw).dropna(subset=["session_id", "start_time"]).withColumn("family", _family(depth))
-    visits = checkpointed(actions.groupBy("session_id", "family").agg(F.min("start_time").alias("first_at")))
-    is_common = (F.col("count") >= least_share * visits.count()) & (F.col("family") != "")
-    common = F.broadcast(visits.groupBy("family").count().where(is_common))
-    return (
-        visits.join(common, "family", "left_semi")
-        .groupBy("session_id")
-        .agg(collect_in_order("first_at", "family").alias("route"))
-        .groupBy("route")
-        .agg(F.count("*").alias("sessions"))
+
+def _stops(visits: DataFrame) -> DataFrame:
+    """When each session first reached each ``family``: a key up to the last point where it parts into stages."""
+    branches = _with_branches(visits).groupBy("branch", "stem", "depth").agg(F.count_distinct("session_id").alias("n"))
+    stems = branches.select(F.col("branch").alias("stem"), F.col("n").alias("stem_n"))
+    parting = (
+        branches.where("depth > 1")
+        .join(stems, "stem")
+        .where(F.col("n") >= _STAGE_SHARE * F.col("stem_n"))
+        .groupBy(F.col("stem").alias("branch"))
+        .agg(((F.count("*") > 1) | F.bool_or(F.col("n") == F.col("stem_n"))).alias("parts"))
+        .where("parts")
+    )
+    # Stages may lie below a start that unrelated traffic dominates, so the deepest parting decides.
+    paths = _with_branches(visits.select("name").distinct()).join(parting, "branch", "left")
+    depth = F.greatest(F.max(F.when(F.col("parts"), F.col("depth"))), F.lit(1)) + 1
+    families = paths.groupBy("name").agg(F.call_function("substring_index", "name", F.lit("/"), depth).alias("family"))
+    found = HeavyKeys.find(visits, "name").join(visits, families, ["name"], "left")
+    return found.groupBy("session_id", F.coalesce("family", "name").alias("family")).agg(F.min("first_at").alias("at"))
+
+
+def _likeliest_entry(stops: DataFrame, support: DataFrame, heavy: HeavyKeys) -> str | None:
+    session, is_load = ["session_id"], _is_load("family")
+    order = ["at", ~is_load, "family"]
+    numbered = with_running_total(heavy.sliced(stops, "at"), session, order, "loads", is_load.cast("int"))
+    on_pages = with_least(numbered, [*session, "loads"], page=F.when(is_load, F.col("family")))
+    hanging = (
+        with_previous(on_pages, session, order, "reached_from", "page")
+        .where(F.isnotnull("reached_from"))
+        .groupBy("family", "reached_from")
+        .count()
+        .join(support, "family")
+        .where(2 * F.col("count") > F.col("support"))
+        .select(*named(node=F.greatest("family", "reached_from"), parent=F.least("family", "reached_from")))
+    )
+    trees = support.join(connected_components(hanging).withColumnRenamed("node", "family"), "family", "left")
+    visits = stops.where(is_load).groupBy("family").agg(F.sum(F.col("at").cast("decimal(38,0)")).alias("lateness"))
+    # Of pages that the very same sessions load, the one that they load first is the root.
+    root = F.min(F.when(is_load, F.struct((-F.col("support")).alias("rank"), "lateness", "family", "support")))
+    best = (
+        trees.join(visits, "family", "left")
+        .groupBy(F.coalesce("parent", "family"))
+        .agg(*named(entry=root["family"], steps=F.sum("support") / (root["support"] + _IDLE_SESSIONS)))
+        .orderBy(F.desc("steps"), "entry")
+        .first()
     )
+    return best and best.entry
 
 
 def suggest_funnel_steps(
-    raw: DataFrame, depth: int = 3, least_share: float = 0.01, least_dependence: float = 0.7
+    raw: DataFrame, least_reach: float = 0.1, least_dependence: float = 0.7, entry: str | None = None
 ) -> DataFrame:
     """A catalogue in the form that ``load_funnel`` reads, with each step's ``sessions`` and ``reach_rate``.
 
-    A step needs ``least_share`` of all first visits, and ``least_dependence`` of its own must follow the entry.
+    A step follows the entry in ``least_reach`` of the entry's sessions and in ``least_dependence`` of its own. Steps
+    come in the order in which sessions first reach them. ``entry`` names the entry's page load if it is known.
     """
-    routes = checkpointed(_routes(raw, depth, least_share))
-    stops = routes.select("*", F.posexplode("route").alias("place", "family"))
-    support = stops.groupBy("family").agg(F.sum("sessions").alias("support"))
-    onward = F.posexplode(F.slice("route", F.col("place") + 1, F.array_size("route"))).alias("distance", "family")
-    # Sessions that resume an attempt reach late steps early, which would pull a mean forward; it only breaks ties.
-    mean_distance = F.sum(F.col("distance") * F.col("sessions")) / F.sum("sessions")
-    typical_distance = F.struct(F.percentile("distance", 0.5, F.col("sessions")), mean_distance)
-    dependants = (
-        stops.where(F.col("family").startswith(PAGE_LOAD))
-        .select(F.col("family").alias("entry"), "sessions", onward)
-        .groupBy("entry", "family")
-        .agg(*named(sessions=F.sum("sessions"), distance=typical_distance))
+    stops = checkpointed(_stops(checkpointed(_first_visits(raw))))
+    support, heavy = stops.groupBy("family").agg(F.count("*").alias("support")), heavy_sessions(stops)
+    is_entry = F.col("family") == (entry or _likeliest_entry(stops, support, heavy))
+    entered = stops.where(is_entry).select("session_id", F.col("at").alias("entered_at"))
+    onward = heavy.join(stops, entered, ["session_id"]).where(F.col("at") >= F.col("entered_at"))
+    steps = (
+        onward.groupBy("family")
+        .count()
         .join(support, "family")
-        .where(F.col("sessions") >= least_dependence * F.col("support"))
+        .where(F.col("count") >= F.greatest(least_dependence * F.col("support"), F.lit(least_reach * entered.count())))
     )
 
-    # From here on there is one row per common page load and common family.
-    traffic = F.sum("sessions").over(Window.partitionBy("entry"))
-    chosen = dependants.withColumn("rank", F.rank().over(Window.orderBy(traffic.desc(), "entry"))).where("rank = 1")
-    in_order, is_load = Window.orderBy("distance", "family"), F.col("family").startswith(PAGE_LOAD)
+    # From here on a session has one row per step at most.
+    turn = F.row_number().over(Window.partitionBy("session_id").orderBy(~is_entry, "at", "family"))
+    # Sessions that resume an attempt reach late steps early, which would pull a mean forward; it only breaks ties.
+    chosen = (
+        HeavyKeys.find(stops, "family")
+        .join(onward, steps, ["family"], "left_semi")
+        .withColumn("turn", turn)
+        .groupBy("family")
+        .agg(*named(sessions=F.count("*"), typical_turn=F.struct(F.median("turn"), F.avg("turn"))))
+    )
+    in_order, is_load = Window.orderBy("typical_turn", "family"), _is_load("family")
     number = F.row_number().over(in_order)
     name = F.regexp_extract("family", r"([^/=]*)\z", 1)
     parts = F.split("family", r"\?")

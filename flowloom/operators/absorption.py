@@ -1,101 +1,130 @@
 """Where random walks end, for a chain of states with the two ends *won* and *lost*.
 
-The answer solves a linear system. States are dealt into blocks of bounded size, the most visited ones together;
-each task solves one block exactly, given the current values of the other blocks (block Jacobi iteration). Walks
-seldom leave the busy block for long, so few passes are needed, and a chain that fits one block takes one.
+The answer solves the sparse system ``x = b + P x``. A pass is one join of the moves with the current values. The
+next values are the mixture of the last few passes that has the least residual (Anderson acceleration), for which
+only a small matrix of dot products leaves the executors. The method is the same for a chain of any size.
 """
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flowloom.functions.columns import named
 from flowloom.functions.numbers import or_zero, total
-from flowloom.operators.ordered import with_place
 from flowloom.operators.skew import HeavyKeys
-from flowloom.scratch import Workspace
+from flowloom.scratch import Workspace, checkpointed
 
-BLOCK_STATES = 2500
-TOLERANCE = 1e-11
+TOLERANCE = 1e-12
+MAX_PASSES = 1000
 
-_UNKNOWNS = ["won", "lost", "moves"]
-_SOLUTION = "state string, visits long, won double, lost double, moves double"
+_UNKNOWNS = ("won", "moves")
+_MIXED_PASSES = 16
 
 
-def _solve_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Solve ``visits * x = known + sum of n * x over the moves inside the block`` for the three unknowns."""
-    place = pd.Index(block["state"])
-    system = np.diag(block["visits"].to_numpy(float))
-    for row, (targets, counts) in enumerate(zip(block["targets"], block["counts"], strict=True)):
-        system[row, place.get_indexer(targets)] -= counts
-    solved = block[["state", "visits"]].copy()
-    solved[_UNKNOWNS] = np.linalg.solve(system, block[_UNKNOWNS].to_numpy(float))
-    return solved
+class NotConvergedError(ArithmeticError):
+    """The equations were not met within the allowed number of passes."""
 
 
-def _with_blocks(moves: DataFrame, block_states: int, workspace: Workspace) -> DataFrame:
-    """Add each move's ``block`` and whether it ``stays`` there.
+def _equations(moves: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The states with their constant terms, and the ``share`` with which each moves on to each other state.
 
-    Rare states are dealt in the order they were first seen, which keeps a run of them in one block.
+    Moves from a state to itself are solved for at once. A state with a single successor has it as ``next_state``.
     """
-    states = moves.groupBy("state").agg(*named(visits=F.sum("n"), first_seen=F.min("first_seen")))
-    if states.count() <= block_states:
-        return moves.withColumns({"block": F.lit(0), "stays": F.isnotnull("next_state")})
-    busiest = states.orderBy(F.desc("visits"), "state").limit(block_states).select("state", F.lit(0).alias("busy"))
-    numbered = with_place(states, [], ["first_seen", "state"], ["state"])
-    block = F.coalesce("busy", F.ceil(F.col("place") / max(block_states // 4, 1)))
-    dealt = numbered.join(F.broadcast(busiest), "state", "left")
-    blocks = workspace.keep(dealt.select("state", block.alias("block")), "blocks")
-    placed = HeavyKeys.find(moves, "state").join(moves, blocks, ["state"])
-    targets = blocks.toDF("next_state", "next_block")
-    placed = HeavyKeys.find(moves, "next_state").join(placed, targets, ["next_state"], "left")
-    return workspace.keep(placed.withColumn("stays", F.col("block").eqNullSafe(F.col("next_block"))), "placed")
-
-
-def absorption(moves: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
+    n, is_onward = F.col("n"), F.col("next_state") != F.col("state")
+    leaving = total(F.when(F.coalesce(is_onward, F.lit(True)), n))
+    terms = named(
+        visits=F.sum(n),
+        leaving=leaving,
+        won=total(F.when(F.isnull("next_state") & F.col("wins"), n)) / leaving,
+        moves=F.sum(n) / leaving,
+        next_state=F.when(F.count_if(is_onward) == 1, F.max(F.when(is_onward, F.col("next_state")))),
+        share=total(F.when(is_onward, n)) / leaving,
+    )
+    states = _shorten_runs(workspace.keep(moves.groupBy("state").agg(*terms), "states"), workspace)
+    forks = states.where(F.isnull("next_state")).select("state", "leaving")
+    shares = HeavyKeys.find(moves, "state").join(moves.where(is_onward), forks, ["state"])
+    links = shares.select("state", "next_state", (n / F.col("leaving")).alias("share"))
+    links = links.unionByName(states.where(F.isnotnull("next_state")).select(links.columns))
+    return states.select("state", "visits", *_UNKNOWNS), workspace.keep(links, "links")
+
+
+def _shorten_runs(states: DataFrame, workspace: Workspace) -> DataFrame:
+    """Substitute along runs of states with one successor, doubling the stride, so that a run costs no pass per state."""
+    for stride in range(64):
+        ahead = states.where(F.isnotnull("next_state") & (F.col("share") > 0))
+        ahead = ahead.select(F.col("state").alias("next_state"), F.struct("*").alias("ahead"))
+        joined, jumps = states.join(ahead, "next_state", "left"), Observation()
+        terms = {name: F.col(name) + F.col("share") * or_zero(f"ahead.{name}") for name in _UNKNOWNS}
+        onward = {
+            "next_state": F.coalesce("ahead.next_state", "next_state"),
+            "share": F.col("share") * F.coalesce("ahead.share", F.lit(1)),
+        }
+        jumped = joined.withColumns(terms | onward).observe(jumps, F.count("ahead").alias("states"))
+        states = workspace.keep(jumped.drop("ahead"), f"stride-{stride}")
+        if not jumps.get["states"]:
+            break
+    return states
+
+
+def _best_mixture(products: np.ndarray) -> list[float]:
+    """The weights, summing to 1, that minimise the norm of residuals with these dot products."""
+    norms = np.sqrt(products.diagonal())
+    if not norms.all():
+        return np.eye(len(norms))[norms.argmin()].tolist()
+    weights = np.linalg.solve(products / np.outer(norms, norms) + 1e-12 * np.eye(len(norms)), 1 / norms) / norms
+    return (weights / weights.sum()).tolist()
+
+
+def _mixed(name: str, weights: list[float]) -> Column:
+    listed = ", ".join(f"{weight!r}D" for weight in weights)
+    return F.expr(f"aggregate(zip_with({name}_images, array({listed}), (x, w) -> nvl(x * w, 0)), 0D, (a, b) -> a + b)")
+
+
+def _progress(name: str) -> list[Column]:
+    """Aggregates: the worst relative residual, and the newest residual's dot products with the remembered ones."""
+    products = (f"sum(visits * {name}_residuals[0] * get({name}_residuals, {age}))" for age in range(_MIXED_PASSES))
+    return [
+        F.expr(f"nvl(max(abs({name}_residuals[0]) / greatest(abs({name}_images[0]), 1)), 0) AS {name}_error"),
+        F.expr(f"array_compact(array({', '.join(products)})) AS {name}_products"),
+    ]
+
+
+def absorption(moves: DataFrame, tolerance: float = TOLERANCE, max_passes: int = MAX_PASSES) -> DataFrame:
     """Per state: its ``visits``, the chance ``won`` that a walk from it is won, and its expected ``moves``.
 
-    ``moves`` has one row per ``state``, ``next_state`` and ``wins`` with their count ``n`` and the time
-    ``first_seen``. A null ``next_state`` ends the walk, and every state must be able to reach an end.
+    ``moves`` has one row per ``state``, ``next_state`` and ``wins`` with their count ``n``. A null ``next_state`` ends
+    the walk, and every state must be able to reach an end. Raises ``NotConvergedError`` unless both equations of
+    every state hold within ``tolerance`` after ``max_passes``.
     """
-    workspace = Workspace(moves.sparkSession, "absorption")
-    moves = _with_blocks(workspace.keep(moves, "moves"), block_states, workspace)
-    n, ends = F.col("n"), F.isnull("next_state")
-    inside = F.collect_list(F.when(F.col("stays"), F.struct("next_state", "n")))
-    equations = moves.groupBy("block", "state").agg(
-        *named(
-            visits=F.sum(n),
-            targets=inside["next_state"],
-            counts=inside["n"],
-            won=total(F.when(ends & F.col("wins"), n)),
-            lost=total(F.when(ends & ~F.col("wins"), n)),
-            moves=F.sum(n),
-        )
-    )
-    leaving = moves.where(~ends & ~F.col("stays")).select("state", "next_state", "n")
-    heavy_targets = HeavyKeys.find(leaving, "next_state")
-
-    known, decided_before = equations, -1.0
-    for done in itertools.count():
-        solution = workspace.keep(known.groupBy("block").applyInPandas(_solve_block, _SOLUTION), f"pass-{done}")
-        workspace.remove(workspace.path(f"pass-{done - 1}"))
-        ended = F.col("won") + F.col("lost")
-        undecided, decided = solution.agg(or_zero(F.max(1 - ended)), total(ended)).first()
-        if undecided < TOLERANCE or decided <= decided_before:
-            break
-        values = solution.select(F.col("state").alias("next_state"), *_UNKNOWNS)
-        outside = (
-            heavy_targets.join(leaving, values, ["next_state"])
-            .groupBy("state")
-            .agg(F.struct(*[F.sum(n * F.col(name)).alias(name) for name in _UNKNOWNS]).alias("outside"))
-        )
-        right_sides = {name: F.col(name) + or_zero(f"outside.{name}") for name in _UNKNOWNS}
-        known = equations.join(outside, "state", "left").withColumns(right_sides).drop("outside")
-        decided_before = decided
-    chance = F.least(F.greatest("won", F.lit(0.0)), F.lit(1.0))
-    return solution.select("state", "visits", *named(won=chance, moves=F.greatest("moves", F.lit(1.0))))
+    with Workspace(moves.sparkSession, "absorption") as workspace:
+        states, links = _equations(workspace.keep(moves, "moves"), workspace)
+        heavy_targets = HeavyKeys.find(links, "next_state")
+        for name in _UNKNOWNS:
+            states = states.withColumns({f"{name}_images": F.array(name), f"{name}_residuals": F.expr("array(0D)")})
+        weights, products = dict.fromkeys(_UNKNOWNS, [1.0]), dict.fromkeys(_UNKNOWNS, np.zeros((0, 0)))
+        for done in range(max_passes):
+            values = states.withColumns({f"{name}_value": _mixed(name, weights[name]) for name in _UNKNOWNS})
+            targets = values.select(F.col("state").alias("next_state"), *(f"{name}_value" for name in _UNKNOWNS))
+            pulls = [F.expr(f"sum(share * {name}_value) AS {name}_pulled") for name in _UNKNOWNS]
+            pulled = heavy_targets.join(links, targets, ["next_state"]).groupBy("state").agg(*pulls)
+            remembered, updates = min(done, _MIXED_PASSES - 1), {}
+            for name in _UNKNOWNS:
+                image = f"{name} + nvl({name}_pulled, 0)"
+                for history, newest in ((f"{name}_images", image), (f"{name}_residuals", f"{image} - {name}_value")):
+                    updates[history] = F.expr(f"concat(array({newest}), slice({history}, 1, {remembered}))")
+            progress = Observation()
+            updated = values.join(pulled, "state", "left").withColumns(updates).select(states.columns)
+            states = workspace.keep(updated.observe(progress, *_progress("won"), *_progress("moves")), f"pass-{done}")
+            workspace.remove(workspace.path(f"pass-{done - 1}"))
+
+            figures = progress.get
+            if all(figures[f"{name}_error"] <= tolerance for name in _UNKNOWNS):
+                solution = "least(greatest(won_images[0], 0), 1) AS won", "greatest(moves_images[0], 1) AS moves"
+                return checkpointed(states.selectExpr("state", "visits", *solution))
+            for name in _UNKNOWNS:
+                products[name] = np.pad(products[name][:remembered, :remembered], (1, 0))
+                products[name][0] = products[name][:, 0] = figures[f"{name}_products"]
+                weights[name] = _best_mixture(products[name])
+    raise NotConvergedError(f"the walk's equations do not hold within {tolerance} after {max_passes} passes")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.columns import named
 from flowloom.operators.skew import HeavyKeys, heavy_rows
-from flowloom.scratch import Workspace
+from flowloom.scratch import Workspace, checkpointed
 
 
 def _flatten(edges: pd.DataFrame) -> pd.DataFrame:
@@ -83,11 +83,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That least node itself gets no row.
     """
-    workspace = Workspace(edges.sparkSession, "components")
-    edges = workspace.keep(_flatten_in_tasks(edges.select("node", "parent")), "0")
-    for done, step in enumerate(itertools.cycle([_large_star, _small_star])):
-        if _only_stars(edges):
-            break
-        edges = workspace.keep(_flatten_in_tasks(step(edges)), str(done + 1))
-        workspace.remove(workspace.path(str(done)))
-    return edges.distinct()
+    with Workspace(edges.sparkSession, "components") as workspace:
+        edges = workspace.keep(_flatten_in_tasks(edges.select("node", "parent")), "0")
+        for done, step in enumerate(itertools.cycle([_large_star, _small_star])):
+            if _only_stars(edges):
+                return checkpointed(edges.distinct())
+            edges = workspace.keep(_flatten_in_tasks(step(edges)), str(done + 1))
+            workspace.remove(workspace.path(str(done)))

@@ -50,6 +50,15 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return with_running_total(rows, keys, order, name, F.lit(1))
 
 
+def with_least(rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
+    """Add the least of each named value over the whole group."""
+    piece, group = [*keys, *slice_columns(rows)], Window.partitionBy(*keys)
+    if SLICE not in piece:
+        return rows.withColumns({name: F.min(value).over(group) for name, value in values.items()})
+    per_slice = rows.groupBy(*piece).agg(*[F.min(value).alias(name) for name, value in values.items()])
+    return rows.join(per_slice.withColumns({name: F.min(name).over(group) for name in values}), piece)
+
+
 def with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str], kept: Sequence[str]) -> DataFrame:
     """``keys``, ``kept`` and each row's ``place`` from 1 in a whole table, or in a few huge groups such as days.
 

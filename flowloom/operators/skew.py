@@ -29,6 +29,9 @@ SLICE = "_slice"
 SLICE_MS = 10_000
 _WHOLE_GROUP = -(2**62)
 
+# A constant column that marks slices as cut by size, so that rows of one millisecond may lie in several.
+BY_SIZE = "_by_size"
+
 
 def heavy_rows(spark: SparkSession) -> int:
     """The number of rows above which a group is split."""
@@ -36,8 +39,8 @@ def heavy_rows(spark: SparkSession) -> int:
 
 
 def slice_columns(rows: DataFrame) -> list[str]:
-    """The slice column if ``rows`` has one, to add to a window's partition or to a projection."""
-    return [SLICE] if SLICE in rows.columns else []
+    """The slice columns that ``rows`` has, to add to a window's partition or to a projection."""
+    return [name for name in (SLICE, BY_SIZE) if name in rows.columns]
 
 
 def is_split() -> Column:
@@ -66,6 +69,8 @@ class HeavyKeys:
     def find(cls, rows: DataFrame, column: str, *within: ColumnOrName) -> HeavyKeys:
         """Count ``rows`` per value of ``column`` and ``within``. This runs one narrow, pre-aggregated job."""
         sizes = rows.groupBy(column, *within).count().where(F.col("count") > heavy_rows(rows.sparkSession))
+        if within:
+            sizes = sizes.groupBy(column).agg(F.max("count").alias("count"))
         heaviest = sizes.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()
         return cls(column, frozenset(row[column] for row in heaviest))
 
@@ -76,8 +81,9 @@ class HeavyKeys:
 
     def sliced(self, rows: DataFrame, ms: ColumnOrName = "start_time") -> DataFrame:
         """Cut the heavy keys' rows into time slices. Without heavy keys no slice column is added."""
+        rows = rows.drop(SLICE, BY_SIZE)
         if not self.values:
-            return rows.drop(SLICE)
+            return rows
         return rows.withColumn(SLICE, F.coalesce(F.when(self.is_heavy(), time_slice(ms)), F.lit(_WHOLE_GROUP)))
 
     def has_burst(self, rows: DataFrame) -> bool:
@@ -86,6 +92,10 @@ class HeavyKeys:
             return False
         return bool(self.find(rows.where(self.is_heavy()), self.column, time_slice("start_time")).values)
 
+    def sliced_in_order(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Time slices or, if there is a burst, slices by size along ``order``, which must begin with the group's keys."""
+        return sliced_by_size(rows, order) if self.has_burst(rows) else self.sliced(rows)
+
     def join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to a ``lookup`` that has one row per key, or one per key and day.
 
@@ -122,3 +132,8 @@ def range_sliced(rows: DataFrame, order: Sequence[str], *kept: ColumnOrName) ->
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return checkpointed(in_order.select(*kept, F.spark_partition_id().cast("long").alias(SLICE)))
+
+
+def sliced_by_size(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """All columns of ``rows`` in ``range_sliced`` slices, marked as such."""
+    return range_sliced(rows.drop(SLICE, BY_SIZE), list(dict.fromkeys(order)), "*", F.lit(True).alias(BY_SIZE))

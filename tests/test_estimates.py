@@ -15,10 +15,11 @@ from flowloom.models.completion import area_under_roc, predict_completion
 from flowloom.models.durations import learn_duration_baseline
 from flowloom.models.forecast import forecast_hourly_flows
 from flowloom.models.next_action import predict_next_action
+from flowloom.models.step_mining import suggest_funnel_steps
 from flowloom.operators.flows import measure_flows
 from flowloom.plans.summaries import DailySummaries
 from flowloom.queries import estimates, sql
-from tests.builders import SHOP, attempt, day, frame, odd_actions
+from tests.builders import SHOP, action, attempt, day, frame, odd_actions
 from tests.comparing import assert_same_rows, records, run_sql
 
 
@@ -139,7 +140,7 @@ def test_duration_model_beats_the_median(results, data_dir):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_clusters_are_tight_and_repeatable(spark, tables, scale):
+def test_clusters_are_tight_and_repeatable(spark, slicing_spark, tables, scale):
     flows = exactly("flows", "SELECT * EXCLUDE (settles_at) FROM part", tables(scale)).set_index("flusso_id")
     features = np.log1p(flows[["n_actions", "duration_s", "active_s", "total_errors"]].fillna(0).clip(lower=0))
     features["max_step"] = flows.max_step
@@ -149,7 +150,7 @@ def test_clusters_are_tight_and_repeatable(spark, tables, scale):
     distances = np.linalg.norm(scores - scores.groupby(found.cluster_no).transform("mean"), axis=1)
     np.testing.assert_allclose(found.distance, distances, atol=1e-9)
     assert set(found.cluster_no) == set(range(5)) and (distances**2).sum() < 0.35 * scores.size
-    assert_same_rows(estimates.cluster_flows(spark, tables(scale)), rows)
+    assert_same_rows(estimates.cluster_flows(slicing_spark, tables(scale)), rows)
 
 
 def test_forecast_beats_a_constant(results, data_dir):
@@ -166,6 +167,16 @@ def test_suggested_steps_recover_the_kept_catalogue(results, data_dir):
     assert funnel.steps[7].variants[0].url_fragment == "stage=papers"
 
 
+def test_suggested_steps_part_deep_paths_and_ignore_other_traffic(either_spark):
+    steps = ["loading of page /shop", *(f"/api/v1/shop/form/{stage}" for stage in ("basket", "address", "pay"))]
+    walks = [[steps[0], f"{steps[1]}/item-{n % 7}", *steps[2 : 4 - n % 3 // 2]] for n in range(60)]
+    walks += [["loading of page /news", f"/api/news/{n}"] for n in range(2400)]
+    rows = [action(name, at, session_id=f"s{n}") for n, walk in enumerate(walks) for at, name in enumerate(walk)]
+    assert [row.patterns for row in sorted(suggest_funnel_steps(frame(either_spark, rows)).collect())] == [
+        [step] for step in steps
+    ]
+
+
 def test_models_without_training_rows_fall_back(spark, tmp_path):
     raw, output = frame(spark, attempt(0)), str(tmp_path)
     assignments = assign_steps(raw, SHOP)
@@ -176,7 +187,7 @@ def test_models_without_training_rows_fall_back(spark, tmp_path):
     forecast = forecast_hourly_flows(flows, day(0), output, SHOP.zone).rows
     assert {row.forecast_flussi for row in forecast.collect()} == {0}
     assert [row[3:] for row in cluster_flows(flows, output).collect()] == [(0, 0.0)]
-    assert cluster_flows(flows.limit(0), output).isEmpty()
+    assert cluster_flows(flows.limit(0), output).isEmpty() and suggest_funnel_steps(raw.limit(0)).isEmpty()
 
 
 def test_models_score_odd_rows_the_same_way_twice(spark, tmp_path):

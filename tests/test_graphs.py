@@ -9,7 +9,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from flowloom.analytics.navigation import completion_chance_by_action, link_user_tags
+from flowloom.analytics.navigation import completion_chance_by_action, link_user_tags, navigation_moves
+from flowloom.operators.absorption import NotConvergedError, absorption
+from flowloom.queries.dataset import Dataset
 from tests import brute_force
 from tests.builders import SAVE, SHOP, action, frame
 
@@ -26,8 +28,7 @@ def test_long_chains_and_hubs_of_tags_are_linked(either_spark):
     assert list(groups.values()) == [("é0", 10, 2)] * 10
 
 
-@pytest.mark.parametrize(("session", "block_states"), [("splitting_spark", 100), ("spark", 8)])
-def test_completion_chances_solve_the_observed_chain(request, session, block_states):
+def test_completion_chances_solve_the_observed_chain(either_spark):
     noise = random.Random(8)
     names = [f"/page{n}" for n in range(7)] * 6 + [SAVE] * 4
     walks = [noise.choices(names, k=noise.randrange(1, 9)) for _ in range(150)]
@@ -49,7 +50,32 @@ def test_completion_chances_solve_the_observed_chain(request, session, block_sta
     visits = counts.sum(axis=1)
     solved = np.linalg.solve(np.diag(visits) - counts[:, :-2], np.column_stack([counts[:, -2], visits]))
 
-    raw = frame(request.getfixturevalue(session), rows)
-    found = sorted(completion_chance_by_action(raw, SHOP, block_states).collect())
+    raw = frame(either_spark, rows)
+    found = sorted(completion_chance_by_action(raw, SHOP).collect())
     assert [row.action_key for row in found] == keys
     np.testing.assert_allclose([row[1:] for row in found], np.column_stack([visits, solved]), rtol=1e-9, atol=1e-10)
+
+
+def test_completion_chances_of_the_sample_equal_a_dense_solution(spark, tables):
+    data = Dataset(spark, tables("sf0.01"))
+    moves = navigation_moves(data.raw, data.funnel)
+    found = sorted(absorption(moves).collect())
+    place = {row.state: number for number, row in enumerate(found)}
+    system, known = np.zeros((len(place), len(place))), np.zeros((len(place), 2))
+    for state, next_state, wins, n in moves.collect():
+        system[place[state], place[state]] += n
+        known[place[state]] += [n * wins, n]
+        if next_state is not None:
+            system[place[state], place[next_state]] -= n
+    np.testing.assert_allclose([row[2:] for row in found], np.linalg.solve(system, known), rtol=1e-9, atol=1e-10)
+
+
+def test_a_long_run_takes_few_passes_and_too_few_are_an_error(spark):
+    run = [(f"s{n}", f"s{n + 1}", False, 1) for n in range(300)] + [("s300", None, True, 1)]
+    loop = [("a", "b", False, 5), ("a", "s0", False, 1), ("b", "a", False, 4), ("b", "s9", False, 1)]
+    schema = "state string, next_state string, wins boolean, n long"
+    solved = absorption(spark.createDataFrame(run, schema), max_passes=3)
+    assert solved.where("state = 's0'").first()[2:] == pytest.approx((1, 301))
+    with pytest.raises(NotConvergedError):
+        absorption(spark.createDataFrame(run[-1:] + loop, schema), max_passes=1)
+    assert absorption(spark.createDataFrame([], schema)).isEmpty()
