@@ -15,7 +15,8 @@ TRUE_WORDS = ("1", "true", "yes")
 def to_long(value: ColumnOrName) -> Column:
     """A number or decimal text truncated toward zero. Other text, NaN, infinities and overflow give null."""
     text = as_column(value).cast("string")
-    number = text.try_cast("decimal(38,19)")
+    # A plain fraction is cut off as text, because the cast would round a long one up.
+    number = F.regexp_replace(text, r"\.[0-9]++(?![eE])", ".0").try_cast("decimal(38,19)")
     return F.coalesce(text.try_cast("long"), number.try_cast("long"))
 
 

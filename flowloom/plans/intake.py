@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.days import DEFAULT_ZONE, SETTLEMENT_LAG_HOURS
+from flowloom.functions.documents import parse_object
 from flowloom.operators.quality import quality_report, unusable_actions
+from flowloom.schemas import TEXTS, record
 from flowloom.sources.api_pages import COMPLETE, decode_pages, judge_pages
 from flowloom.sources.collector_lines import VALID, parse_lines
 from flowloom.sources.files import Folder
@@ -39,7 +41,10 @@ def store_collector_lines(lines: DataFrame, output_dir: str) -> tuple[DataFrame,
     The days in ``lines`` are replaced, so pass all lines of a day together.
     """
     output = Folder(lines.sparkSession, output_dir)
-    valid = parse_lines(lines).where(F.col("verdict") == VALID).drop("line_text")
+    # Steps that are no objects do not fit the typed event, but they count.
+    any_steps = parse_object("line_text", record(event=record(steps=TEXTS)))["event"]["steps"]
+    n_steps = F.coalesce(F.array_size("event.steps"), F.array_size(any_steps))
+    valid = parse_lines(lines).where(F.col("verdict") == VALID).withColumn("n_steps", n_steps).drop("line_text")
     table = DayTable(output / "collected_events", valid.schema)
     table.replace_partitions(valid)
     # Only the identity fields are needed to tell a line's verdict.

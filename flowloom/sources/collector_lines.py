@@ -19,6 +19,9 @@ ENVELOPE = record(host=TEXT, source=TEXT, sourcetype=TEXT, index=TEXT, time=Deci
 # The id is read as a variant because a text field would also accept a number or an object.
 _IDENTITY = record(eventId=VariantType(), version=EVENT["version"].dataType, day=TEXT)
 
+# The calendar has no year 0, although Spark's dates do.
+_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
 
 def parse_lines(lines: DataFrame, fields: Sequence[str] = tuple(EVENT.names)) -> DataFrame:
     """Add a ``verdict`` to each ``line_text`` and, to valid ones, what they hold. Works on streams too.
@@ -33,7 +36,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = tuple(EVENT.names)) ->
     identity = {
         "event_id": F.when(F.schema_of_variant(event["eventId"]) == "STRING", event["eventId"].cast("string")),
         "version": event["version"],
-        "local_day": F.when(event["day"].rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), event["day"].try_cast("date")),
+        "local_day": F.when(event["day"].rlike(_DAY), event["day"].try_cast("date")),
     }
     is_valid = F.isnotnull("event_id") & F.isnotnull("version") & F.isnotnull("local_day")
     content = {name: F.col(name) for name in identity} | {

@@ -52,6 +52,7 @@ def test_blank_text(spark):
 def test_loose_values(spark):
     whole = {"12.7": 12, "-12.7": -12, " 5 ": 5, "1.5E3": 1500, "9223372036854775807": 2**63 - 1}
     junk = ["9223372036854775808", "1e400", "NaN", "Infinity", "n/a", "0x10", "1d", "", None]
+    whole |= {"0." + "9" * 20: 0, "-7." + "9" * 45 + " ": -7, "1.5e3": 1500}
     check(spark, numbers.to_long, whole | dict.fromkeys(junk))
     check(spark, numbers.to_flag, {" YES": True, "1": True, "true": True, "y": False, "": False, None: None})
 
