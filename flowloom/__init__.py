@@ -16,15 +16,20 @@ from flowloom.funnel import Funnel, Step, Variant
 from flowloom.operators.actions import normalize_actions
 from flowloom.operators.catalog import load_funnel
 from flowloom.operators.events import flow_events
-from flowloom.operators.reconstruction import FlowTables, reconstruct_flows
+from flowloom.operators.reconstruction import FlowTables, Reconstruction, reconstruct_flows
 from flowloom.operators.segmentation import assign_steps
+from flowloom.operators.sequential import SequentialMatcher
+from flowloom.operators.timed import TimedMatcher
 from flowloom.session import build_session
 
 __all__ = [
     "FlowTables",
     "Funnel",
+    "Reconstruction",
+    "SequentialMatcher",
     "Step",
     "TimeRange",
+    "TimedMatcher",
     "Variant",
     "assign_steps",
     "build_session",

@@ -38,8 +38,9 @@ def replay_shipped_flows(events: DataFrame, funnel: Funnel) -> DataFrame:
     else ``split`` if they would cut it in two, else ``renumbered`` if it would get another id, else ``unchanged``.
     """
     occurrences = checkpointed(_shipped_occurrences(events, funnel))
-    sliced = HeavyKeys.find(occurrences, *USER_DAY).sliced(occurrences)
-    in_order = Window.partitionBy(*USER_DAY, *slice_columns(sliced)).orderBy("start_time", "event_id", "seq")
+    order = ["start_time", "event_id", "seq"]
+    sliced = HeavyKeys.find(occurrences, *USER_DAY).sliced_in_order(occurrences, [*USER_DAY, *order])
+    in_order = Window.partitionBy(*USER_DAY, *slice_columns(sliced)).orderBy(*order)
     sequenced = sliced.withColumns(
         {"position": F.row_number().over(in_order), "previous_steps": F.lag("steps").over(in_order)}
     )

@@ -22,6 +22,7 @@ from flowloom.plans.report import write_metrics_report
 from flowloom.plans.shipping import ShippingStopped, backfill_days, ingest_settled_days
 from flowloom.session import build_session
 from flowloom.sources.id_lists import NoSessionsError, read_id_lines
+from flowloom.sources.table_api import FetchError
 
 Options = argparse.Namespace
 
@@ -39,41 +40,39 @@ def _extract(site: Installation, options: Options) -> dict:
     what = (site.source, site.store, TimeRange.between(options.start, options.end), site.prefixes)
     if not options.output:
         return {"fetched": extract_days(*what, force=options.force)}
-    return _built(extract_and_build(*what, options.output, site.funnel, force=options.force))
+    return _built(extract_and_build(*what, options.output, site.funnel, force=options.force, matcher=site.matcher))
 
 
 def _build(site: Installation, options: Options) -> dict:
     """Write the flow, matched-action and step tables of some actions."""
     what = (site.spark, options.actions, options.output, site.funnel)
-    return _built(build_flow_tables(*what, day=options.day, across_days=options.across_days))
+    return _built(build_flow_tables(*what, day=options.day, across_days=options.across_days, matcher=site.matcher))
 
 
 def _export(site: Installation, options: Options) -> dict:
     """Write the flow events of some actions as JSON lines, or as hourly JSON arrays."""
     what = (site.spark, options.actions, options.output, site.funnel)
-    if options.hourly:
-        return export_hourly_events(*what, day=options.day, hash_user_id=options.hash_user_id)
-    return export_events(*what, day=options.day, arrays=options.arrays, hash_user_id=options.hash_user_id)
+    how = {"day": options.day, "hash_user_id": options.hash_user_id, "matcher": site.matcher}
+    return export_hourly_events(*what, **how) if options.hourly else export_events(*what, arrays=options.arrays, **how)
 
 
 def _ingest(site: Installation, options: Options) -> dict:
     """Ship the settled days after the watermark."""
     what = (site.store.extracts(), site.state, site.funnel, site.shipper)
-    results = ingest_settled_days(
-        *what, now=options.now, lag_hours=site.lag_hours, first_day=options.first_day, dry_run=options.dry_run
-    )
-    return {"days": _listed(results)}
+    when = {"now": options.now, "lag_hours": site.lag_hours, "first_day": options.first_day}
+    return {"days": _listed(ingest_settled_days(*what, **when, matcher=site.matcher, dry_run=options.dry_run))}
 
 
 def _backfill(site: Installation, options: Options) -> dict:
     """Ship a past range of days without moving the watermark."""
     what = (site.store.extracts(), site.state, site.funnel, site.shipper, options.first_day, options.last_day)
-    return {"days": _listed(backfill_days(*what, force=options.force, dry_run=options.dry_run))}
+    return {"days": _listed(backfill_days(*what, force=options.force, matcher=site.matcher, dry_run=options.dry_run))}
 
 
 def _daily(site: Installation, options: Options) -> dict:
     """Fetch and ship the pending days, and list the stored days that are past retention."""
-    job = DailyJob(site.source, site.prefixes, site.store, site.state, site.funnel, site.shipper, site.lag_hours)
+    what = (site.source, site.prefixes, site.store, site.state, site.funnel, site.shipper, site.lag_hours)
+    job = DailyJob(*what, matcher=site.matcher)
     switches = {name: getattr(options, name) for name in ("retention_days", "force", "refetch", "dry_run")}
     report = job.run(options.now, options.day, **switches)
     expired = [day for day in report.retention if day.folders]
@@ -84,7 +83,8 @@ def _investigate(site: Installation, options: Options) -> dict:
     """Rebuild the flows of listed sessions."""
     time_range = TimeRange.between(*options.range) if options.range else TimeRange.last_days(options.last_days)
     what = (read_id_lines(site.spark, *options.lists), site.sessions, site.source, time_range, options.output)
-    return investigate_sessions(*what, site.funnel, extra_ids=options.id, force=options.force).summary
+    how = {"extra_ids": options.id, "force": options.force, "matcher": site.matcher}
+    return investigate_sessions(*what, site.funnel, **how).summary
 
 
 def _report(site: Installation, options: Options) -> dict:
@@ -156,7 +156,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         summary = options.run(Installation(spark or build_session(), options.settings), options)
     except ShippingStopped as stop:
         summary = {"error": str(stop), "days": _listed(stop.results)}
-    except (ValueError, FileExistsError, FileNotFoundError, NoSessionsError) as problem:
+    except (ValueError, FileExistsError, FileNotFoundError, FetchError, NoSessionsError) as problem:
         summary = {"error": str(problem)}
     print(json.dumps(summary, indent=2, default=str))
     return 1 if "error" in summary else 0

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
+import pkgutil
 import tomllib
 from functools import cached_property
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from flowloom.days import DEFAULT_ZONE, SETTLEMENT_LAG_HOURS
 from flowloom.funnel import Funnel
 from flowloom.operators.batching import BatchLimits
 from flowloom.operators.catalog import load_funnel
 from flowloom.operators.events import Envelope
+from flowloom.operators.reconstruction import Matcher
 from flowloom.plans.extract import Source
 from flowloom.schemas import CATEGORY_KEYWORDS, FUNNEL_STEPS, USER_SESSIONS
 from flowloom.sources.collector import FolderCollector, HttpCollector, Shipper
@@ -57,6 +59,14 @@ class Installation:
         keywords = self.spark.read.schema(CATEGORY_KEYWORDS).parquet(path) if path else None
         return load_funnel(steps, keywords, **self._section("funnel"))
 
+    @cached_property
+    def matcher(self) -> Matcher | None:
+        """What the function named by ``matcher.factory`` makes of the funnel and of that section's other settings."""
+        if "matcher" not in self._settings:
+            return None
+        options = {key: value for key, value in self._section("matcher").items() if key != "factory"}
+        return pkgutil.resolve_name(self._required("matcher", "factory"))(self.funnel, **options)
+
     @cached_property
     def prefixes(self) -> list[str]:
         """The starts of the action names that make a session worth extracting."""
@@ -72,8 +82,10 @@ class Installation:
         return TableApi(HttpSource(authorization=os.environ.get(SOURCE_AUTHORIZATION_VARIABLE, ""), **api), **walking)
 
     @cached_property
-    def sessions(self) -> DataFrame:
-        """The table of delivered session states."""
+    def sessions(self) -> Source:
+        """The table API if it can look sessions up, else the table of delivered session states."""
+        if "lookup_query" in self._section("source_api"):
+            return self.source
         return self.spark.read.schema(USER_SESSIONS).parquet(self._required("tables", "user_sessions"))
 
     @cached_property

@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
@@ -17,7 +17,7 @@ from flowloom.functions.numbers import to_flag, to_long, total
 from flowloom.functions.text import action_key, has_text, or_empty
 from flowloom.functions.times import among_days, local_day, starts_on
 from flowloom.operators.ordered import with_place, with_previous, with_row_number
-from flowloom.operators.skew import HeavyKeys, range_sliced, slice_columns
+from flowloom.operators.skew import HeavyKeys, slice_columns, sliced_by_size
 from flowloom.schemas import ACTION, FLAG, LONG, REQUIRED_COLUMNS, SOURCE_COLUMNS
 
 _NEVER_NULL_TEXT = ("action_name", "action_type", "target_url")
@@ -89,11 +89,6 @@ def is_tagged() -> Column:
     return has_text("user_id")
 
 
-def count_untagged(raw: DataFrame) -> int:
-    """How many actions ``normalize_actions`` drops for want of a user."""
-    return distinct_actions(raw).where(~is_tagged()).count()
-
-
 def _with_day_and_filled_text(actions: DataFrame, zone: str) -> DataFrame:
     filled = {name: or_empty(name) for name in _NEVER_NULL_TEXT}
     return actions.where(is_tagged()).withColumns(filled | {"local_day": local_day("start_time", zone)})
@@ -114,13 +109,19 @@ def clean_actions(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     return _with_day_and_filled_text(conform_actions(raw), zone).withColumns(_derived_columns())
 
 
-def normalize_actions(raw: DataFrame, zone: str = DEFAULT_ZONE, carry: Sequence[str] = ()) -> DataFrame:
+def normalize_actions(
+    raw: DataFrame, zone: str = DEFAULT_ZONE, carry: Sequence[str] = (), report: Observation | str | None = None
+) -> DataFrame:
     """One clean row per action of an identified user.
 
     Null names, types and URLs become empty, and ``action_key``, ``local_day``, ``started_at``, ``ended_at`` and
-    ``duration_s`` are added. User ids stay exactly as they came.
+    ``duration_s`` are added. User ids stay exactly as they came. With ``report``, an observation or the name of
+    one for query listeners, the dropped ``untagged_actions`` are counted on the way.
     """
-    return clean_actions(distinct_actions(raw, carry), zone)
+    actions = distinct_actions(raw, carry)
+    if report:
+        actions = actions.observe(report, F.count_if(~is_tagged()).alias("untagged_actions"))
+    return clean_actions(actions, zone)
 
 
 def timed_actions(raw: DataFrame, zone: str = DEFAULT_ZONE, carry: Sequence[str] = ()) -> DataFrame:
@@ -149,14 +150,15 @@ def sequence_actions(
     was_null = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(_NEVER_NULL_TEXT))
     actions = _with_day_and_filled_text(timed.select(*SOURCE_COLUMNS, *carry, was_null.alias("_was_null")), zone)
     if heavy.has_burst(actions):
-        actions = range_sliced(actions.distinct(), [*keys, "start_time", "session_id"], "*")
+        actions = sliced_by_size(actions.distinct(), [*keys, *action_order(actions), "_was_null"])
     else:
         actions = heavy.sliced(actions)
     piece = [*keys, *slice_columns(actions)]
     # Packed into one struct, the tie-breaking columns pass through the sort and the window as a single block of bytes.
     ties = F.struct(*(name for name in action_order(actions)[1:] if name not in keys), "_was_null")
     in_order = Window.partitionBy(*piece).orderBy("start_time", "_ties")
-    numbered = actions.select(*piece, "start_time", ties.alias("_ties"), *carry).withColumns(
+    packed = actions.select(*dict.fromkeys([*piece, "local_day"]), "start_time", ties.alias("_ties"), *carry)
+    numbered = packed.withColumns(
         {"position": F.row_number().over(in_order), "_rank": F.rank().over(in_order)}
         | {name: F.lag(value).over(in_order) for name, value in lagged.items()}
     )
@@ -169,7 +171,7 @@ def action_timeline(raw: DataFrame) -> DataFrame:
     actions = timed_actions(raw)
     kept = ("user_id", "session_id", "action_key", "start_time", "end_time")
     placed = with_place(actions, [], action_order(actions), kept)
-    by_user = HeavyKeys.find(placed, "user_id").sliced(placed)
+    by_user = HeavyKeys.find(placed, "user_id").sliced_in_order(placed, ["user_id", "place"])
     by_user = with_row_number(by_user, ["user_id"], ["place"], "user_place")
     by_user = with_previous(by_user, ["user_id"], ["place"], "previous_end", "end_time")
     pause = F.col("start_time") - F.col("previous_end")

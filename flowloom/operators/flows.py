@@ -13,7 +13,9 @@ from flowloom.functions.numbers import rounded_seconds, total
 from flowloom.functions.text import contains_any
 from flowloom.functions.times import local_day
 from flowloom.funnel import Funnel
+from flowloom.operators.matching import step_names
 from flowloom.operators.occurrences import mark_leaders
+from flowloom.operators.ordered import with_least
 from flowloom.operators.segmentation import FLOW_KEY, flusso_id
 from flowloom.operators.skew import count_distinct
 from flowloom.schemas import FLOW, LONG, PAGE_BUDGET, TIMING_COLUMNS, record
@@ -39,6 +41,28 @@ ASSIGNMENT_COLUMNS = (
 
 FLOW_COLUMNS = tuple(FLOW.names)
 
+_OWN_PAGE = "page_of_"
+
+
+def own_columns(assignments: DataFrame) -> list[str]:
+    """The columns by which a caller's matcher overrides the funnel, and which must stay with its assignments."""
+    return [name for name in assignments.columns if name == "categorie_beni" or name.startswith(_OWN_PAGE)]
+
+
+def with_own_target_pages(assignments: DataFrame, funnel: Funnel) -> DataFrame:
+    """Tell every assignment on which page its flow has each target's step, for matchers that name their own pages."""
+    pages = {_OWN_PAGE + name: F.when(F.col("step_index") == at, F.col("pagina")) for name, at in funnel.targets.items()}
+    return with_least(assignments, FLOW_KEY, **pages) if pages else assignments
+
+
+def _is_on_page(assignments: DataFrame, funnel: Funnel, target: str) -> Column:
+    """A target's page is named by the flow, else by the funnel, and has the steps that either of them puts there."""
+    page = F.lit(funnel.page_of(funnel.targets[target]))
+    if _OWN_PAGE + target not in assignments.columns:
+        return F.col("pagina") == page
+    page = F.coalesce(_OWN_PAGE + target, page)
+    return (F.col("pagina") == page) | (step_names(funnel)["pagina"] == page)
+
 
 def flows_schema(funnel: Funnel) -> StructType:
     """The columns of ``build_flows`` that are kept where flows are stored by day."""
@@ -149,7 +173,7 @@ def build_flows(assignments: DataFrame, funnel: Funnel, **more: Column) -> DataF
     Those are ``n_occurrences``, their summed duration ``occurrence_ms``, and one struct per target with the time
     spent on its page, null for a flow that did not get there.
     """
-    on_page = {f"_on_{name}": F.col("pagina") == funnel.page_of(step) for name, step in funnel.targets.items()}
+    on_page = {f"_on_{name}": _is_on_page(assignments, funnel, name) for name in funnel.targets}
     return measure_flows(
         mark_leaders(assignments, _leads=F.lit(True), **on_page),
         funnel,

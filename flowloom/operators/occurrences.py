@@ -2,6 +2,9 @@
 
 An action on two steps is two assignments, and two actions of a session can share a millisecond. Time budgets
 count each such moment once, through the assignment with the lowest step and then the lowest action number.
+
+A time slice holds an occurrence whole, so a window will do. Where a burst was cut by size, one occurrence can fill
+many slices; then each slice is reduced first, and only those summaries meet.
 """
 
 from __future__ import annotations
@@ -9,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flowloom.operators.ordered import up_to_here, with_running_total
+from flowloom.functions.columns import named
+from flowloom.operators.ordered import up_to_here, with_least, with_running_total
 from flowloom.operators.segmentation import FLOW_KEY
-from flowloom.operators.skew import slice_columns
+from flowloom.operators.skew import BY_SIZE, SLICE, slice_columns, sliced_by_size
 
 
 def _occurrence(assignments: DataFrame) -> WindowSpec:
@@ -19,18 +23,52 @@ def _occurrence(assignments: DataFrame) -> WindowSpec:
     return moment.orderBy("step_index", "action_no")
 
 
+def _with_moment(assignments: DataFrame) -> DataFrame:
+    """As a struct, a moment without a session is still a key that joins."""
+    return assignments.withColumn("_moment", F.struct("start_time", "session_id"))
+
+
 def mark_leaders(assignments: DataFrame, **among: Column) -> DataFrame:
     """Add, per named condition, whether the assignment stands for its occurrence among those that meet it."""
+    if BY_SIZE in assignments.columns:
+        turn = F.struct("step_index", "action_no")
+        firsts = {name: F.when(meets, turn) for name, meets in among.items()}
+        led = with_least(_with_moment(assignments), [*FLOW_KEY, "_moment"], **firsts)
+        return led.withColumns({name: turn.eqNullSafe(F.col(name)) for name in among}).drop("_moment")
     so_far = up_to_here(_occurrence(assignments))
     marks = {name: meets & (F.count_if(meets).over(so_far) == 1) for name, meets in among.items()}
     return assignments.withColumns(marks)
 
 
+def _number_across_slices(assignments: DataFrame) -> DataFrame:
+    located = _with_moment(assignments).withColumn("_home", F.col(SLICE))
+    part = [*FLOW_KEY, "_moment", "step_index", "_home"]
+    occurrence, on_step = Window.partitionBy(*part[:-2]), Window.partitionBy(*part[:-1])
+    summaries = located.groupBy(*part).agg(*named(_first=F.min("action_no"), _rows=F.count("*")))
+    summaries = summaries.select("*", "_moment.*").withColumns(
+        {
+            "leading_step": F.min("step_index").over(occurrence),
+            "n_assignments": F.sum("_rows").over(occurrence),
+            "_leader": F.min("_first").over(on_step),
+        }
+    )
+    on_leading_step = F.col("step_index") == F.col("leading_step")
+    opens = (on_leading_step & (F.col("_first") == F.col("_leader"))).cast("int")
+    order = ["start_time", "leading_step", "session_id", "step_index", "_first"]
+    numbered = with_running_total(sliced_by_size(summaries, [*FLOW_KEY, *order]), FLOW_KEY, order, "seq", opens)
+    facts = numbered.select(*part, "leading_step", "n_assignments", "_leader", F.col("seq").cast("int"))
+    leads_on_step = F.col("action_no") == F.col("_leader")
+    marks = {"leads": leads_on_step & on_leading_step, "leads_on_step": leads_on_step}
+    return located.join(facts, part).withColumns(marks).drop("_moment", "_home", "_leader")
+
+
 def number_occurrences(assignments: DataFrame) -> DataFrame:
     """Add each assignment's ``seq``, the number of its occurrence in the flow's time order, and ``n_assignments``.
 
     ``leads`` and ``leads_on_step`` say whether it stands for that occurrence in the flow and on its own step.
     """
+    if BY_SIZE in assignments.columns:
+        return _number_across_slices(assignments)
     occurrence = _occurrence(assignments)
     whole = occurrence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     previous_step = F.lag("step_index").over(occurrence)

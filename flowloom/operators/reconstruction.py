@@ -8,19 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowloom.functions.columns import evaluated_once
 from flowloom.functions.text import stripped_or_null
 from flowloom.funnel import Funnel
-from flowloom.operators.actions import normalize_actions, with_action_id
-from flowloom.operators.flows import build_flows, step_breakdown
+from flowloom.operators.actions import action_order, normalize_actions, with_action_id
+from flowloom.operators.flows import build_flows, step_breakdown, with_own_target_pages
 from flowloom.operators.matching import step_names
-from flowloom.operators.segmentation import FLOW_KEY, assign_steps, flusso_id, heavy_users
-from flowloom.operators.skew import SLICE
+from flowloom.operators.segmentation import FLOW_KEY, USER_DAY, assign_steps, flusso_id, heavy_users
+from flowloom.operators.skew import BY_SIZE, SLICE, HeavyKeys
 
 Matcher = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 """Takes normalised actions, each with an ``action_id``, and returns a step breakdown and assignments.
 
 Assignments need ``MATCHER_COLUMNS``. They may also have a ``step_label`` and a ``pagina``, which override the
 funnel's unless blank and must be the same throughout a flow's step, and the flow's ``categorie_beni``.
+Heavy users' actions come cut into slices, as ``operators.ordered`` expects them.
 """
 
 MATCHER_COLUMNS = ("action_id", *FLOW_KEY, "action_no", "step_index")
@@ -38,8 +40,29 @@ class FlowTables:
     step_breakdown: DataFrame
 
 
+@dataclass(frozen=True)
+class Reconstruction(FlowTables):
+    """The flow tables with all normalised ``actions`` and the bare ``assignments``, linked by ``action_id``."""
+
+    actions: DataFrame
+    assignments: DataFrame
+
+
+def identified_actions(raw: DataFrame, funnel: Funnel) -> DataFrame:
+    """The normalised actions, each with its ``action_id``."""
+    return normalize_actions(with_action_id(raw), funnel.zone, ["action_id"])
+
+
+def sliced_for_matching(actions: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """Normalised actions as a matcher gets them."""
+    return heavy.sliced_in_order(actions, [*USER_DAY, *action_order(actions), "action_id"])
+
+
 def attach_actions(assignments: DataFrame, actions: DataFrame, funnel: Funnel) -> DataFrame:
-    """Join a matcher's assignments back to their actions, giving what ``assign_steps`` gives."""
+    """Join a matcher's assignments back to their actions, giving what ``assign_steps`` gives.
+
+    An assignment whose ``action_id`` names no action fails the job.
+    """
     missing = [name for name in MATCHER_COLUMNS if name not in assignments.columns]
     if missing:
         raise ValueError(f"the matcher's assignments lack columns: {', '.join(missing)}")
@@ -48,26 +71,51 @@ def attach_actions(assignments: DataFrame, actions: DataFrame, funnel: Funnel) -
         for name, default in step_names(funnel).items()
     ]
     labelled = assignments.select(*MATCHER_COLUMNS, *names, *({"categorie_beni"} & set(assignments.columns)))
-    joined = labelled.join(actions.drop(*FLOW_KEY), "action_id")
-    return joined.withColumn("flusso_id", flusso_id()).drop("action_id")
+    unknown = F.raise_error(F.concat_ws(" ", F.lit("the matcher assigned the unknown action_id"), F.hex("action_id")))
+    matched = (
+        labelled.join(actions.drop(*FLOW_KEY).withColumn("_known", F.lit(True)), "action_id", "left")
+        # As a generator the check runs whichever columns are read, and cannot be mistaken for a join condition.
+        .withColumn("_known", evaluated_once(F.coalesce("_known", unknown)))
+        .withColumn("flusso_id", flusso_id())
+        .drop("_known")
+    )
+    return with_own_target_pages(matched, funnel) if "pagina" in assignments.columns else matched
+
+
+def match_flows(
+    raw: DataFrame,
+    funnel: Funnel,
+    matcher: Matcher | None = None,
+    *,
+    across_days: bool = False,
+    heavy: HeavyKeys | None = None,
+) -> DataFrame:
+    """The assignments, with their actions' columns, of ``matcher`` or else of the built-in rules.
+
+    A matcher sees all of ``raw`` at once and decides itself what midnight means, so it ignores ``across_days``.
+    """
+    if matcher is None:
+        return assign_steps(raw, funnel, across_days=across_days, heavy=heavy)
+    actions = sliced_for_matching(identified_actions(raw, funnel), heavy or heavy_users(raw, funnel.zone))
+    return attach_actions(matcher(actions)[1], actions, funnel)
 
 
 def reconstruct_flows(
     raw: DataFrame, funnel: Funnel, *, across_days: bool = False, matcher: Matcher | None = None
-) -> FlowTables:
+) -> Reconstruction:
     """Rebuild every funnel attempt in ``raw``.
 
     Midnight ends an attempt unless ``across_days`` is set. A ``matcher`` replaces the built-in rules; flows are
     measured in the same way whoever cut them.
     """
+    actions = identified_actions(raw, funnel)
     if matcher is None:
-        matched = assign_steps(raw, funnel, across_days=across_days)
-        breakdown = step_breakdown(matched)
+        matched = assign_steps(with_action_id(raw), funnel, across_days=across_days, carry=["action_id"])
+        breakdown, assignments = step_breakdown(matched), matched.select(*MATCHER_COLUMNS)
     elif across_days:
         raise ValueError("across_days applies to the built-in matcher only")
     else:
-        normalised = normalize_actions(with_action_id(raw), funnel.zone, ["action_id"])
-        actions = heavy_users(raw, funnel.zone).sliced(normalised)
-        breakdown, assignments = matcher(actions)
-        matched = attach_actions(assignments, actions, funnel)
-    return FlowTables(build_flows(matched, funnel), matched.drop(SLICE), breakdown)
+        sliced = sliced_for_matching(actions, heavy_users(raw, funnel.zone))
+        breakdown, assignments = matcher(sliced)
+        matched = attach_actions(assignments, sliced, funnel)
+    return Reconstruction(build_flows(matched, funnel), matched.drop(SLICE, BY_SIZE), breakdown, actions, assignments)

@@ -6,13 +6,15 @@ The rules, applied in action order and across sessions:
 * other actions join the latest flow, or belong to none before the first one;
 * a step that cannot repeat keeps only its first action in each flow.
 
-Windows apply them inside a *piece*: one user's day or, for a heavy user, ten seconds of it. Where a flow can
-run from one piece into the next, each piece is reduced to one row, those rows are chained, and every piece is
-told which flow it inherits and what has happened in it. So neither a user nor a flow has to fit into one task.
+Windows apply them inside a *piece*: one user's day or, for a heavy user, a slice of it. Where a flow can run from
+one piece into the next, each piece is reduced to one row, those rows are chained, and every piece is told which
+flow it inherits and what has happened in it. So neither a user nor a flow has to fit into one task. If flows run
+across days and nobody is heavy, a piece is a user's whole history and nothing needs chaining.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,9 +41,10 @@ def flusso_id() -> Column:
     return flow_id(*FLOW_KEY).alias("flusso_id")
 
 
-def heavy_users(raw: DataFrame, zone: str) -> HeavyKeys:
-    """The users who have a day with too many actions for one task."""
-    return HeavyKeys.find(dated(conform_actions(raw).where(is_tagged()), zone), "user_id", "local_day")
+def heavy_users(raw: DataFrame, zone: str, across_days: bool = False) -> HeavyKeys:
+    """The users who have too many actions for one task, on one day or else ``across_days``."""
+    rows = dated(conform_actions(raw).where(is_tagged()), zone)
+    return HeavyKeys.find(rows, "user_id") if across_days else HeavyKeys.find(rows, *USER_DAY)
 
 
 def by_user_day(assignments: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
@@ -49,7 +52,7 @@ def by_user_day(assignments: DataFrame, heavy: HeavyKeys | None = None) -> DataF
 
     Heavy users are sliced, and rows are partitioned so that one shuffle serves all measures.
     """
-    sliced = (heavy or HeavyKeys.find(assignments, *USER_DAY)).sliced(assignments)
+    sliced = (heavy or HeavyKeys.find(assignments, *USER_DAY)).sliced_in_order(assignments, [*FLOW_KEY, "action_no"])
     finer = [SLICE, "session_id"] if slice_columns(sliced) else []
     return sliced.repartition(*USER_DAY, *finer)
 
@@ -151,16 +154,24 @@ def segment_flows(matched: DataFrame, funnel: Funnel, across_days: bool = False)
 
     Adds ``flusso_number`` (null before the user's first flow), ``kept_steps`` (the matched steps less those
     that may not repeat) and ``action_no`` (the action's number among the flow's actions that keep a step).
-    Midnight ends a flow unless ``across_days`` is set; then ``local_day`` becomes the day the flow opened.
+    Midnight ends a flow unless ``across_days`` is set; then ``local_day`` becomes the day the flow opened, and
+    actions without slices must be sequenced per user alone.
     """
-    piece = [*USER_DAY, *slice_columns(matched)]
     scope = ["user_id"] if across_days else list(USER_DAY)
+    piece = [*USER_DAY, *slice_columns(matched)] if slice_columns(matched) else scope
     cut = _cut_pieces(matched, funnel, piece)
     in_segment = Window.partitionBy(*piece, "_segment").orderBy("position")
     kept_so_far = F.count_if(F.col("kept_steps") != 0).over(up_to_here(in_segment))
 
     if piece == scope:
         placed = cut.withColumns({"flusso_number": F.nullif("_segment", F.lit(0)), "action_no": kept_so_far})
+        if across_days:
+            in_flow = F.col("_segment") > 0
+            opened_on = F.when(in_flow, F.first("local_day").over(up_to_here(in_segment)))
+            number = F.dense_rank().over(Window.partitionBy("user_id", "_opened_on").orderBy("_segment"))
+            placed = placed.withColumn("_opened_on", opened_on).withColumns(
+                {"local_day": F.coalesce("_opened_on", "local_day"), "flusso_number": F.when(in_flow, number)}
+            )
     else:
         linked = cut if across_days else cut.where(is_split())
         links = _chain_pieces(_summarise_pieces(linked, funnel, piece), funnel, piece, scope)
@@ -184,25 +195,35 @@ def segment_flows(matched: DataFrame, funnel: Funnel, across_days: bool = False)
 
 
 def place_actions(
-    raw: DataFrame, funnel: Funnel, *, across_days: bool = False, heavy: HeavyKeys | None = None
+    raw: DataFrame,
+    funnel: Funnel,
+    *,
+    across_days: bool = False,
+    heavy: HeavyKeys | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Match and normalise raw actions, split heavy users and apply ``segment_flows``.
 
-    A caller who already knows the ``heavy`` users can spare the count.
+    A caller who already knows the ``heavy_users`` can spare the count. ``carry`` names further columns to keep.
     """
-    heavy = heavy or heavy_users(raw, funnel.zone)
-    matching = in_funnel(raw, funnel)
-    matched = sequence_actions(matching, USER_DAY, heavy, funnel.zone, ["steps"], previous_steps=F.col("steps"))
+    heavy = heavy or heavy_users(raw, funnel.zone, across_days)
+    keys, kept = ["user_id"] if across_days and not heavy.values else USER_DAY, [*carry, "steps"]
+    matched = sequence_actions(in_funnel(raw, funnel), keys, heavy, funnel.zone, kept, previous_steps=F.col("steps"))
     return segment_flows(matched, funnel, across_days).drop("position", "previous_steps")
 
 
 def assign_steps(
-    raw: DataFrame, funnel: Funnel, *, across_days: bool = False, heavy: HeavyKeys | None = None
+    raw: DataFrame,
+    funnel: Funnel,
+    *,
+    across_days: bool = False,
+    heavy: HeavyKeys | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """From raw actions to *assignments*: one row per action of a flow and step that it counts for.
 
     The options are those of ``place_actions``.
     """
-    placed = place_actions(raw, funnel, across_days=across_days, heavy=heavy)
+    placed = place_actions(raw, funnel, across_days=across_days, heavy=heavy, carry=carry)
     in_flows = placed.where(F.isnotnull("flusso_number")).drop("steps")
     return one_row_per_step(in_flows, funnel, "kept_steps").withColumns({"flusso_id": flusso_id()} | step_names(funnel))

@@ -1,8 +1,9 @@
 """Matchers written as a Python rule that reads a user's day one match at a time.
 
-The rule is a finite state machine, which is what lets it scale: it is tabulated once, tasks stream their sorted
-rows through the table, and a heavy user's day can be cut into slices. Each slice is first run from every state
-to learn where it leads; chaining those outcomes tells each slice its true starting point.
+The rule is a finite state machine, which is what lets it scale: it is tabulated once, whole batches of matches go
+through the table together, and a heavy user's day can be cut into slices. Each slice is first run from every state
+to learn where it leads; chaining those outcomes tells each slice its true starting point. For rules that need an
+action's time, session, name or URL, see ``operators.timed``.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,7 +22,7 @@ from pyspark.sql.types import ArrayType
 from flowloom.funnel import Funnel
 from flowloom.operators.actions import action_order
 from flowloom.operators.flows import step_breakdown
-from flowloom.operators.matching import in_funnel, one_row_per_step, step_names
+from flowloom.operators.matching import in_funnel, step_names
 from flowloom.operators.segmentation import USER_DAY
 from flowloom.operators.skew import SLICE, is_split, slice_columns
 from flowloom.schemas import INT, LONG, record, without
@@ -39,9 +41,6 @@ class Verdict(IntEnum):
 Rule = Callable[[Hashable, int], tuple[Hashable, Verdict]]
 """Takes the state and the step index of the next match; returns the new state and a verdict on the match."""
 
-# Where a run stands: its state, the flows opened so far, and the actions in the latest of them.
-Progress = tuple[int, int, int]
-
 
 def strict_order(funnel: Funnel) -> Rule:
     """The rule that every entry opens a flow, and that a flow may then only stay on its step or go one up."""
@@ -56,66 +55,80 @@ def strict_order(funnel: Funnel) -> Rule:
     return rule
 
 
+def _count_since(flags: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    """Per row and column, the flags from the row that ``origins`` names up to and including this one."""
+    counts = np.cumsum(flags, axis=0, dtype=np.int32)
+    return counts - np.take_along_axis(counts - flags, origins, axis=0)
+
+
 class _Machine:
-    """A rule as a table over its reachable states, numbered from 0 for the initial one."""
+    """A rule as tables over its reachable states, numbered from 0 for the initial one.
+
+    A run's *progress* is three numbers: its state, the flows opened so far, and the actions in the latest of them.
+    """
 
     def __init__(self, rule: Rule, initial: Hashable, step_indexes: list[int]) -> None:
-        states = [initial]
-        self.moves: list[list[tuple[int, int]]] = []
+        states, moves = [initial], []
         for state in states:
             outcomes = [rule(state, step) for step in step_indexes]
             states.extend(dict.fromkeys(target for target, _ in outcomes if target not in states))
             if len(states) > MAX_STATES:
                 raise ValueError(f"the rule reaches more than {MAX_STATES} states")
-            self.moves.append([(states.index(target), int(verdict)) for target, verdict in outcomes])
-
-    def read(self, progress: Progress, steps: int) -> tuple[Progress, dict[tuple[int, int], int]]:
-        """Read one action's steps in ascending order; also return the steps kept per (flow, action number)."""
-        state, flows, actions = progress
-        kept: dict[tuple[int, int], int] = {}
-        while steps:
-            bit = steps & -steps
-            steps ^= bit
-            state, verdict = self.moves[state][bit.bit_length() - 1]
-            if verdict == Verdict.OPEN:
-                flows, actions = flows + 1, 0
-            if verdict:
-                actions += (flows, actions) not in kept
-                kept[flows, actions] = kept.get((flows, actions), 0) | bit
-        return (state, flows, actions), kept
+            moves += [(states.index(target), int(verdict)) for target, verdict in outcomes]
+        self.step_indexes = np.array(step_indexes, np.int32)
+        self.targets, self.verdicts = np.array(moves, np.uint8).reshape(len(states), len(step_indexes), 2).T
+
+    def read(self, batch: pa.RecordBatch, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Run the batch's pieces, each from several starts; ``starts[0]`` is for the piece that is under way.
+
+        Returns per match its row and step and, by start, its verdict and the progress after it. A match is a function
+        from state to state, and doubling composes those of all pieces in a few passes.
+        """
+        row, step = np.nonzero(batch["steps"].to_numpy()[:, None] >> np.arange(len(self.step_indexes)) & 1)
+        piece = np.cumsum(batch["_first"].to_numpy(zero_copy_only=False))[row]
+        place, head = np.arange(len(row)), np.searchsorted(piece, piece)
+        composed, reach = self.targets[step], 1
+        while len(longer := np.flatnonzero(place - head >= reach)):
+            composed[longer] = np.take_along_axis(composed[longer], composed[longer - reach], axis=1)
+            reach *= 2
+
+        first_state, flows_before, actions_before = starts[piece].transpose(2, 0, 1)
+        state = np.take_along_axis(composed, first_state, axis=1)
+        state_before = np.where((place == head)[:, None], first_state, np.roll(state, 1, axis=0))
+        verdict = self.verdicts[step[:, None], state_before]
+        opens, kept = verdict == Verdict.OPEN, verdict != Verdict.IGNORE
+        adds_action = opens | (kept & (_count_since(kept, np.searchsorted(row, row)[:, None]) == 1))
+        opened = _count_since(opens, head[:, None])
+        actions = _count_since(adds_action, np.maximum.accumulate(np.where(opens, place[:, None], head[:, None])))
+        progress = np.stack([state, flows_before + opened, actions + actions_before * (opened == 0)], axis=2)
+        return row, step, verdict, progress
 
     def explore(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Run every piece from every state; emit its last row with the progress that each start leads to."""
-        starts = [(state, 0, 0) for state in range(len(self.moves))]
-        runs = starts
+        fresh = under_way = np.arange(self.targets.shape[1])[:, None] * np.array([1, 0, 0])
         for batch in batches:
-            outcomes = []
-            for steps, last in zip(batch["steps"].to_pylist(), batch["_last"].to_pylist(), strict=True):
-                runs = [self.read(run, steps)[0] for run in runs]
-                if last:
-                    outcomes.append(runs)
-                    runs = starts
-            last_rows = batch.filter(batch["_last"])
-            yield last_rows.append_column("outcomes", pa.array(outcomes, pa.list_(pa.list_(pa.int64()))))
+            row, _, _, progress = self.read(batch, np.array([under_way, *[fresh] * batch["_first"].true_count]))
+            under_way = progress[-1]
+            last_rows = np.flatnonzero(batch["_last"].to_numpy(zero_copy_only=False))
+            outcomes = progress[np.searchsorted(row, last_rows, "right") - 1].tolist()
+            yield batch.take(last_rows).append_column("outcomes", pa.array(outcomes, pa.list_(pa.list_(pa.int64()))))
 
     def assign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Run every piece from the ``_start`` on its first row; emit each action once per flow that keeps it."""
-        progress = (0, 0, 0)
+        """Run every piece from the ``_start`` on its first row; emit a row per match that a flow keeps."""
+        under_way = np.zeros(3, np.int64)
         for batch in batches:
-            found = []
-            columns = zip(batch["steps"].to_pylist(), batch["_start"].to_pylist(), strict=True)
-            for row, (steps, start) in enumerate(columns):
-                progress, kept = self.read(start or progress, steps)
-                found += [(row, flow, number, bits) for (flow, number), bits in kept.items() if flow]
-            if found:
-                rows, flows, numbers, kept_steps = zip(*found, strict=True)
-                yield (
-                    batch.drop_columns(["steps", "_start"])
-                    .take(list(rows))
-                    .append_column("flusso_number", pa.array(flows, pa.int32()))
-                    .append_column("action_no", pa.array(numbers, pa.int32()))
-                    .append_column("kept_steps", pa.array(kept_steps, pa.int64()))
-                )
+            starts = np.append(under_way, batch["_start"].flatten().to_numpy()).reshape(-1, 1, 3)
+            row, step, verdict, progress = self.read(batch, starts)
+            under_way = progress[-1]
+            _, flows, actions = progress[:, 0].T.astype(np.int32)
+            kept = (verdict[:, 0] != Verdict.IGNORE) & (flows > 0)
+            yield (
+                batch.drop_columns(["steps", "_first", "_start"])
+                .take(row[kept])
+                .append_column("flusso_number", pa.array(flows[kept]))
+                .append_column("action_no", pa.array(actions[kept]))
+                .append_column("step_index", pa.array(self.step_indexes[step[kept]]))
+            )
 
 
 def _chain_slices(slices: pd.DataFrame) -> pd.DataFrame:
@@ -139,9 +152,9 @@ def _in_order(matched: DataFrame, piece: list[str]) -> DataFrame:
 
 
 def _slice_starts(split: DataFrame, machine: _Machine, piece: list[str]) -> DataFrame:
-    rows = _in_order(split, piece).select(*piece, "steps", "_last")
+    rows = _in_order(split, piece).select(*piece, "steps", "_first", "_last")
     explored = rows.mapInArrow(machine.explore, record(rows.schema, outcomes=ArrayType(ArrayType(LONG))))
-    schema = record(without(rows.schema, "steps", "_last"), _start=ArrayType(LONG))
+    schema = record(without(rows.schema, "steps", "_first", "_last"), _start=ArrayType(LONG))
     return explored.select(*piece, "outcomes").groupBy(*USER_DAY).applyInPandas(_chain_slices, schema)
 
 
@@ -161,10 +174,9 @@ class SequentialMatcher:
         if SLICE in piece:
             matched = matched.join(_slice_starts(matched.where(is_split()), machine, piece), piece, "left")
             start = F.coalesce("_start", start)
-        ready = _in_order(matched, piece).select(
-            *USER_DAY, "action_id", "session_id", "start_time", "steps", F.when(F.col("_first"), start).alias("_start")
-        )
-        schema = record(without(ready.schema, "steps", "_start"), flusso_number=INT, action_no=INT, kept_steps=LONG)
-        assigned = ready.mapInArrow(machine.assign, schema)
-        assignments = one_row_per_step(assigned, self.funnel, "kept_steps")
+        action = (*USER_DAY, "action_id", "session_id", "start_time")
+        start = F.when(F.col("_first"), start).alias("_start")
+        ready = _in_order(matched, piece).select(*action, "steps", "_first", start)
+        schema = record(ready.select(*action).schema, flusso_number=INT, action_no=INT, step_index=INT)
+        assignments = ready.mapInArrow(machine.assign, schema)
         return step_breakdown(assignments.withColumns(step_names(self.funnel))), assignments

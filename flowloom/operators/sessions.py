@@ -150,18 +150,18 @@ def session_attributes(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per day and session, the first non-null browser, country, city and bounce flag of its tagged actions.
 
     Text is cleaned after it is chosen, so a blank first value gives null. Copies cannot change a first value,
-    which spares the shuffle that would remove them.
+    which spares the shuffle that would remove them. A task passes on one action per session and pattern of nulls.
     """
     actions = clean_actions(raw, zone).dropna(subset=["start_time", "session_id"])
+    session, action = ["local_day", "session_id"], F.col("action")
+    nulls = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(SESSION_ATTRIBUTES))
     firsts = (
-        actions.select("local_day", "session_id", F.struct(*action_order(actions)).alias("action"))
-        .groupBy("local_day", "session_id")
-        .agg(
-            *[
-                F.min(F.when(F.isnotnull(f"action.{name}"), F.col("action")))[name].alias(name)
-                for name in SESSION_ATTRIBUTES
-            ]
-        )
+        actions.select(*session, nulls.alias("nulls"), F.struct(*action_order(actions)).alias("action"))
+        .groupBy(*session, "nulls")
+        .agg(F.min(action).alias("action"))
+        .repartition(*session)
+        .groupBy(*session)
+        .agg(*[F.min(F.when(action[name].isNotNull(), action))[name].alias(name) for name in SESSION_ATTRIBUTES])
     )
     return firsts.withColumns({name: stripped_or_null(name) for name in SESSION_ATTRIBUTES if name != "bounce"})
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flowloom.days import TimeRange
 from flowloom.functions.times import local_day
 from flowloom.funnel import Funnel
-from flowloom.operators.actions import action_totals, count_untagged, distinct_actions
+from flowloom.operators.actions import action_totals, distinct_actions
+from flowloom.operators.census import take_census
 from flowloom.operators.flows import outcome_totals
-from flowloom.operators.reconstruction import FlowTables
+from flowloom.operators.reconstruction import FlowTables, Matcher, match_flows
 from flowloom.plans.extract import Source, extract_days
 from flowloom.sources.day_store import DayStore, open_actions
 from flowloom.sources.flow_tables import write_flow_tables
@@ -24,10 +25,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Build:
-    """The stored tables, and the distinct actions, with their ``local_day``, that they were built from."""
+    """The stored tables, the distinct actions by ``local_day`` that they were built from, and how many had no user."""
 
     tables: FlowTables
     actions: DataFrame
+    untagged_actions: int
 
     def day_totals(self) -> DataFrame:
         """Per day with an action: its rows, sessions and users, the untagged rows dropped, and the flows built."""
@@ -36,6 +38,14 @@ class Build:
         return read.join(outcome_totals(self.tables.flows, "local_day"), "local_day", "left").fillna(0)
 
 
+def _build(raw: DataFrame, funnel: Funnel, output_dir: str, matcher: Matcher | None, across_days: bool) -> Build:
+    census = take_census(raw, funnel.zone, across_days=across_days)
+    log.info("dropped %d untagged actions", census.untagged_actions)
+    assignments = match_flows(raw, funnel, matcher, across_days=across_days, heavy=census.heavy_users)
+    actions = distinct_actions(raw).withColumn("local_day", local_day("start_time", funnel.zone))
+    return Build(write_flow_tables(assignments, funnel, output_dir), actions, census.untagged_actions)
+
+
 def build_flow_tables(
     spark: SparkSession,
     actions_dir: str,
@@ -44,28 +54,27 @@ def build_flow_tables(
     *,
     day: date | None = None,
     across_days: bool = False,
+    matcher: Matcher | None = None,
 ) -> Build:
     """Rebuild the flows of a folder of actions, or of one ``day`` of the day store there, and write the tables."""
-    raw = open_actions(spark, actions_dir, day, funnel.zone)
-    log.info("dropped %d untagged actions", count_untagged(raw))
-    tables = write_flow_tables(raw, funnel, output_dir, across_days)
-    return Build(tables, distinct_actions(raw).withColumn("local_day", local_day("start_time", funnel.zone)))
+    return _build(open_actions(spark, actions_dir, day, funnel.zone), funnel, output_dir, matcher, across_days)
 
 
 def extract_and_build(
     source: Source,
     store: DayStore,
-    time_range: TimeRange,
+    days: Collection[date] | TimeRange,
     prefixes: Sequence[str],
     output_dir: str,
     funnel: Funnel,
     *,
     force: bool = False,
+    matcher: Matcher | None = None,
 ) -> Build:
-    """Extract a range, such as ``TimeRange.between`` two ISO-8601 times, and write the flow tables of its days.
+    """Extract some days, or a range such as ``TimeRange.between`` two ISO-8601 times, and write their flow tables.
 
     To skip the extract and start from an existing folder of actions, use ``build_flow_tables``.
     """
-    extract_days(source, store, time_range, prefixes, force=force)
-    actions = store.actions.read_days(time_range.days(store.zone))
-    return Build(write_flow_tables(actions, funnel, output_dir), actions)
+    extract_days(source, store, days, prefixes, force=force)
+    actions = store.actions.read_days(days.days(store.zone) if isinstance(days, TimeRange) else days)
+    return replace(_build(actions, funnel, output_dir, matcher, across_days=False), actions=actions)

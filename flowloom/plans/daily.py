@@ -9,11 +9,13 @@ from datetime import date, datetime
 from flowloom.days import SETTLEMENT_LAG_HOURS, day_of, epoch_ms, latest_settled_day, pending_days
 from flowloom.funnel import Funnel
 from flowloom.operators.manifests import INCOMPLETE
+from flowloom.operators.reconstruction import Matcher
 from flowloom.plans.extract import Source, extract_days
-from flowloom.plans.maintenance import RETENTION_DAYS, DayRetention, Remover, prune_expired_days
+from flowloom.plans.maintenance import RETENTION_DAYS, DayRetention, prune_expired_days
 from flowloom.plans.shipping import DayResult, ShippingStopped, backfill_days, ingest_settled_days
 from flowloom.sources.collector import Shipper
 from flowloom.sources.day_store import DayStore
+from flowloom.sources.files import Remover
 from flowloom.sources.ship_state import ShipState
 
 
@@ -42,6 +44,7 @@ class DailyJob:
     shipper: Shipper
     lag_hours: float = SETTLEMENT_LAG_HOURS
     remove: Remover | None = None
+    matcher: Matcher | None = None
 
     def run(
         self,
@@ -67,7 +70,7 @@ class DailyJob:
             status = self.store.extracts().status(days)
             fetched = [pending for pending in days if refetch or status[pending] == INCOMPLETE]
         else:
-            fetched = extract_days(self.source, self.store, days, self.prefixes, force=refetch)
+            fetched = extract_days(self.source, self.store, days, self.prefixes, force=refetch, remove=self.remove)
         shipped = self._ship(now, day, dry_run)
         today = day_of(epoch_ms(now), self.funnel.zone)
         remove = None if dry_run else self.remove
@@ -76,10 +79,11 @@ class DailyJob:
 
     def _ship(self, now: datetime, day: date | None, dry_run: bool) -> list[DayResult]:
         installation = (self.store.extracts(), self.state, self.funnel, self.shipper)
+        options = {"matcher": self.matcher, "dry_run": dry_run}
         try:
             if day:
-                return backfill_days(*installation, day, day, force=True, dry_run=dry_run)
-            return ingest_settled_days(*installation, now=now, lag_hours=self.lag_hours, dry_run=dry_run)
+                return backfill_days(*installation, day, day, force=True, **options)
+            return ingest_settled_days(*installation, now=now, lag_hours=self.lag_hours, **options)
         except ShippingStopped as stop:
             if dry_run:
                 return stop.results

@@ -1,61 +1,66 @@
 """Extracting the actions of funnel sessions from the source into the day store.
 
 Any number of days is one Spark job. Manifest entries are written last, so a day is never taken for complete
-unless its data is there, and a restart fetches only what is still missing.
+unless its data is there, and a restart fetches only what is still missing: whole days from a table, and single
+chunks from the API (see ``sources.staging``).
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.days import TimeRange, day_of, day_runs
+from flowloom.days import ONE_DAY, TimeRange, day_runs
 from flowloom.functions.columns import any_of
 from flowloom.functions.identifiers import query_fingerprint
-from flowloom.functions.times import in_range
+from flowloom.functions.times import among_days, in_range, local_day
 from flowloom.operators.actions import conform_actions, dated, distinct_actions
 from flowloom.operators.manifests import ACTIONS, DISCOVERY, INCOMPLETE, SOURCE_MARK, reusable_chunks
 from flowloom.operators.sessions import discover_sessions, heavy_sessions, session_actions
 from flowloom.operators.skew import HeavyKeys
-from flowloom.schemas import DATE, DAY_MANIFEST, LONG, record
+from flowloom.schemas import DAY_MANIFEST
 from flowloom.scratch import checkpointed
 from flowloom.sources.day_store import DayStore, count_by_day
-from flowloom.sources.table_api import TableApi
+from flowloom.sources.files import Remover
+from flowloom.sources.staging import range_chunks, session_chunks, stage_chunks
+from flowloom.sources.table_api import FetchError, TableApi
 from flowloom.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
 Source = DataFrame | TableApi
-"""Where actions come from: a table of delivered rows, or the monitoring API."""
+"""Where rows come from: a table of delivered ones, or the monitoring API."""
 
 STAGED, FETCHED = "staged", "fetched"
 
 _SESSION_DAY = ["local_day", "session_id"]
 
 
-def whole_days_of(actions: DataFrame, zone: str) -> TimeRange | None:
-    """From the midnight before the first action to the one after the last; ``None`` without a start time."""
-    first, last = actions.agg(F.min("start_time"), F.max("start_time")).first()
-    return None if first is None else TimeRange.of_days(day_of(first, zone), day_of(last, zone), zone)
+def days_with_actions(actions: DataFrame, zone: str) -> list[date]:
+    """The days on which an action starts. Stamps outside the calendar, as those in microseconds, are reported."""
+    calendar = TimeRange.of_days(date.min + ONE_DAY, date.max - 2 * ONE_DAY, zone)
+    day = F.when(in_range("start_time", calendar), local_day("start_time", zone))
+    rows = count_by_day(actions.where(F.isnotnull("start_time")).select(day.alias("local_day")))
+    if undated := rows.pop(None, 0):
+        log.warning("%d rows have a start time that is no date and are not extracted", undated)
+    return sorted(rows)
 
 
-def _read_source(source: Source, store: DayStore, windows: Mapping[date, TimeRange]) -> DataFrame:
-    ranges = [TimeRange(windows[first].start_ms, windows[last].end_ms) for first, last in day_runs(windows)]
-    if isinstance(source, TableApi):
-        source = reduce(DataFrame.unionByName, (source.fetch(store.spark, part) for part in ranges))
-    return dated(conform_actions(source).where(any_of(in_range("start_time", part) for part in ranges)), store.zone)
+def _discovery_query(prefixes: Sequence[str]) -> str:
+    return json.dumps({"prefixes": sorted(prefixes)})
 
 
-def _with_windows(sessions: DataFrame, windows: Mapping[date, TimeRange]) -> DataFrame:
-    days = [(day, window.start_ms, window.end_ms) for day, window in windows.items()]
-    schema = record(local_day=DATE, window_start=LONG, window_end=LONG)
-    return sessions.join(F.broadcast(small_frame(sessions.sparkSession, days, schema)), "local_day")
+def _warn_of_other_prefixes(store: DayStore, skipped: Collection[date], prefixes: Sequence[str]) -> None:
+    discoveries = store.manifest.read().where((F.col("kind") == DISCOVERY) & among_days("local_day", skipped))
+    latest = discoveries.groupBy("local_day").agg(F.max_by("query_fingerprint", "fetched_at").alias("fingerprint"))
+    if days := count_by_day(latest.where(F.col("fingerprint") != query_fingerprint(F.lit(_discovery_query(prefixes))))):
+        log.warning("%d days from %s on were extracted with other prefixes; force them to renew", len(days), min(days))
 
 
 def _reusable_rows(staged: DataFrame, store: DayStore, wanted: DataFrame) -> DataFrame:
@@ -65,18 +70,23 @@ def _reusable_rows(staged: DataFrame, store: DayStore, wanted: DataFrame) -> Dat
     return distinct_actions(heavy_sessions(staged).join(rows, wanted, _SESSION_DAY, "left_semi"), ["local_day"])
 
 
-def _with_origins(sessions: DataFrame, reused: DataFrame | None) -> DataFrame:
-    if reused is None:
-        return sessions.withColumn("origin", F.lit(FETCHED))
+def _store_discovery(store: DayStore, wanted: DataFrame, staged: DataFrame | None) -> DataFrame | None:
+    """Write the discovered sessions with their origin, and return the rows that are taken from ``staged``."""
+    if staged is None:
+        store.discovery.replace_partitions(wanted.withColumn("origin", F.lit(FETCHED)))
+        return None
+    wanted = checkpointed(wanted)
+    reused = checkpointed(_reusable_rows(staged, store, wanted))
     in_chunks = reused.select(*_SESSION_DAY, F.lit(STAGED).alias("origin")).distinct()
-    return sessions.join(in_chunks, _SESSION_DAY, "left").fillna(FETCHED, "origin")
+    store.discovery.replace_partitions(wanted.join(in_chunks, _SESSION_DAY, "left").fillna(FETCHED, "origin"))
+    return reused
 
 
 def _record(
     store: DayStore, windows: Mapping[date, TimeRange], prefixes: Sequence[str], rows: Mapping[str, Mapping[date, int]]
 ) -> None:
     """Append one manifest entry per day and kind of extract, all in one file."""
-    queries, now = {DISCOVERY: json.dumps({"prefixes": sorted(prefixes)})}, datetime.now(UTC)
+    queries, now = {DISCOVERY: _discovery_query(prefixes)}, datetime.now(UTC)
     entries = [
         (day, kind, SOURCE_MARK, queries.get(kind), window.start_ms, window.end_ms, counts.get(day, 0), now)
         for day, window in windows.items()
@@ -86,33 +96,46 @@ def _record(
     store.manifest.append(manifest.withColumn("query_fingerprint", query_fingerprint("query_fingerprint")))
 
 
+def _inside(rows: DataFrame, windows: Mapping[date, TimeRange], zone: str) -> DataFrame:
+    ranges = [TimeRange(windows[first].start_ms, windows[last].end_ms) for first, last in day_runs(windows)]
+    return dated(conform_actions(rows).where(any_of(in_range("start_time", part) for part in ranges)), zone)
+
+
 def _extract(
     source: Source,
     store: DayStore,
     windows: Mapping[date, TimeRange],
     prefixes: Sequence[str],
     staged: DataFrame | None,
-    refresh: bool,
-) -> None:
-    rows = _read_source(source, store, windows)
-    wanted = checkpointed(discover_sessions(rows, prefixes))
-    discovered = count_by_day(wanted)
-    reused = None if staged is None else checkpointed(_reusable_rows(staged, store, wanted))
-    store.discovery.replace_partitions(_with_origins(wanted, reused))
+    force: bool,
+) -> tuple[list[date], str | None]:
+    """The days that were stored, and the API's failure if that is not all of them."""
+    rows, failure = source, None
+    if isinstance(source, TableApi):
+        discovering = replace(source, prefixes=tuple(prefixes)) if source.by_session else source
+        chunks = range_chunks(store.spark, windows, source.widest_ms)
+        windows, rows, failure = stage_chunks(discovering, store, chunks, windows, force)
+    store.discovery.write_empty_days(windows)
+    reused = _store_discovery(store, discover_sessions(_inside(rows, windows, store.zone), prefixes), staged)
+    discovered = count_by_day(store.discovery.read_days(windows))
 
     to_fetch = store.discovery.read_days(discovered).where(F.col("origin") == FETCHED)
     if isinstance(source, TableApi) and source.by_session:
-        rows = dated(source.fetch_sessions(_with_windows(to_fetch, windows)), store.zone)
-    actions = session_actions(rows, to_fetch)
+        if failure:
+            return [], failure
+        chunks = session_chunks(to_fetch, windows, source.ids_per_request)
+        windows, rows, failure = stage_chunks(source.for_listed_sessions(), store, chunks, windows, force)
+    actions = session_actions(_inside(rows, windows, store.zone), to_fetch)
+    if reused is not None:
+        actions = actions.unionByName(reused.where(among_days("local_day", windows)))
     # The manifest still vouches for a day that is being refreshed, so its swap must survive a stop.
-    write = store.actions.rewrite_partitions if refresh else store.actions.replace_partitions
-    write(actions if reused is None else actions.unionByName(reused))
-    for table in (store.discovery, store.actions):
-        table.write_empty_days(windows.keys() - discovered.keys())
+    (store.actions.rewrite_partitions if force else store.actions.replace_partitions)(actions)
+    store.actions.write_empty_days(windows.keys() - discovered.keys())
 
-    stored = count_by_day(store.actions.read_days(discovered))
+    stored = count_by_day(store.actions.read_days(windows))
     _record(store, windows, prefixes, {DISCOVERY: discovered, ACTIONS: stored})
     log.info("extracted %d actions on %d days", sum(stored.values()), len(windows))
+    return list(windows), failure
 
 
 def extract_days(
@@ -123,12 +146,16 @@ def extract_days(
     *,
     force: bool = False,
     staged: DataFrame | None = None,
+    remove: Remover | None = None,
 ) -> list[date]:
     """Store all actions of the sessions in which an identified user touched one of ``prefixes``, day by day.
 
     Complete days are skipped unless ``force`` is set. A range may cover part of a day, which then stays
     incomplete; a day that is already complete is only ever refreshed whole. Sessions that have rows in sound
-    ``staged`` chunks of an interrupted fetch are taken from there. Returns the days that were fetched.
+    ``staged`` chunks of a fetch made elsewhere are taken from there. Returns the days that were fetched.
+
+    If the API goes down, the days that were finished are stored before ``FetchError`` is raised. A stored day's
+    chunks are handed to ``remove``; without one they are kept until retention lists them.
     """
     time_range = days if isinstance(days, TimeRange) else None
     status = store.extracts().status(time_range.days(store.zone) if time_range else list(days))
@@ -139,6 +166,12 @@ def extract_days(
             windows[day] = whole_day.overlap(time_range) if time_range else whole_day
         elif force:
             windows[day] = whole_day
-    if windows:
-        _extract(source, store, windows, prefixes, staged, refresh=any(status[day] == ACTIONS for day in windows))
-    return list(windows)
+    if skipped := status.keys() - windows.keys():
+        _warn_of_other_prefixes(store, skipped, prefixes)
+    fetched, failure = _extract(source, store, windows, prefixes, staged, force) if windows else ([], None)
+    for table in (store.staged_entries, store.staged_rows) if remove else ():
+        for day in set(fetched) & set(table.days()):
+            remove(table.day_folder(day).path)
+    if failure:
+        raise FetchError(f"{len(windows) - len(fetched)} days are still incomplete: {failure}")
+    return fetched

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,39 +12,50 @@ from pyspark.sql import functions as F
 from flowloom.days import TimeRange
 from flowloom.funnel import Funnel
 from flowloom.operators.flows import outcome_totals
-from flowloom.operators.reconstruction import FlowTables
+from flowloom.operators.reconstruction import FlowTables, Matcher, match_flows
 from flowloom.operators.sessions import lookup_sessions, missing_sessions, session_windows, windowed_session_actions
 from flowloom.plans.extract import Source
+from flowloom.scratch import Workspace
 from flowloom.sources.files import Folder
 from flowloom.sources.flow_tables import write_flow_tables
 from flowloom.sources.id_lists import NoSessionsError, parse_id_list
 from flowloom.sources.table_api import TableApi
-from flowloom.sources.tables import read_actions, write_table
+from flowloom.sources.tables import write_table
 
 
 @dataclass(frozen=True)
 class Investigation:
-    """The stored flow tables of the listed sessions, and the summary that is written beside them."""
+    """As stored: the sessions ``found`` and ``missing``, their ``actions``, their flow tables, and the summary."""
 
+    found: DataFrame
+    missing: DataFrame
+    actions: DataFrame
     tables: FlowTables
     summary: dict
 
 
-def _stored_actions(source: Source, found: DataFrame, checksum: int, output: Folder, force: bool) -> DataFrame:
-    """The sessions' actions, fetched unless the stored ones are for the very same sessions."""
-    note, folder = (output / "actions.json").claim(), output / "actions"
-    if not force and note.read_json().get("sessions_checksum") == checksum:
-        return read_actions(found.sparkSession, folder.path)
+def _checksum(rows: DataFrame) -> list[int | None]:
+    """The number of some distinct rows, and a hash of them all."""
+    return list(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first())
+
+
+def _fetched_once(
+    output: Folder, name: str, asked: list, force: bool, fetch: Callable[[Workspace], DataFrame]
+) -> DataFrame:
+    """A stored table, which is fetched unless the very same was ``asked`` for it last time."""
+    note, folder = (output / f"{name}.json").claim(), output / name
+    if not force and note.read_json().get("asked") == asked:
+        return output.spark.read.parquet(folder.path)
     note.write_json({})
-    raw = source.fetch_sessions(session_windows(found)) if isinstance(source, TableApi) else source
-    actions = write_table(windowed_session_actions(raw, found), folder)
-    note.write_json({"sessions_checksum": checksum})
-    return actions
+    with Workspace(output.spark, "fetch") as workspace:
+        stored = write_table(fetch(workspace), folder)
+    note.write_json({"asked": asked})
+    return stored
 
 
 def investigate_sessions(
     id_lines: DataFrame,
-    sessions: DataFrame,
+    sessions: Source,
     source: Source,
     time_range: TimeRange,
     output_dir: str,
@@ -51,28 +63,38 @@ def investigate_sessions(
     *,
     extra_ids: Iterable[str] = (),
     force: bool = False,
+    matcher: Matcher | None = None,
 ) -> Investigation:
     """Locate the listed sessions, fetch their actions and rebuild their flows over the whole range at once.
 
-    Use ``TimeRange.last_days`` for a range that ends now. A rerun reuses the written actions unless ``force`` is
-    set. Raises ``NoSessionsError`` if no listed session is found.
+    ``sessions`` and ``source`` are the tables of sessions and of actions, or the API for either or both. Use
+    ``TimeRange.last_days`` for a range that ends now. A rerun reuses what was fetched unless ``force`` is set.
+    Raises ``NoSessionsError`` if no listed session is found.
     """
-    output = Folder(sessions.sparkSession, output_dir)
-    ids = parse_id_list(id_lines, extra_ids)
-    found = write_table(lookup_sessions(ids, sessions, time_range, funnel.zone), output / "sessions")
-    missing = write_table(missing_sessions(ids, sessions, found), output / "missing_sessions").count()
-    n_found, checksum = found.agg(F.count("*"), F.bit_xor(F.xxhash64(*found.columns))).first()
+    output = Folder(id_lines.sparkSession, output_dir)
+    ids, states = parse_id_list(id_lines, extra_ids).select("session_id"), sessions
+    if isinstance(sessions, TableApi):
+        asked = [*_checksum(ids), time_range.start_ms, time_range.end_ms]
+        look_up = partial(sessions.fetch_session_states, ids, time_range)
+        states = _fetched_once(output, "session_states", asked, force, look_up)
+    found = write_table(lookup_sessions(ids, states, time_range, funnel.zone), output / "sessions")
+    missing = write_table(missing_sessions(ids, states, found), output / "missing_sessions")
+    (n_found, checksum), n_missing = _checksum(found), missing.count()
     if not n_found:
-        raise NoSessionsError(f"none of the {missing} listed sessions was found in the range")
+        raise NoSessionsError(f"none of the {n_missing} listed sessions was found in the range")
+
+    def fetch_actions(workspace: Workspace) -> DataFrame:
+        raw = source.fetch_sessions(session_windows(found), workspace) if isinstance(source, TableApi) else source
+        return windowed_session_actions(raw, found)
 
-    actions = _stored_actions(source, found, checksum, output, force)
-    tables = write_flow_tables(actions, funnel, output_dir, across_days=True)
+    actions = _fetched_once(output, "actions", [n_found, checksum], force, fetch_actions)
+    tables = write_flow_tables(match_flows(actions, funnel, matcher, across_days=True), funnel, output_dir)
     summary = {
-        "requested_sessions": n_found + missing,
+        "requested_sessions": n_found + n_missing,
         "found_sessions": n_found,
-        "missing_sessions": missing,
+        "missing_sessions": n_missing,
         "action_rows": actions.count(),
         **outcome_totals(tables.flows).first().asDict(),
     }
     (output / "summary.json").claim().write_json(summary)
-    return Investigation(tables, summary)
+    return Investigation(found, missing, actions, tables, summary)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -18,16 +17,13 @@ from flowloom.operators.skew import HeavyKeys
 from flowloom.schemas import ACTION, SOURCE_COLUMNS
 from flowloom.scratch import Workspace, checkpointed
 from flowloom.sources.day_store import DATED_ACTION, DayStore, count_by_day
-from flowloom.sources.files import Folder
+from flowloom.sources.files import Folder, Remover
 from flowloom.sources.tables import DayTable, Table
 
 RETENTION_DAYS = 14
 
 RECENT, PROTECTED, PRUNED, EXPIRED = "recent", "protected", "pruned", "expired"
 
-Remover = Callable[[str], None]
-"""Deletes the folder at a path. It comes from whoever owns the store; see ``prune_expired_days``."""
-
 
 def compact_chunks(
     staged: DataFrame, chunk_manifest: DataFrame, output_dir: str, zone: str = DEFAULT_ZONE, *, dry_run: bool = False
@@ -110,14 +106,14 @@ def prune_expired_days(
     lists such days as ``expired`` instead of ``pruned``. Days after the watermark, and all days if there is none,
     are ``protected``. A retention of 0 or less keeps everything.
     """
-    decisions = []
-    for day in sorted({*store.actions.days(), *store.discovery.days()}):
+    decisions, tables = [], (store.actions, store.discovery, store.staged_entries, store.staged_rows)
+    for day in sorted({day for table in tables for day in table.days()}):
         if retention_days <= 0 or day >= today - timedelta(days=retention_days):
             decisions.append(DayRetention(day, RECENT))
         elif watermark is None or day > watermark:
             decisions.append(DayRetention(day, PROTECTED))
         else:
-            candidates = (store.actions.day_folder(day), store.discovery.day_folder(day))
+            candidates = (table.day_folder(day) for table in tables)
             sizes = {folder.path: folder.size() for folder in candidates if folder.exists()}
             decisions.append(DayRetention(day, PRUNED if remove else EXPIRED, sum(sizes.values()), tuple(sizes)))
             for path in sizes if remove else ():

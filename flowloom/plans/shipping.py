@@ -1,14 +1,15 @@
 """Shipping whole days of flow events to the collector: incrementally, as a backfill, or again after late actions.
 
-Up to ``days_per_commit`` days are built and sent in one Spark job, and their state is committed only afterwards.
-A stop can therefore repeat those days, which the receiver sorts out by event id, but it cannot lose one.
+The envelopes of all ready days are built in one Spark job. They are then sent and committed one day at a time, so
+a stop can repeat one day, which the receiver sorts out by event id, but it can neither lose nor skip one.
 """
 
 from __future__ import annotations
 
 import itertools
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 
 from flowloom.days import SETTLEMENT_LAG_HOURS, days_between, latest_settled_day, pending_days
 from flowloom.funnel import Funnel
-from flowloom.operators.actions import dated, distinct_actions, is_tagged, of_days
+from flowloom.operators.actions import dated, is_tagged, of_days
+from flowloom.operators.census import take_census
 from flowloom.operators.events import flow_events
-from flowloom.operators.flows import ASSIGNMENT_COLUMNS, build_flows, flow_outcomes, flows_schema
+from flowloom.operators.flows import ASSIGNMENT_COLUMNS, build_flows, flow_outcomes, flows_schema, own_columns
 from flowloom.operators.manifests import ACTIONS, EMPTY, INCOMPLETE
 from flowloom.operators.quality import first_arrivals, is_late
-from flowloom.operators.segmentation import assign_steps, by_user_day, heavy_users
+from flowloom.operators.reconstruction import Matcher, match_flows
+from flowloom.operators.segmentation import by_user_day, heavy_users
+from flowloom.schemas import DATE, TEXT, record
 from flowloom.scratch import Workspace, checkpointed
 from flowloom.sources.collector import Delivery, Shipper
 from flowloom.sources.day_store import Extracts, count_by_day
@@ -34,7 +38,7 @@ log = logging.getLogger(__name__)
 
 OK, REFUSED, HELD = "ok", "refused", "held"
 
-DAYS_PER_COMMIT = 31
+_ENVELOPE = record(line=TEXT, local_day=DATE)
 
 
 class DayResult(NamedTuple):
@@ -58,27 +62,38 @@ class ShippingStopped(RuntimeError):
         self.results = results
 
 
+def accepted(deliveries: Mapping[date, Delivery]) -> dict[date, int]:
+    """How many events went out per day. Raises ``ShippingStopped`` if any was refused."""
+    in_order = sorted(deliveries.items())
+    if errors := [delivery.error for _, delivery in in_order if delivery.error]:
+        results = [DayResult(day, REFUSED if delivery.error else HELD) for day, delivery in in_order]
+        raise ShippingStopped(f"shipping stopped: {errors[0]}", results)
+    return {day: delivery.sent for day, delivery in in_order}
+
+
 def ship_all(raw: DataFrame, funnel: Funnel, shipper: Shipper, assignments: DataFrame | None = None) -> dict[date, int]:
     """Send the event of every flow in ``raw`` and return how many went out per day. No state is kept."""
-    deliveries = dict(sorted(shipper.send(flow_events(raw, funnel, assignments)).items()))
-    if errors := [delivery.error for delivery in deliveries.values() if delivery.error]:
-        results = [DayResult(day, REFUSED if delivery.error else HELD) for day, delivery in deliveries.items()]
-        raise ShippingStopped(f"shipping stopped: {errors[0]}", results)
-    return {day: delivery.sent for day, delivery in deliveries.items()}
+    return accepted(shipper.send(flow_events(raw, funnel, assignments)))
 
 
-def _send_days(
-    extracts: Extracts, days: Collection[date], funnel: Funnel, shipper: Shipper, dry_run: bool
-) -> tuple[dict[date, int], dict[date, Delivery]]:
-    """The number of actions and the delivery of each of the stored ``days`` that has any."""
+@contextmanager
+def _outbox(
+    actions: DataFrame, days: list[date], funnel: Funnel, shipper: Shipper, matcher: Matcher | None, dry_run: bool
+) -> Iterator[tuple[Mapping[date | None, int], Callable[[date], Delivery]]]:
+    """The number of actions on each of ``days`` that has any, and a function that sends one of those days."""
     if not days:
-        return {}, {}
-    raw = of_days(extracts.actions, days, funnel.zone)
-    rows = count_by_day(distinct_actions(raw, ["local_day"]))
+        yield {}, lambda day: Delivery()
+        return
+    raw = of_days(actions, days, funnel.zone)
+    census = take_census(raw, funnel.zone, days)
     if dry_run:
-        flows = count_by_day(flow_outcomes(assign_steps(raw, funnel), funnel))
-        return rows, {day: Delivery(count) for day, count in flows.items()}
-    return rows, shipper.send(flow_events(raw, funnel))
+        flows = count_by_day(flow_outcomes(match_flows(raw, funnel, matcher, heavy=census.heavy_users), funnel))
+        yield census.action_rows, lambda day: Delivery(flows.get(day, 0))
+        return
+    with Workspace(raw.sparkSession, "outbox") as workspace:
+        envelopes = DayTable(Folder(raw.sparkSession, workspace.path("envelopes")), _ENVELOPE)
+        envelopes.append(shipper.envelope.wrap(flow_events(raw, funnel, matcher=matcher, census=census)))
+        yield census.action_rows, lambda day: shipper.send_lines(envelopes.read_days([day])).get(day, Delivery())
 
 
 def _ship_in_order(
@@ -86,27 +101,24 @@ def _ship_in_order(
     days: Collection[date],
     funnel: Funnel,
     shipper: Shipper,
-    commit: Callable[[dict[date, int]], None],
-    days_per_commit: int,
+    matcher: Matcher | None,
+    commit: Callable[[date, int], None],
     dry_run: bool,
 ) -> list[DayResult]:
     status = extracts.status(days)
     ready = list(itertools.takewhile(lambda day: status[day] != INCOMPLETE, status))
+    stored = [day for day in ready if status[day] == ACTIONS]
     results: list[DayResult] = []
     refusal = None
-    while not refusal and (group := ready[len(results) : len(results) + days_per_commit]):
-        stored = [day for day in group if status[day] == ACTIONS]
-        rows, deliveries = _send_days(extracts, stored, funnel, shipper, dry_run)
-        done = {}
-        for day in group:
-            sent, refusal = deliveries.get(day, Delivery())
+    with _outbox(extracts.actions, stored, funnel, shipper, matcher, dry_run) as (rows, send):
+        for day in ready:
+            sent, refusal = send(day) if day in rows else Delivery()
             if refusal:
                 break
-            done[day] = sent
+            if not dry_run:
+                commit(day, sent)
+                log.info("shipped %d events of %s", sent, day)
             results.append(DayResult(day, OK if day in rows else EMPTY, rows.get(day, 0), sent))
-        if done and not dry_run:
-            commit(done)
-            log.info("shipped %d events of %d days", sum(done.values()), len(done))
     if left := list(status)[len(results) :]:
         stop, *held = left
         results += [DayResult(stop, REFUSED if refusal else INCOMPLETE), *(DayResult(day, HELD) for day in held)]
@@ -123,21 +135,21 @@ def ingest_settled_days(
     now: datetime,
     lag_hours: float = SETTLEMENT_LAG_HOURS,
     first_day: date | None = None,
-    days_per_commit: int = DAYS_PER_COMMIT,
+    matcher: Matcher | None = None,
     dry_run: bool = False,
 ) -> list[DayResult]:
-    """Ship every settled day after the watermark, then note them in the ledger and advance the watermark.
+    """Ship each settled day after the watermark, then note it in the ledger and advance the watermark to it.
 
     Without a watermark the run starts at ``first_day``, or else ships only the latest settled day. A dry run
     counts without sending or changing state. Raises ``ShippingStopped`` at a day that cannot be shipped.
     """
 
-    def commit(events_by_day: dict[date, int]) -> None:
-        state.record_shipped(events_by_day, now)
-        state.advance_watermark(max(events_by_day))
+    def commit(day: date, events: int) -> None:
+        state.record_shipped({day: events}, now)
+        state.advance_watermark(day)
 
     days = pending_days(latest_settled_day(now, lag_hours, funnel.zone), state.watermark(), first_day)
-    return _ship_in_order(extracts, days, funnel, shipper, commit, days_per_commit, dry_run)
+    return _ship_in_order(extracts, days, funnel, shipper, matcher, commit, dry_run)
 
 
 def backfill_days(
@@ -149,15 +161,19 @@ def backfill_days(
     last_day: date,
     *,
     force: bool = False,
-    days_per_commit: int = DAYS_PER_COMMIT,
+    matcher: Matcher | None = None,
     dry_run: bool = False,
 ) -> list[DayResult]:
     """Ship the days of a range that the ledger lacks, or with ``force`` all of them, whether settled or not.
 
     The watermark is left alone. Raises ``ShippingStopped`` at a day that cannot be shipped.
     """
+
+    def commit(day: date, events: int) -> None:
+        state.record_shipped({day: events})
+
     days = set(days_between(first_day, last_day)) - (set() if force else state.shipped_days())
-    return _ship_in_order(extracts, days, funnel, shipper, state.record_shipped, days_per_commit, dry_run)
+    return _ship_in_order(extracts, days, funnel, shipper, matcher, commit, dry_run)
 
 
 def late_days(raw: DataFrame, zone: str, lag_hours: float = SETTLEMENT_LAG_HOURS) -> list[date]:
@@ -181,7 +197,14 @@ def flow_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def reship_days(
-    raw: DataFrame, days: Collection[date], flows_dir: str, state: ShipState, funnel: Funnel, shipper: Shipper
+    raw: DataFrame,
+    days: Collection[date],
+    flows_dir: str,
+    state: ShipState,
+    funnel: Funnel,
+    shipper: Shipper,
+    *,
+    matcher: Matcher | None = None,
 ) -> DataFrame:
     """Rebuild and send whole days, replace their stored flows and ledger rows, and return the ``flow_changes``.
 
@@ -189,7 +212,8 @@ def reship_days(
     """
     actions, workspace = of_days(raw, days, funnel.zone), Workspace(raw.sparkSession, "reship")
     heavy = heavy_users(actions, funnel.zone)
-    matched = assign_steps(actions, funnel, heavy=heavy).select(*ASSIGNMENT_COLUMNS, "pagina")
+    matched = match_flows(actions, funnel, matcher, heavy=heavy)
+    matched = matched.select(*ASSIGNMENT_COLUMNS, "pagina", *own_columns(matched))
     assignments = by_user_day(workspace.keep(matched, "assignments"), heavy)
     stored = DayTable(Folder(raw.sparkSession, flows_dir) / "flows_by_day", flows_schema(funnel))
     changes = checkpointed(flow_changes(stored.read_days(days), flow_outcomes(assignments, funnel)))

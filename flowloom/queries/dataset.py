@@ -9,11 +9,12 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowloom.days import DEFAULT_ZONE, TimeRange
+from flowloom.days import DEFAULT_ZONE, MINUTE_MS, TimeRange, days_between
 from flowloom.funnel import Funnel
 from flowloom.operators.catalog import load_categories, load_funnel
 from flowloom.operators.segmentation import assign_steps
-from flowloom.plans.extract import whole_days_of
+from flowloom.operators.timed import idle_limits
+from flowloom.plans.extract import days_with_actions
 from flowloom.schemas import TABLES
 from flowloom.scratch import Workspace
 from flowloom.sources.day_store import Extracts
@@ -31,6 +32,9 @@ FIRST_SCORED_DAY = date(2026, 10, 26)
 LOOKUP_RANGE = TimeRange.between("2026-10-07T00:00:00+02:00", "2026-11-01T00:00:00+01:00")
 EXTRA_SESSION_IDS = ("CALLED-IN-0",)
 
+# The portal's own rule: an attempt lapses after an hour, and another session takes it over after five minutes at least.
+IDLE_RULE = idle_limits(max_idle_ms=60 * MINUTE_MS, min_handover_ms=5 * MINUTE_MS)
+
 
 class Dataset:
     """The tables ``<data_dir>/<name>.parquet``, for the length of one query."""
@@ -73,9 +77,9 @@ class Dataset:
         return Extracts(self.raw, self.table("day_manifest"), self.table("chunk_manifest"))
 
     @cached_property
-    def whole_range(self) -> TimeRange:
-        """All days on which an action starts, or the reporting period if none does."""
-        return whole_days_of(self.raw, DEFAULT_ZONE) or TimeRange.of_days(FIRST_DAY, LAST_DAY)
+    def all_days(self) -> list[date]:
+        """The days of the reporting period, and any others on which an action starts."""
+        return sorted({*days_between(FIRST_DAY, LAST_DAY), *days_with_actions(self.raw, DEFAULT_ZONE)})
 
     @cached_property
     def workspace(self) -> Workspace:

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowloom.functions.columns import named
-from flowloom.functions.numbers import total
 from flowloom.operators.batching import BatchLimits
 from flowloom.operators.events import Envelope
 from flowloom.schemas import DATE, LONG, TEXT, record
@@ -55,13 +54,19 @@ class FolderCollector:
     """A connection that keeps each batch as a file in a shared folder, to rehearse shipping without a network.
 
     With ``refuse_one_in`` it turns away the first attempt of about that share of batches, as a busy collector would.
+    With ``refuse_day`` it turns away that day's batches every time, as in an outage.
     """
 
     path: str
     refuse_one_in: int = 0
+    refuse_day: date | None = None
     _last_refused: str = field(default="", init=False, repr=False)
 
     def __call__(self, body: bytes, headers: Mapping[str, str]) -> int:
+        if self.refuse_day:
+            lines = gzip.decompress(body) if "Content-Encoding" in headers else body
+            if f'"day":"{self.refuse_day}"'.encode() in lines:
+                return 503
         digest = hashlib.sha256(body).hexdigest()[:32]
         if self.refuse_one_in and int(digest, 16) % self.refuse_one_in == 0 and digest != self._last_refused:
             self._last_refused = digest
@@ -132,10 +137,14 @@ class Shipper:
             waiting = waiting[end:]
 
     def send(self, events: DataFrame) -> dict[date, Delivery]:
-        """Wrap and send the rows of ``flow_events``; no batch mixes days.
+        """Wrap and send the rows of ``flow_events``; see ``send_lines``."""
+        return self.send_lines(self.envelope.wrap(events))
 
-        A refusal is reported rather than raised, so that the caller can commit the days before it. A task sends
-        its days in order and gives up after its first refusal.
+    def send_lines(self, envelopes: DataFrame) -> dict[date, Delivery]:
+        """Send each JSON ``line`` under its ``local_day``; no batch mixes days.
+
+        A refusal is reported rather than raised. A task sends its days in order, gives up after its first refusal,
+        and returns one receipt per day.
         """
         layout = to_arrow_schema(_RECEIPT)
 
@@ -150,7 +159,9 @@ class Shipper:
                     sent += len(batch)
                 yield pa.RecordBatch.from_pylist([{"local_day": day, "events": sent, "error": error}], layout)
 
-        lines = self.envelope.wrap(events).select("local_day", F.col("line").cast("binary"))
-        receipts = lines.sortWithinPartitions("local_day").mapInArrow(send_partition, _RECEIPT)
-        by_day = receipts.groupBy("local_day").agg(total("events"), F.min("error")).collect()
-        return {day: Delivery(sent, error) for day, sent, error in by_day}
+        lines = envelopes.select("local_day", F.col("line").cast("binary")).sortWithinPartitions("local_day")
+        deliveries: dict[date, Delivery] = {}
+        for day, sent, error in lines.mapInArrow(send_partition, _RECEIPT).collect():
+            so_far = deliveries.get(day, Delivery())
+            deliveries[day] = Delivery(so_far.sent + sent, so_far.error or error)
+        return deliveries

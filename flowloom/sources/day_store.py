@@ -2,14 +2,17 @@
 
 ::
 
-    <root>/actions/local_day=.../     the extracted actions
-    <root>/discovery/local_day=.../   the sessions that were discovered, and where their actions came from
-    <root>/manifest/                  an entry per extract, always written after its data
-    <root>/chunk_manifest/            entries of staged chunks that were taken over
+    <root>/actions/local_day=.../          the extracted actions
+    <root>/discovery/local_day=.../        the sessions that were discovered, and where their actions came from
+    <root>/manifest/                       an entry per extract, always written after its data
+    <root>/chunk_manifest/                 entries of staged chunks that were taken over
+    <root>/staged_rows/local_day=.../      the rows of chunks fetched from the API, until their day is extracted
+    <root>/staged_entries/local_day=.../   an entry per such chunk
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -21,10 +24,12 @@ from flowloom.days import DEFAULT_ZONE
 from flowloom.functions.times import among_days
 from flowloom.operators.actions import dated, distinct_actions, of_days
 from flowloom.operators.manifests import ACTIONS, INCOMPLETE, covers_day, day_status, is_own_entry
-from flowloom.schemas import ACTION, CHUNK_MANIFEST, DATE, DAY_MANIFEST, TEXT, record
+from flowloom.schemas import ACTION, CHUNK_MANIFEST, DATE, DAY_MANIFEST, LONG, STAGED_ACTIONS, TEXT, record
 from flowloom.sources.files import Folder
 from flowloom.sources.tables import DayTable, Table, read_actions
 
+log = logging.getLogger(__name__)
+
 DATED_ACTION = record(ACTION, local_day=DATE)
 
 
@@ -74,6 +79,9 @@ class DayStore:
         self.discovery = DayTable(folder / "discovery", record(session_id=TEXT, origin=TEXT, local_day=DATE))
         self.manifest = Table(folder / "manifest", DAY_MANIFEST)
         self.chunk_manifest = Table(folder / "chunk_manifest", CHUNK_MANIFEST)
+        self.staged_rows = DayTable(folder / "staged_rows", record(STAGED_ACTIONS, local_day=DATE))
+        entry = record(CHUNK_MANIFEST, extracts_before=LONG, local_day=DATE)
+        self.staged_entries = DayTable(folder / "staged_entries", entry)
 
     def extracts(self) -> Extracts:
         """The store as it is now. A day whose folder was removed is no longer vouched for."""
@@ -97,6 +105,8 @@ def open_actions(spark: SparkSession, path: str, day: date | None = None, zone:
     if day is None:
         return read_actions(spark, path)
     store = DayStore(spark, path, zone)
-    if store.extracts().status([day])[day] == INCOMPLETE and day not in store.actions.days():
-        raise FileNotFoundError(f"the store at {path} does not hold {day}")
+    if store.extracts().status([day])[day] == INCOMPLETE:
+        if day not in store.actions.days():
+            raise FileNotFoundError(f"the store at {path} does not hold {day}")
+        log.warning("the store at %s holds only part of %s", path, day)
     return store.actions.read_days([day])

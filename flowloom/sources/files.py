@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+Remover = Callable[[str], None]
+"""Deletes the folder at a path. It comes from whoever owns a store, since the library deletes only its own scratch."""
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -64,11 +67,27 @@ class Folder:
         system, path = self.in_hadoop()
         return system.getContentSummary(path).getLength()
 
-    def write_json(self, document: Mapping) -> None:
-        """Write a small document, such as a run's summary, as one file at this path."""
+    def entries(self) -> int:
+        """The number of files and folders directly inside."""
+        system, path = self.in_hadoop()
+        return len(system.listStatus(path)) if system.exists(path) else 0
+
+    def _write(self, content: bytes) -> None:
         system, path = self.in_hadoop()
         with closing(system.create(path, True)) as stream:
-            stream.write(json.dumps(document, ensure_ascii=False, indent=2, default=str).encode() + b"\n")
+            stream.write(content)
+
+    def add_file(self, name: str, content: bytes) -> None:
+        """Put a small new file into this folder. It appears whole or not at all, since Spark skips the draft's name."""
+        draft = self / f"_{name}"
+        draft._write(content)
+        system, path = (self / name).in_hadoop()
+        if not system.rename(draft.in_hadoop()[1], path):
+            raise OSError(f"could not rename {draft.path}")
+
+    def write_json(self, document: Mapping) -> None:
+        """Write a small document, such as a run's summary, as one file at this path."""
+        self._write(json.dumps(document, ensure_ascii=False, indent=2, default=str).encode() + b"\n")
 
     def read_json(self) -> dict:
         """The small document at this path; empty if there is none or if writing it was cut short."""

@@ -5,28 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.operators.sessions import current_sessions
-from flowloom.schemas import INT, USER_SESSIONS, record
+from flowloom.schemas import USER_SESSIONS
+from flowloom.sources.change_log import ChangeLog
 from flowloom.sources.files import Folder
-from flowloom.sources.tables import Table, bucket_of
 
 
 class SessionTable:
-    """The session table under ``root``, split into ``buckets`` folders by a hash of the session id.
+    """The session table under ``root``. An upsert writes only its own sessions, and every ``merge_every`` are merged.
 
-    An upsert rewrites only the buckets that its sessions fall in. Keep ``buckets`` the same for a table's life.
+    Keep ``merge_every`` the same for a table's life.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16) -> None:
-        self._buckets = buckets
-        self._table = Table(Folder(spark, root) / "sessions", record(USER_SESSIONS, bucket=INT), ("bucket",))
+    def __init__(self, spark: SparkSession, root: str, merge_every: int = 16) -> None:
+        self._log = ChangeLog(Folder(spark, root) / "sessions", USER_SESSIONS, current_sessions, merge_every)
+        self._finished_loads = Folder(spark, root) / "loads"
 
     def read(self) -> DataFrame:
         """One row per session."""
-        return self._table.read().drop("bucket")
+        return self._log.read()
 
     def upsert(self, load: DataFrame) -> None:
         """Merge delivered session states in. Loads may come in any order and more than once."""
-        self._table.upsert(
-            load.select("*", bucket_of("session_id", self._buckets)),
-            lambda stored, arriving: current_sessions(stored.unionByName(arriving)),
-        )
+        number = self._finished_loads.entries()
+        self._log.put(current_sessions(load.select(*USER_SESSIONS.names)), number)
+        (self._finished_loads / str(number)).create()

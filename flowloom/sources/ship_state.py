@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from flowloom.schemas import LONG, SHIP_LEDGER, SHIP_WATERMARK, record
 from flowloom.sources.files import Folder
-from flowloom.sources.tables import Table, small_frame
+from flowloom.sources.tables import Table
 
 
 class ShipState:
     """The shipping state under ``root``, which need not exist yet. One job at a time may change it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
         self._ledger = Table(Folder(spark, root) / "ledger", record(SHIP_LEDGER, revision=LONG))
         self._watermark = Table(Folder(spark, root) / "watermark", SHIP_WATERMARK)
 
@@ -33,16 +32,18 @@ class ShipState:
         """The days in the ledger."""
         return {row.local_day for row in self.ledger().select("local_day").collect()}
 
+    def _next_revision(self) -> int:
+        """Every commit adds a file, so their number only rises."""
+        return self._ledger.folder.entries() + 1
+
     def upsert_ledger(self, days: DataFrame) -> None:
         """Replace or add the ledger rows of some days and keep the others."""
-        (revision,) = self._ledger.read().agg(F.max("revision")).first()
-        self._ledger.append(days.withColumn("revision", F.lit((revision or 0) + 1).cast("long")))
+        self._ledger.append(days.withColumn("revision", F.lit(self._next_revision()).cast("long")))
 
     def record_shipped(self, events_by_day: Mapping[date, int], at: datetime | None = None) -> None:
         """Note in the ledger that days were sent whole."""
-        at = at or datetime.now(UTC)
-        rows = [(day, at, events) for day, events in events_by_day.items()]
-        self.upsert_ledger(small_frame(self._spark, rows, SHIP_LEDGER))
+        at, revision = at or datetime.now(UTC), self._next_revision()
+        self._ledger.append_few((day, at, events, revision) for day, events in events_by_day.items())
 
     def watermark(self) -> date | None:
         """The last day that incremental shipping finished."""
@@ -50,7 +51,7 @@ class ShipState:
 
     def advance_watermark(self, day: date) -> None:
         """Move the watermark forward to ``day``; it never moves back."""
-        self._watermark.append(small_frame(self._spark, [(day,)], SHIP_WATERMARK))
+        self._watermark.append_few([(day,)])
 
     def adopt(self, ledger: DataFrame, watermark: DataFrame | None = None) -> None:
         """Take over a ledger, and possibly a watermark, that were kept elsewhere."""

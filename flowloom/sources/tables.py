@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import io
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,10 +27,13 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 """Takes the stored rows of some partitions and the rows arriving for them; returns what they hold afterwards."""
 
 
+def _small_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A frame of a few control rows, such as one per day. It lives in the plan and starts no Python worker."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(_small_table(rows, schema), schema)
 
 
 def read_actions(spark: SparkSession, path: str, merge_schemas: bool = False) -> DataFrame:
@@ -47,11 +52,6 @@ def write_table(rows: DataFrame, folder: Folder) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """A partition column that spreads keys evenly over a fixed number of folders."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
-
-
 def replacing(*keys: str) -> Merge:
     """The merge in which an arriving row replaces the stored row with the same keys."""
     return lambda stored, arriving: stored.join(arriving, list(keys), "left_anti").unionByName(arriving)
@@ -88,10 +88,21 @@ class Table:
         """Add rows."""
         self._writer(rows).mode("append").parquet(self.folder.path)
 
+    def append_few(self, rows: Iterable[Sequence]) -> None:
+        """Add a few control rows to a table without partitions, as one file and without a Spark job."""
+        content = io.BytesIO()
+        pq.write_table(_small_table(rows, self.schema), content, compression="zstd")
+        self.folder.claim().add_file(f"part-{uuid.uuid4().hex}.zstd.parquet", content.getvalue())
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others alone."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
 
+    def empty_partition(self, folder_name: str) -> None:
+        """Leave a stored partition without rows, which a partitioned write cannot express."""
+        nothing = small_frame(self.folder.spark, [], without(self.schema, *self.partition_by))
+        nothing.write.mode("overwrite").parquet((self.folder.claim() / folder_name).path, compression="zstd")
+
     @property
     def _rewrite_note(self) -> Folder:
         return self.folder / "_rewrite.json"
@@ -157,11 +168,10 @@ class DayTable(Table):
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of some days. The other days' files are not even listed."""
-        return self._read_folders([self.day_folder(day) for day in sorted(set(days) & set(self.days()))])
+        folders = (self.day_folder(day) for day in sorted(set(days)))
+        return self._read_folders([folder for folder in folders if folder.exists()])
 
     def write_empty_days(self, days: Iterable[date]) -> None:
-        """Refresh stored days that now have no rows, which a partitioned write cannot express."""
+        """Empty those of ``days`` that are stored."""
         for day in sorted(set(days) & set(self.days())):
-            self.folder.claim()
-            nothing = small_frame(self.folder.spark, [], without(self.schema, *self.partition_by))
-            nothing.write.mode("overwrite").parquet(self.day_folder(day).path, compression="zstd")
+            self.empty_partition(f"local_day={day.isoformat()}")

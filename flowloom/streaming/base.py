@@ -2,44 +2,76 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from flowloom.functions.columns import any_of
 from flowloom.schemas import DATE, LONG, record
+from flowloom.scratch import persisted
 from flowloom.sources.files import Folder
 from flowloom.sources.tables import DayTable, Table
 
+# Unless the session says otherwise, a stream's state lives in RocksDB, off the executors' heap.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A batch that touches more stretches of a log than this reads all between its first and its last.
+_MAX_STRETCHES = 64
+
+_starting = threading.Lock()
+
 
 class BatchLog:
     """Rows filed by day and by the micro-batch that brought them.
 
     Spark repeats a batch that was cut short. The repeat replaces that batch's own folders, so no row is doubled.
+    Files are ordered by ``sorted_by``, so that Parquet's statistics let ``read_near`` skip most of them.
     """
 
-    def __init__(self, folder: Folder, schema: StructType) -> None:
-        self._table = DayTable(folder, record(schema, local_day=DATE, batch_id=LONG), ("local_day", "batch_id"))
+    def __init__(self, folder: Folder, schema: StructType, sorted_by: str | None = None) -> None:
+        filed = record(schema, local_day=DATE, batch_id=LONG)
+        self._table = DayTable(folder, filed, ("local_day", "batch_id"), (sorted_by,) if sorted_by else ())
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
         """File the rows of a batch."""
         self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
-    def days(self, batch_id: int | None = None) -> list[date]:
-        """The days that have rows, or that have rows from one batch."""
-        days = self._table.days()
-        if batch_id is None:
-            return days
-        return [day for day in days if (self._table.day_folder(day) / f"batch_id={batch_id}").exists()]
+    def days(self) -> list[date]:
+        """The days that have rows."""
+        return self._table.days()
+
+    def day_folder(self, day: date) -> Folder:
+        """Where the rows of a day lie."""
+        return self._table.day_folder(day)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of some days, or of all."""
         return self._table.read() if days is None else self._table.read_days(days)
 
+    def read_near(self, wanted: DataFrame, stretch: Column | None = None) -> DataFrame:
+        """At least the rows that have the ``local_day`` and the sorting value of a row in ``wanted``.
+
+        Wanted values with the same ``stretch`` are asked for as one range, and otherwise one by one.
+        """
+        (key,) = self._table.sort_by
+        days = wanted.groupBy("local_day").agg(F.min(key), F.max(key)).collect()
+        grouped = wanted.groupBy(key if stretch is None else stretch)
+        stretches = grouped.agg(F.min(key), F.max(key)).limit(_MAX_STRETCHES + 1).collect()
+        ranges = stretches if len(stretches) <= _MAX_STRETCHES else days
+        is_near = any_of(F.col(key).between(least, greatest) for _, least, greatest in ranges)
+        return self.read([day for day, _, _ in days]).where(is_near)
+
 
 class Quarantine:
     """Rows that a stream set aside, filed by micro-batch like a ``BatchLog``."""
@@ -81,15 +113,23 @@ class StreamJob(ABC):
         """Start or resume the job. It runs at intervals of ``every``, or else until it has caught up."""
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
+            with persisted(batch):
                 self.apply(batch, batch_id)
-            finally:
-                batch.unpersist()
 
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(apply_once)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.option("checkpointLocation", (self.folder / "checkpoint").path).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path).trigger(**trigger)
+        # A query copies the session's settings when it starts, so they need to hold only for that moment.
+        settings = self.folder.spark.conf
+        with _starting:
+            unset = [name for name in STATE_STORE_SETTINGS if settings.get(name, None) is None]
+            try:
+                for name in unset:
+                    settings.set(name, STATE_STORE_SETTINGS[name])
+                return writer.start()
+            finally:
+                for name in unset:
+                    settings.unset(name)
 
 
 def watch_folder(folder: Folder, schema: StructType) -> DataFrame:

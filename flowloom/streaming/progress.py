@@ -4,78 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from flowloom.functions.columns import named
 from flowloom.funnel import Funnel
 from flowloom.operators.flows import flow_outcomes
 from flowloom.operators.segmentation import USER_DAY, assign_steps, heavy_users
 from flowloom.schemas import ACTION, DATE, FLAG, INT, LONG, TEXT, record
-from flowloom.scratch import Workspace
-from flowloom.sources.tables import Table, bucket_of
+from flowloom.sources.change_log import ChangeLog, latest_by
 from flowloom.streaming.actions import flow_material
 from flowloom.streaming.base import BatchLog, StreamJob
 
 _LATEST_FLOW = record(flusso_id=TEXT, n_actions=LONG, max_step=INT, last_step=INT, last_start=LONG, completed=FLAG)
-_USER = record(user_id=TEXT, local_day=DATE, latest=_LATEST_FLOW, flows_by_day=MapType(DATE, LONG), bucket=INT)
-
-
-def _merge_users(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """Rebuilt days replace their stored counts, and give the latest flow unless a later day is stored."""
-    old = stored.select("user_id", "bucket", F.struct("*").alias("old"))
-    new = changed.select("user_id", "bucket", F.struct("*").alias("new"))
-    later = F.when(F.col("old.local_day") > F.col("new.local_day"), F.col("old")).otherwise(F.coalesce("new", "old"))
-    both = F.map_zip_with("old.flows_by_day", "new.flows_by_day", lambda _, before, now: F.coalesce(now, before))
-    return old.join(new, ["user_id", "bucket"], "full").withColumns(
-        {
-            "local_day": later["local_day"],
-            "latest": later["latest"],
-            "flows_by_day": F.coalesce(both, "new.flows_by_day", "old.flows_by_day"),
-        }
-    )
+_USER_DAY = record(user_id=TEXT, local_day=DATE, latest=_LATEST_FLOW, flows=LONG, batch_id=LONG)
 
 
 class UserProgress(StreamJob):
-    """Keeps one row per user with their latest flow, how far it got, and how many flows they have had.
+    """Keeps every user's latest flow, how far it got, and how many flows they have had.
 
     A late action can split or renumber flows, so each batch rebuilds exactly the user days that it touches and
-    upserts those users. Keep ``buckets``, the number of folders of the user table, the same for a job's life.
+    upserts one row for each. Every ``merge_every`` batches are merged; keep that the same for a job's life.
     """
 
-    def __init__(self, spark: SparkSession, root: str, funnel: Funnel, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, root: str, funnel: Funnel, merge_every: int = 16) -> None:
         super().__init__(spark, root)
         self._funnel = funnel
-        self._buckets = buckets
-        self._history = BatchLog(self.folder / "history", ACTION)
-        self._users = Table(self.folder / "users", _USER, ("bucket",))
+        self._history = BatchLog(self.folder / "history", ACTION, sorted_by="user_id")
+        self._user_days = ChangeLog(self.folder / "users", _USER_DAY, latest_by("batch_id", *USER_DAY), merge_every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._history.put(flow_material(batch, self._funnel), batch_id)
-        history = self._history.read(self._history.days(batch_id))
-        touched = history.where(F.col("batch_id") == batch_id).select(*USER_DAY).distinct()
+        arrived = flow_material(batch, self._funnel)
+        self._history.put(arrived, batch_id)
+        history, touched = self._history.read_near(arrived), arrived.select(*USER_DAY).distinct()
         heavy = heavy_users(history, self._funnel.zone)
         assignments = assign_steps(heavy.join(history, touched, USER_DAY, "left_semi"), self._funnel, heavy=heavy)
-        workspace = Workspace(self.folder.spark, "progress")
-        self._users.upsert(workspace.keep(self._per_user(assignments), "changed"), _merge_users)
-        workspace.discard()
-
-    def _per_user(self, assignments: DataFrame) -> DataFrame:
         last_step = F.max(F.struct("action_no", "step_index"))["step_index"]
-        return (
+        latest = F.max_by(F.struct(*_LATEST_FLOW.names), "flusso_number")
+        changed = (
             flow_outcomes(assignments, self._funnel, last_step=last_step, last_start=F.max("start_time"))
             .groupBy(*USER_DAY)
-            .agg(*named(latest=F.max_by(F.struct(*_LATEST_FLOW.names), "flusso_number"), flows=F.count("*")))
-            .groupBy("user_id")
-            .agg(
-                *named(
-                    local_day=F.max("local_day"),
-                    latest=F.max_by("latest", "local_day"),
-                    flows_by_day=F.map_from_entries(F.collect_list(F.struct("local_day", "flows"))),
-                ),
-                bucket_of("user_id", self._buckets),
-            )
+            .agg(*named(latest=latest, flows=F.count("*"), batch_id=F.lit(batch_id).cast("long")))
         )
+        self._user_days.put(changed, batch_id)
 
     def result(self) -> DataFrame:
-        all_flows = F.aggregate(F.map_values("flows_by_day"), F.lit(0).cast("long"), lambda so_far, n: so_far + n)
-        return self._users.read().select("user_id", "latest.*", all_flows.alias("total_flussi"))
+        per_user = named(latest=F.max_by("latest", "local_day"), total_flussi=F.sum("flows"))
+        return self._user_days.read().groupBy("user_id").agg(*per_user).select("user_id", "latest.*", "total_flussi")

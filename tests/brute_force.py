@@ -70,3 +70,21 @@ def rule_assignments(rows: list[dict], funnel: Funnel, rule, initial) -> list[di
                 members[flow].add(place)
                 result.append(_assignment(row, flusso_id=flow, action_no=len(members[flow]), step_index=step.index))
     return result
+
+
+def timed_assignments(rows: list[dict], funnel: Funnel, max_idle_ms: int, min_handover_ms: int) -> list[dict]:
+    flows, opened, result = {}, Counter(), []
+    for row in ordered_actions(rows):
+        steps, (user, day) = matched_steps(row, funnel), (row["user_id"], day_of(row["start_time"]))
+        if funnel.steps[0] in steps:
+            opened[user, day] += 1
+            flows[user, day] = []
+        if not steps or (taken := flows.get((user, day))) is None:
+            continue
+        last = taken[-1] if taken else row
+        pause = row["start_time"] - last["start_time"]
+        if pause <= max_idle_ms and (row["session_id"] == last["session_id"] or pause >= min_handover_ms):
+            taken.append(row)
+            place = {"flusso_id": f"{user}_{day:%Y%m%d}_{opened[user, day]}", "action_no": len(taken)}
+            result += [_assignment(row, step_index=step.index, **place) for step in steps]
+    return result

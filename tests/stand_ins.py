@@ -7,12 +7,12 @@ import json
 from pathlib import Path
 from unittest import mock
 
+from flowloom.sources.api_pages import ACTIONS_TABLE, ApiTable
 from flowloom.sources.collector import FolderCollector, Shipper
 from flowloom.sources.http import Reply
-from flowloom.sources.tables import API_NAMES
 
 
-def source_of(rows: list[dict], flaky: bool = False):
+def source_of(rows: list[dict], flaky: bool = False, table: ApiTable = ACTIONS_TABLE):
     """A source that serves ``rows``. A flaky one times out on every third call and thins every seventh answer."""
     calls = []
 
@@ -21,14 +21,14 @@ def source_of(rows: list[dict], flaky: bool = False):
         if flaky and len(calls) % 3 == 0:
             return Reply(None)
         values = [
-            [row.get(name) for name in API_NAMES]
+            [row.get(name) for name in table.names]
             for row in rows
             if question.start_ms <= row["start_time"] < question.end_ms
             and (not question.session_ids or row["session_id"] in question.session_ids)
         ]
         level = 2 if flaky and len(calls) % 7 == 0 else 1
-        table = {"columnNames": list(API_NAMES.values()), "values": values[: question.page_size : level]}
-        return Reply(200, json.dumps(table | {"extrapolationLevel": level}))
+        answer = {"columnNames": list(table.names.values()), "values": values[: question.page_size : level]}
+        return Reply(200, json.dumps(answer | {"extrapolationLevel": level}))
 
     return connection
 
@@ -43,10 +43,20 @@ def shipper_to(folder: Path, refusing: str | None = None) -> Shipper:
     return Shipper(connection, pause_s=0)
 
 
+def received_events(folder: Path) -> list[dict]:
+    """The events in a collector's folder."""
+    return [envelope["event"] for envelope in received_envelopes(folder)]
+
+
+def received_envelopes(folder: Path) -> list[dict]:
+    """The lines in a collector's folder."""
+    batches = (gzip.decompress(batch.read_bytes()) for batch in folder.glob("*.gz"))
+    return [json.loads(line) for batch in batches for line in batch.splitlines()]
+
+
 def received_ids(folder: Path) -> list[str]:
     """The ids of the events in a collector's folder."""
-    lines = [line for batch in folder.glob("*.gz") for line in gzip.decompress(batch.read_bytes()).splitlines()]
-    return sorted(json.loads(line)["event"]["eventId"] for line in lines)
+    return sorted(event["eventId"] for event in received_events(folder))
 
 
 class Stop(Exception):

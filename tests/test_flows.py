@@ -6,19 +6,37 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from flowloom import Funnel, Step, Variant, assign_steps, load_funnel, normalize_actions, reconstruct_flows
-from flowloom.operators.actions import MissingColumnsError, count_untagged, merge_chunks
-from flowloom.operators.flows import FLOW_COLUMNS, step_dwell
+from flowloom.operators.actions import MissingColumnsError, merge_chunks
+from flowloom.operators.census import take_census
+from flowloom.operators.flows import FLOW_COLUMNS, build_flows, step_dwell
 from flowloom.operators.occurrences import flow_occurrences
+from flowloom.operators.reconstruction import match_flows
 from flowloom.operators.sequential import SequentialMatcher, Verdict, strict_order
 from flowloom.operators.skew import SLICE
+from flowloom.operators.timed import TimedMatcher, idle_limits
 from flowloom.queries.flows import flow_features
 from flowloom.schemas import CATEGORY_KEYWORDS, FUNNEL_STEPS
 from flowloom.sources.tables import small_frame
 from tests import brute_force
-from tests.builders import ACCOUNT, DAY, DETAILS, ENTRY, SAVE, SHOP, SIGN, action, frame, odd_actions, worked_example
+from tests.builders import (
+    ACCOUNT,
+    DAY,
+    DETAILS,
+    ENTRY,
+    QUOTE,
+    SAVE,
+    SHOP,
+    SIGN,
+    action,
+    frame,
+    odd_actions,
+    worked_example,
+)
 from tests.comparing import assert_same_rows, records
 
 # The entry step cannot repeat, and some actions match two steps that cannot, or one that can and one that cannot.
@@ -62,6 +80,19 @@ def test_a_heavy_user_with_one_long_flow_is_spread_over_tasks(slicing_spark, pac
     assert max(size for _, size, _ in sizes) < 200 and max(last for _, _, last in sizes) == 601
 
 
+@pytest.mark.parametrize("rule", [None, strict_order(SHOP)], ids=["built in", "own matcher"])
+def test_a_stuck_clock_in_one_session_is_spread_over_tasks(spark, slicing_spark, rule):
+    rows = [action(ENTRY, -1), *(action([DETAILS, DETAILS, QUOTE][n % 3], 0, n) for n in range(600)), action(SAVE, 5)]
+    rows += [action(ACCOUNT, 0, session_id=None), action(DETAILS, 0, session_id="s2")]
+    matcher = rule and SequentialMatcher(SHOP, rule)
+    whole, sliced = (match_flows(frame(session, rows), SHOP, matcher) for session in (spark, slicing_spark))
+    expected = brute_force.rule_assignments(rows, SHOP, rule, None) if rule else brute_force.assignments(rows, SHOP)
+    assert_same_rows(sliced.select(*brute_force.ASSIGNED), expected)
+    assert max(size for _, size in sliced.groupBy(SLICE).agg(F.count_distinct("action_no")).collect()) < 200
+    assert_same_rows(flow_occurrences(sliced), flow_occurrences(whole))
+    assert build_flows(sliced, SHOP).collect() == build_flows(whole, SHOP).collect()
+
+
 def test_one_flow_over_many_slices_keeps_each_once_only_step_once(splitting_spark):
     names = [ENTRY, ENTRY, ENTRY, SAVE, DETAILS, SAVE, SIGN, SAVE, SIGN, DETAILS, ENTRY, SAVE]
     rows = [action(name, 15_000 * place) for place, name in enumerate(names)] * 2
@@ -82,6 +113,49 @@ def test_sequential_matcher_equals_its_rule_applied_one_by_one(either_spark, rul
     assert_same_rows(tables.matched_actions.select(*brute_force.ASSIGNED), expected)
 
 
+def test_timed_matcher_equals_its_rule_applied_one_by_one(either_spark):
+    pauses = [2500] * 9 + [20_000, 5000, 4999, 1, 0, 5000, 2500, 20_001] + [2500] * 12
+    long = {"user_id": "one long flow"}
+    rows = [*odd_actions(seed=6), action(ENTRY, 0, **long)]
+    rows += [action(DETAILS, sum(pauses[:n]), n, session_id=f"s{n // 4 % 2}", **long) for n in range(1, len(pauses))]
+    matched = match_flows(frame(either_spark, rows), SHOP, TimedMatcher(SHOP, idle_limits(20_000, 5000)))
+    assert_same_rows(matched.select(*brute_force.ASSIGNED), brute_force.timed_assignments(rows, SHOP, 20_000, 5000))
+
+
+def test_all_five_tables_are_linked_by_action_id(spark):
+    tables = reconstruct_flows(frame(spark, worked_example()), SHOP)
+    unassigned = tables.actions.join(tables.assignments, "action_id", "left_anti")
+    assert [row.action_name for row in unassigned.collect()] == [SAVE]
+    assert tables.matched_actions.join(tables.actions, ["action_id", "start_time"]).count() == 7
+
+
+def test_an_assignment_of_an_unknown_action_is_refused(spark):
+    def careless(actions):
+        constants = dict.fromkeys(["flusso_number", "action_no", "step_index"], F.lit(1))
+        return None, actions.withColumns(constants | {"action_id": F.lit(b"\x07")})
+
+    with pytest.raises(PySparkException, match="unknown action_id 07"):
+        match_flows(frame(spark, worked_example()), SHOP, careless).count()
+
+
+@pytest.mark.parametrize(
+    ("pages", "on_page"),
+    [({6: "Mine"}, 2), ({2: "Mine", 6: "Mine"}, 3), ({4: "Mine", 5: "Mine"}, 3), ({6: "Start"}, 4)],
+)
+def test_a_renamed_page_keeps_its_target(spark, pages, on_page):
+    matcher = TimedMatcher(SHOP, idle_limits(60_000), pages)
+    flows = reconstruct_flows(frame(spark, worked_example()), SHOP, matcher=matcher).flows
+    assert min(flows.collect()).salva.action_count == on_page
+
+
+def test_census_counts_distinct_actions_and_finds_heavy_keys(splitting_spark):
+    shifted_nulls = [action(ENTRY, 0, frontend_time=5), action(ENTRY, 0, network_time=5)] * 2
+    others = [action(ENTRY, 0, user_id=" ", session_id=None)] * 4 + [action(ENTRY, 0, user_id="bo", start_time=None)]
+    census = take_census(frame(splitting_spark, shifted_nulls + others), SHOP.zone, [DAY])
+    assert (census.action_rows, census.untagged_actions) == ({DAY: 3, None: 1}, 1)
+    assert (census.heavy_users.values, census.heavy_sessions.values) == ({"ann_b"}, {"s1", None})
+
+
 def test_a_rule_with_endless_states_is_refused(spark):
     matcher = SequentialMatcher(SHOP, lambda count, step: (count + 1, Verdict.OPEN), 0)
     with pytest.raises(ValueError, match="states"):
@@ -117,7 +191,9 @@ def test_normalising_checks_and_repairs_columns(spark):
     loose = raw.withColumns({"duration": F.lit("abc"), "server_time": F.lit(12.7), "bounce": F.lit("YES")})
     cleaned = normalize_actions(loose.drop("apdex")).select("action_name", "apdex", "duration", "server_time", "bounce")
     assert cleaned.collect() == [("", None, None, 12, True)] * 2
-    assert count_untagged(raw) == 1
+    dropped = Observation()
+    normalize_actions(raw, report=dropped).collect()
+    assert dropped.get == {"untagged_actions": 1}
     with pytest.raises(MissingColumnsError, match="session_id, target_url"):
         normalize_actions(raw.drop("target_url", "session_id"))
 

@@ -76,7 +76,7 @@ def test_the_order_of_loads_does_not_matter(spark, tmp_path, order):
         [session("a", city="old"), session("b", city=None), session("c")],
         [session("a", city=None, **later), session("b", city="tie")],
     ]
-    table = SessionTable(spark, str(tmp_path), buckets=2)
+    table = SessionTable(spark, str(tmp_path), merge_every=2)
     for load in order:
         table.upsert(frame(spark, loads[load], USER_SESSIONS))
     assert sorted(table.read().select("session_id", "city").collect()) == [("a", None), ("b", "tie"), ("c", None)]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
 
 from flowloom.days import DAY_MS
+from flowloom.operators.sequential import SequentialMatcher, strict_order
 from flowloom.plans.daily import DailyJob, UnsettledDayError
 from flowloom.plans.extract import extract_days
 from flowloom.plans.shipping import ShippingStopped, backfill_days, ingest_settled_days, late_days, reship_days
@@ -14,7 +17,7 @@ from flowloom.sources.collector import Shipper
 from flowloom.sources.day_store import DayStore
 from flowloom.sources.ship_state import ShipState
 from tests.builders import ENTRY, PREFIXES, SHOP, action, attempt, day, frame, instant
-from tests.stand_ins import Stop, received_ids, shipper_to, stopping_at
+from tests.stand_ins import Stop, received_events, received_ids, shipper_to, stopping_at
 
 # Day 3 is the latest settled day.
 NOW = instant(4 * DAY_MS)
@@ -81,7 +84,7 @@ def test_a_crash_keeps_the_days_committed_before_it(extracts, state):
 
     state.record_shipped({day(2): 77})
     with pytest.raises(PySparkException, match="crash for the test"):
-        backfill_days(extracts, state, SHOP, Shipper(connection, compress=False), day(0), day(3), days_per_commit=1)
+        backfill_days(extracts, state, SHOP, Shipper(connection, compress=False), day(0), day(3))
     assert ledger(state) == {day(0): 1, day(1): 0, day(2): 77}
 
 
@@ -114,6 +117,25 @@ def test_the_daily_job_ends_in_the_same_state_after_a_stop(job, tmp_path):
     assert job.run(NOW).shipped == []
 
 
+@pytest.mark.parametrize("way", ["ingest", "backfill", "daily"])
+def test_no_day_after_a_refused_one_is_sent(spark, job, tmp_path, way):
+    users = ["ann_b", *(f"user{n}" for n in range(9))]
+    raw = frame(spark, [row for offset in (1, 2, 3) for user in users for row in attempt(offset, user_id=user)])
+    matcher, shipper = SequentialMatcher(SHOP, strict_order(SHOP)), shipper_to(tmp_path / "inbox", refusing=event_of(2))
+    extract_days(raw.repartition(4), job.store, [day(1), day(2), day(3)], PREFIXES)
+    installation = (job.store.extracts(), job.state, SHOP, shipper)
+    with pytest.raises(ShippingStopped, match="400"):
+        if way == "ingest":
+            ingest_settled_days(*installation, now=NOW, matcher=matcher)
+        elif way == "backfill":
+            backfill_days(*installation, day(1), day(3), matcher=matcher)
+        else:
+            replace(job, shipper=shipper, matcher=matcher).run(NOW)
+    assert (ledger(job.state), job.state.watermark()) == ({day(1): 10}, day(way != "backfill"))
+    # Under strict order, a save straight after the entry does not count.
+    assert {(event["day"], event["maxStep"]) for event in received_events(tmp_path / "inbox")} == {(str(day(1)), 1)}
+
+
 def test_an_unsettled_day_needs_force(job, tmp_path):
     with pytest.raises(UnsettledDayError):
         job.run(NOW, day(4))

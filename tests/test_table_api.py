@@ -16,6 +16,7 @@ from flowloom.operators.actions import distinct_actions
 from flowloom.operators.fetch_windows import fetch_coverage, plan_fetch_windows
 from flowloom.plans.intake import check_pages
 from flowloom.schemas import API_PAGES, LONG, REQUIRED_COLUMNS, TEXT, record
+from flowloom.scratch import Workspace
 from flowloom.sources.api_pages import decode_pages, judge_pages
 from flowloom.sources.http import Reply
 from flowloom.sources.table_api import FetchError, HttpSource, Question, TableApi
@@ -96,19 +97,19 @@ def test_http_source_builds_its_request_and_reads_refusals(monkeypatch):
 def test_fetch_returns_every_action_once(spark):
     rows = [action(f"{ENTRY}/é{n}", n * 70_000, session_id=f"s{n % 9}", bounce=n % 2 == 0) for n in range(90)]
     rows += rows[:10]
-    api = TableApi(source_of(rows, flaky=True), page_size=7, first_wait_s=0.001)
-    everything = distinct_actions(frame(spark, rows))
-    assert_same_rows(api.fetch(spark, TimeRange(T0, T0 + 2 * HOUR_MS + 5)), everything)
+    api = TableApi(source_of(rows, flaky=True), page_size=7, first_wait_s=0.001, ids_per_request=2)
+    everything, workspace = distinct_actions(frame(spark, rows)), Workspace(spark, "test")
+    assert_same_rows(api.fetch(spark, TimeRange(T0, T0 + 2 * HOUR_MS + 5), workspace), everything)
     listed = [(f"s{n}", T0, T0 + HOUR_MS) for n in range(5)]
     windows = small_frame(spark, listed, record(session_id=TEXT, window_start=LONG, window_end=LONG))
     expected = everything.where(f"session_id < 's5' AND start_time < {T0 + HOUR_MS}")
-    assert_same_rows(api.fetch_sessions(windows, ids_per_request=2), expected)
+    assert_same_rows(api.fetch_sessions(windows, workspace), expected)
 
 
 def test_fetch_does_not_skip_an_undecodable_answer(spark):
     reply = Reply(200, answer(columnNames=["name"], values=[["x"]]))
     with pytest.raises(PySparkException, match="missing_columns"):
-        TableApi(lambda question: reply).fetch(spark, TimeRange(0, 1000)).collect()
+        TableApi(lambda question: reply).fetch(spark, TimeRange(0, 1000), Workspace(spark, "test")).collect()
 
 
 def test_verdicts_and_quarantine(spark, tmp_path):
