@@ -12,7 +12,7 @@ from flowloom.queries.flows import OUTCOME_COLUMNS
 from flowloom.streaming.actions import ActionsToStore, SettledFlows
 from flowloom.streaming.base import replay
 from flowloom.streaming.completeness import SessionCompleteness
-from flowloom.streaming.events import FirstDeliveries, TargetTotals
+from flowloom.streaming.events import FirstDeliveries, RecentDeliveries, TargetTotals
 from flowloom.streaming.health import StepHealth
 from flowloom.streaming.progress import UserProgress
 
@@ -20,7 +20,8 @@ from flowloom.streaming.progress import UserProgress
 def stream_settled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each local day's flows, emitted once when the day settled."""
     data = Dataset(spark, data_dir)
-    flows = replay(SettledFlows(spark, data.workspace.path("stream"), data.funnel_with_goods), "arrived_at", data.raw)
+    job = SettledFlows(spark, data.workspace.path("stream"), data.funnel_with_goods, remove=data.workspace.remove)
+    flows = replay(job, "arrived_at", data.raw)
     whose = ("flusso_id", "user_id", "local_day", "session_ids")
     return flows.select(*whose, *OUTCOME_COLUMNS, "total_errors", "categorie_beni")
 
@@ -65,6 +66,14 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return passed.select("event_id", "version", "receipt_id", "received_at", "local_day", "max_step")
 
 
+def stream_recent_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered events without the replays that came within 48 hours of a copy that was passed on."""
+    data = Dataset(spark, data_dir)
+    job = RecentDeliveries(spark, data.workspace.path("stream"))
+    passed = replay(job, "received_at", data.table("collector_lines"))
+    return passed.select("receipt_id", "event_id", "version", "received_at", "local_day", "max_step")
+
+
 def stream_target_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily dashboard totals in which resent events have replaced their earlier copies."""
     data = Dataset(spark, data_dir)

@@ -8,15 +8,16 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.days import DEFAULT_ZONE, SETTLEMENT_LAG_HOURS, latest_settled_day
+from flowloom.days import DEFAULT_ZONE, HOUR_MS, SETTLEMENT_LAG_HOURS, latest_settled_day
 from flowloom.functions.times import local_day
 from flowloom.funnel import Funnel
 from flowloom.operators.actions import dated, is_tagged, timed_actions, with_action_id
 from flowloom.operators.flows import build_flows, flows_schema
 from flowloom.operators.matching import in_funnel
 from flowloom.operators.quality import is_late, unusable_actions
-from flowloom.operators.segmentation import assign_steps
+from flowloom.operators.reconstruction import Matcher, match_flows
 from flowloom.schemas import ACTION, RAW_ACTIONS, TEXT, record
+from flowloom.sources.files import Remover
 from flowloom.sources.tables import DayTable, small_frame
 from flowloom.streaming.base import BatchLog, Quarantine, StreamJob
 
@@ -32,21 +33,22 @@ class ActionsToStore(StreamJob):
     """Keeps every tagged, timed action once under its local day, however late it or its copies arrive.
 
     No watermark could promise that, so the store itself is the memory: a batch is checked against the action ids
-    of just the days that it touches.
+    of just the stretches of time that it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> None:
         super().__init__(spark, root)
         self._zone = zone
-        self.actions = BatchLog(self.folder / "actions", self._normalised(small_frame(spark, [], ACTION)).schema)
+        stored = self._normalised(small_frame(spark, [], ACTION)).schema
+        self.actions = BatchLog(self.folder / "actions", stored, sorted_by="start_time")
         self.quarantine = Quarantine(self.folder / "quarantine", record(RAW_ACTIONS, reason=TEXT))
 
     def _normalised(self, rows: DataFrame) -> DataFrame:
         return timed_actions(with_action_id(rows), self._zone, ["action_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = [row.local_day for row in dated(batch, self._zone).select("local_day").distinct().collect()]
-        known = self.actions.read(days).where(F.col("batch_id") < batch_id)
+        nearby = self.actions.read_near(dated(batch, self._zone), stretch=F.floor(F.col("start_time") / HOUR_MS))
+        known = nearby.where(F.col("batch_id") < batch_id)
         self.actions.put(self._normalised(batch).join(known, "action_id", "left_anti"), batch_id)
         self.quarantine.put(unusable_actions(batch), batch_id)
 
@@ -59,12 +61,24 @@ class SettledFlows(StreamJob):
 
     Rows wait in day folders rather than in the state store, so a day is rebuilt by the same operators as in a
     batch, heavy users included. Rows that arrive after their day has settled are counted and ignored.
+    A day's waiting rows are handed to ``remove``, if there is one, in the batch after the one that emitted it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, funnel: Funnel, lag_hours: float = SETTLEMENT_LAG_HOURS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        funnel: Funnel,
+        lag_hours: float = SETTLEMENT_LAG_HOURS,
+        *,
+        matcher: Matcher | None = None,
+        remove: Remover | None = None,
+    ) -> None:
         super().__init__(spark, root)
         self._funnel = funnel
         self._lag_hours = lag_hours
+        self._matcher = matcher
+        self._remove = remove
         self._waiting = BatchLog(self.folder / "waiting", ACTION)
         self._flows = DayTable(self.folder / "flows", flows_schema(funnel))
 
@@ -76,6 +90,9 @@ class SettledFlows(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         zone = self._funnel.zone
         settled_before, ignored_before = self._progress(batch_id - 1)
+        for day in self._waiting.days():
+            if self._remove and day <= settled_before:
+                self._remove(self._waiting.day_folder(day).path)
         was_emitted = local_day("start_time", zone) <= F.lit(settled_before.isoformat()).cast("date")
         too_late = is_late(self._lag_hours, zone) | was_emitted
         clock_s, ignored = batch.agg(F.max(F.unix_seconds("arrived_at")), F.count_if(too_late)).first()
@@ -85,7 +102,7 @@ class SettledFlows(StreamJob):
         if clock_s is not None:
             settled = max(settled, latest_settled_day(datetime.fromtimestamp(clock_s, UTC), self._lag_hours, zone))
         if due := [day for day in self._waiting.days() if settled_before < day <= settled]:
-            assignments = assign_steps(self._waiting.read(due), self._funnel)
+            assignments = match_flows(self._waiting.read(due), self._funnel, self._matcher)
             self._flows.replace_partitions(build_flows(assignments, self._funnel))
         note = {"settled": settled, "ignored_rows": ignored_before + ignored}
         (self.folder / "progress" / str(batch_id) / "progress.json").write_json(note)

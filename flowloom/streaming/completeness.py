@@ -7,25 +7,24 @@ and a running total over the session answers all its announcements in one pass.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.days import DEFAULT_ZONE, HOUR_MS
 from flowloom.functions.columns import named
-from flowloom.functions.times import among_days, local_day
+from flowloom.functions.times import local_day
 from flowloom.operators.actions import with_action_id
 from flowloom.operators.ordered import with_previous, with_running_total
 from flowloom.operators.sessions import heavy_sessions
-from flowloom.schemas import BYTES, DATE, FLAG, INSTANT, LONG, TEXT, record
-from flowloom.sources.tables import DayTable
+from flowloom.operators.skew import HeavyKeys
+from flowloom.schemas import BYTES, FLAG, INSTANT, LONG, TEXT, record
+from flowloom.sources.change_log import ChangeLog, latest_by
 from flowloom.streaming.base import BatchLog, StreamJob
 
 # Rows of both streams. Announcements have no action id, and times are epoch microseconds.
 _ARRIVAL = record(session_id=TEXT, at=LONG, action_id=BYTES, declared_actions=LONG)
 _VERDICT = record(
-    session_id=TEXT, announced_at=INSTANT, declared_actions=LONG, seen_actions=LONG, is_complete=FLAG, local_day=DATE
+    session_id=TEXT, announced_at=INSTANT, declared_actions=LONG, seen_actions=LONG, is_complete=FLAG, batch_id=LONG
 )
 
 
@@ -33,7 +32,7 @@ def _millisecond(micros: Column) -> Column:
     return F.unix_millis(F.timestamp_micros(micros))
 
 
-def judge_announcements(arrivals: DataFrame, tolerance_us: int) -> DataFrame:
+def judge_announcements(arrivals: DataFrame, tolerance_us: int, heavy: HeavyKeys) -> DataFrame:
     """Count for each announcement the session's actions of which a copy arrived within the tolerance of it."""
     action = ["session_id", "action_id"]
     # Copies less than a tolerance apart leave no gap, so an action has few bursts however often it comes.
@@ -59,7 +58,7 @@ def judge_announcements(arrivals: DataFrame, tolerance_us: int) -> DataFrame:
             )
         )
     )
-    sliced = heavy_sessions(arrivals).sliced(moments, _millisecond(F.col("at")))
+    sliced = heavy.sliced(moments, _millisecond(F.col("at")))
     counted = with_running_total(sliced, ["session_id"], ["at"], "seen_actions", F.col("change"))
     return counted.where("announces").select(
         "session_id",
@@ -73,17 +72,17 @@ def judge_announcements(arrivals: DataFrame, tolerance_us: int) -> DataFrame:
 class SessionCompleteness(StreamJob):
     """Keeps a verdict per announcement. Start it with the session stream and the action stream, in that order.
 
-    Arrivals are filed by day, and a batch renews the verdicts of the days within the tolerance of its own rows,
-    so it does not matter which stream runs ahead.
+    Arrivals are filed by day and session. A batch renews only its own sessions' verdicts within the tolerance of its
+    rows, whichever stream those came from, so it does not matter which one runs ahead.
     """
 
     def __init__(self, spark: SparkSession, root: str, tolerance_hours: int = 6, zone: str = DEFAULT_ZONE) -> None:
         super().__init__(spark, root)
         self._tolerance_us = tolerance_hours * HOUR_MS * 1000
-        self._reach_days = tolerance_hours // 23 + 1
         self._zone = zone
-        self._arrivals = BatchLog(self.folder / "arrivals", _ARRIVAL)
-        self._verdicts = DayTable(self.folder / "verdicts", _VERDICT)
+        self._arrivals = BatchLog(self.folder / "arrivals", _ARRIVAL, sorted_by="session_id")
+        current = latest_by("batch_id", "session_id", "announced_at")
+        self._verdicts = ChangeLog(self.folder / "verdicts", _VERDICT, current)
 
     def _day(self, micros: Column) -> Column:
         return local_day(_millisecond(micros), self._zone)
@@ -98,14 +97,17 @@ class SessionCompleteness(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._arrivals.put(batch, batch_id)
-        at, tolerance = F.col("at"), self._tolerance_us
-        nearby = F.explode(F.sequence(self._day(at - tolerance), self._day(at + tolerance)))
-        days = [day for (day,) in batch.select(nearby).distinct().collect()]
-        reach = range(-self._reach_days, self._reach_days + 1)
-        arrivals = self._arrivals.read({day + timedelta(days=offset) for day in days for offset in reach})
-        announced_on = self._day(F.unix_micros("announced_at"))
-        verdicts = judge_announcements(arrivals, tolerance).withColumn("local_day", announced_on)
-        self._verdicts.replace_partitions(verdicts.where(among_days("local_day", days)))
+        tolerance, since, until = self._tolerance_us, F.col("affected_since"), F.col("affected_until")
+        affected = batch.groupBy("session_id").agg(
+            *named(affected_since=F.min("at") - tolerance, affected_until=F.max("at") + tolerance)
+        )
+        days = F.explode(F.sequence(self._day(since - tolerance), self._day(until + tolerance)))
+        nearby = self._arrivals.read_near(affected.withColumn("local_day", days))
+        heavy = heavy_sessions(nearby)
+        verdicts = judge_announcements(heavy.join(nearby, affected, ["session_id"], "left_semi"), tolerance, heavy)
+        bounded = heavy.salted_join(verdicts, affected, ["session_id"], "inner", spread=["announced_at"])
+        renewed = bounded.where(F.unix_micros("announced_at").between(since, until))
+        self._verdicts.put(renewed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def result(self) -> DataFrame:
-        return self._verdicts.read().drop("local_day")
+        return self._verdicts.read().drop("batch_id")

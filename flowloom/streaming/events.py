@@ -1,24 +1,31 @@
 """Streams of the collector's lines: dropping replays, and keeping dashboard totals current.
 
-A replay can come at any later time, so both jobs remember a few numbers per event in the state store for good.
-Run them with Spark's RocksDB state store, which keeps that off the heap.
+A replay can come at any later time, so ``FirstDeliveries`` and ``TargetTotals`` remember a few numbers per event for
+good, in the RocksDB state store. ``RecentDeliveries`` is the form whose memory is bounded.
 """
 
 from __future__ import annotations
 
+import itertools
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.analytics.collected import TARGETS
 from flowloom.functions.columns import named
 from flowloom.functions.numbers import total
+from flowloom.functions.times import local_day
+from flowloom.operators.skew import HeavyKeys
 from flowloom.schemas import COLLECTOR_LINES, DATE, DOUBLE, FLAG, INT, LONG, TEXT, record
+from flowloom.scratch import Workspace
 from flowloom.sources.collector_lines import VALID, parse_lines, valid_lines
-from flowloom.sources.tables import DayTable, replacing
 from flowloom.streaming.base import BatchLog, Quarantine, StreamJob
 
 _PASSED_LINE = record(COLLECTOR_LINES, event_id=TEXT, version=INT, max_step=INT)
 _FIGURES = record(completed=FLAG, total_errors=LONG, **dict.fromkeys(TARGETS, DOUBLE))
+_EVENT_VERSION = ["event_id", "version"]
 
 
 def drop_recent_replays(lines: DataFrame, horizon: str) -> DataFrame:
@@ -63,27 +70,78 @@ class FirstDeliveries(StreamJob):
         return self._passed.read().drop("batch_id")
 
 
-def _day_totals(events: DataFrame) -> DataFrame:
-    return events.groupBy("local_day").agg(
+class RecentDeliveries(StreamJob):
+    """Drops a valid line if one with its event id and version was passed on less than ``horizon`` before it.
+
+    Lines must come in order of receipt. The passed lines, filed by the day of their receipt, are the job's only
+    memory, and a batch reads no more of them than lie within the horizon of its own.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, horizon: timedelta = timedelta(hours=48)) -> None:
+        if horizon <= timedelta(0):
+            raise ValueError("the horizon must be positive")
+        super().__init__(spark, root)
+        self._horizon_us = horizon // timedelta(microseconds=1)
+        self._passed = BatchLog(self.folder / "events", record(_PASSED_LINE, event_day=DATE), sorted_by="event_id")
+        self.quarantine = Quarantine(self.folder / "quarantine", record(COLLECTOR_LINES, verdict=TEXT))
+
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        (lines,) = streams
+        parsed = parse_lines(lines, ["maxStep"]).withColumnRenamed("local_day", "event_day")
+        received_on = local_day(F.unix_millis("received_at"), "UTC")
+        return parsed.withColumns({"max_step": F.col("event.maxStep"), "local_day": received_on})
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        valid, at = batch.where(F.col("verdict") == VALID), F.unix_micros("received_at")
+        horizon_day = local_day(F.unix_millis(F.timestamp_micros(at - self._horizon_us)), "UTC")
+        days = F.explode(F.sequence(horizon_day, "local_day")).alias("local_day")
+        passed = self._passed.read_near(valid.select("event_id", days)).where(F.col("batch_id") < batch_id)
+        waiting, heavy = valid.select(*_EVENT_VERSION, "received_at", "receipt_id"), HeavyKeys.find(valid, "event_id")
+        firsts = []
+        with Workspace(self.folder.spark, "recent") as workspace:
+            # Each turn passes every event's first line that is free, so a batch takes one turn per horizon it spans.
+            for turn in itertools.count():
+                blocked = passed.groupBy(_EVENT_VERSION).agg((F.max(at) + self._horizon_us).alias("until"))
+                free = heavy.join(waiting, blocked, _EVENT_VERSION, "left").where(at >= F.coalesce("until", at))
+                waiting = workspace.keep(free.drop("until"), str(turn))
+                first = F.min(F.struct("received_at", "receipt_id")).alias("first")
+                firsts.append(passed := waiting.groupBy(_EVENT_VERSION).agg(first).select(*_EVENT_VERSION, "first.*"))
+                if waiting.isEmpty():
+                    break
+            self._passed.put(valid.join(reduce(DataFrame.unionByName, firsts), "receipt_id", "left_semi"), batch_id)
+        self.quarantine.put(batch.where(F.col("verdict") != VALID), batch_id)
+
+    def result(self) -> DataFrame:
+        return self._passed.read().drop("batch_id", "local_day").withColumnRenamed("event_day", "local_day")
+
+
+def _day_changes(figures: DataFrame) -> DataFrame:
+    """What figures add to their days' totals, or with a ``sign`` of -1 take away. Decimals cancel exactly."""
+    sign = F.col("sign")
+    return figures.groupBy("local_day").agg(
         *named(
-            events=F.count("figures"),
-            completed=F.count_if("figures.completed"),
-            total_errors=total("figures.total_errors"),
-            **{f"n_{target}": F.count(f"figures.{target}") for target in TARGETS},
-            mean_salva_elapsed=F.avg("figures.salva"),
+            events=total(F.when(F.isnotnull("figures"), sign)),
+            completed=total(F.when(F.col("figures.completed"), sign)),
+            total_errors=total(sign * F.col("figures.total_errors")),
+            **{f"n_{target}": total(F.when(F.isnotnull(f"figures.{target}"), sign)) for target in TARGETS},
+            salva_elapsed=F.try_sum((sign * F.col("figures.salva")).try_cast("decimal(38,12)")),
         )
     )
 
 
 class TargetTotals(StreamJob):
-    """Keeps daily dashboard totals over the latest copy of every event; a replaced copy leaves no trace in them."""
+    """Keeps daily dashboard totals over the latest copy of every event; a replaced copy leaves no trace in them.
+
+    A batch logs its changed events, looks up what each counted before, and adds the difference to the totals.
+    """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._events = DayTable(self.folder / "events", record(event_id=TEXT, figures=_FIGURES, local_day=DATE))
-        self._totals = DayTable(self.folder / "totals", _day_totals(self._events.read_days([])).schema)
+        self._events = BatchLog(self.folder / "events", record(event_id=TEXT, figures=_FIGURES), sorted_by="event_id")
+        changes = _day_changes(self._events.read([]).withColumn("sign", F.lit(1)))
+        self._totals = BatchLog(self.folder / "totals", changes.schema)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """Per changed event, its figures on its latest copy's day, and null on other days that copies have named."""
@@ -100,8 +158,20 @@ class TargetTotals(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._events.upsert(batch, replacing("local_day", "event_id"))
-        self._totals.replace_partitions(_day_totals(self._events.read_days(days)))
+        key = ["local_day", "event_id"]
+        replaced = (
+            self._events.read_near(batch)
+            .where(F.col("batch_id") < batch_id)
+            .join(batch, key, "left_semi")
+            .groupBy(key)
+            .agg(*named(figures=F.max_by("figures", "batch_id"), sign=F.lit(-1)))
+        )
+        arrived = batch.select(*key, "figures", F.lit(1).alias("sign"))
+        self._totals.put(_day_changes(arrived.unionByName(replaced)), batch_id)
+        self._events.put(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._totals.read().where(F.col("events") > 0)
+        changes = self._totals.read().drop("batch_id")
+        counts = [F.sum(name).alias(name) for name in changes.drop("local_day", "salva_elapsed").columns]
+        mean = F.try_divide(F.try_sum("salva_elapsed").cast("double"), F.sum("n_salva"))
+        return changes.groupBy("local_day").agg(*counts, mean.alias("mean_salva_elapsed")).where(F.col("events") > 0)

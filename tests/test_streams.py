@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from flowloom.days import DAY_MS, HOUR_MS, MINUTE_MS, epoch_ms
+from flowloom.operators.sequential import SequentialMatcher, strict_order
 from flowloom.schemas import COLLECTOR_LINES, RAW_ACTIONS, USER_SESSIONS
+from flowloom.scratch import Workspace
+from flowloom.sources.change_log import ChangeLog, latest_by
 from flowloom.sources.files import Folder
 from flowloom.streaming.actions import ActionsToStore, SettledFlows
 from flowloom.streaming.base import StreamJob, watch_folder
 from flowloom.streaming.completeness import SessionCompleteness
-from flowloom.streaming.events import FirstDeliveries, TargetTotals, drop_recent_replays
+from flowloom.streaming.events import FirstDeliveries, RecentDeliveries, TargetTotals, drop_recent_replays
 from flowloom.streaming.health import StepHealth
 from flowloom.streaming.progress import UserProgress
 from tests.builders import DETAILS, ENTRY, SAVE, SHOP, T0, action, collector_lines, day, event_line, frame, instant
@@ -60,7 +64,7 @@ def test_a_25_hour_day_is_emitted_once_when_it_settles(spark, tmp_path):
 
 
 def test_a_late_action_revises_a_users_progress(spark, tmp_path):
-    job = UserProgress(spark, str(tmp_path), SHOP, buckets=1)
+    job = UserProgress(spark, str(tmp_path), SHOP, merge_every=2)
     others = [action(ENTRY, DAY_MS, user_id="bo"), action(ENTRY, 0, user_id="cy"), action(SAVE, 0, user_id="no flow")]
     deliver(job, [action(ENTRY, 0), action(ENTRY, 2000), action(SAVE, 3000), *others], crash=False)
     assert job.result().where("user_id = 'ann_b'").first()[1:3] == ("ann_b_20260721_1", 3)
@@ -104,6 +108,7 @@ def test_only_first_deliveries_pass(spark, tmp_path):
     deliver(job, [lines[0], lines[4]], schemas=[COLLECTOR_LINES])
     assert sorted(job.result().select("version", "receipt_id", "max_step").collect()) == [(4, 4, None), (5, 1, 1)]
     assert [row.verdict for row in job.quarantine.read().collect()] == ["malformed"]
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog")) and not list(tmp_path.glob("checkpoint/**/*.delta"))
 
 
 def test_a_resent_event_leaves_no_trace_on_its_old_day(spark, tmp_path):
@@ -124,3 +129,47 @@ def test_recent_replays_are_dropped_with_bounded_state(spark, tmp_path):
     writer = passed.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True)
     writer.start(str(tmp_path / "passed")).awaitTermination()
     assert sorted(spark.read.parquet(str(tmp_path / "passed")).collect()) == [("a",), ("b",)]
+
+
+def test_a_replay_passes_again_after_exactly_the_horizon(spark, tmp_path):
+    job, text = RecentDeliveries(spark, str(tmp_path)), event_line("a")
+    moments = [0, 0, DAY_MS, 2 * DAY_MS - 1, 2 * DAY_MS, 3 * DAY_MS, 5 * DAY_MS, 7 * DAY_MS - 1]
+    lines = [{"receipt_id": n, "received_at": instant(at), "line_text": text} for n, at in enumerate(moments)]
+    lines += [lines[-1] | {"receipt_id": 8, "line_text": event_line("a", version=4)}]
+    deliver(job, lines[:3], schemas=[COLLECTOR_LINES], crash=False)
+    deliver(job, [*lines[3:], lines[-1] | {"receipt_id": 9, "line_text": "{"}], schemas=[COLLECTOR_LINES])
+    assert sorted(job.result().select("receipt_id", "local_day").collect()) == [(n, day(0)) for n in (0, 4, 6, 8)]
+    assert [row.receipt_id for row in job.quarantine.read().collect()] == [9]
+
+
+def test_settled_flows_take_a_matcher_and_release_their_rows(spark):
+    workspace, matcher = Workspace(spark, "test"), SequentialMatcher(SHOP, strict_order(SHOP))
+    job = SettledFlows(spark, workspace.path("job"), SHOP, matcher=matcher, remove=workspace.remove)
+    deliver(job, [action(ENTRY, 0), action(SAVE, 1), action(DETAILS, 2), action(ENTRY, DAY_MS)], crash=False)
+    deliver(job, [action(DETAILS, DAY_MS + 1)], crash=False)
+    assert job.result().select("local_day", "max_step").collect() == [(day(0), 2)]
+    assert (job.folder / "waiting").subfolders() == [f"local_day={day(1)}"]
+
+
+@pytest.mark.parametrize("kind", [ActionsToStore, UserProgress, SessionCompleteness, TargetTotals])
+def test_a_batch_of_one_row_writes_no_unrelated_row(spark, tmp_path, kind):
+    job = kind(spark, str(tmp_path), SHOP) if kind is UserProgress else kind(spark, str(tmp_path))
+    inputs = {SessionCompleteness: [USER_SESSIONS, RAW_ACTIONS], TargetTotals: [COLLECTOR_LINES]}
+    schemas = inputs.get(kind, [RAW_ACTIONS])
+    lines = collector_lines(*(event_line(f"e{n}") for n in range(20)), event_line("e0", completed=True))
+    rows = [action(ENTRY, n, user_id=f"u{n % 20}", session_id=f"s{n % 20}") | line for n, line in enumerate(lines)]
+    deliver(job, *[rows[:20]] * len(schemas), schemas=schemas, crash=False)
+    before = set(tmp_path.rglob("*.parquet"))
+    deliver(job, *[rows[20:]] * len(schemas), schemas=schemas, crash=False)
+    after = set(tmp_path.rglob("*.parquet"))
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) <= 6
+
+
+def test_a_change_log_keeps_every_key_through_merges_and_repeats(spark, tmp_path):
+    def update(number: int):
+        return spark.range(2).selectExpr(f"id * {number} AS key", f"{number} AS version")
+
+    log = ChangeLog(Folder(spark, str(tmp_path)), update(0).schema, latest_by("version", "key"), folders_per_level=2)
+    for number in (0, 1, 1, 2, 3, 3, 4):
+        log.put(update(number), number)
+    assert dict(log.read().collect()) == {0: 4, 1: 1, 2: 2, 3: 3, 4: 4}
