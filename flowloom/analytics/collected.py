@@ -65,16 +65,24 @@ def target_duration_buckets(events: DataFrame, edges: Sequence[float] = BUCKET_E
     )
 
 
+def event_steps(events: DataFrame, *kept: str) -> DataFrame:
+    """One row per ``step`` of each event, with its ``step_place`` and the event's ``kept`` columns."""
+    return events.select(*kept, F.posexplode("event.steps").alias("step_place", "step"))
+
+
 def page_timings(events: DataFrame) -> DataFrame:
     """Per event and page, the time budget summed from its nested actions. Needs ``steps``.
 
     This also serves version 4 events, which have no target objects.
     """
-    steps = events.select("event_id", "version", F.posexplode("event.steps").alias("step_place", "step"))
-    actions = steps.select(
-        "event_id", "version", "step_place", "step.pagina", F.posexplode("step.actions").alias("place", "action")
-    ).where(F.isnotnull("pagina") & F.isnotnull("action.sessionId") & F.isnotnull("action.startTime"))
-    page = ("event_id", "pagina", "version")
+    steps = event_steps(events, "event_id", "version").withColumn("pagina", F.col("step.pagina"))
+    return time_budgets(steps.where(F.isnotnull("pagina")), "event_id", "pagina", "version")
+
+
+def time_budgets(steps: DataFrame, *page: str) -> DataFrame:
+    """Per group of ``event_steps``, its milliseconds over the first mention of each session and start time."""
+    actions = steps.select(*page, "step_place", F.posexplode("step.actions").alias("place", "action"))
+    actions = actions.where(F.isnotnull("action.sessionId") & F.isnotnull("action.startTime"))
     occurrences = actions.groupBy(*page, "action.sessionId", "action.startTime").agg(
         F.min_by("action", F.struct("step_place", "place")).alias("action")
     )

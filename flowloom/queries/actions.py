@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from flowloom.analytics import navigation, timings
+from flowloom.analytics import navigation, sharing, timings
 from flowloom.operators import actions
 from flowloom.plans.intake import check_actions
 from flowloom.queries.dataset import Dataset
 from flowloom.schemas import TIMING_COLUMNS
 
-log = logging.getLogger(__name__)
-
 
 def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean row per action of an identified user, with its action key and local day."""
+    """One clean row per action of an identified user. The observed metric ``dropped`` counts the other actions."""
     raw = Dataset(spark, data_dir).raw
-    log.info("dropped %d untagged actions", actions.count_untagged(raw))
     names = ("session_id", "user_id", "action_name", "action_key", "action_type", "target_url")
     times = ("start_time", "end_time", "local_day", "started_at", "ended_at", "duration_s")
-    return actions.normalize_actions(raw).select(*names, *times, *TIMING_COLUMNS)
+    return actions.normalize_actions(raw, report="dropped").select(*names, *times, *TIMING_COLUMNS)
 
 
 def action_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +40,12 @@ def link_user_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.link_user_tags(Dataset(spark, data_dir).raw)
 
 
+def find_shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user tag, how often it is active in several sessions at once, and how many of its flows mix those."""
+    data = Dataset(spark, data_dir)
+    return sharing.shared_accounts(data.raw, data.assignments)
+
+
 def completion_chance_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a session is to get from each action key to saving, judged by observed navigation."""
     data = Dataset(spark, data_dir)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.analytics import collected, continuity
+from flowloom.analytics import cohorts, collected, continuity
 from flowloom.functions.columns import named
 from flowloom.functions.identifiers import flow_id_day
 from flowloom.functions.times import local_day
 from flowloom.operators.batching import pack_batches
+from flowloom.plans import history
 from flowloom.plans.intake import store_collector_lines
 from flowloom.queries.dataset import Dataset
+from flowloom.schemas import TIMING_COLUMNS
 from flowloom.sources.collector_lines import collected_events, latest_copies, valid_lines
 
 
@@ -36,7 +38,7 @@ def parse_collector_events(spark: SparkSession, data_dir: str) -> DataFrame:
             completed=F.col("event.completed"),
             duration_seconds=F.col("event.durationSeconds"),
             salva_elapsed=F.col("event.salva.elapsedSeconds"),
-            n_steps=F.array_size("event.steps.stepIndex"),
+            n_steps=F.col("n_steps"),
             id_day=flow_id_day("event.flussoId"),
         ),
     )
@@ -94,3 +96,26 @@ def target_duration_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def collector_page_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page timings summed from the events' nested actions, also for versions that lack target objects."""
     return collected.page_timings(collected_events(_lines(spark, data_dir), "steps"))
+
+
+def restore_flow_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the flow tables from shipped events; returns them joined, with a row per action or empty step or flow."""
+    data = Dataset(spark, data_dir)
+    tables = history.restore_flow_tables(data.table("collector_lines"), data.workspace.path("tables"))
+    flow = ("flusso_id", "user_id", "local_day", "categorie_beni", "max_step", "completed", "total_errors", "n_actions")
+    step = ("step_index", "step_label", "pagina", "matched_actions")
+    action = ("seq", "session_id", "action_key", "action_type", "start_time", "end_time", "duration", *TIMING_COLUMNS)
+    place = ["event_id", "step_place", "action_place"]
+    return (
+        tables.flows.select("event_id", *flow)
+        .join(tables.step_breakdown.select(*place[:2], *step), "event_id", "left")
+        .join(tables.matched_actions.select(*place, *action), place[:2], "left")
+        .select(*place, *flow, *step, *action)
+    )
+
+
+def weekly_user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the week of their first attempt, shipped or current: how many return, and how many have completed."""
+    data = Dataset(spark, data_dir)
+    events = collected_events(data.table("collector_lines"), "userId", "maxStep")
+    return cohorts.weekly_cohorts(cohorts.all_attempts(data.assignments, events, data.funnel))

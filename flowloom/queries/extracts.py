@@ -6,23 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.functions.columns import named
+from flowloom.functions.times import local_day
 from flowloom.operators import actions, fetch_windows, manifests
 from flowloom.operators.actions import action_totals, dated, distinct_actions
-from flowloom.plans import intake, maintenance
+from flowloom.operators.sessions import lookup_sessions
+from flowloom.plans import erasure, intake, maintenance
 from flowloom.plans.build import extract_and_build
 from flowloom.plans.extract import extract_days
-from flowloom.queries.dataset import DISCOVERY_PREFIXES, FIRST_DAY, LAST_DAY, NOW, Dataset
+from flowloom.queries.dataset import DISCOVERY_PREFIXES, EXTRA_SESSION_IDS, FIRST_DAY, LAST_DAY, LOOKUP_RANGE, NOW, Dataset
 from flowloom.schemas import DATE, LONG, TEXT, record
 from flowloom.sources.api_pages import COMPLETE, judge_pages
 from flowloom.sources.day_store import DayStore, count_by_day
-from flowloom.sources.tables import small_frame
+from flowloom.sources.files import Folder
+from flowloom.sources.id_lists import parse_id_list
+from flowloom.sources.tables import Table, small_frame
 
 
 def extract_daily_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the funnel sessions of all days into a day store; returns what it holds per day and session."""
     data = Dataset(spark, data_dir)
     store = DayStore(spark, data.workspace.path("store"))
-    extract_days(data.raw, store, data.whole_range, DISCOVERY_PREFIXES)
+    extract_days(data.raw, store, data.all_days, DISCOVERY_PREFIXES)
     totals = action_totals(store.actions.read(), "local_day", "session_id")
     return totals.select("local_day", "session_id", "action_rows", "first_start", "last_start", "duration_ms")
 
@@ -31,7 +35,7 @@ def extract_and_build_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run from the source to the flow tables in one go; returns each day's totals."""
     data = Dataset(spark, data_dir)
     store, tables_dir = DayStore(spark, data.workspace.path("store")), data.workspace.path("tables")
-    built = extract_and_build(data.raw, store, data.whole_range, DISCOVERY_PREFIXES, tables_dir, data.funnel_with_goods)
+    built = extract_and_build(data.raw, store, data.all_days, DISCOVERY_PREFIXES, tables_dir, data.funnel_with_goods)
     return built.day_totals()
 
 
@@ -40,7 +44,7 @@ def resume_interrupted_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = DayStore(spark, data.workspace.path("store"))
     store.adopt(data.extracts)
-    days = extract_days(data.raw, store, data.whole_range, DISCOVERY_PREFIXES, staged=data.table("staged_actions"))
+    days = extract_days(data.raw, store, data.all_days, DISCOVERY_PREFIXES, staged=data.table("staged_actions"))
     session = ["local_day", "session_id"]
     totals = action_totals(store.actions.read_days(days), *session).join(store.discovery.read_days(days), session)
     return totals.select(*session, "origin", "action_rows", "duration_ms")
@@ -139,3 +143,17 @@ def prune_expired_days(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [(day, decision, before[day], after.get(day, 0), size) for day, decision, size, _ in decisions]
     schema = record(local_day=DATE, decision=TEXT, rows_before=LONG, rows_after=LONG, bytes_freed=LONG)
     return small_frame(spark, rows, schema)
+
+
+def erase_user_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store four tables by day and erase the users of the listed sessions; returns what each day of each lost."""
+    data = Dataset(spark, data_dir)
+    clocks = dict.fromkeys(["raw_actions", "staged_actions", "user_sessions"], F.col("start_time"))
+    stores = {}
+    for name, clock in (clocks | {"collector_lines": F.unix_millis("received_at")}).items():
+        rows = data.table(name).withColumn("local_day", local_day(clock))
+        stores[name] = Table(Folder(spark, data.workspace.path(name)), rows.schema, ("local_day",))
+        stores[name].append(rows)
+    listed = parse_id_list(data.table("session_id_lines"), EXTRA_SESSION_IDS)
+    users = lookup_sessions(listed, data.table("user_sessions"), LOOKUP_RANGE)
+    return erasure.erase_users(users, stores, data.workspace.path("erasure"))

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Callable
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.days import days_between
+from flowloom.days import days_between, latest_settled_day, pending_days
 from flowloom.functions.columns import named
 from flowloom.functions.times import among_days
+from flowloom.operators.actions import of_days
+from flowloom.operators.events import flow_events
+from flowloom.operators.manifests import ACTIONS, INCOMPLETE
 from flowloom.operators.quality import is_late
-from flowloom.plans import shipping
+from flowloom.operators.timed import TimedMatcher
+from flowloom.plans import history, shipping
 from flowloom.plans.daily import DailyJob
+from flowloom.plans.export import write_hourly_events
 from flowloom.plans.maintenance import PRUNED
 from flowloom.plans.shipping import DayResult, ShippingStopped
-from flowloom.queries.dataset import DISCOVERY_PREFIXES, FIRST_DAY, LAST_DAY, NOW, Dataset
-from flowloom.schemas import DATE, EVENT_VERSION, FLAG, INT, LONG, TEXT, record
+from flowloom.queries.dataset import DISCOVERY_PREFIXES, FIRST_DAY, IDLE_RULE, LAST_DAY, NOW, Dataset
+from flowloom.schemas import DATE, EVENT_VERSION, FLAG, INT, LONG, PAGE_BUDGET, TEXT, record
 from flowloom.sources.collector import FolderCollector, Shipper
 from flowloom.sources.collector_lines import valid_lines
 from flowloom.sources.day_store import DayStore
@@ -29,11 +37,15 @@ log = logging.getLogger(__name__)
 
 _DAY_RESULT = record(local_day=DATE, status=TEXT, action_rows=LONG, n_flussi=LONG)
 
+# The matcher's own page names, and the day from which the rehearsed outage lasts.
+_OWN_PAGES = {5: "Checkout", 6: "Checkout"}
+_OUTAGE_FROM = date(2026, 10, 20)
 
-def _rehearsal_shipper(spark: SparkSession, data: Dataset) -> Shipper:
-    inbox = Folder(spark, data.workspace.path("collector"))
+
+def _rehearsal_shipper(spark: SparkSession, data: Dataset, run: int = 1, refuse_day: date | None = None) -> Shipper:
+    inbox = Folder(spark, data.workspace.path(f"collector-{run}"))
     inbox.create()
-    return Shipper(FolderCollector(inbox.uri(), refuse_one_in=3), pause_s=0)
+    return Shipper(FolderCollector(inbox.uri(), refuse_one_in=3, refuse_day=refuse_day), pause_s=0)
 
 
 def _copied_state(spark: SparkSession, data: Dataset, with_watermark: bool = True) -> ShipState:
@@ -124,5 +136,56 @@ def reship_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     funnel = data.funnel_with_goods
     state, shipper = ShipState(spark, data.workspace.path("state")), _rehearsal_shipper(spark, data)
     installation = (data.workspace.path("flows"), state, funnel, shipper)
-    shipping.reship_days(data.raw.where(~is_late()), data.whole_range.days(), *installation)
+    shipping.reship_days(data.raw.where(~is_late()), data.all_days, *installation)
     return shipping.reship_days(data.raw, shipping.late_days(data.raw, funnel.zone), *installation)
+
+
+def publish_matcher_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export and ship an own matcher's events through a collector outage; returns each with the runs that sent it."""
+    data = Dataset(spark, data_dir)
+    funnel, state = data.funnel_with_goods, _copied_state(spark, data)
+    matcher = TimedMatcher(funnel, IDLE_RULE, _OWN_PAGES)
+    status = data.extracts.status(pending_days(latest_settled_day(NOW), state.watermark()))
+    ready = list(itertools.takewhile(lambda day: status[day] != INCOMPLETE, status))
+    events = flow_events(of_days(data.raw, [day for day in ready if status[day] == ACTIONS]), funnel, matcher=matcher)
+    exported = write_hourly_events(events, data.workspace.path("export"), funnel.zone, ready)["days"]
+
+    outage = next((day for day in ready if day >= _OUTAGE_FROM and exported[str(day)]["hourly_total"]), None)
+    received = []
+    for run, refuse_day in enumerate([outage, None, None], 1):
+        shipper = _rehearsal_shipper(spark, data, run, refuse_day)
+        installation = (data.extracts, state, funnel, shipper)
+        _up_to_a_stop(partial(shipping.ingest_settled_days, *installation, now=NOW, matcher=matcher))
+        received.append(shipper.connection.received(spark).withColumn("run", F.lit(run)))
+    outline = named(
+        block_start_time=F.col("event.blockStartTime"),
+        max_step=F.col("event.maxStep"),
+        n_occurrences=F.col("event.nOccurrences"),
+        pages=F.col("event.steps.pagina"),
+        salva_elapsed=F.col("event.salva.elapsedSeconds"),
+        salva_actions=F.col("event.salva.actionCount"),
+    )
+    lines = valid_lines(reduce(DataFrame.unionByName, received))
+    return lines.groupBy("event_id", "local_day", *outline).agg(F.sort_array(F.collect_set("run")).alias("runs"))
+
+
+def upgrade_shipped_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resend the version 4 events as version 5; returns each one's targets as the collector received them."""
+    data = Dataset(spark, data_dir)
+    shipper = _rehearsal_shipper(spark, data)
+    log.info("upgraded events: %s", history.upgrade_events(data.table("collector_lines"), data.funnel, shipper))
+    actions = F.array_size(F.flatten(F.array_compact("event.steps.actions")))
+    targets = [
+        F.struct(*named(target=F.lit(name), budget=F.col(f"event.{name}").cast(PAGE_BUDGET)))
+        for name in data.funnel.targets
+    ]
+    outline = named(
+        field_names=F.sort_array(F.json_object_keys(F.get_json_object("line_text", "$.event"))),
+        n_step_actions=F.coalesce(actions, F.lit(0)).cast("long"),
+    )
+    return (
+        valid_lines(shipper.connection.received(spark))
+        .select("event_id", "local_day", "version", *outline, F.inline(F.array(*targets)))
+        .select("event_id", "target", "local_day", "version", "field_names", "n_step_actions", "budget.*")
+        .distinct()
+    )
