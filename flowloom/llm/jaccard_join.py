@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.columns import named
@@ -22,79 +22,84 @@ from flowloom.llm.arrays import in_chunks
 from flowloom.llm.corpus import keyed_texts, lookup_table
 from flowloom.llm.prefixes import adaptive_prefixes, shingle_sets, summarize_sets
 from flowloom.operators.components import connected_components
-from flowloom.scratch import Workspace
+from flowloom.scratch import Workspace, checkpointed
 
 # The candidates of one token are verified in tiles of about so many documents a side.
 _TILE_SIDE = 256
 
-_POSTING = ("doc_id", "size", "matches", "rest")
+_PREFIX = ("doc_id", "size", "matches", "rest", "tokens")
 
 
 def _as_other(*columns: str) -> list[Column]:
     return [F.col(name).alias(f"other_{name}") for name in columns]
 
 
-def _demanded() -> Column:
-    return F.least("matches", "other_matches")
+def _least_overlap(threshold: Fraction, other_size: str = "other_size") -> Column:
+    """How many shingles two sets of these sizes must share."""
+    whole = threshold.numerator + threshold.denominator
+    return F.call_function("div", (F.col("size") + F.col(other_size)) * threshold.numerator + whole - 1, F.lit(whole))
 
 
-def _in_both_prefixes(matches: Column, threshold: Fraction) -> Column:
-    """Whether a token comes early enough in both sets to be one of the first ``matches`` of a sufficient overlap."""
-    overlap = F.least("rest", "other_rest") + matches - 1
-    sizes = F.col("size") + F.col("other_size")
-    return overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+def _can_open_overlap(threshold: Fraction) -> Column:
+    """Whether enough shingles are left in both sets for a token to be the first of a sufficient overlap."""
+    return F.least("rest", "other_rest") >= _least_overlap(threshold)
 
 
-def _candidates(met: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that share as many prefix tokens as they demand, each with the tile of its rarest one."""
-    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
-    tiles = F.ceil(F.col("frequency") / _TILE_SIDE)
-    tile = F.xxhash64("token", F.pmod(F.xxhash64("node"), tiles), F.pmod(F.xxhash64("parent"), tiles))
-    return (
-        met.where(smaller * threshold.denominator >= larger * threshold.numerator)
-        .where(_in_both_prefixes(_demanded(), threshold))
-        .groupBy(*named(node=F.greatest("doc_id", "other_doc_id"), parent=F.least("doc_id", "other_doc_id")))
-        .agg(
-            (F.count("*") >= F.min(_demanded())).alias("enough"),
-            F.max_by("token", F.col("rest") + F.col("other_rest")).alias("token"),
-            F.min("frequency").alias("frequency"),
-        )
-        .where("enough")
-        .select(tile.alias("tile"), "node", "parent")
-    )
+def _postings(prefixes: DataFrame) -> DataFrame:
+    """One row per token of a plain prefix, where the first match of any pair lies, with the ``rest`` from there on."""
+    plain_length = (F.array_size("tokens") - F.col("matches") + 1).cast("int")
+    plain = F.slice(F.arrays_zip("tokens", "frequencies"), 1, plain_length)
+    entries = prefixes.select("*", F.posexplode(plain).alias("at", "entry"))
+    posting = named(token=F.col("entry.tokens"), frequency=F.col("entry.frequencies"), rest=F.col("rest") - F.col("at"))
+    return entries.select(*prefixes.drop("matches", "rest", "tokens", "frequencies").columns, *posting)
 
 
 def _as_smaller_side(postings: DataFrame, threshold: Fraction) -> DataFrame:
     """The shorter prefixes that suffice against partners of at least a document's own size."""
-    overlap = F.col("rest") + F.col("matches") - 1
-    whole = threshold.numerator + threshold.denominator
-    return postings.where(overlap * whole >= 2 * F.col("size") * threshold.numerator)
+    return postings.where(F.col("rest") >= _least_overlap(threshold, "size"))
 
 
 def _meet_leaders(postings: DataFrame, threshold: Fraction, scratch: Workspace) -> DataFrame:
     """A token's leader is the holder with the fewest rarer shingles: the one most like a group's original."""
-    typical = F.struct((F.col("rest") / F.col("size")).alias("share"), *_as_other(*_POSTING))
+    typical = F.struct((F.col("rest") / F.col("size")).alias("share"), *_as_other("doc_id", "size", "rest"))
     leaders = _as_smaller_side(postings, threshold).groupBy("token").agg(F.max(typical).alias("leader"))
     met = postings.join(scratch.keep(leaders.select("token", "leader.*").drop("share"), "leaders"), "token")
-    return met.where(F.col("doc_id") != F.col("other_doc_id"))
+    return met.where((F.col("doc_id") != F.col("other_doc_id")) & _can_open_overlap(threshold))
 
 
 def _meet_other_groups(postings: DataFrame, threshold: Fraction, scratch: Workspace) -> DataFrame:
-    """Postings first meet one summary per token and group, and then only the members of groups within reach."""
-    members = _as_smaller_side(postings, threshold).select("token", *_as_other("group", *_POSTING))
-    bounds = named(other_size=F.min("other_size"), other_matches=F.max("other_matches"), other_rest=F.max("other_rest"))
-    summaries = scratch.keep(members.groupBy("token", "other_group").agg(*bounds), "group-bounds")
-    opens_overlap = F.max(_in_both_prefixes(F.lit(1), threshold)).over(Window.partitionBy("doc_id", "other_group"))
+    """Postings first meet one bound per token, group and size, and then only the members that are within reach."""
+    members = _as_smaller_side(postings, threshold).select("token", *_as_other("group", "size", "doc_id", "rest"))
+    party = ["token", "other_group", "other_size"]
+    bounds = scratch.keep(members.groupBy(party).agg(F.max("other_rest").alias("other_rest")), "bounds")
     reaching = (
-        postings.join(summaries, "token")
+        postings.join(bounds, "token")
         .where((F.col("group") != F.col("other_group")) & (F.col("other_size") <= F.col("size")))
-        .where(_in_both_prefixes(_demanded(), threshold))
-        .withColumn("within_reach", opens_overlap)
-        .where("within_reach")
-        .select("token", "frequency", "other_group", *_POSTING)
+        .where(_can_open_overlap(threshold))
+        .drop("group", "other_rest")
     )
     is_smaller = F.array("other_size", "other_doc_id") < F.array("size", "doc_id")
-    return members.join(lookup_table(reaching, scratch), ["token", "other_group"]).where(is_smaller)
+    return members.join(lookup_table(reaching, scratch), party).where(is_smaller & _can_open_overlap(threshold))
+
+
+def _candidates(met: DataFrame, prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that met and whose lengthened prefixes have the demanded matches, with the tile of their first."""
+    demanded = F.least("matches", "other_matches")
+
+    def prefix(side: str) -> Column:
+        return F.slice(f"{side}tokens", 1, (F.col(f"{side}rest") - _least_overlap(threshold) + demanded).cast("int"))
+
+    tiles = F.ceil(F.col("frequency") / _TILE_SIDE)
+    tile = F.xxhash64("token", F.pmod(F.xxhash64("doc_id"), tiles), F.pmod(F.xxhash64("other_doc_id"), tiles))
+    pair = named(doc_id=F.greatest("doc_id", "other_doc_id"), other_doc_id=F.least("doc_id", "other_doc_id"))
+    return (
+        met.groupBy(*pair)
+        .agg(*named(token=F.max_by("token", F.col("rest") + F.col("other_rest")), frequency=F.min("frequency")))
+        .join(prefixes.select(*_as_other(*_PREFIX)), "other_doc_id")
+        .join(prefixes.select(*_PREFIX), "doc_id")
+        .where(F.array_size(prefix("")) - F.array_size(F.array_except(prefix(""), prefix("other_"))) >= demanded)
+        .select(*named(tile=tile, node=F.col("doc_id"), parent=F.col("other_doc_id")))
+    )
 
 
 def _verify_tiles(batches: Iterable[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
@@ -134,13 +139,14 @@ def _with_group(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:
 
 
 def _components(
-    postings: DataFrame, texts: DataFrame, width: int, threshold: Fraction, scratch: Workspace
+    prefixes: DataFrame, texts: DataFrame, width: int, threshold: Fraction, scratch: Workspace
 ) -> DataFrame:
     def links(met: DataFrame) -> DataFrame:
-        return _verified(_candidates(met, threshold), texts, width, threshold, scratch)
+        return _verified(_candidates(met, prefixes, threshold), texts, width, threshold, scratch)
 
-    stars = lookup_table(connected_components(links(_meet_leaders(postings, threshold, scratch))), scratch)
-    grouped = _with_group(postings, "doc_id", stars)
+    to_leaders = links(_meet_leaders(_postings(prefixes), threshold, scratch))
+    stars = lookup_table(connected_components(to_leaders), scratch)
+    grouped = _postings(_with_group(prefixes, "doc_id", stars))
     bridges = scratch.keep(links(_meet_other_groups(grouped, threshold, scratch)), "bridges")
     return stars if bridges.isEmpty() else lookup_table(connected_components(bridges.unionByName(stars)), scratch)
 
@@ -166,12 +172,12 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, shingle_word
         classes = lookup_table(classes, scratch)
 
         indexed = classes.withColumnRenamed("copy_of", "doc_id")
-        postings = scratch.keep(adaptive_prefixes(texts, summaries, indexed, shingle_words, exact), "postings")
-        components = _components(postings, texts, shingle_words, exact, scratch)
+        prefixes = scratch.keep(adaptive_prefixes(texts, summaries, indexed, shingle_words, exact), "prefixes")
+        components = _components(prefixes, texts, shingle_words, exact, scratch)
 
         members = filled.join(classes, ["fingerprint", "size"]).select("doc_id", "size", "copy_of")
         members = members.unionByName(blank.select("doc_id", "size", F.col("doc_id").alias("copy_of")))
         groups = _with_group(members, "copy_of", components).select(
             "doc_id", *named(n_shingles=F.col("size"), component_id=F.col("group")), "copy_of"
         )
-        return Workspace(docs.sparkSession, "near-duplicates").keep(groups, "groups")
+        return checkpointed(groups)

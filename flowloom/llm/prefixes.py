@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.llm.arrays import Texts, changes, in_chunks, offsets_of, ragged, scramble, window_hashes
+from flowloom.llm.arrays import Texts, as_lists, in_chunks, offsets_of, ragged, scramble, window_hashes
 from flowloom.llm.bundles import BUNDLES, bucket_of, bundle, unbundle
 from flowloom.operators.skew import heavy_rows
 
@@ -67,7 +67,7 @@ def _summarize(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 
 
 def summarize_sets(texts: DataFrame, width: int) -> DataFrame:
-    """The ``size`` and ``fingerprint`` of every set. A chunk's first row also counts the chunk's ``frequent`` shingles."""
+    """The ``size`` and ``fingerprint`` of every set. A chunk's first row also counts its ``frequent`` shingles."""
     layout = "doc_id long, size long, fingerprint binary, frequent array<struct<shingle long, holders long>>"
     return texts.mapInArrow(partial(_summarize, width=width), layout)
 
@@ -146,10 +146,13 @@ class _Indexer:
 
         basic = shared - needed + 1
         matches = choose_matches(others, offsets_of(shared)[:-1], basic, needed)
-        doc, place = ragged(basic + matches - 1)
-        at = offsets_of(shared)[doc] + place
-        about_doc = {"doc_id": doc_ids[doc], "size": size[doc], "matches": matches[doc]}
-        return pa.table({"token": token[at], "frequency": frequency[at], **about_doc, "rest": shared[doc] - place})
+        lengths = basic + matches - 1
+        doc, place = ragged(lengths)
+        tokens, frequencies = (
+            as_lists(values[offsets_of(shared)[doc] + place], offsets_of(lengths)) for values in (token, frequency)
+        )
+        numbers = {"doc_id": doc_ids, "size": size, "matches": matches, "rest": shared}
+        return pa.table({**numbers, "tokens": tokens, "frequencies": frequencies})
 
 
 def _indexer(summaries: DataFrame, width: int, threshold: Fraction) -> _Indexer:
@@ -172,10 +175,10 @@ def _indexer(summaries: DataFrame, width: int, threshold: Fraction) -> _Indexer:
 def adaptive_prefixes(
     texts: DataFrame, summaries: DataFrame, indexed: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
-    """One posting per prefix token of each ``indexed`` document (``doc_id``, ``size``, ``copies``).
+    """The prefix of each ``indexed`` document (``doc_id``, ``size``, ``copies``) that could have a partner.
 
-    A posting has the ``token`` and its ``frequency``, the document's ``doc_id``, ``size`` and demanded ``matches``,
-    and as ``rest`` the number of its shingles from this one on. Tokens without another holder are left out.
+    A row has the ``doc_id``, ``size`` and demanded ``matches``, and the prefix's ``tokens`` with their ``frequencies``.
+    Tokens without another holder come first and are left out; ``rest`` is the number of shingles after those.
     """
     indexer = _indexer(summaries, width, threshold)
 
@@ -187,5 +190,5 @@ def adaptive_prefixes(
 
     shared = texts.mapInArrow(indexer.scatter, BUNDLES).groupBy("bucket").applyInArrow(count, BUNDLES)
     owners = indexed.select("doc_id", "size", "copies").mapInArrow(indexer.address, BUNDLES)
-    layout = "token long, frequency long, doc_id long, size long, matches long, rest long"
+    layout = "doc_id long, size long, matches long, rest long, tokens array<long>, frequencies array<long>"
     return shared.groupBy("bucket").cogroup(owners.groupBy("bucket")).applyInArrow(cut, layout)
