@@ -153,12 +153,12 @@ def _repeated_spans(texts: DataFrame, width: int, shard_words: int) -> DataFrame
     with Workspace(texts.sparkSession, "substring-dedup") as scratch:
         layout = "doc_id long, start long, windows int, edge long, before long"
         walks = scratch.keep(texts.mapInArrow(partial(_walks, width=width), layout), "walks")
-        paths = compact_paths(walks, lookup_table(_repeated_edges(walks), scratch))
+        paths = compact_paths(walks, scratch.keep(_repeated_edges(walks), "edges"))
 
         # An edge stands for a quarter of a window's length on average. The estimate is the same for all occurrences.
         words = F.col("uses") * width * (1 + F.col("edges") / 4)
         place = F.struct("start", "windows", *shard_columns("path", F.ceil(words / shard_words)))
-        wanted = lookup_table(paths.groupBy("doc_id").agg(F.collect_list(place).alias("wanted")), scratch)
+        wanted = paths.groupBy("doc_id").agg(F.collect_list(place).alias("wanted"))
         passages = texts.join(wanted, "doc_id").mapInArrow(
             partial(_fetch, width=width), "doc_id long, start long, shard long, split boolean, passage binary"
         )
