@@ -96,9 +96,9 @@ def _hashed_lines(text: Column) -> Column:
     return F.transform(lines, lambda line: F.struct(*named(hash=F.xxhash64(line), chars=F.length(line))))
 
 
-def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
+def _boilerplate(measured: DataFrame, rules: QualityRules, scratch: Workspace) -> DataFrame:
     """The (host, hash) of the lines over the limits. Both counts combine before they shuffle, so no host is hot."""
-    per_host = measured.groupBy("host").agg(F.count("*").alias("host_documents"))
+    per_host = lookup_table(measured.groupBy("host").agg(F.count("*").alias("host_documents")), scratch)
     return (
         measured.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
         .groupBy("host", "hash")
@@ -115,7 +115,7 @@ def _verdicts(measured: DataFrame, rules: QualityRules, scratch: Workspace) -> D
         measured.select("doc_id", "host", F.posexplode("lines").alias("number", "line"))
         .select("doc_id", "host", "number", "line.*")
         .where(F.col("chars") > 0)
-        .join(lookup_table(_boilerplate(measured, rules), scratch), ["host", "hash"], "left_semi")
+        .join(lookup_table(_boilerplate(measured, rules, scratch), scratch), ["host", "hash"], "left_semi")
         .groupBy("doc_id")
         .agg(*named(removed_chars=F.sum("chars"), removed_lines=F.sort_array(F.collect_list("number"))))
     )
