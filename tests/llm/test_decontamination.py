@@ -56,7 +56,8 @@ def test_copies_edits_and_excerpts_are_found_and_clean_texts_are_not(any_scale):
 
 def test_an_item_that_is_most_of_the_corpus_still_seeds(spark):
     item = "to be or not to be that is it"
-    assert find_leaks(documents(spark, dict.fromkeys(range(20_000), item)), benchmark(spark, {1: item})).count() == 20_000
+    copies = documents(spark, dict.fromkeys(range(20_000), item))
+    assert find_leaks(copies, benchmark(spark, {1: item})).count() == 20_000
 
 
 def test_empty_tables(spark):

@@ -74,7 +74,8 @@ def test_main_text_of_written_pages_and_odd_rows(spark, model):
 
 def test_unseen_layouts(spark, model):
     unseen = labelled_layouts(spark, 300, seed=1).withColumn("truth", F.col("text"))
-    lines = [(set(row.text.split("\n")), set(row.truth.split("\n"))) for row in extract_main_text(unseen, model).collect()]
+    found = extract_main_text(unseen, model).collect()
+    lines = [(set(row.text.split("\n")), set(row.truth.split("\n"))) for row in found]
     assert sum(len(found ^ truth) for found, truth in lines) < 0.04 * sum(len(truth) for _, truth in lines)
 
 

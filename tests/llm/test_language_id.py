@@ -45,7 +45,7 @@ def test_automaton_finds_the_longest_matches(reference, text):
 
 
 def test_predictions_and_odd_rows(spark, model):
-    known = [(1, spoken("aa", 20)), (1, spoken("aa", 20)), (2, spoken("bb", 20).upper()), (None, spoken("cc", 20) + "%")]
+    known = [(1, spoken("aa", 20))] * 2 + [(2, spoken("bb", 20).upper()), (None, spoken("cc", 20) + "%")]
     odd = [(4, None), (5, ""), (6, "12 + 3 … 🙂"), (7, "qzx wvj fyq xxpd")]
     docs = documents(spark, known + odd)
     found = with_language(docs, model)
@@ -77,4 +77,5 @@ def test_a_tie_goes_to_the_first_name(labelled):
 
 def test_empty_tables(spark, labelled, model):
     assert with_language(documents(spark, {}), model).collect() == []
-    assert with_language(documents(spark, {1: "ka"}), train_language_model(labelled.limit(0))).first()[-2:] == ("und", 0)
+    untrained = train_language_model(labelled.limit(0))
+    assert with_language(documents(spark, {1: "ka"}), untrained).first()[-2:] == ("und", 0)

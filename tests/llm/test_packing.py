@@ -85,7 +85,8 @@ def test_a_task_packs_alike_whatever_order_its_rows_come_in(spark):
 
 @pytest.mark.parametrize("text, padding", [("a b c", 0), ("a b c d", 3)])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, text, padding):
-    pieces = pack_documents(documents(spark, {1: text}), default_tokenizer_file(), PackingRules(capacity=8, last_class=2))
+    rules = PackingRules(capacity=8, last_class=2)
+    pieces = pack_documents(documents(spark, {1: text}), default_tokenizer_file(), rules)
     (sequence,) = assemble_sequences(pieces, capacity=8, pad_id=7).collect()
     assert sorted(np.frombuffer(sequence.ids, "<u4")[: sequence.tokens]) == sorted(ids_of(text))
     assert np.frombuffer(sequence.ids, "<u4")[sequence.tokens :].tolist() == [7] * padding

@@ -15,7 +15,8 @@ RULES = QualityRules(min_words=3, line_documents=3, line_share=0.2)
 
 def hosted(spark, rows):
     """Documents whose host is the hundreds of their id, and null from 900 on."""
-    return documents(spark, rows).withColumn("source", F.nullif(F.floor(F.col("doc_id") / 100), F.lit(9)).cast("string"))
+    host = F.nullif(F.floor(F.col("doc_id") / 100), F.lit(9))
+    return documents(spark, rows).withColumn("source", host.cast("string"))
 
 
 def own_line(doc_id: int) -> str:
@@ -43,10 +44,12 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(any_scale):
     at_the_limit = {doc_id: f"{footers[0]}\n{own_line(doc_id)}\n{footers[1]}" for doc_id in (100, 101, 102)}
     small_share = {doc_id: own_line(doc_id) + f"\n{footers[0]}" * (doc_id < 204) for doc_id in range(200, 220)}
     no_host = {doc_id: f"{own_line(doc_id)}\n{footers[0]}" for doc_id in range(900, 904)}
-    rows = [*(texts | at_the_limit | small_share | no_host).items(), *at_the_limit.items(), (None, footers[0]), (5, None)]
+    rows = [*(texts | at_the_limit | small_share | no_host).items(), *at_the_limit.items()]
+    rows += [(None, footers[0]), (5, None)]
     docs = hosted(any_scale, rows)
     cleaned = clean_documents(docs, rules=RULES)
-    expected = {doc_id: f"{own_line(doc_id)}\n" for doc_id in range(4)} | {doc_id: own_line(doc_id) for doc_id in no_host}
+    expected = {doc_id: f"{own_line(doc_id)}\n" for doc_id in range(4)}
+    expected |= {doc_id: own_line(doc_id) for doc_id in no_host}
     assert cleaned.columns == docs.columns
     assert sorted(row[:2] for row in cleaned.collect()) == sorted((expected | at_the_limit | small_share).items())
 

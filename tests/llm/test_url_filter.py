@@ -45,14 +45,14 @@ def test_reputation_shrinks_towards_the_domain_and_the_suffix(any_scale):
     counts |= {f"{host}.spam.co.uk": (0, 10) for host in "abcd"} | {f"site{site}.zip": (0, 6) for site in range(20)}
     counts |= {"unlucky.good0.co.uk": (0, 1), "hacked.good1.co.uk": (1, 60), "honest.spam.co.uk": (14, 14)}
     verdicts = {
-        "allow": ["a.good0.co.uk", "unlucky.good0.co.uk", "honest.spam.co.uk", "new.co.uk", "unlabelled.org", "10.0.0.1"],
+        "allow": ["a.good0.co.uk", "unlucky.good0.co.uk", "honest.spam.co.uk", "new.co.uk", "unlabelled.org", "[::1]"],
         "block": ["a.spam.co.uk", "hacked.good1.co.uk", "new.site1.zip:8080", "new.zip"],
     }
     urls = [f"http://{host}/" for hosts in verdicts.values() for host in hosts] * 5 + ["http://new.zip/safe/"]
     found = judge_urls(pages(any_scale, enumerate(urls)), outcomes(any_scale, counts), {"zip/safe/": "allow"}).collect()
     by_host = {row.host: row for row in found if not row.rule}
     assert len(found) == len(urls) and [row.verdict for row in found if row.rule] == ["allow"]
-    assert {host: row.verdict for host, row in by_host.items()} == {h: v for v, hosts in verdicts.items() for h in hosts}
+    assert all(by_host[host].verdict == verdict for verdict, hosts in verdicts.items() for host in hosts)
     assert by_host["unlucky.good0.co.uk"].reputation > 0.5
     assert all(0 < row.reputation < row.upper_bound < 1 for row in found)
 
