@@ -47,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and count ``n_chars`` anew. Null texts stay; each id stays once, null ids go."""
+    """Replace personal data by its kind and recount ``n_chars``. Null texts stay; each id stays once, null ids go."""
     redacted = redact_pii(docs.select(DOCUMENT_COLUMNS), train_pii_model(labelled_sentences(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
