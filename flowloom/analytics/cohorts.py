@@ -32,12 +32,13 @@ def weekly_cohorts(attempts: DataFrame) -> DataFrame:
     so_far = up_to_here(Window.partitionBy("cohort_week").orderBy("week"))
     cohort_users = F.first("active_users").over(so_far)
     firsts = {"cohort_week": F.min(week), "converted_in": F.min(F.when(F.col("completed"), week))}
+    converting = F.count_if(F.col("converted_in") == week)
     return (
         attempts.groupBy("user_id", F.date_sub("local_day", F.weekday("local_day")).alias("week"))
         .agg(*named(attempts=F.count("*"), completed=F.bool_or("completed")))
         .withColumns({name: first.over(user) for name, first in firsts.items()})
         .groupBy("cohort_week", "week")
-        .agg(*named(active_users=F.count("*"), n_flussi=F.sum("attempts"), won=F.count_if(F.col("converted_in") == week)))
+        .agg(*named(active_users=F.count("*"), n_flussi=F.sum("attempts"), won=converting))
         .select(
             "cohort_week",
             *named(week_no=(F.datediff(week, "cohort_week") / 7).cast("int"), cohort_users=cohort_users),

@@ -51,7 +51,7 @@ def _equations(moves: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataF
 
 
 def _shorten_runs(states: DataFrame, workspace: Workspace) -> DataFrame:
-    """Substitute along runs of states with one successor, doubling the stride, so that a run costs no pass per state."""
+    """Substitute along runs of states with one successor, doubling the stride, so a run costs no pass per state."""
     for stride in range(64):
         ahead = states.where(F.isnotnull("next_state") & (F.col("share") > 0))
         ahead = ahead.select(F.col("state").alias("next_state"), F.struct("*").alias("ahead"))

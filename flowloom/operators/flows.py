@@ -51,7 +51,8 @@ def own_columns(assignments: DataFrame) -> list[str]:
 
 def with_own_target_pages(assignments: DataFrame, funnel: Funnel) -> DataFrame:
     """Tell every assignment on which page its flow has each target's step, for matchers that name their own pages."""
-    pages = {_OWN_PAGE + name: F.when(F.col("step_index") == at, F.col("pagina")) for name, at in funnel.targets.items()}
+    step, page = F.col("step_index"), F.col("pagina")
+    pages = {_OWN_PAGE + name: F.when(step == target_step, page) for name, target_step in funnel.targets.items()}
     return with_least(assignments, FLOW_KEY, **pages) if pages else assignments
 
 

@@ -93,7 +93,7 @@ class HeavyKeys:
         return bool(self.find(rows.where(self.is_heavy()), self.column, time_slice("start_time")).values)
 
     def sliced_in_order(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Time slices or, if there is a burst, slices by size along ``order``, which must begin with the group's keys."""
+        """Time slices or, if there is a burst, slices by size along ``order``, which begins with the group's keys."""
         return sliced_by_size(rows, order) if self.has_burst(rows) else self.sliced(rows)
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

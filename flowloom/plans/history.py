@@ -100,7 +100,8 @@ def restore_flow_tables(lines: DataFrame, output_dir: str) -> FlowTables:
             .select("*", *_fields("action", *shipped))
             .withColumns({name: F.lit(None).cast(kind) for name, kind in _NOT_SHIPPED.items()})
             .withColumns({"action_no": F.col("seq"), "end_time": F.try_add("start_time", "duration")})
-            .select("event_id", "step_place", (F.col("action_place") + 1).alias("action_place"), "seq", *MATCHED_COLUMNS)
+            .withColumn("action_place", F.col("action_place") + 1)
+            .select("event_id", "step_place", "action_place", "seq", *MATCHED_COLUMNS)
         )
         per_step = named(session_id=F.get("step.actions.sessionId", 0), matched_actions=_count(F.col("step.actions")))
         breakdown = steps.select("*", *per_step).drop("step", *SESSION_ATTRIBUTES)
@@ -124,7 +125,8 @@ def _target_members(events: DataFrame, funnel: Funnel) -> DataFrame:
     steps = event_steps(events.select("*", F.inline(F.array(*reached))), "event_id", "target", "page")
     budgets = time_budgets(steps.where(F.col("page").isin(F.col("step.pagina"), in_catalogue)), "event_id", "target")
     budgets = budgets.withColumn("machine_ms", F.col("frontend_ms") + F.col("network_ms") + F.col("server_ms"))
-    seconds = [rounded_seconds(name.replace("seconds", "ms")).alias(camel_case(name)) for name in PAGE_BUDGET.names[:-1]]
+    measures = ("elapsed", "machine", "user", "frontend", "network", "server")
+    seconds = [rounded_seconds(f"{measure}_ms").alias(f"{measure}Seconds") for measure in measures]
     member = _members(F.create_map("target", F.struct(*seconds, F.col("action_count").alias("actionCount"))))
     return budgets.groupBy("event_id").agg(F.sort_array(F.collect_list(member)).alias("targets"))
 
@@ -149,7 +151,8 @@ def upgrade_events(lines: DataFrame, funnel: Funnel, shipper: Shipper, *, dry_ru
         events = workspace.keep(chosen.select("event_id", "local_day", "line_text", "event"), "events")
         envelope = _members(F.from_json("line_text", "map<string, variant>"), "event")
         event = _members(F.from_json("line_text", "event map<string, variant>")["event"], "version", *funnel.targets)
-        renewed = F.format_string('"event":{%s}', F.concat_ws(",", event, F.lit(f'"version":{EVENT_VERSION}'), "targets"))
+        version = F.lit(f'"version":{EVENT_VERSION}')
+        renewed = F.format_string('"event":{%s}', F.concat_ws(",", event, version, "targets"))
         line = F.format_string("{%s}", F.concat_ws(",", envelope, renewed)).alias("line")
         upgraded = events.join(_target_members(events, funnel), "event_id", "left").select("local_day", line)
         return accepted(shipper.send_lines(upgraded))

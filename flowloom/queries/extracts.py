@@ -13,7 +13,15 @@ from flowloom.operators.sessions import lookup_sessions
 from flowloom.plans import erasure, intake, maintenance
 from flowloom.plans.build import extract_and_build
 from flowloom.plans.extract import extract_days
-from flowloom.queries.dataset import DISCOVERY_PREFIXES, EXTRA_SESSION_IDS, FIRST_DAY, LAST_DAY, LOOKUP_RANGE, NOW, Dataset
+from flowloom.queries.dataset import (
+    DISCOVERY_PREFIXES,
+    EXTRA_SESSION_IDS,
+    FIRST_DAY,
+    LAST_DAY,
+    LOOKUP_RANGE,
+    NOW,
+    Dataset,
+)
 from flowloom.schemas import DATE, LONG, TEXT, record
 from flowloom.sources.api_pages import COMPLETE, judge_pages
 from flowloom.sources.day_store import DayStore, count_by_day

@@ -66,12 +66,13 @@ def test_a_day_of_year_zero_is_invalid_and_any_steps_count(spark, tmp_path):
 
 
 def test_erasure_follows_sessions_across_stores_and_survives_a_stop(spark, tmp_path):
-    theirs = [action(ENTRY, 0, user_id=" ann_b\t"), action(ENTRY, 0, user_id="Ann_b"), action(ENTRY, DAY_MS, user_id="bo")]
+    tagged = [action(ENTRY, 0, user_id=" ann_b\t"), action(ENTRY, 0, user_id="Ann_b")]
+    tagged += [action(ENTRY, DAY_MS, user_id="bo")]
     untagged = [action(ENTRY, 0, user_id=" ", start_time=None), action(ENTRY, 0, user_id=None, session_id=None)]
     # The second line is cut short on purpose.
     lines = lines_of(spark, event_line("a", userId="ann_b"), '{"event":{"userId":"ann_b","da', event_line("b"))
     dated = {
-        "actions": frame(spark, theirs).withColumn("local_day", local_day("start_time")),
+        "actions": frame(spark, tagged).withColumn("local_day", local_day("start_time")),
         "staged": frame(spark, untagged).withColumn("local_day", local_day("start_time")),
         "lines": lines.withColumn("local_day", F.lit(day(5))),
     }

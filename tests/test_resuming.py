@@ -54,7 +54,7 @@ def test_a_restart_asks_only_for_the_missing_chunks(spark):
 def test_sessions_are_investigated_through_the_api_alone(spark, tmp_path):
     sources = {"actions": source_of(ROWS), "sessions": source_of(ROWS[::2], flaky=True, table=SESSIONS_TABLE)}
     api = TableApi(lambda question: sources[question.table](question), first_wait_s=0.001, ids_per_request=2)
-    lines = frame(spark, [{"line_id": n, "line_text": text} for n, text in enumerate(["s0", "b", "z"])], SESSION_ID_LINES)
+    lines = frame(spark, [{"line_text": text} for text in ("s0", "b", "z")], SESSION_ID_LINES)
     for source in (api, replace(api, connection=lambda question: Reply(401))):
         found = investigate_sessions(lines, source, source, TimeRange(T0, T0 + 3 * DAY_MS), str(tmp_path), SHOP)
         assert list(found.summary.values())[:5] == [3, 2, 1, 4, 2]

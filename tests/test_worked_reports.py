@@ -13,7 +13,20 @@ from flowloom.days import DAY_MS, TimeRange
 from flowloom.operators.manifests import SOURCE_MARK
 from flowloom.plans.intake import check_actions
 from flowloom.schemas import FUNNEL_STEPS, TABLES
-from tests.builders import DETAILS, ENTRY, HELP, QUOTE, SAVE, SHOP, T0, action, collector_lines, day, event_line, instant
+from tests.builders import (
+    DETAILS,
+    ENTRY,
+    HELP,
+    QUOTE,
+    SAVE,
+    SHOP,
+    T0,
+    action,
+    collector_lines,
+    day,
+    event_line,
+    instant,
+)
 from tests.test_queries import QUERIES
 
 OTHER_SAVE = "/alt/save"
@@ -241,6 +254,7 @@ def test_unusable_actions_are_found_in_the_quarantine(spark, data_dir, tmp_path)
 
 def test_sessions_that_share_one_millisecond_overlap(either_spark, tmp_path):
     stays = {"a": (0, 10), "b": (10, 30_000), "c": (10, 10), "alone": (30_001, 30_002)}
-    rows = [action(ENTRY if at in (0, 30_000) else DETAILS, at, session_id=s) for s, ends in stays.items() for at in ends]
+    names = {0: ENTRY, 30_000: ENTRY}
+    rows = [action(names.get(at, DETAILS), at, session_id=s) for s, ends in stays.items() for at in ends]
     found = QUERIES["find_shared_accounts"](either_spark, write_tables(tmp_path, raw_actions=rows))
     assert found.collect() == [("ann_b", 4, 3, 3, 2, 1)]
