@@ -9,15 +9,20 @@ from __future__ import annotations
 import re
 from bisect import bisect
 from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate
+from typing import NamedTuple
 
 from flowloom.llm.html.markup import FURNITURE, INLINE, MARKS, VOID, marks_of
 
 _LENGTH_BORDERS = (12, 30, 80, 200)
 _OF_TEXT = (*(f"length_{step}" for step in range(5)), "some_links", "mostly_links", "sentence", "copyright")
-_OF_PLACE = ("furniture", "in_landmark", "beside_landmark", "in_fullest_box", "in_title_box", "before_title")
+_OF_PLACE = (
+    *("furniture", "in_article", "in_main", "beside_landmark", "in_fullest_box", "in_card", "before_card"),
+    *("lead_title", "in_title_box", "before_title", "after_title_box"),
+)
 FEATURES = MARKS | {name: 1 << place for place, name in enumerate(_OF_TEXT + _OF_PLACE, len(MARKS))}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -30,7 +35,8 @@ _TEXT_AND_TAG = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _IGNORED = frozenset(["", "html", "head", "body"])
-_BOXES = frozenset(["div", "section", "article", "main", "td", "center"])
+_BOXES = frozenset(["div", "section", "article", "main", "td", "center", "form"])
+_WRAPPED_CHARS = 200
 
 # Elements whose end tag may be left out, and the start tags that then end them.
 _ENDED_BY = {
@@ -43,33 +49,45 @@ _ENDED_BY = {
     "option": {"option"},
 }
 _LANDMARK = MARKS["article"] | MARKS["main"]
+_PROSE = MARKS["title"] | MARKS["heading"] | MARKS["paragraph"] | MARKS["list"] | MARKS["quotation"]
 
 
 @dataclass
 class _Box:
     """An element that groups the blocks ``first`` to ``stop``; ``chars`` is the plain text of its own paragraphs."""
 
+    start_tag: tuple[str, str]
     marks: int
     first: int
     stop: int | None = None
     chars: int = 0
 
 
+class _Open(NamedTuple):
+    """An open element with its inherited marks, the box ``around`` it, its own or that one, and its nearest block."""
+
+    tag: str
+    marks: int
+    around: _Box
+    box: _Box
+    block_depth: int
+
+
 class _Page:
-    """Reads a page. An open element is (tag, marks, box around it, its own box, place of its nearest block element)."""
+    """Reads a page. Elements with one of the start tags in ``wrappers`` are no furniture, whatever they are called."""
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, wrappers: Collection[tuple[str, str]] = ()) -> None:
         self.texts: list[str] = []
         self.features: list[int] = []
         self.plain_chars: list[int] = []
-        self.boxes = [_Box(0, 0)]
-        self._open = [("", 0, self.boxes[0], self.boxes[0], 0)]
+        self.boxes = [_Box(("", ""), 0, 0)]
+        self._open = [_Open("", 0, self.boxes[0], self.boxes[0], 0)]
         self._open_tags: Counter[str] = Counter()
         self._runs: list[tuple[str, int]] = []
-        known_marks: dict[tuple[str, str], int] = {}
+        self._known_marks = {start_tag: marks_of(*start_tag) & ~FURNITURE for start_tag in wrappers}
         for text, _, closing, tag, attributes in _TEXT_AND_TAG.findall(html):
             if text:
-                self._runs.append((unescape(text), self._open[-1][1]))
+                self._runs.append((unescape(text), self._open[-1].marks))
             tag = tag.lower()
             if tag in _IGNORED:
                 continue
@@ -79,37 +97,48 @@ class _Page:
                 while self._open_tags[tag] and self._pop() != tag:
                     pass
             elif tag not in VOID:
-                if (tag, attributes) not in known_marks:
-                    known_marks[tag, attributes] = marks_of(tag, attributes)
-                self._push(tag, known_marks[tag, attributes])
+                self._push(tag, attributes)
         self._end_block()
 
+    def wrappers(self) -> set[tuple[str, str]]:
+        """The start tags of supposed furniture that holds a title and most of the text, such as a page-wide form."""
+        chars = [0, *accumulate(map(len, self.texts))]
+        titles = [0, *accumulate(features & MARKS["title"] for features in self.features)]
+        spans = ((box, box.first, -1 if box.stop is None else box.stop) for box in self.boxes if box.marks & FURNITURE)
+        return {
+            box.start_tag
+            for box, first, stop in spans
+            if titles[first] < titles[stop] and chars[stop] - chars[first] > max(_WRAPPED_CHARS, chars[-1] / 2)
+        }
+
     def _pop(self) -> str:
-        tag, _, around, box, _ = self._open.pop()
-        self._open_tags[tag] -= 1
-        if box is not around:
-            box.stop = len(self.texts)
-        return tag
+        element = self._open.pop()
+        self._open_tags[element.tag] -= 1
+        if element.box is not element.around:
+            element.box.stop = len(self.texts)
+        return element.tag
 
-    def _push(self, tag: str, own: int) -> None:
+    def _push(self, tag: str, attributes: str) -> None:
         is_block = tag not in INLINE
         while is_block:
-            place = self._open[-1][4]
-            unclosed = self._open[place][0]
+            depth = self._open[-1].block_depth
+            unclosed = self._open[depth].tag
             if unclosed != "p" and tag not in _ENDED_BY.get(unclosed, ()):
                 break
-            while len(self._open) > place:
+            while len(self._open) > depth:
                 self._pop()
-        _, inherited, _, around, block_place = self._open[-1]
+        if (own := self._known_marks.get((tag, attributes))) is None:
+            own = self._known_marks[tag, attributes] = marks_of(tag, attributes)
+        _, inherited, _, around, block_depth = self._open[-1]
         if own & MARKS["main"]:
             inherited &= ~FURNITURE
-        if inherited & _LANDMARK and own & MARKS["header"] and (tag == "header" or own & MARKS["named_content"]):
+        if inherited & _LANDMARK and (tag == "header" or own & MARKS["named_content"]):
             own &= ~MARKS["header"]
         box = around
         if tag in _BOXES:
-            box = _Box(own, len(self.texts))
+            box = _Box((tag, attributes), own, len(self.texts))
             self.boxes.append(box)
-        self._open.append((tag, inherited | own, around, box, len(self._open) if is_block else block_place))
+        self._open.append(_Open(tag, inherited | own, around, box, len(self._open) if is_block else block_depth))
         self._open_tags[tag] += 1
 
     def _end_block(self) -> None:
@@ -123,7 +152,7 @@ class _Page:
                 features &= marks
                 linked += len(run) if marks & MARKS["link"] else 0
         plain = 0 if features & FURNITURE else max(len(text) - linked, 1)
-        self._open[self._open[-1][4]][2].chars += plain
+        self._open[self._open[-1].block_depth].around.chars += plain
         self.texts.append(text)
         self.plain_chars.append(plain)
         self.features.append(
@@ -137,40 +166,53 @@ class _Page:
         )
 
 
-def leaf_blocks(html: str) -> tuple[list[str], list[int]]:
-    """The text and the ``FEATURES`` of each block that has visible text, in page order.
+def _places(page: _Page) -> Iterator[tuple[str, range]]:
+    """The features that describe where on the page a block lies, each with the blocks that have it.
 
-    Character references are decoded, white space is collapsed, and ``<br>`` ends a block. Beside its own marks and
-    text, a block is described by its place: the *landmark* is the article or else the main element with the most
-    plain text, the *fullest box* is the element with the most in its own paragraphs, and the *title box* is the
-    least element that holds the first title and some more text.
+    The *landmark* is the article, or else the main element, with the most plain text, and the *fullest box* is the
+    element with the most in its own paragraphs. A *card* is a small box that opens with a short label, as a reader's
+    comment does. The *lead title* is the last up to the fullest box, and its box is the least that holds more text.
     """
-    page = _Page(html)
-    features, everything = page.features, range(len(page.texts))
-    before = [0, *accumulate(page.plain_chars)]
+    everything, before = range(len(page.texts)), [0, *accumulate(page.plain_chars)]
+
+    def plain_chars(blocks: range) -> int:
+        return before[blocks.stop] - before[blocks.start]
+
+    filled = [(box, blocks) for box in page.boxes if plain_chars(blocks := everything[box.first : box.stop])]
+    if not filled:
+        return
+    articles, mains = ([blocks for box, blocks in filled if box.marks & MARKS[mark]] for mark in ("article", "main"))
+    if inside := max(articles or mains, key=plain_chars, default=None):
+        yield "in_article" if articles else "in_main", inside
+        yield "beside_landmark", everything[: inside.start]
+        yield "beside_landmark", everything[inside.stop :]
+    for _, blocks in filled:
+        if 2 <= len(blocks) <= 4 and len(page.texts[blocks.start]) < 40 and not page.features[blocks.start] & _PROSE:
+            yield "in_card", blocks
+            yield "before_card", everything[: blocks.start][-1:]
+
+    _, fullest = max(filled, key=lambda found: found[0].chars)
+    yield "in_fullest_box", fullest
+    if titles := [block for block in everything if page.features[block] & MARKS["title"] and page.plain_chars[block]]:
+        title = titles[max(bisect(titles, fullest.start) - 1, 0)]
+        holding = (blocks for _, blocks in reversed(filled) if title in blocks)
+        around = next((blocks for blocks in holding if plain_chars(blocks) > page.plain_chars[title]), everything)
+        yield "lead_title", everything[title : title + 1]
+        yield "before_title", everything[:title]
+        yield "in_title_box", around
+        yield "after_title_box", everything[around.stop :]
 
-    def blocks_of(box: _Box) -> range:
-        return everything[box.first : box.stop]
 
-    def plain_chars(box: _Box) -> int:
-        return before[blocks_of(box).stop] - before[box.first]
+def leaf_blocks(html: str) -> tuple[list[str], list[int]]:
+    """The text and the ``FEATURES`` of each block that has visible text, in page order.
 
-    def mark(blocks: range, feature: str) -> None:
+    Character references are decoded, white space is collapsed, and ``<br>`` ends a block.
+    """
+    page = _Page(html)
+    if wrappers := page.wrappers():
+        page = _Page(html, wrappers)
+    for feature, blocks in _places(page):
         for block in blocks:
-            features[block] |= FEATURES[feature] if page.plain_chars[block] else 0
-
-    filled = [box for box in page.boxes if plain_chars(box)]
-    articles = [box for box in filled if box.marks & MARKS["article"]]
-    if landmarks := articles or [box for box in filled if box.marks & MARKS["main"]]:
-        inside = blocks_of(max(landmarks, key=plain_chars))
-        mark(inside, "in_landmark")
-        mark(everything[: inside.start], "beside_landmark")
-        mark(everything[inside.stop :], "beside_landmark")
-    mark(blocks_of(max(page.boxes, key=lambda box: box.chars)), "in_fullest_box")
-    for title in everything:
-        if features[title] & MARKS["title"] and page.plain_chars[title]:
-            around = [box for box in filled if title in blocks_of(box) and plain_chars(box) > page.plain_chars[title]]
-            mark(blocks_of(around[-1]) if around else everything[title : title + 1], "in_title_box")
-            mark(everything[:title], "before_title")
-            break
-    return page.texts, features
+            if page.plain_chars[block]:
+                page.features[block] |= FEATURES[feature]
+    return page.texts, page.features

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import string
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from flowloom.llm.corpus import text_or_empty
 from flowloom.llm.html.blocks import FEATURES, leaf_blocks
 
+_ENDINGS = (*["."] * 12, "?", "!", "", "", "", " ©")
+_INSETS = (("", "ad"), ("aside", "related"), ("form", "newsletter"), ("", "share"), ("p hidden", "popup"))
+
 
 def labelled_by_landmarks(pages: DataFrame, sample_pages: int = 300) -> DataFrame:
     """About ``sample_pages`` of the corpus, chosen by hash, labelled by what their authors marked up as the article.
@@ -22,7 +26,7 @@ def labelled_by_landmarks(pages: DataFrame, sample_pages: int = 300) -> DataFram
     @F.arrow_udf("string")
     def marked_text(column: pa.Array) -> pa.Array:
         blocks = (zip(*leaf_blocks(html.as_py())) for html in column)
-        lines = ([text for text, features in page if features & FEATURES["in_landmark"]] for page in blocks)
+        lines = ([text for text, features in page if features & FEATURES["in_article"]] for page in blocks)
         return pa.array(["\n".join(texts) or None for texts in lines], pa.string())
 
     one_in = max(1, pages.count() // sample_pages)
@@ -36,7 +40,7 @@ class _Layout:
 
     def __init__(self, chance: random.Random) -> None:
         self._chance = chance
-        self._style = chance.choice(["semantic", "named", "anonymous"])
+        self._semantic_odds, self._named_odds = chance.choices([0, 0.5, 1], k=2)
         self._main_text: list[str] = []
 
     def _words(self, least: int, most: int) -> str:
@@ -44,7 +48,7 @@ class _Layout:
         return " ".join("".join(self._chance.choices(string.ascii_lowercase, k=size)) for size in sizes)
 
     def _prose(self) -> str:
-        return self._words(1, self._chance.choice([4, 15, 40, 90])) + self._chance.choice([".", ".", ".", "?", ""])
+        return self._words(1, self._chance.choice([4, 15, 40, 90])) + self._chance.choice(_ENDINGS)
 
     def _links(self) -> str:
         lengths = [self._chance.choice([2, 7]) for _ in range(self._chance.randint(2, 6))]
@@ -54,9 +58,10 @@ class _Layout:
     def _part(self, tag: str, name: str, inside: str, odds: float = 1.0, always_named: bool = False) -> str:
         if self._chance.random() > odds:
             return ""
-        if self._style == "semantic" and tag:
-            return f"<{tag}>{inside}</{tag}>"
-        return f'<div class="{name if self._style != "anonymous" or always_named else "x"}">{inside}</div>'
+        if tag and self._chance.random() < self._semantic_odds:
+            return f"<{tag}>{inside}</{tag.split()[0]}>"
+        is_named = always_named or self._chance.random() < self._named_odds
+        return f'<div class="{name if is_named else "x"}">{inside}</div>'
 
     def _main_block(self, tags: str, text: str) -> str:
         self._main_text.append(text)
@@ -66,38 +71,61 @@ class _Layout:
             inside = f"<{tag}>{inside}</{tag}>"
         return inside
 
-    def _article(self) -> str:
+    def _article(self) -> tuple[str, str]:
+        """The title and the body, between whose paragraphs there are insets that say what they are."""
         paragraph = self._chance.choice(["p", "p", "p", "div"])
-        blocks = [self._main_block("h1", self._words(1, 10))] if self._chance.random() < 0.85 else []
+        title_tag = self._chance.choices(["h1", "h2", ""], [8, 1, 1])[0]
+        title, blocks = title_tag and self._main_block(title_tag, self._words(1, 10)), []
         for _ in range(self._chance.choice([1, 2, 4, 6, 9, 14])):
             blocks.append(self._main_block(paragraph, self._prose()))
             if self._chance.random() < 0.3:
                 tags = self._chance.choice(["h2", "ul li", "ul li", "table tr td", "blockquote", "pre"])
                 blocks += [self._main_block(tags, self._words(1, 9)) for _ in range(self._chance.randint(1, 3))]
-            tag, name = self._chance.choice([("", "ad"), ("aside", "related"), ("form", "newsletter"), ("", "share")])
+            tag, name = self._chance.choice(_INSETS)
             inset = self._chance.choice([f"<p>{self._prose()}</p>", self._prose()])
             blocks.append(self._part(tag, name, inset, 0.15, always_named=True))
-        return "".join(blocks)
+        cuts = [0, *sorted(self._chance.choices(range(len(blocks)), k=self._chance.choice([0, 0, 1, 3]))), len(blocks)]
+        wrapping = self._chance.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"])
+        return title, "".join(wrapping.format("".join(blocks[first:stop])) for first, stop in pairwise(cuts))
+
+    def _comments(self) -> str:
+        author, reply = self._chance.choice(["b", "span", "div"]), self._chance.choice(["", "<a>reply</a>"])
+        remarks = (
+            f"<{author}>{self._words(1, 3)}</{author}><{tag}>{self._prose()}</{tag}>{reply}"
+            for tag in self._chance.choices(["p", "p", "p", "div", "blockquote"], k=self._chance.randint(1, 7))
+        )
+        heading = self._chance.choice(["", f"<h3>{self._words(1, 3)}</h3>"])
+        return self._part("", "comments", heading + "".join(self._part("", "comment", text) for text in remarks), 0.5)
+
+    def _main_column(self) -> str:
+        (title, body), comments = self._article(), self._comments()
+        arrangements = [
+            self._part("article", "post", title + body),
+            self._part("", "post", title + body),
+            title + self._part("article", "post", body),
+        ]
+        column = self._chance.choices(arrangements, [4, 1, 1])[0] + comments
+        return self._part("main", "main", column, 0.7) or column
 
     def page(self) -> tuple[str, str]:
         """The page and its main text."""
-        part, words = self._part, self._words
-        remarks = (f"<b>{words(1, 2)}</b><p>{self._prose()}</p>" for _ in range(self._chance.randint(1, 4)))
-        comments = "<h3>Comments</h3>" + "".join(part("", "comment", remark) for remark in remarks)
-        column = part("article", "post", self._article()) + part("", "comments", comments, 0.5)
+        part, words, pick = self._part, self._words, self._chance.choice
         sidebar = part("aside", "sidebar", f"<h3>{words(1, 3)}</h3><p>{words(3, 25)}.</p>{self._links()}", 0.6)
+        columns = self._chance.sample([self._main_column(), sidebar], 2)
+        site = pick(["<a>{}</a>", "<h1>{}</h1>", "{}"]).format(words(1, 3))
         parts = [
             part("", "cookie-notice", f"<p>{words(6, 25)}.</p><button>{words(1, 2)}</button>", 0.4),
-            part("header", "header", f"<a>{words(1, 3)}</a><p>{words(2, 8)}</p>", 0.7),
+            part("header", "header", site + pick(["", f"<p>{words(2, 8)}</p>", self._links()]), 0.7),
             part("nav", "menu", self._links(), 0.9),
             part("", "ad", f"{words(3, 15)}.", 0.4),
-            *self._chance.sample([self._chance.choice([column, part("main", "main", column)]), sidebar], 2),
-            part("footer", "footer", f"{self._links()}<p>&copy; {words(2, 14)}.</p>", 0.9),
+            *pick([columns, columns, [part("", "content", "".join(columns))]]),
+            part("footer", "footer", f"{pick(['', self._links()])}<p>{pick(['', '&copy;'])} {words(2, 14)}.</p>", 0.9),
         ]
-        return f"<html><body>{''.join(parts)}</body></html>", "\n".join(self._main_text)
+        frame = self._chance.choices(["{}", "<table><tr><td>{}</td></tr></table>"], [6, 1])[0]
+        return f"<html><body>{''.join(map(frame.format, parts))}</body></html>", "\n".join(self._main_text)
 
 
-def labelled_layouts(spark: SparkSession, count: int = 400, seed: int = 0) -> DataFrame:
+def labelled_layouts(spark: SparkSession, count: int = 1000, seed: int = 0) -> DataFrame:
     """Made-up pages with filler text in common layouts. They teach what to do where the markup says little."""
     chance = random.Random(seed)
     html, text = zip(*(_Layout(chance).page() for _ in range(count)))

@@ -65,7 +65,9 @@ def test_main_text_of_written_pages_and_odd_rows(spark, model):
     named = f"<div class='top-menu'>{MENU}</div><div class='story'>{STORY}</div><div class='comments'><p>{LONG}</div>"
     anonymous = f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}<p>&copy; Us</p></div>"
     in_header = f"<article><header>{STORY.replace('</h1>', '</h1></header>')}<footer>Tags</footer></article>"
-    expected = dict.fromkeys([semantic, named, anonymous, in_header], MAIN_TEXT)
+    wrapped = f"<form><div class='content-sidebar-wrap'><div>{STORY}</div><div id='sidebar'>{LONG}</div></div></form>"
+    in_table = f"<table><tr><td>{MENU}<td>{STORY}<tr><td>&copy; Us</table>"
+    expected = dict.fromkeys([semantic, named, anonymous, in_header, wrapped, in_table], MAIN_TEXT)
     expected |= {None: "", "": "", f"<nav>{MENU}</nav>": "", f"<article>{STORY * 9000}": "\n".join([MAIN_TEXT] * 9000)}
     rows = [*enumerate(expected), (0, semantic), (None, named)]
     found = extract_main_text(pages(spark, rows), model).collect()
