@@ -16,8 +16,10 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # Tests run thousands of tiny stages, for which the optimising compiler never pays off.
+        # Tests run thousands of tiny stages, for which the optimising compiler and large pages never pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Neither UTC nor the funnel's zone, so that any reliance on the session's zone shows.
