@@ -23,7 +23,7 @@ def in_chunks(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes in ``column``, which bounds a task's working memory."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // limit
+        filled = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1] // limit
         for first, stop in pairwise([*np.flatnonzero(changes(filled)), len(batch)]):
             yield batch.slice(first, stop - first)
 

@@ -2,28 +2,35 @@
 
 A shuffle row costs Spark tens of bytes and a microsecond or more, which is too much for every shingle of a corpus.
 A task therefore packs the records that it has for one bucket into one binary value, and Spark shuffles those.
+With so many buckets that a task has few records for each, they travel in two hops, by way of a range of buckets.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowloom.llm.arrays import changes, scramble
 
-BUNDLES = "bucket long, records long, data binary"
+BUNDLES = "bucket int, records long, data binary"
+
+MAX_FAN_OUT = 4096
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Deal 64-bit keys evenly over so many buckets."""
-    return (scramble(keys.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
+    return (scramble(keys.view(np.uint64)) % buckets).view(np.int64)
 
 
 def bundle(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One row per bucket, holding that bucket's records in their given order."""
-    order = np.argsort(buckets, kind="stable")
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets = buckets[order]
     records = np.stack([column[order] for column in columns], dtype=np.int64)
     borders = np.append(np.flatnonzero(changes(buckets)), len(buckets))
@@ -33,7 +40,7 @@ def bundle(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     planes = differences.view(np.uint8).reshape(len(columns), len(buckets), 8).transpose(0, 2, 1)
     codec = pa.Codec("zstd")
     data = [codec.compress(planes[:, :, first:stop].tobytes(), asbytes=True) for first, stop in pairwise(borders)]
-    sizes = {"bucket": buckets[borders[:-1]].astype(np.int64), "records": np.diff(borders)}
+    sizes = {"bucket": buckets[borders[:-1]].astype(np.int32), "records": np.diff(borders)}
     return pa.record_batch({**sizes, "data": pa.array(data, pa.binary())})
 
 
@@ -45,3 +52,32 @@ def unbundle(bundles: pa.Table, columns: int) -> np.ndarray:
         differences = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
         parts.append(np.bitwise_xor.accumulate(differences, axis=1))
     return np.concatenate(parts, axis=1)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of records to one of ``buckets``: direct if a task can fill a bundle for each, else through relays."""
+
+    buckets: int
+    max_fan_out: int = MAX_FAN_OUT
+
+    @property
+    def _relays_per_range(self) -> int:
+        return math.isqrt(self.buckets) if self.buckets > self.max_fan_out else 0
+
+    def pack(self, buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """The bundles for the first hop."""
+        if self._relays_per_range:
+            return bundle(buckets // self._relays_per_range, buckets, *columns)
+        return bundle(buckets, *columns)
+
+    def by_bucket(self, packed: DataFrame, columns: int) -> DataFrame:
+        """Turn the results of ``pack`` into bundles of one bucket each. A relay gets about one bucket's records."""
+        if not self._relays_per_range:
+            return packed
+
+        def relay(bundles: pa.Table) -> pa.Table:
+            return pa.table(bundle(*unbundle(bundles, 1 + columns)))
+
+        dealt = packed.withColumn("relay", F.spark_partition_id() % self._relays_per_range)
+        return dealt.groupBy("bucket", "relay").applyInArrow(relay, BUNDLES)

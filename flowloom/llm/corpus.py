@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,8 @@ from flowloom.scratch import Workspace, checkpointed
 BROADCAST_BYTES_SETTING = "spark.flowloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -23,6 +25,16 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python 4 MiB at a time, unless the session names a size of its own.
+
+    By default a batch takes up to 64 MiB, of which executor and worker each keep several copies outside the heap.
+    Results are lazy, so the setting has to stay with the session.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))

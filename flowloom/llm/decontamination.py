@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from flowloom.functions.columns import named
 from flowloom.llm.alignment import MATCH, align
 from flowloom.llm.arrays import Texts, as_lists, in_chunks, offsets_of, ragged, unnest, window_hashes
-from flowloom.llm.corpus import keyed_texts, lookup_table, text_or_empty
+from flowloom.llm.corpus import keyed_texts, lookup_table, text_or_empty, use_small_batches
 from flowloom.scratch import Workspace, checkpointed
 
 _WORD_SLOTS = 2**20
@@ -165,6 +165,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     text go by their least id. Rows that share a ``doc_id`` are one document (see ``corpus.one_row_per_id``), other
     columns are ignored, and if either table is empty, so is the result.
     """
+    use_small_batches(docs.sparkSession)
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     distinct_items = (
         benchmark.where(F.col("item_id").isNotNull())

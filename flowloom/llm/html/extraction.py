@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.columns import evaluated_once
-from flowloom.llm.corpus import text_or_empty
+from flowloom.llm.corpus import text_or_empty, use_small_batches
 from flowloom.llm.html.blocks import leaf_blocks
 from flowloom.llm.html.crf import ChainCrf, fit_crf
 
@@ -55,5 +55,6 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
         blocks = (leaf_blocks(html.as_py()) for html in column)
         return pa.array(("\n".join(compress(texts, model.decode(features))) for texts, features in blocks), pa.string())
 
+    use_small_batches(pages.sparkSession)
     text = evaluated_once(main_text(F.make_valid_utf8(text_or_empty("html"))))
     return pages.drop("text").select("*", text.alias("text"))

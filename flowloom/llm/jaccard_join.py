@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.columns import named
 from flowloom.llm.arrays import in_chunks
-from flowloom.llm.corpus import keyed_texts, lookup_table
+from flowloom.llm.corpus import keyed_texts, lookup_table, use_small_batches
 from flowloom.llm.prefixes import adaptive_prefixes, shingle_sets, summarize_sets
 from flowloom.operators.components import connected_components
 from flowloom.scratch import Workspace, checkpointed
@@ -164,6 +164,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, shingle_word
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
     exact = Fraction(threshold).limit_denominator(10**6)
+    use_small_batches(docs.sparkSession)
     texts = keyed_texts(docs)
     with Workspace(docs.sparkSession, "jaccard-join") as scratch:
         summaries = scratch.keep(summarize_sets(texts, shingle_words), "summaries")

@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.llm.arrays import Texts, in_chunks, ragged
-from flowloom.llm.corpus import text_or_empty
+from flowloom.llm.corpus import text_or_empty, use_small_batches
 
 UNDETERMINED = "und"
 
@@ -130,21 +130,21 @@ def train_language_model(
     text, draw = F.col("text"), F.col("draw")
     rows = labelled.select(F.col("lang").cast("string"), text, F.xxhash64(text).alias("draw"))
     rows = rows.where(F.col("lang").isNotNull() & text.rlike(_LETTER))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
-    drawn = rows.select("lang", draw).distinct().withColumn("place", place).where(F.col("place") <= sample_texts)
-    last_draws = drawn.groupBy("lang").agg(F.max(draw)).limit(max_languages + 1).collect()
-    if len(last_draws) > max_languages:
+    counts = rows.groupBy("lang").agg(F.count_distinct(draw)).limit(max_languages + 1).collect()
+    if len(counts) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
-    if not last_draws:
+    if not counts:
         return LanguageModel((), (), ())
 
     def build(sample: pa.Table) -> pa.Table:
-        passages = letters_only(sample.sort_by("draw")["passage"].combine_chunks()).to_pylist()
+        passages = letters_only(sample.sort_by("draw")["passage"][:sample_texts].combine_chunks()).to_pylist()
         share = max(1, reference_bytes // len(passages) - 1)
         reference = b"".join(passage[:share] + b" " for passage in passages)[:reference_bytes]
         edges = suffix_automaton(reference).tobytes()
         return pa.table({"lang": sample["lang"][:1], "size": [len(reference)], "edges": [edges]})
 
+    # Hashes are uniform, so well over the wanted number of a language's texts lie below this one.
+    last_draws = [(lang, min(2**64 * (2 * sample_texts + 64) // count, 2**64 - 1) - 2**63) for lang, count in counts]
     last_draw = F.create_map(*[F.lit(value) for row in last_draws for value in row])[F.col("lang")]
     start = 1 + F.pmod(draw, F.greatest(F.length(text) - _PASSAGE_CHARS + 1, F.lit(1))).cast("int")
     passage = F.make_valid_utf8(F.substring(text, start, _PASSAGE_CHARS)).alias("passage")
@@ -167,6 +167,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         chunks = in_chunks(pa.table({"text": texts}).to_batches(), limit=_PARSED_AT_ONCE)
         return pa.concat_arrays([model.predict(chunk["text"]) for chunk in chunks])
 
+    use_small_batches(docs.sparkSession)
     # As a generator, the prediction is not computed a second time for a filter on it.
     prediction = F.inline(F.array(identify(F.make_valid_utf8(text_or_empty()))))
     return docs.drop("lang_pred", "score").select("*", prediction)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.columns import collect_in_order
 from flowloom.llm.arrays import in_chunks
-from flowloom.llm.corpus import keyed_texts
+from flowloom.llm.corpus import keyed_texts, use_small_batches
 from flowloom.llm.tokenizing import WordCachingTokenizer
 
 _ID_BYTES = 4
@@ -143,7 +143,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, rules: PackingRules = P
             yield _piece_rows(complete, next_id)
             next_id += len(complete)
         yield _piece_rows(list(packer.finish()), next_id)
+        # The worker lives on for other stages, and Arrow would hold on to the word cache's memory.
+        del tokenizer
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(docs.sparkSession)
     in_order = keyed_texts(docs).sortWithinPartitions("doc_id")
     texts = in_order.withColumns({"text": F.make_valid_utf8("text"), "task": F.spark_partition_id()})
     return texts.mapInArrow(pack, ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"]))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.llm.arrays import Texts, as_lists, in_chunks, offsets_of, ragged, scramble, window_hashes
-from flowloom.llm.bundles import BUNDLES, bucket_of, bundle, unbundle
+from flowloom.llm.bundles import BUNDLES, MAX_FAN_OUT, Route, bucket_of, unbundle
 from flowloom.operators.skew import heavy_rows
 
 MAX_MATCHES = 8
@@ -99,7 +99,7 @@ class _Indexer:
     width: int
     threshold: Fraction
     dropped_bits: int
-    buckets: int
+    route: Route
     hot: np.ndarray
     hot_frequencies: np.ndarray
 
@@ -108,8 +108,11 @@ class _Indexer:
             sets = [found for part in in_chunks([chunk]) for found in shingle_sets(part["text"], self.width)]
             token = (np.concatenate(sets) >> self.dropped_bits).view(np.int64)
             doc = np.repeat(chunk["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
-            key = np.where(np.isin(token, self.hot), doc, token)
-            yield bundle(bucket_of(key, self.buckets), doc, token)
+            # The tokens of a bucket are a range, so their common leading bits compress away.
+            bucket = token // (2 ** (64 - self.dropped_bits) // self.route.buckets + 1)
+            hot = np.isin(token, self.hot)
+            bucket[hot] = bucket_of(doc[hot], self.route.buckets)
+            yield self.route.pack(bucket, doc, token)
 
     def count(self, bundles: pa.Table) -> pa.Table:
         """Tell every document the frequency of its shared tokens; those that it alone has are implied."""
@@ -120,12 +123,12 @@ class _Indexer:
         frequency[hot] = self.hot_frequencies[np.searchsorted(self.hot, token[hot])]
         shared = frequency > 1
         doc, token, frequency = doc[shared], token[shared], frequency[shared]
-        return pa.table(bundle(bucket_of(doc, self.buckets), doc, token, frequency))
+        return pa.table(self.route.pack(bucket_of(doc, self.route.buckets), doc, token, frequency))
 
     def address(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, size, copies = (batch[name].to_numpy() for name in ("doc_id", "size", "copies"))
-            yield bundle(bucket_of(doc, self.buckets), doc, size, copies)
+            yield self.route.pack(bucket_of(doc, self.route.buckets), doc, size, copies)
 
     def cut_prefixes(self, shared_tokens: pa.Table, indexed_docs: pa.Table) -> pa.Table:
         doc_ids, size, copies = unbundle(indexed_docs, 3)
@@ -169,7 +172,8 @@ def _indexer(summaries: DataFrame, width: int, threshold: Fraction) -> _Indexer:
     )
     hot, holders = np.array(sorted(hottest.collect()), np.int64).reshape(-1, 2).T
     buckets = max(2 * spark.sparkContext.defaultParallelism, shingles // _BUCKET_RECORDS + 1)
-    return _Indexer(width, threshold, dropped_bits, buckets, hot, documents + holders)
+    route = Route(buckets, min(MAX_FAN_OUT, heavy_rows(spark)))
+    return _Indexer(width, threshold, dropped_bits, route, hot, documents + holders)
 
 
 def adaptive_prefixes(
@@ -188,7 +192,10 @@ def adaptive_prefixes(
     def cut(shared_tokens: pa.Table, indexed_docs: pa.Table) -> pa.Table:
         return indexer.cut_prefixes(shared_tokens, indexed_docs)
 
-    shared = texts.mapInArrow(indexer.scatter, BUNDLES).groupBy("bucket").applyInArrow(count, BUNDLES)
-    owners = indexed.select("doc_id", "size", "copies").mapInArrow(indexer.address, BUNDLES)
+    route, tasks = indexer.route, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Buckets are of one size, so dealing them out in turn loads the tasks more evenly than hashing them would.
+    by_token = route.by_bucket(texts.mapInArrow(indexer.scatter, BUNDLES), 2).repartitionById(tasks, "bucket")
+    shared = route.by_bucket(by_token.groupBy("bucket").applyInArrow(count, BUNDLES), 3)
+    owners = route.by_bucket(indexed.select("doc_id", "size", "copies").mapInArrow(indexer.address, BUNDLES), 3)
     layout = "doc_id long, size long, matches long, rest long, tokens array<long>, frequencies array<long>"
     return shared.groupBy("bucket").cogroup(owners.groupBy("bucket")).applyInArrow(cut, layout)

@@ -29,7 +29,7 @@ from flowloom.llm.arrays import (
     window_hashes,
     window_minima,
 )
-from flowloom.llm.corpus import keyed_texts, lookup_table
+from flowloom.llm.corpus import keyed_texts, lookup_table, use_small_batches
 from flowloom.llm.repeats import (
     compare_shards,
     merged_spans,
@@ -187,6 +187,7 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 50, shard_words: int
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
+    use_small_batches(docs.sparkSession)
     texts = keyed_texts(docs)
     return with_spans(texts, _repeated_spans(texts, min_words, shard_words)).mapInArrow(
         _remove, "doc_id long, n_words long, n_removed long, spans array<struct<start long, end long>>, text string"

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.llm.arrays import Texts, eight_bytes, in_chunks, offsets_of, ragged, unnest, window_hashes, window_minima
-from flowloom.llm.corpus import keyed_texts, lookup_table
+from flowloom.llm.corpus import keyed_texts, lookup_table, use_small_batches
 from flowloom.llm.repeats import (
     compare_shards,
     merged_spans,
@@ -117,7 +117,7 @@ def _repeated_spans(texts: DataFrame, width: int, shard_fragments: int) -> DataF
         )
         place = F.struct("start", "windows", *shard_columns("minimizer", F.ceil(F.col("seen") / shard_fragments)))
         wanted = (
-            fragments.join(lookup_table(shared, scratch), "minimizer")
+            fragments.join(scratch.keep(shared, "shared"), "minimizer")
             .groupBy("doc_id")
             .agg(F.collect_list(place).alias("wanted"))
         )
@@ -144,6 +144,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, shard_fragments
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
+    use_small_batches(docs.sparkSession)
     texts = keyed_texts(docs)
     return with_spans(texts, _repeated_spans(texts, min_bytes, shard_fragments)).mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, spans array<struct<start long, end long>>, kept binary"
