@@ -1,8 +1,8 @@
 """Connected components of a graph given as edges.
 
-The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-and Beyond" (2014), which flatten chains of any length in a logarithmic number of passes. Between passes every
-task also flattens the edges that it happens to hold, which often settles a sparse graph at once.
+A pass takes the large-star and the small-star step of Kiveris et al., "Connected Components in MapReduce and
+Beyond" (2014), which flatten chains of any length in a logarithmic number of passes. Before each, every task
+flattens the stored edges that it reads, which spares the shuffles rows and often settles a sparse graph at once.
 """
 
 from __future__ import annotations
@@ -48,27 +48,33 @@ def _flatten_in_tasks(edges: DataFrame) -> DataFrame:
         if held:
             yield _flatten(pd.concat(held))
 
-    return edges.distinct().mapInPandas(flatten_chunks, edges.schema)
+    return edges.mapInPandas(flatten_chunks, edges.schema)
 
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+def _edge(node: str, parent: str) -> Column:
+    return F.struct(*named(node=F.col(node), parent=F.col(parent)))
+
+
+def _with_least_neighbour(edges: DataFrame, hubs: HeavyKeys) -> DataFrame:
     least = edges.groupBy("node").agg(F.least("node", F.min("parent")).alias("least"))
-    return HeavyKeys.find(edges, "node").join(edges, least, ["node"])
+    return hubs.salted_join(edges, least, ["node"], "inner", spread=["parent"])
 
 
-def _edge(node: str, parent: str) -> Column:
-    return F.struct(*named(node=F.col(node), parent=F.col(parent)))
+def _large_star(both_ways: DataFrame, hubs: HeavyKeys) -> DataFrame:
+    upward = _with_least_neighbour(both_ways, hubs).where(F.col("parent") > F.col("node"))
+    return upward.select(*named(node=F.col("parent"), parent=F.col("least"))).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both_ways = edges.select(F.inline(F.array(_edge("node", "parent"), _edge("parent", "node"))))
-    upward = _with_least_neighbour(both_ways).where(F.col("parent") > F.col("node"))
-    return upward.select(*named(node=F.col("parent"), parent=F.col("least")))
+def _small_star(edges: DataFrame, hubs: HeavyKeys) -> DataFrame:
+    moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
+    return _with_least_neighbour(edges, hubs).select(*named(node=moved, parent=F.col("least")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    moved = _with_least_neighbour(edges).select(F.inline(F.array(_edge("node", "least"), _edge("parent", "least"))))
-    return moved.where(F.col("node") != F.col("parent"))
+def _star_pass(edges: DataFrame) -> DataFrame:
+    both_ways = edges.select(F.inline(F.array(_edge("node", "parent"), _edge("parent", "node"))))
+    # The large star gives no node more lesser neighbours than it had, so one count serves both steps.
+    hubs = HeavyKeys.find(both_ways, "node")
+    return _small_star(_large_star(both_ways, hubs), hubs)
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -84,9 +90,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That least node itself gets no row.
     """
     with Workspace(edges.sparkSession, "components") as workspace:
-        edges = workspace.keep(_flatten_in_tasks(edges.select("node", "parent")), "0")
-        for done, step in enumerate(itertools.cycle([_large_star, _small_star])):
-            if _only_stars(edges):
-                return checkpointed(edges.distinct())
-            edges = workspace.keep(_flatten_in_tasks(step(edges)), str(done + 1))
-            workspace.remove(workspace.path(str(done)))
+        for done in itertools.count():
+            stored = workspace.keep(edges.select("node", "parent"), f"edges-{done}")
+            if done:
+                workspace.remove(workspace.path(f"flat-{done - 1}"))
+            flat = workspace.keep(_flatten_in_tasks(stored), f"flat-{done}")
+            workspace.remove(workspace.path(f"edges-{done}"))
+            if _only_stars(flat):
+                return checkpointed(flat.distinct())
+            edges = _star_pass(flat)

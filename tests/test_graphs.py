@@ -1,4 +1,4 @@
-"""Linked user tags and completion chances, against direct solutions."""
+"""Components, linked user tags and completion chances, against direct solutions."""
 
 from __future__ import annotations
 
@@ -11,11 +11,22 @@ import pytest
 
 from flowloom.analytics.navigation import completion_chance_by_action, link_user_tags, navigation_moves
 from flowloom.operators.absorption import NotConvergedError, absorption
+from flowloom.operators.components import connected_components
 from flowloom.queries.dataset import Dataset
 from tests import brute_force
 from tests.builders import SAVE, SHOP, action, frame
 
 
+def test_components_of_a_chain_a_hub_and_a_clique(any_spark):
+    nodes = random.Random(6).sample(range(-500, 500), 130)
+    chain, spokes, clique = nodes[:80], sorted(nodes[80:120]), nodes[120:]
+    pairs = [*itertools.pairwise(chain), *((spokes[-1], spoke) for spoke in spokes[:-1])]
+    pairs += 2 * list(itertools.combinations(clique, 2))
+    edges = any_spark.createDataFrame(sorted((max(pair), min(pair)) for pair in pairs), "node long, parent long")
+    expected = [(node, min(group)) for group in (chain, spokes, clique) for node in group if node != min(group)]
+    assert sorted(connected_components(edges).collect()) == sorted(expected)
+
+
 def test_long_chains_and_hubs_of_tags_are_linked(either_spark):
     chain = [f"c{n:02}" for n in random.Random(7).sample(range(24), 24)]
     pairs = [(f"link{n}", tag) for n, ends in enumerate(itertools.pairwise(chain)) for tag in ends]
