@@ -1,16 +1,19 @@
-"""An exact self-join of documents by the Jaccard similarity of their word shingles, reported as groups.
+"""An exact self-join of documents by the Jaccard similarity of their word shingles, as links or as groups.
 
 Documents with the same set are reduced to one. The others meet through adaptive multi-match prefixes (see
-``prefixes``) in two passes, so that a group of near copies never yields all its pairs. The first pass compares
-each document only with the most typical holder of each of its prefix tokens, which ties most groups together. The
-second is the full prefix join, but only between documents that the first left in different groups.
+``prefixes``). Groups are found in two passes, so that a group of near copies never yields all its pairs. The first
+compares each document only with the most typical holder of each of its prefix tokens, which ties most groups
+together. The second is the full prefix join, but only between documents that the first left in different groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,14 @@ from flowloom.scratch import Workspace, checkpointed
 _TILE_SIDE = 256
 
 _PREFIX = ("doc_id", "size", "matches", "rest", "tokens")
+_LINK = ["doc_id", "other_doc_id", "n_shared", "n_union"]
+
+
+class JaccardJoin(NamedTuple):
+    """The ``links`` between different sets, and for all documents, as ``members``, which one stands for their set."""
+
+    links: DataFrame
+    members: DataFrame
 
 
 def _as_other(*columns: str) -> list[Column]:
@@ -45,6 +56,10 @@ def _can_open_overlap(threshold: Fraction) -> Column:
     return F.least("rest", "other_rest") >= _least_overlap(threshold)
 
 
+def _other_is_smaller() -> Column:
+    return F.array("other_size", "other_doc_id") < F.array("size", "doc_id")
+
+
 def _postings(prefixes: DataFrame) -> DataFrame:
     """One row per token of a plain prefix, where the first match of any pair lies, with the ``rest`` from there on."""
     plain_length = (F.array_size("tokens") - F.col("matches") + 1).cast("int")
@@ -59,6 +74,15 @@ def _as_smaller_side(postings: DataFrame, threshold: Fraction) -> DataFrame:
     return postings.where(F.col("rest") >= _least_overlap(threshold, "size"))
 
 
+def _meet_everyone(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """A frequent token's holders are dealt over several join keys, so that no task makes all of its pairs."""
+    shares = F.ceil(F.col("frequency") / _TILE_SIDE)
+    share = F.pmod(F.xxhash64("doc_id"), shares).alias("share")
+    others = _as_smaller_side(postings, threshold).select("token", share, *_as_other("doc_id", "size", "rest"))
+    asking = postings.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return asking.join(others, ["token", "share"]).where(_other_is_smaller() & _can_open_overlap(threshold))
+
+
 def _meet_leaders(postings: DataFrame, threshold: Fraction, scratch: Workspace) -> DataFrame:
     """A token's leader is the holder with the fewest rarer shingles: the one most like a group's original."""
     typical = F.struct((F.col("rest") / F.col("size")).alias("share"), *_as_other("doc_id", "size", "rest"))
@@ -78,8 +102,8 @@ def _meet_other_groups(postings: DataFrame, threshold: Fraction, scratch: Worksp
         .where(_can_open_overlap(threshold))
         .drop("group", "other_rest")
     )
-    is_smaller = F.array("other_size", "other_doc_id") < F.array("size", "doc_id")
-    return members.join(lookup_table(reaching, scratch), party).where(is_smaller & _can_open_overlap(threshold))
+    met = members.join(lookup_table(reaching, scratch), party)
+    return met.where(_other_is_smaller() & _can_open_overlap(threshold))
 
 
 def _candidates(met: DataFrame, prefixes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -98,7 +122,7 @@ def _candidates(met: DataFrame, prefixes: DataFrame, threshold: Fraction) -> Dat
         .join(prefixes.select(*_as_other(*_PREFIX)), "other_doc_id")
         .join(prefixes.select(*_PREFIX), "doc_id")
         .where(F.array_size(prefix("")) - F.array_size(F.array_except(prefix(""), prefix("other_"))) >= demanded)
-        .select(*named(tile=tile, node=F.col("doc_id"), parent=F.col("other_doc_id")))
+        .select(tile.alias("tile"), "doc_id", "other_doc_id")
     )
 
 
@@ -113,16 +137,17 @@ def _verify_tiles(batches: Iterable[pa.RecordBatch], width: int, threshold: Frac
             sets[doc_id] = shingles
             for partner in partners:
                 both = np.sort(np.concatenate([shingles, sets[partner]]), kind="stable")
-                common = np.count_nonzero(both[1:] == both[:-1])
-                if common * threshold.denominator >= (len(both) - common) * threshold.numerator:
-                    links.append((doc_id, partner))
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "parent"])
+                shared = np.count_nonzero(both[1:] == both[:-1])
+                union = len(both) - shared
+                if shared * threshold.denominator >= union * threshold.numerator:
+                    links.append((doc_id, partner, shared, union))
+        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, len(_LINK)).T), _LINK)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction, scratch: Workspace) -> DataFrame:
     """The pairs that reach the threshold. A text travels once per tile, not once per pair."""
-    asking = F.struct(*named(doc_id=F.col("node"), partner=F.col("parent")))
-    asked = F.struct(*named(doc_id=F.col("parent"), partner=F.lit(None).cast("long")))
+    asking = F.struct("doc_id", F.col("other_doc_id").alias("partner"))
+    asked = F.struct(*named(doc_id=F.col("other_doc_id"), partner=F.lit(None).cast("long")))
     requests = (
         pairs.select("tile", F.inline(F.array(asking, asked)))
         .groupBy("tile", "doc_id")
@@ -130,55 +155,90 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fractio
     )
     tiles = texts.join(lookup_table(requests, scratch), "doc_id").repartition("tile")
     verify = partial(_verify_tiles, width=width, threshold=threshold)
-    return tiles.sortWithinPartitions("tile", "doc_id").mapInArrow(verify, "node long, parent long")
+    return tiles.sortWithinPartitions("tile", "doc_id").mapInArrow(verify, ", ".join(f"{name} long" for name in _LINK))
 
 
-def _with_group(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:
-    parents = components.select(F.col("node").alias(key), "parent")
-    return rows.join(parents, key, "left").withColumn("group", F.coalesce("parent", key)).drop("parent")
+@dataclass(frozen=True)
+class _Index:
+    """A corpus that is ready to be joined with itself. Its tables live as long as ``scratch``."""
 
+    texts: DataFrame
+    members: DataFrame
+    prefixes: DataFrame
+    width: int
+    threshold: Fraction
+    scratch: Workspace
 
-def _components(
-    prefixes: DataFrame, texts: DataFrame, width: int, threshold: Fraction, scratch: Workspace
-) -> DataFrame:
-    def links(met: DataFrame) -> DataFrame:
-        return _verified(_candidates(met, prefixes, threshold), texts, width, threshold, scratch)
+    def links(self, met: DataFrame) -> DataFrame:
+        pairs = _candidates(met, self.prefixes, self.threshold)
+        return _verified(pairs, self.texts, self.width, self.threshold, self.scratch)
 
-    to_leaders = links(_meet_leaders(_postings(prefixes), threshold, scratch))
-    stars = lookup_table(connected_components(to_leaders), scratch)
-    grouped = _postings(_with_group(prefixes, "doc_id", stars))
-    bridges = scratch.keep(links(_meet_other_groups(grouped, threshold, scratch)), "bridges")
-    return stars if bridges.isEmpty() else lookup_table(connected_components(bridges.unionByName(stars)), scratch)
+    def components(self, links: DataFrame) -> DataFrame:
+        ends = "doc_id", "other_doc_id"
+        edges = links.select(*named(node=F.greatest(*ends), parent=F.least(*ends)))
+        return lookup_table(connected_components(edges), self.scratch)
 
 
-def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
-    """Group the documents that are connected by pairs with a Jaccard similarity of ``threshold`` or more.
-
-    A document's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case and compared by
-    64-bit hash; fewer words make one shingle. The result has per document ``doc_id``, ``n_shingles``,
-    ``component_id`` (the least id that links reach) and ``copy_of`` (the least id with the very same set).
-
-    A null or blank text has an empty set and links to nothing. Rows that share an id are one document (see
-    ``corpus.one_row_per_id``), other columns are ignored, and an empty table gives an empty result.
-    """
-    if not 0 < threshold <= 1 or shingle_words < 1:
+@contextmanager
+def _indexed(docs: DataFrame, threshold: float, width: int) -> Iterator[_Index]:
+    if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
     exact = Fraction(threshold).limit_denominator(10**6)
     use_small_batches(docs.sparkSession)
     texts = keyed_texts(docs)
     with Workspace(docs.sparkSession, "jaccard-join") as scratch:
-        summaries = scratch.keep(summarize_sets(texts, shingle_words), "summaries")
+        summaries = scratch.keep(summarize_sets(texts, width), "summaries")
         filled, blank = summaries.where(F.col("size") > 0), summaries.where(F.col("size") == 0)
         classes = filled.groupBy("fingerprint", "size").agg(*named(copy_of=F.min("doc_id"), copies=F.count("*")))
         classes = lookup_table(classes, scratch)
 
-        indexed = classes.withColumnRenamed("copy_of", "doc_id")
-        prefixes = scratch.keep(adaptive_prefixes(texts, summaries, indexed, shingle_words, exact), "prefixes")
-        components = _components(prefixes, texts, shingle_words, exact, scratch)
+        member = "doc_id", F.col("size").alias("n_shingles")
+        members = filled.join(classes, ["fingerprint", "size"]).select(*member, "copy_of")
+        members = members.unionByName(blank.select(*member, F.col("doc_id").alias("copy_of")))
+        prefixes = adaptive_prefixes(texts, summaries, classes.withColumnRenamed("copy_of", "doc_id"), width, exact)
+        yield _Index(texts, members, scratch.keep(prefixes, "prefixes"), width, exact, scratch)
+
 
-        members = filled.join(classes, ["fingerprint", "size"]).select("doc_id", "size", "copy_of")
-        members = members.unionByName(blank.select("doc_id", "size", F.col("doc_id").alias("copy_of")))
-        groups = _with_group(members, "copy_of", components).select(
-            "doc_id", *named(n_shingles=F.col("size"), component_id=F.col("group")), "copy_of"
-        )
-        return checkpointed(groups)
+def _lifted(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """``rows`` with each id in ``column`` replaced by the least id of its component."""
+    parents = components.select(F.col("node").alias(column), "parent")
+    return rows.join(parents, column, "left").withColumn(column, F.coalesce("parent", column)).drop("parent")
+
+
+def jaccard_join(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> JaccardJoin:
+    """Every link between two different shingle sets with a Jaccard similarity of ``threshold`` or more.
+
+    A document's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case and compared by
+    64-bit hash; fewer words make one shingle. ``members`` has per document ``doc_id``, ``n_shingles`` and ``copy_of``,
+    the least id with the very same set. Only such least ids occur in ``links``, as ``doc_id`` and a lesser
+    ``other_doc_id`` with their ``n_shared`` shingles and ``similarity``. Many near copies of one text have many links;
+    to remove them, use ``near_duplicate_groups``, which needs only a few of those.
+
+    A null or blank text has an empty set and links to nothing. Rows that share an id are one document (see
+    ``corpus.one_row_per_id``), other columns are ignored, and an empty table gives empty results.
+    """
+    with _indexed(docs, threshold, shingle_words) as index:
+        links = index.links(_meet_everyone(_postings(index.prefixes), index.threshold))
+        scored = links.withColumn("similarity", F.col("n_shared") / F.col("n_union")).drop("n_union")
+        return JaccardJoin(checkpointed(scored), checkpointed(index.members))
+
+
+def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
+    """Group the documents that copies and the links of ``jaccard_join`` connect.
+
+    The result has per document ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach) and
+    ``copy_of`` (the least id with the very same set).
+
+    A null or blank text has an empty set and is a group of its own. Rows that share an id are one document (see
+    ``corpus.one_row_per_id``), other columns are ignored, and an empty table gives an empty result.
+    """
+    with _indexed(docs, threshold, shingle_words) as index:
+        stars = index.components(index.links(_meet_leaders(_postings(index.prefixes), index.threshold, index.scratch)))
+        grouped = _lifted(index.prefixes.withColumn("group", F.col("doc_id")), "group", stars)
+        bridges = index.links(_meet_other_groups(_postings(grouped), index.threshold, index.scratch))
+        # Each group of the first pass is one node of the second, however many members it has.
+        merged = index.components(_lifted(_lifted(bridges, "doc_id", stars), "other_doc_id", stars))
+
+        starred = _lifted(index.members.withColumn("component_id", F.col("copy_of")), "component_id", stars)
+        groups = _lifted(starred, "component_id", merged)
+        return checkpointed(groups.select("doc_id", "n_shingles", "component_id", "copy_of"))

@@ -45,19 +45,38 @@ def without_repeated_words(texts: dict[int, str | None], width: int) -> dict[int
     return result
 
 
+def shingle_sets(texts: dict[int, str | None], width: int = 5) -> dict[int, frozenset]:
+    """Each document's distinct shingles."""
+    sequences = {doc_id: tuple(words_of((text or "").translate(_ASCII_LOWER))) for doc_id, text in texts.items()}
+    return {doc_id: frozenset(words and (windows_of(words, width) or [words])) for doc_id, words in sequences.items()}
+
+
+def jaccard_links(sets: dict[int, frozenset], percent: int = 75) -> list[tuple[int, int, int, float]]:
+    """The greater id, the lesser id, the overlap and the similarity of every pair that is similar enough."""
+    links = []
+    for lesser, greater in itertools.combinations(sorted(sets), 2):
+        shared = len(sets[lesser] & sets[greater])
+        union = len(sets[lesser]) + len(sets[greater]) - shared
+        if shared and 100 * shared >= percent * union:
+            links.append((greater, lesser, shared, shared / union))
+    return sorted(links)
+
+
+def least_reachable(nodes, edges) -> dict:
+    """For every node, the least node of its component."""
+    members = {node: {node} for node in nodes}
+    for one, other, *_ in edges:
+        if members[one] is not members[other]:
+            joined = members[one] | members[other]
+            members.update(dict.fromkeys(joined, joined))
+    return {node: min(group) for node, group in members.items()}
+
+
 def jaccard_groups(texts: dict[int, str | None], percent: int = 75, width: int = 5) -> dict[int, tuple[int, int]]:
     """Per document: the size of its shingle set, and the least id that links reach."""
-    sets = {}
-    for doc_id, text in texts.items():
-        words = tuple(words_of((text or "").translate(_ASCII_LOWER)))
-        sets[doc_id] = set(windows_of(words, width)) or ({words} if words else set())
-    group = {doc_id: doc_id for doc_id in sets}
-    for one, other in itertools.combinations(sets, 2):
-        common = len(sets[one] & sets[other])
-        if common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common):
-            kept, merged = sorted([group[one], group[other]])
-            group = {doc_id: kept if found == merged else found for doc_id, found in group.items()}
-    return {doc_id: (len(sets[doc_id]), group[doc_id]) for doc_id in sets}
+    sets = shingle_sets(texts, width)
+    least = least_reachable(sets, jaccard_links(sets, percent))
+    return {doc_id: (len(shingles), least[doc_id]) for doc_id, shingles in sets.items()}
 
 
 def _passes_luhn(digits: str) -> bool:

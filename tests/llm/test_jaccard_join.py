@@ -12,7 +12,7 @@ from flowloom.llm import jaccard_join
 from flowloom.llm.bundles import bucket_of, bundle, unbundle
 from flowloom.llm.jaccard_join import near_duplicate_groups
 from flowloom.llm.prefixes import choose_matches
-from tests.llm.brute_force import jaccard_groups
+from tests.llm.brute_force import jaccard_groups, jaccard_links, shingle_sets
 from tests.llm.corpora import documents, edited, prose, tangled_corpus
 
 
@@ -27,6 +27,16 @@ def test_groups_equal_brute_force(any_scale):
     assert groups_of(documents(any_scale, texts)) == jaccard_groups(texts)
 
 
+def test_links_and_members_equal_brute_force(any_scale, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TILE_SIDE", 8)
+    texts = tangled_corpus(6)
+    sets = shingle_sets(texts)
+    first = {shingles: doc_id for doc_id, shingles in sorted(sets.items(), reverse=True) if shingles}
+    links, members = jaccard_join.jaccard_join(documents(any_scale, [*texts.items(), *texts.items(), (None, "one")]))
+    assert sorted(members.collect()) == [(n, len(sets[n]), first.get(sets[n], n)) for n in sorted(sets)]
+    assert sorted(links.collect()) == jaccard_links({doc_id: sets[doc_id] for doc_id in first.values()}) != []
+
+
 @pytest.mark.parametrize("percent, width", [(50, 2), (90, 1)])
 def test_other_thresholds_and_shingles(spark, percent, width):
     texts = tangled_corpus(percent)
@@ -58,6 +68,7 @@ def test_very_long_texts_are_compared_whole(spark):
 
 def test_empty_table(spark):
     assert groups_of(documents(spark, {})) == {}
+    assert all(table.isEmpty() for table in jaccard_join.jaccard_join(documents(spark, {})))
 
 
 def test_a_large_group_of_near_copies_needs_few_verifications(spark, monkeypatch):
