@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.columns import named
@@ -36,6 +36,7 @@ class LeakRules:
     A run of ``seed_words`` seeds if its words carry ``seed_bits`` of surprise and at most ``seed_items`` items have
     it; an item's ``least_seeds`` best runs seed in any case. An alignment is a leak if it scores ``min_similarity`` of
     what a verbatim copy would, or as much as ``min_words`` verbatim words, which catches excerpts of long items.
+    Half of a very short item turns up by chance, so below the score of ``chance_words`` only a verbatim copy counts.
     """
 
     seed_words: int = 3
@@ -44,6 +45,12 @@ class LeakRules:
     least_seeds: int = 3
     min_similarity: float = 0.5
     min_words: int = 13
+    chance_words: int = 6
+
+    def is_leak(self, score: Column, similarity: Column) -> Column:
+        """Whether an alignment with this score and similarity is a leak."""
+        edited_copy = (similarity >= self.min_similarity) & (score >= MATCH * self.chance_words)
+        return (similarity == 1) | edited_copy | (score >= MATCH * self.min_words)
 
 
 def _hashed_words(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +191,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         layout = "doc_id long, item_id long, score long, similarity double, start long, end long"
         scored = passages.join(items, "item").repartition("doc_id", "item", "start").mapInArrow(_score_passages, layout)
         leaks = (
-            scored.where((F.col("similarity") >= rules.min_similarity) | (F.col("score") >= MATCH * rules.min_words))
+            scored.where(rules.is_leak(F.col("score"), F.col("similarity")))
             .groupBy("doc_id", "item_id")
             .agg(F.min(F.struct((-F.col("score")).alias("rank"), "start", "end", "score", "similarity")).alias("best"))
             .select("doc_id", "item_id", "best.score", "best.similarity", "best.start", "best.end")

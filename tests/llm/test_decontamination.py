@@ -60,6 +60,12 @@ def test_an_item_that_is_most_of_the_corpus_still_seeds(spark):
     assert find_leaks(copies, benchmark(spark, {1: item})).count() == 20_000
 
 
+def test_a_very_short_item_counts_only_when_it_is_whole(spark):
+    items = benchmark(spark, {7: "What is the tallest tree?"})
+    texts = {1: "so what is the plan for today", 2: "Quiz: what is the tallest tree", 3: "she climbed the tallest tree"}
+    assert find_leaks(documents(spark, texts), items).collect() == [(2, 7, 10, 1.0, 1, 6)]
+
+
 def test_empty_tables(spark):
     some = {1: "one two three four"}
     assert find_leaks(documents(spark, {}), benchmark(spark, some)).collect() == []
