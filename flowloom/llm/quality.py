@@ -31,14 +31,13 @@ class QualityRules:
     """The limits on texts and on lines.
 
     A text fails outright with fewer than ``min_words``, or with over ``max_repeat_percent`` of its words in repeated
-    three-word windows. A line is boilerplate on a host if it is in more than ``line_documents`` of its documents and in
-    more than ``line_share`` of them. A text is depleted if less than ``min_kept_share`` of it is left without those.
+    three-word windows. A line is boilerplate on a host if it is in more than ``line_documents`` of its documents,
+    however many the host has. A text is depleted if less than ``min_kept_share`` of it is left without those.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     line_documents: int = 5
-    line_share: float = 0.001
     min_kept_share: float = 0.5
 
 
@@ -96,16 +95,13 @@ def _hashed_lines(text: Column) -> Column:
     return F.transform(lines, lambda line: F.struct(*named(hash=F.xxhash64(line), chars=F.length(line))))
 
 
-def _boilerplate(measured: DataFrame, rules: QualityRules, scratch: Workspace) -> DataFrame:
-    """The (host, hash) of the lines over the limits. Both counts combine before they shuffle, so no host is hot."""
-    per_host = lookup_table(measured.groupBy("host").agg(F.count("*").alias("host_documents")), scratch)
+def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """The (host, hash) of the lines over the limit. The counts combine before they shuffle, so no line is hot."""
     return (
         measured.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
         .groupBy("host", "hash")
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > rules.line_documents)
-        .join(per_host, "host")
-        .where(F.col("documents") > rules.line_share * F.col("host_documents"))
         .select("host", "hash")
     )
 
@@ -115,7 +111,7 @@ def _verdicts(measured: DataFrame, rules: QualityRules, scratch: Workspace) -> D
         measured.select("doc_id", "host", F.posexplode("lines").alias("number", "line"))
         .select("doc_id", "host", "number", "line.*")
         .where(F.col("chars") > 0)
-        .join(lookup_table(_boilerplate(measured, rules, scratch), scratch), ["host", "hash"], "left_semi")
+        .join(lookup_table(_boilerplate(measured, rules), scratch), ["host", "hash"], "left_semi")
         .groupBy("doc_id")
         .agg(*named(removed_chars=F.sum("chars"), removed_lines=F.sort_array(F.collect_list("number"))))
     )

@@ -10,7 +10,7 @@ from flowloom.llm.quality import MEASURES, QualityRules, clean_documents, judge_
 from tests.llm.brute_force import text_measures
 from tests.llm.corpora import documents, prose, tangled_corpus
 
-RULES = QualityRules(min_words=3, line_documents=3, line_share=0.2)
+RULES = QualityRules(min_words=3, line_documents=3)
 
 
 def hosted(spark, rows):
@@ -49,9 +49,23 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(any_scale):
     docs = hosted(any_scale, rows)
     cleaned = clean_documents(docs, rules=RULES)
     expected = {doc_id: f"{own_line(doc_id)}\n" for doc_id in range(4)}
-    expected |= {doc_id: own_line(doc_id) for doc_id in no_host}
+    expected |= {doc_id: own_line(doc_id) for doc_id in small_share | no_host}
     assert cleaned.columns == docs.columns
-    assert sorted(row[:2] for row in cleaned.collect()) == sorted((expected | at_the_limit | small_share).items())
+    assert sorted(row[:2] for row in cleaned.collect()) == sorted((expected | at_the_limit).items())
+
+
+def test_verdicts_stay_the_same_when_unrelated_documents_join_the_host(spark):
+    passage = "\n".join(own_line(number) for number in range(10_000, 10_008))
+    group = {doc_id: f"{own_line(doc_id)}\n{passage}" for doc_id in range(6)}
+    unrelated = {doc_id: own_line(doc_id) for doc_id in range(6, 7000)}
+
+    def verdicts(texts: dict[int, str]) -> list:
+        docs = documents(spark, texts).withColumn("source", F.lit("one host"))
+        return sorted(judge_quality(docs).where(F.col("doc_id").isin(*group)).collect())
+
+    alone = verdicts(group)
+    assert [(row.base_failed, row.kept, row.removed_lines) for row in alone] == [(False, False, [*range(1, 9)])] * 6
+    assert verdicts(group | unrelated) == alone
 
 
 def test_empty_table(spark):
