@@ -1,7 +1,7 @@
 """Finding benchmark items in training documents, also where they were edited, by seeding and aligning.
 
-An item's *seeds* are its word trigrams that are unlikely by the corpus's word frequencies and that few other items
-have. Rarity is judged by the words and not by the trigram's own count, so an item that leaked a million times still
+An item's *seeds* are its word trigrams that are unlikely by the corpus's word frequencies, however many items have
+them. Rarity is judged by the words and not by the trigram's own count, so an item that leaked a million times still
 seeds. The documents' trigrams are joined to the seeds, each hit proposes a passage, and a Smith-Waterman alignment
 of passage and item decides. Words are compared by 64-bit hash, in lower case and without punctuation.
 
@@ -27,21 +27,23 @@ from flowloom.scratch import Workspace, checkpointed
 
 _WORD_SLOTS = 2**20
 _FILTER_BITS = 2**26
+_SEEDS_PER_SALT = 16
+_PASSAGE_WORDS_PER_BATCH = 2**19
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """What seeds an alignment, and which alignments are leaks.
 
-    A run of ``seed_words`` seeds if its words carry ``seed_bits`` of surprise and at most ``seed_items`` items have
-    it; an item's ``least_seeds`` best runs seed in any case. An alignment is a leak if it scores ``min_similarity`` of
+    A run of ``seed_words`` seeds if its words carry ``seed_bits`` of surprise. An item's ``least_seeds`` best runs
+    seed in any case, and so does the best run of every excerpt that would be a leak if it were copied verbatim.
+    Other items have no bearing on an item's seeds. An alignment is a leak if it scores ``min_similarity`` of
     what a verbatim copy would, or as much as ``min_words`` verbatim words, which catches excerpts of long items.
     Half of a very short item turns up by chance, so below the score of ``chance_words`` only a verbatim copy counts.
     """
 
     seed_words: int = 3
     seed_bits: float = 22.0
-    seed_items: int = 16
     least_seeds: int = 3
     min_similarity: float = 0.5
     min_words: int = 13
@@ -87,7 +89,19 @@ def _word_surprise(texts: DataFrame, items: DataFrame) -> np.ndarray:
     return np.log2((seen[-1] + unseen_share * _WORD_SLOTS) / (seen[:-1] + unseen_share)).astype(np.float16)
 
 
-def _seeds(items: DataFrame, surprise: np.ndarray, rules: LeakRules, scratch: Workspace) -> DataFrame:
+def _best_of_an_excerpt(bits: np.ndarray, place: np.ndarray, item_words: np.ndarray, rules: LeakRules) -> np.ndarray:
+    """Whether each gram is the most surprising one in some excerpt of its item that is just long enough to leak."""
+    words = np.ceil(item_words * rules.min_similarity).astype(np.int64).clip(rules.chance_words, rules.min_words)
+    words = words.clip(rules.seed_words, item_words)
+    first = np.flatnonzero(place + words <= item_words)
+    best, last = first, first + words[first] - rules.seed_words
+    for step in range(1, rules.min_words - rules.seed_words + 1):
+        other = np.minimum(first + step, last)
+        best = np.where(bits[other] > bits[best], other, best)
+    return np.bincount(best, minlength=len(bits)) > 0
+
+
+def _seeds(items: DataFrame, surprise: np.ndarray, rules: LeakRules) -> DataFrame:
     def item_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, sizes = batch["words"].flatten().to_numpy(), batch["words"].value_lengths().to_numpy()
@@ -95,17 +109,15 @@ def _seeds(items: DataFrame, surprise: np.ndarray, rules: LeakRules, scratch: Wo
             first = offsets_of(sizes)[row] + place
             bits = surprise[words[first[:, None] + np.arange(rules.seed_words)] % _WORD_SLOTS].sum(axis=1, dtype=float)
             source = {"item": batch["item"].take(row), "item_words": sizes[row], "item_place": place}
-            yield pa.record_batch({"gram": _grams(words, rules.seed_words)[first], **source, "bits": bits})
-
-    layout = "gram long, item long, item_words int, item_place long, bits double"
-    grams = scratch.keep(items.mapInArrow(item_grams, layout), "grams")
-    holders = grams.groupBy("gram").agg(F.count_distinct("item").alias("holders"))
-    formulaic = holders.where(F.col("holders") > rules.seed_items)
-    best_first = Window.partitionBy("item").orderBy(F.asc_nulls_first("holders"), F.desc("bits"), "item_place")
-    rare = F.isnull("holders") & (F.col("bits") >= rules.seed_bits)
+            seeds = (bits >= rules.seed_bits) | _best_of_an_excerpt(bits, place, sizes[row], rules)
+            grams = _grams(words, rules.seed_words)[first]
+            yield pa.record_batch({"gram": grams, **source, "bits": bits, "seeds": seeds})
+
+    layout = "gram long, item long, item_words int, item_place long, bits double, seeds boolean"
+    best_first = Window.partitionBy("item").orderBy(F.desc("bits"), "item_place")
     return (
-        grams.join(formulaic, "gram", "left")
-        .withColumn("seeds", rare | (F.row_number().over(best_first) <= rules.least_seeds))
+        items.mapInArrow(item_grams, layout)
+        .withColumn("seeds", F.col("seeds") | (F.row_number().over(best_first) <= rules.least_seeds))
         .where("seeds")
         .select("gram", "item", "item_words", "item_place")
     )
@@ -131,6 +143,22 @@ def _possible_hits(texts: DataFrame, seeds: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(probe, "gram long, doc_id long, place long")
 
 
+def _hits(texts: DataFrame, seeds: DataFrame, width: int, scratch: Workspace) -> DataFrame:
+    """Every pair of a document's gram and an equal seed.
+
+    The seeds of a gram that many items have are dealt over salts, and a document's gram goes to each salt. So no
+    join key has more than a few seeds, and the pairs of a shared passage are not left to one task.
+    """
+    salts = lookup_table(seeds.groupBy("gram").agg(F.ceil(F.count("*") / _SEEDS_PER_SALT).alias("salts")), scratch)
+    salted = seeds.join(salts, "gram").withColumn("salt", F.pmod(F.xxhash64("item", "item_place"), "salts"))
+    return (
+        _possible_hits(texts, seeds, width)
+        .join(salts, "gram")
+        .select("gram", "doc_id", "place", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+        .join(lookup_table(salted.drop("salts"), scratch), ["gram", "salt"])
+    )
+
+
 def _proposed_passages(hits: DataFrame) -> DataFrame:
     """Per document, the stretches to align. Hits that would start the item at nearly the same word share one."""
     origin, size = F.col("place") - F.col("item_place"), F.col("item_words")
@@ -149,9 +177,13 @@ def _cut_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         row, wanted = unnest(chunk["wanted"])
         first = offsets[row] + wanted["start"].to_numpy()
         sizes = np.minimum(offsets[row] + wanted["end"].to_numpy(), offsets[row + 1]) - first
-        passage, place = ragged(sizes)
         source = {"doc_id": chunk["doc_id"].take(row), "item": wanted["item"], "start": wanted["start"]}
-        yield pa.record_batch({**source, "passage": as_lists(words[first[passage] + place], offsets_of(sizes))})
+        # A passage is cut once for each item that shares it, which can be far more words than the chunk has.
+        borders = np.flatnonzero(np.diff(np.cumsum(sizes) // _PASSAGE_WORDS_PER_BATCH)) + 1
+        for part in np.split(np.arange(len(sizes)), borders):
+            passage, place = ragged(sizes[part])
+            cut = as_lists(words[first[part][passage] + place], offsets_of(sizes[part]))
+            yield pa.record_batch(source).take(part).append_column("passage", cut)
 
 
 def _score_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,8 +215,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     with Workspace(docs.sparkSession, "decontamination") as scratch:
         layout = "item long, item_id long, words array<long>"
         items = lookup_table(distinct_items.mapInArrow(_tokenize_items, layout), scratch)
-        seeds = lookup_table(_seeds(items, _word_surprise(texts, items), rules, scratch), scratch)
-        hits = _possible_hits(texts, seeds, rules.seed_words).join(seeds, "gram")
+        seeds = scratch.keep(_seeds(items, _word_surprise(texts, items), rules), "seeds")
+        hits = _hits(texts, seeds, rules.seed_words, scratch)
         passages = texts.join(lookup_table(_proposed_passages(hits), scratch), "doc_id").mapInArrow(
             _cut_passages, "doc_id long, item long, start long, passage array<long>"
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -60,6 +61,24 @@ def test_an_item_that_is_most_of_the_corpus_still_seeds(spark):
     assert find_leaks(copies, benchmark(spark, {1: item})).count() == 20_000
 
 
+@pytest.mark.parametrize("family", [17, 4000])
+def test_a_passage_that_many_items_share_leaks_all_of_them(any_scale, family):
+    chance = random.Random(2)
+    passage = prose(chance, 40)
+    items = {n: " ".join([*passage, *(f"own{n}x{place}" for place in range(6))]) for n in range(family)}
+    texts = {n: " ".join([*prose(chance, 30), *passage, *prose(chance, 30)]) for n in (1, 2)}
+    docs = documents(any_scale, texts | {3: " ".join(prose(chance, 30) + passage[:5])}, partitions=1)
+    leaks = sorted(find_leaks(docs, benchmark(any_scale, items)).collect())
+    assert leaks == [(doc_id, item_id, 80, 40 / 46, 30, 70) for doc_id in texts for item_id in items]
+
+
+def test_a_shared_passage_of_common_words_seeds_too(spark):
+    passage = "to be or not to be that is it or is it not"
+    items = {n: " ".join([passage, *(f"own{n}x{place}" for place in range(20))]) for n in range(17)}
+    copies = documents(spark, dict.fromkeys(range(1000), passage))
+    assert find_leaks(copies, benchmark(spark, items)).count() == 17 * 1000
+
+
 def test_a_very_short_item_counts_only_when_it_is_whole(spark):
     items = benchmark(spark, {7: "What is the tallest tree?"})
     texts = {1: "so what is the plan for today", 2: "Quiz: what is the tallest tree", 3: "she climbed the tallest tree"}
