@@ -114,8 +114,8 @@ def propose(texts: DataFrame) -> DataFrame:
         matches = let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
         return F.struct(*named(generator=F.lit(number), kind=F.lit(generator.kind), matches=matches))
 
-    # A text without digits, at signs, brackets or a spelt-out dot has nothing to find.
-    has_signs = text.rlike(r"[0-9@\[({]") | text.contains(" dot ") | text.contains(" DOT ")
+    # Every generator needs a digit, a colon or an at sign, which may be spelt out in any case.
+    has_signs = text.rlike(r"(?i)[0-9:@\[({]| at ")
     checks = [
         F.when(F.col("generator") == number, generator.check(value))
         for number, generator in enumerate(GENERATORS)

@@ -9,6 +9,7 @@ import pytest
 
 from flowloom.llm.pii import find_pii, labelled_sentences, redact_pii, train_pii_model
 from flowloom.llm.pii.boosting import fit_calibration, fit_trees, sigmoid
+from flowloom.llm.pii.candidates import propose
 from tests.llm.brute_force import base_spans
 from tests.llm.corpora import ODD_TEXTS, documents
 
@@ -59,6 +60,13 @@ def test_redaction_goes_by_format_and_context(any_scale, model):
     assert [row.text for row in sorted(redacted.collect())] == list(expected.values())
 
 
+def test_a_span_is_proposed_with_or_without_a_digit_elsewhere(spark):
+    values = ["Jane At Example Dot Com", "jane AT example dOt org", "jane at example.org", "dead:beef::cafe"]
+    texts = [f"Contact {value}{ending}" for ending in ("", ", room 7") for value in values]
+    found = propose(documents(spark, enumerate(texts))).select("doc_id", "value").collect()
+    assert sorted(found) == list(enumerate(values * 2))
+
+
 def test_very_long_and_hostile_texts(spark, model):
     hostile = ["7" * 300_000, "1 " * 20_000, "a" * 300_000 + "@", "a@b" + ".c" * 100_000, "+1" + "(" * 200_000]
     texts = {doc_id: f"{text} é jo@example.org" for doc_id, text in enumerate([*hostile, "é 1.2.3.4" * 20_000])}
