@@ -1,23 +1,20 @@
 """A keyed table that is updated by adding the changed rows, so that an update costs what it holds.
 
-Every update lands in a folder of its own, and reading reduces all folders to the current row of each key. When a
-level's folders are all in use they are merged into one folder of the next level, and later updates reuse them. So
-a row is written again only once per level, and the number of folders grows with the logarithm of the updates.
+Updates are the partitions of one Parquet table, and reading reduces them to the current row of each key. At intervals
+an update is written together with all current rows, and from then on the partitions before it are not read.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowloom.schemas import INT, record
-from flowloom.sources.files import Folder
+from flowloom.schemas import LONG, record
+from flowloom.sources.files import Folder, Remover
 from flowloom.sources.tables import Table
 
 
@@ -28,26 +25,50 @@ def latest_by(version: str, *keys: str) -> Callable[[DataFrame], DataFrame]:
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """``current`` reduces rows to one per key. It must not mind meeting a row twice, or an outdated one."""
+    """``current`` reduces rows to one per key. It must not mind meeting a row twice, or an outdated one.
+
+    Keep ``compact_every`` the same for a table's life. The partitions that a compaction has made obsolete go to
+    ``remove``; without it they stay.
+    """
 
     folder: Folder
     schema: StructType
     current: Callable[[DataFrame], DataFrame]
-    folders_per_level: int = 16
+    compact_every: int = 16
+    remove: Remover | None = None
+
+    def __post_init__(self) -> None:
+        if (self.folder / "level-0").exists():
+            raise ValueError(f"{self.folder.path} holds rows in levels, which would not be read; rebuild it elsewhere")
+
+    @property
+    def _table(self) -> Table:
+        return Table(self.folder / "changes", record(self.schema, batch=LONG), ("batch",))
+
+    def _batches(self) -> list[int]:
+        return [int(name.removeprefix("batch=")) for name in self._table.folder.subfolders() if name[0] not in "._"]
+
+    def _compacts(self, number: int) -> bool:
+        return (number + 1) % self.compact_every == 0
+
+    def _first_needed(self, stop: int) -> int:
+        return max((number for number in self._batches() if number < stop and self._compacts(number)), default=0)
 
-    def _level(self, level: int) -> Table:
-        return Table(self.folder / f"level-{level}", record(self.schema, slot=INT), ("slot",))
+    def _rows_before(self, stop: int) -> DataFrame:
+        return self._table.read().where(F.col("batch").between(self._first_needed(stop), stop - 1)).drop("batch")
 
     def put(self, rows: DataFrame, number: int) -> None:
         """Add update ``number``, counted from 0 without gaps. After a stop, the same number must be put again."""
-        for level in map(self._level, itertools.count()):
-            number, slot = divmod(number, self.folders_per_level)
-            level.replace_partitions(rows.withColumn("slot", F.lit(slot)))
-            if slot < self.folders_per_level - 1:
-                return
-            rows = self.current(level.read().drop("slot"))
+        if self._compacts(number):
+            rows = self.current(self._rows_before(number).unionByName(rows.select(*self.schema.names)))
+        self._table.replace_partitions(rows.withColumn("batch", F.lit(number)))
+        if self.remove:
+            # A compaction may have to be repeated, so what it read stays until the next update.
+            first = self._first_needed(number)
+            for batch in self._batches():
+                if batch < first:
+                    self.remove((self._table.folder / f"batch={batch}").path)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        levels = (self._level(level).read() for level in range(max(len(self.folder.subfolders()), 1)))
-        return self.current(reduce(DataFrame.unionByName, levels).drop("slot"))
+        return self.current(self._rows_before(max(self._batches(), default=0) + 1))

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from flowloom.operators.sessions import current_sessions
 from flowloom.schemas import USER_SESSIONS
 from flowloom.sources.change_log import ChangeLog
-from flowloom.sources.files import Folder
+from flowloom.sources.files import Folder, Remover
 
 
 class SessionTable:
     """The session table under ``root``. An upsert writes only its own sessions, and every ``merge_every`` are merged.
 
-    Keep ``merge_every`` the same for a table's life.
+    Keep ``merge_every`` the same for a table's life. Folders that a merge has made obsolete go to ``remove``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, merge_every: int = 16) -> None:
-        self._log = ChangeLog(Folder(spark, root) / "sessions", USER_SESSIONS, current_sessions, merge_every)
+    def __init__(self, spark: SparkSession, root: str, merge_every: int = 16, remove: Remover | None = None) -> None:
+        self._log = ChangeLog(Folder(spark, root) / "sessions", USER_SESSIONS, current_sessions, merge_every, remove)
         self._finished_loads = Folder(spark, root) / "loads"
 
     def read(self) -> DataFrame:

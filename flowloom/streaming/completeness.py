@@ -19,6 +19,7 @@ from flowloom.operators.sessions import heavy_sessions
 from flowloom.operators.skew import HeavyKeys
 from flowloom.schemas import BYTES, FLAG, INSTANT, LONG, TEXT, record
 from flowloom.sources.change_log import ChangeLog, latest_by
+from flowloom.sources.files import Remover
 from flowloom.streaming.base import BatchLog, StreamJob
 
 # Rows of both streams. Announcements have no action id, and times are epoch microseconds.
@@ -74,15 +75,23 @@ class SessionCompleteness(StreamJob):
 
     Arrivals are filed by day and session. A batch renews only its own sessions' verdicts within the tolerance of its
     rows, whichever stream those came from, so it does not matter which one runs ahead.
+    Folders of verdicts that a compaction has made obsolete go to ``remove``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tolerance_hours: int = 6, zone: str = DEFAULT_ZONE) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        tolerance_hours: int = 6,
+        zone: str = DEFAULT_ZONE,
+        remove: Remover | None = None,
+    ) -> None:
         super().__init__(spark, root)
         self._tolerance_us = tolerance_hours * HOUR_MS * 1000
         self._zone = zone
         self._arrivals = BatchLog(self.folder / "arrivals", _ARRIVAL, sorted_by="session_id")
         current = latest_by("batch_id", "session_id", "announced_at")
-        self._verdicts = ChangeLog(self.folder / "verdicts", _VERDICT, current)
+        self._verdicts = ChangeLog(self.folder / "verdicts", _VERDICT, current, remove=remove)
 
     def _day(self, micros: Column) -> Column:
         return local_day(_millisecond(micros), self._zone)

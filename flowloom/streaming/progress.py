@@ -11,6 +11,7 @@ from flowloom.operators.flows import flow_outcomes
 from flowloom.operators.segmentation import USER_DAY, assign_steps, heavy_users
 from flowloom.schemas import ACTION, DATE, FLAG, INT, LONG, TEXT, record
 from flowloom.sources.change_log import ChangeLog, latest_by
+from flowloom.sources.files import Remover
 from flowloom.streaming.actions import flow_material
 from flowloom.streaming.base import BatchLog, StreamJob
 
@@ -23,13 +24,17 @@ class UserProgress(StreamJob):
 
     A late action can split or renumber flows, so each batch rebuilds exactly the user days that it touches and
     upserts one row for each. Every ``merge_every`` batches are merged; keep that the same for a job's life.
+    Folders that a merge has made obsolete go to ``remove``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, funnel: Funnel, merge_every: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, funnel: Funnel, merge_every: int = 16, remove: Remover | None = None
+    ) -> None:
         super().__init__(spark, root)
         self._funnel = funnel
         self._history = BatchLog(self.folder / "history", ACTION, sorted_by="user_id")
-        self._user_days = ChangeLog(self.folder / "users", _USER_DAY, latest_by("batch_id", *USER_DAY), merge_every)
+        current = latest_by("batch_id", *USER_DAY)
+        self._user_days = ChangeLog(self.folder / "users", _USER_DAY, current, merge_every, remove)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = flow_material(batch, self._funnel)

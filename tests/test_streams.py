@@ -169,7 +169,21 @@ def test_a_change_log_keeps_every_key_through_merges_and_repeats(spark, tmp_path
     def update(number: int):
         return spark.range(2).selectExpr(f"id * {number} AS key", f"{number} AS version")
 
-    log = ChangeLog(Folder(spark, str(tmp_path)), update(0).schema, latest_by("version", "key"), folders_per_level=2)
+    log = ChangeLog(Folder(spark, str(tmp_path)), update(0).schema, latest_by("version", "key"), compact_every=2)
     for number in (0, 1, 1, 2, 3, 3, 4):
         log.put(update(number), number)
     assert dict(log.read().collect()) == {0: 4, 1: 1, 2: 2, 3: 3, 4: 4}
+
+
+def test_a_change_log_is_one_table_whose_compacted_batches_can_go(spark):
+    def update(number: int):
+        return spark.range(0 if number in (0, 5) else 2).selectExpr(f"id * {number} AS key", f"{number} AS version")
+
+    workspace = Workspace(spark, "test")
+    folder = Folder(spark, workspace.path("log"))
+    log = ChangeLog(folder, update(0).schema, latest_by("version", "key"), 3, workspace.remove)
+    assert log.read().collect() == []
+    for number in (0, 1, 2, 2, 3, 4, 5, 5, 6):
+        log.put(update(number), number)
+    assert dict(log.read().collect()) == {0: 6, 1: 1, 2: 2, 3: 3, 4: 4, 6: 6}
+    assert dict(spark.read.parquet(folder.path).groupBy("batch").count().collect()) == {5: 5, 6: 2}
