@@ -2,7 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import random
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
+from flowloom.days import HOUR_MS, TimeRange
+from flowloom.scratch import Workspace
+from flowloom.sources.http import Reply
 from flowloom.sources.staging import waves
+from flowloom.sources.table_api import TableApi
+from flowloom.sources.tables import API_NAMES
+from tests.builders import T0
 
 
 def test_waves_cover_every_chunk_once_and_stay_few():
@@ -10,3 +22,16 @@ def test_waves_cover_every_chunk_once_and_stay_few():
     many = list(waves(200_000))
     assert [place for first, last in many for place in range(first, last + 1)] == list(range(1, 200_001))
     assert len(many) == 8
+
+
+def test_large_answers_are_logged_a_few_to_a_row_group(spark):
+    names = list(API_NAMES.values())
+
+    def connection(question) -> Reply:
+        row = [random.Random(question.start_ms).randbytes(300_000).hex(), *[None] * (len(names) - 1)]
+        return Reply(200, json.dumps({"extrapolationLevel": 1, "columnNames": names, "values": [row]}))
+
+    with Workspace(spark, "test") as workspace:
+        assert TableApi(connection, connections=1).fetch(spark, TimeRange(0, 30 * HOUR_MS), workspace).count() == 30
+        (log,) = map(pq.read_metadata, Path(workspace.path("")).glob("pages-*/*.parquet"))
+        assert max(log.row_group(number).num_rows for number in range(log.num_row_groups)) <= 8
