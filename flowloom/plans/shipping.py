@@ -92,7 +92,8 @@ def _outbox(
         return
     with Workspace(raw.sparkSession, "outbox") as workspace:
         envelopes = DayTable(Folder(raw.sparkSession, workspace.path("envelopes")), _ENVELOPE)
-        envelopes.append(shipper.envelope.wrap(flow_events(raw, funnel, matcher=matcher, census=census)))
+        events = flow_events(raw, funnel, matcher=matcher, census=census, workspace=workspace)
+        envelopes.append(shipper.envelope.wrap(events))
         yield census.action_rows, lambda day: shipper.send_lines(envelopes.read_days([day])).get(day, Delivery())
 
 

@@ -26,6 +26,7 @@ from flowloom.plans.maintenance import PRUNED
 from flowloom.plans.shipping import DayResult, ShippingStopped
 from flowloom.queries.dataset import DISCOVERY_PREFIXES, FIRST_DAY, IDLE_RULE, LAST_DAY, NOW, Dataset
 from flowloom.schemas import DATE, EVENT_VERSION, FLAG, INT, LONG, PAGE_BUDGET, TEXT, record
+from flowloom.scratch import Workspace
 from flowloom.sources.collector import FolderCollector, Shipper
 from flowloom.sources.collector_lines import valid_lines
 from flowloom.sources.day_store import DayStore
@@ -147,8 +148,10 @@ def publish_matcher_events(spark: SparkSession, data_dir: str) -> DataFrame:
     matcher = TimedMatcher(funnel, IDLE_RULE, _OWN_PAGES)
     status = data.extracts.status(pending_days(latest_settled_day(NOW), state.watermark()))
     ready = list(itertools.takewhile(lambda day: status[day] != INCOMPLETE, status))
-    events = flow_events(of_days(data.raw, [day for day in ready if status[day] == ACTIONS]), funnel, matcher=matcher)
-    exported = write_hourly_events(events, data.workspace.path("export"), funnel.zone, ready)["days"]
+    actions = of_days(data.raw, [day for day in ready if status[day] == ACTIONS])
+    with Workspace(spark, "matching") as workspace:
+        events = flow_events(actions, funnel, matcher=matcher, workspace=workspace)
+        exported = write_hourly_events(events, data.workspace.path("export"), funnel.zone, ready)["days"]
 
     outage = next((day for day in ready if day >= _OUTAGE_FROM and exported[str(day)]["hourly_total"]), None)
     received = []

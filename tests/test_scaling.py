@@ -9,12 +9,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from flowloom.days import HOUR_MS, TimeRange
+from flowloom.operators.events import flow_events
+from flowloom.operators.timed import TimedMatcher, idle_limits
 from flowloom.scratch import Workspace
 from flowloom.sources.http import Reply
 from flowloom.sources.staging import waves
 from flowloom.sources.table_api import TableApi
 from flowloom.sources.tables import API_NAMES
-from tests.builders import T0
+from tests.builders import SHOP, T0, frame, worked_example
 
 
 def test_waves_cover_every_chunk_once_and_stay_few():
@@ -35,3 +37,16 @@ def test_large_answers_are_logged_a_few_to_a_row_group(spark):
         assert TableApi(connection, connections=1).fetch(spark, TimeRange(0, 30 * HOUR_MS), workspace).count() == 30
         (log,) = map(pq.read_metadata, Path(workspace.path("")).glob("pages-*/*.parquet"))
         assert max(log.row_group(number).num_rows for number in range(log.num_row_groups)) <= 8
+
+
+def plan_of(rows, capsys) -> list[str]:
+    rows.explain()
+    return [line.lstrip(" :+-") for line in capsys.readouterr().out.splitlines()]
+
+
+def test_events_of_a_matcher_do_not_identify_the_actions_again(spark, capsys):
+    raw, matcher = frame(spark, worked_example() * 2), TimedMatcher(SHOP, idle_limits(HOUR_MS), {6: "Own"})
+    with Workspace(spark, "test") as workspace:
+        events = flow_events(raw, SHOP, matcher=matcher, workspace=workspace)
+        assert not any("action_id" in line for line in plan_of(events, capsys))
+        assert sorted(events.collect()) == sorted(flow_events(raw, SHOP, matcher=matcher).collect()) != []
