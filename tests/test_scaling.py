@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from flowloom.days import HOUR_MS, TimeRange
+from flowloom.operators import actions
 from flowloom.operators.events import flow_events
+from flowloom.operators.reconstruction import identified_actions
 from flowloom.operators.timed import TimedMatcher, idle_limits
 from flowloom.scratch import Workspace
 from flowloom.sources.http import Reply
 from flowloom.sources.staging import waves
 from flowloom.sources.table_api import TableApi
 from flowloom.sources.tables import API_NAMES
-from tests.builders import SHOP, T0, frame, worked_example
+from tests.builders import SHOP, T0, frame, odd_actions, worked_example
 
 
 def test_waves_cover_every_chunk_once_and_stay_few():
@@ -50,3 +54,22 @@ def test_events_of_a_matcher_do_not_identify_the_actions_again(spark, capsys):
         events = flow_events(raw, SHOP, matcher=matcher, workspace=workspace)
         assert not any("action_id" in line for line in plan_of(events, capsys))
         assert sorted(events.collect()) == sorted(flow_events(raw, SHOP, matcher=matcher).collect()) != []
+
+
+@pytest.fixture(scope="module")
+def stored_raw(spark, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("raw") / "with space")
+    frame(spark, odd_actions(3)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def assert_same_bag(found, expected) -> None:
+    assert Counter(map(str, found.select(*expected.columns).collect())) == Counter(map(str, expected.collect()))
+
+
+def test_action_ids_stay_out_of_the_shuffle_that_drops_copies(stored_raw, capsys):
+    identified = identified_actions(stored_raw, SHOP)
+    plan = plan_of(identified, capsys)
+    shuffle = next(place for place, line in enumerate(plan) if line.startswith("Exchange"))
+    assert not any("sha2" in line for line in plan[shuffle:])
+    assert_same_bag(identified, actions.normalize_actions(actions.with_action_id(stored_raw), carry=["action_id"]))
