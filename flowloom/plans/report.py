@@ -8,30 +8,36 @@ from flowloom.analytics.report import flow_documents, flow_traces, metrics_repor
 from flowloom.analytics.timings import timing_statistics
 from flowloom.funnel import Funnel
 from flowloom.operators.segmentation import FLOW_KEY
-from flowloom.scratch import Workspace
 from flowloom.sources.files import Folder
 from flowloom.sources.flow_tables import read_flow_tables
-from flowloom.sources.json_files import as_document, read_json_arrays, write_json_arrays, write_json_lines
+from flowloom.sources.json_files import as_document, read_json_arrays, stream_json_arrays, write_json_lines
 from flowloom.sources.tables import write_table
 
 
-def _write_arrays(rows: DataFrame, folder: Folder) -> DataFrame:
-    workspace = Workspace(rows.sparkSession, "documents")
-    write_json_arrays(workspace.keep(rows.select(as_document(rows)), "documents"), folder)
-    workspace.discard()
+def _write_arrays(rows: DataFrame, folder: Folder, compression: str) -> DataFrame:
+    stream_json_arrays(rows.select(as_document(rows)), folder, compression=compression)
     return read_json_arrays(folder, rows.schema)
 
 
-def write_traces(assignments: DataFrame, funnel: Funnel, output_dir: str) -> DataFrame:
-    """Write one trace per flow in JSON arrays, and return the traces as stored."""
-    return _write_arrays(flow_traces(assignments, funnel), Folder(assignments.sparkSession, output_dir) / "traces")
+def write_traces(assignments: DataFrame, funnel: Funnel, output_dir: str, compression: str = "none") -> DataFrame:
+    """Write one trace per flow in JSON arrays, and return the traces as stored.
 
+    Traces are many times as large as their actions' table, so give ``gzip`` as ``compression`` for a long period.
+    """
+    folder = Folder(assignments.sparkSession, output_dir) / "traces"
+    return _write_arrays(flow_traces(assignments, funnel), folder, compression)
 
-def write_metrics_report(spark: SparkSession, tables_dir: str, output_dir: str, funnel: Funnel) -> DataFrame:
-    """Write the report, the flows and their traces as JSON. Returns the report's statistics, unrounded."""
+
+def write_metrics_report(
+    spark: SparkSession, tables_dir: str, output_dir: str, funnel: Funnel, compression: str = "none"
+) -> DataFrame:
+    """Write the report, the flows and their traces as JSON. Returns the report's statistics, unrounded.
+
+    ``compression`` applies to the flows and traces.
+    """
     tables, output = read_flow_tables(spark, tables_dir), Folder(spark, output_dir)
     statistics = write_table(timing_statistics(tables.matched_actions, tables.flows), output / "statistics")
     write_json_lines(metrics_report(tables, statistics, funnel), output / "report")
-    _write_arrays(flow_documents(tables.flows, funnel), output / "flows_json")
-    write_traces(tables.matched_actions.repartition(*FLOW_KEY), funnel, output_dir)
+    _write_arrays(flow_documents(tables.flows, funnel), output / "flows_json", compression)
+    write_traces(tables.matched_actions.repartition(*FLOW_KEY), funnel, output_dir, compression)
     return statistics

@@ -50,7 +50,7 @@ def action_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     funnel, tables_dir = data.funnel_with_goods, data.workspace.path("tables")
     write_flow_tables(data.assignments, funnel, tables_dir)
-    return write_metrics_report(spark, tables_dir, data.workspace.path("report"), funnel)
+    return write_metrics_report(spark, tables_dir, data.workspace.path("report"), funnel, compression="gzip")
 
 
 def flow_traces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import random
 from collections import Counter
@@ -9,6 +10,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from flowloom.days import HOUR_MS, TimeRange
 from flowloom.operators import actions
@@ -16,7 +18,9 @@ from flowloom.operators.events import flow_events
 from flowloom.operators.reconstruction import identified_actions
 from flowloom.operators.timed import TimedMatcher, idle_limits
 from flowloom.scratch import Workspace
+from flowloom.sources.files import Folder
 from flowloom.sources.http import Reply
+from flowloom.sources.json_files import as_document, stream_json_arrays
 from flowloom.sources.staging import waves
 from flowloom.sources.table_api import TableApi
 from flowloom.sources.tables import API_NAMES
@@ -73,3 +77,13 @@ def test_action_ids_stay_out_of_the_shuffle_that_drops_copies(stored_raw, capsys
     shuffle = next(place for place, line in enumerate(plan) if line.startswith("Exchange"))
     assert not any("sha2" in line for line in plan[shuffle:])
     assert_same_bag(identified, actions.normalize_actions(actions.with_action_id(stored_raw), carry=["action_id"]))
+
+
+@pytest.mark.parametrize(("first", "count"), [(0, 0), (200, 200), (120, 200)])
+def test_streamed_arrays_are_bounded_and_hold_every_document_once(spark, tmp_path, first, count):
+    rows = spark.range(count, numPartitions=4).where(F.col("id") >= first).withColumn("city", F.lit("Forlì"))
+    stream_json_arrays(rows.select(as_document(rows)), Folder(spark, str(tmp_path / "out")), 300, "gzip")
+    texts = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").glob("part-*.gz")]
+    assert texts and max(map(len, texts)) < 400
+    found = sorted((document["id"], document["city"]) for text in texts for document in json.loads(text))
+    assert found == [(number, "Forlì") for number in range(first, count)]
