@@ -26,6 +26,7 @@ from flowloom.operators.flows import FLOW_COLUMNS, measure_flows, step_dwell
 from flowloom.operators.quantiles import REPORT_QUANTILES
 from flowloom.operators.reconstruction import FlowTables
 from flowloom.operators.segmentation import FLOW_KEY
+from flowloom.operators.spreading import spread_by
 
 _WRITTEN_STATISTICS = ("min", "max", "mean", "median", "p90", "p95", "sum")
 
@@ -57,6 +58,8 @@ def _statistics_in_place(measure: str, value: Column) -> Column:
 
 def flow_traces(assignments: DataFrame, funnel: Funnel) -> DataFrame:
     """One diagnostic document per flow: its measures, and its steps with their timings and every action."""
+    # Lists and percentiles do not shrink before a shuffle, so a flow's assignments meet first, as plain rows.
+    assignments = spread_by(assignments, FLOW_KEY)
     timings = {name: _statistics_in_place(name, value) for name, value in action_measures().items()}
     step = F.struct(
         "step_index",

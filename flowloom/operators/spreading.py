@@ -32,6 +32,11 @@ def _task_count(rows: DataFrame) -> list[int]:
     return [max(wanted, usual)] if wanted > min(usual, spark.sparkContext.defaultParallelism) else []
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring rows with equal ``keys`` into one task."""
+    return rows.repartition(*_task_count(rows), *keys)
+
+
 def spread_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Give each task a stretch of ``order``. Spark reads ``rows`` once more to find the borders."""
     return rows.repartitionByRange(*_task_count(rows), *order)
@@ -43,4 +48,4 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     Left alone, Spark first gathers each input split in a hash table, which here saves next to nothing and holds the
     whole split. Shuffling first bounds that table. All copies of one row stream through one task and take one entry.
     """
-    return rows.repartition(*_task_count(rows), *rows.columns).distinct()
+    return spread_by(rows, rows.columns).distinct()

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from flowloom.analytics.report import flow_documents, flow_traces, metrics_report
 from flowloom.analytics.timings import timing_statistics
 from flowloom.funnel import Funnel
-from flowloom.operators.segmentation import FLOW_KEY
 from flowloom.sources.files import Folder
 from flowloom.sources.flow_tables import read_flow_tables
 from flowloom.sources.json_files import as_document, read_json_arrays, stream_json_arrays, write_json_lines
@@ -39,5 +38,5 @@ def write_metrics_report(
     statistics = write_table(timing_statistics(tables.matched_actions, tables.flows), output / "statistics")
     write_json_lines(metrics_report(tables, statistics, funnel), output / "report")
     _write_arrays(flow_documents(tables.flows, funnel), output / "flows_json", compression)
-    write_traces(tables.matched_actions.repartition(*FLOW_KEY), funnel, output_dir, compression)
+    write_traces(tables.matched_actions, funnel, output_dir, compression)
     return statistics

@@ -56,7 +56,7 @@ def action_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a diagnostic JSON document per flow; returns every action in them with figures of its step and flow."""
     data = Dataset(spark, data_dir)
-    traces = write_traces(data.assignments, data.funnel_with_goods, data.workspace.path("report"))
+    traces = write_traces(data.assignments, data.funnel_with_goods, data.workspace.path("report"), compression="gzip")
     steps = traces.select("flusso_id", "completed", "server_ms", F.explode("steps").alias("step"))
     return steps.select("*", F.posexplode("step.actions").alias("position", "action")).select(
         "flusso_id",

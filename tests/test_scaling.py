@@ -6,16 +6,20 @@ import gzip
 import json
 import random
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from flowloom.analytics.report import flow_traces
 from flowloom.days import HOUR_MS, TimeRange
 from flowloom.operators import actions
 from flowloom.operators.events import flow_events
 from flowloom.operators.reconstruction import identified_actions
+from flowloom.operators.segmentation import assign_steps
+from flowloom.operators.skew import HeavyKeys
 from flowloom.operators.timed import TimedMatcher, idle_limits
 from flowloom.scratch import Workspace
 from flowloom.sources.files import Folder
@@ -87,3 +91,11 @@ def test_streamed_arrays_are_bounded_and_hold_every_document_once(spark, tmp_pat
     assert texts and max(map(len, texts)) < 400
     found = sorted((document["id"], document["city"]) for text in texts for document in json.loads(text))
     assert found == [(number, "Forlì") for number in range(first, count)]
+
+
+def test_traces_of_heavy_users_shuffle_no_collected_lists(spark, capsys):
+    raw = frame(spark, worked_example())
+    traces = flow_traces(assign_steps(raw, SHOP, heavy=HeavyKeys("user_id", frozenset(["ann_b"]))), SHOP)
+    shuffled = [below for line, below in pairwise(plan_of(traces, capsys)) if line.startswith("Exchange")]
+    assert not any("partial_percentile" in line or "partial_collect_list(step" in line for line in shuffled)
+    assert sorted(traces.collect()) == sorted(flow_traces(assign_steps(raw, SHOP), SHOP).collect())
