@@ -18,6 +18,7 @@ from flowloom.functions.text import action_key, has_text, or_empty
 from flowloom.functions.times import among_days, local_day, starts_on
 from flowloom.operators.ordered import with_place, with_previous, with_row_number
 from flowloom.operators.skew import HeavyKeys, slice_columns, sliced_by_size
+from flowloom.operators.spreading import spread_in_ranges
 from flowloom.schemas import ACTION, FLAG, LONG, REQUIRED_COLUMNS, SOURCE_COLUMNS
 
 _NEVER_NULL_TEXT = ("action_name", "action_type", "target_url")
@@ -60,6 +61,12 @@ def distinct_actions(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return conform_actions(raw).select(*SOURCE_COLUMNS, *carry).distinct()
 
 
+def distinct_by_time(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``distinct_actions``, with a stretch of time in each task, so that day folders need no further shuffle."""
+    actions = conform_actions(raw).select(*SOURCE_COLUMNS, *carry)
+    return spread_in_ranges(actions, action_order(actions)).distinct()
+
+
 def merge_chunks(*chunks: DataFrame) -> DataFrame:
     """The distinct actions of overlapping extracts, aligned by column name."""
     aligned = [conform_actions(chunk).select(*SOURCE_COLUMNS) for chunk in chunks]

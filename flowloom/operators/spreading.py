@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowloom.sources.files import Folder
 
@@ -15,6 +16,7 @@ TASK_BYTES_SETTING = "spark.flowloom.storedBytesPerTask"
 DEFAULT_TASK_BYTES = 8 << 20
 
 _MEASURED_FILES = 32
+_SIEVE_BUCKETS = 1 << 22
 
 
 def _stored_bytes(rows: DataFrame) -> int:
@@ -49,3 +51,15 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     whole split. Shuffling first bounds that table. All copies of one row stream through one task and take one entry.
     """
     return spread_by(rows, rows.columns).distinct()
+
+
+def sieve(rows: DataFrame, keys: DataFrame, buckets: int = _SIEVE_BUCKETS) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those that may have one of ``keys`` and those that have none.
+
+    Only the first part needs an exact join. At most ``buckets`` numbers are broadcast however many keys there are;
+    more keys just make that part larger. The key columns must have the same types on both sides.
+    """
+    bucket = F.pmod(F.xxhash64(*keys.columns), F.lit(buckets))
+    taken = F.broadcast(keys.select(bucket.alias("_bucket")).distinct())
+    is_taken = bucket == F.col("_bucket")
+    return rows.join(taken, is_taken, "left_semi"), rows.join(taken, is_taken, "left_anti")

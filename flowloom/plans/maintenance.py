@@ -14,6 +14,7 @@ from flowloom.operators.actions import action_totals, conform_actions, dated, di
 from flowloom.operators.manifests import extract_watermarks, highest_marks, is_own_entry
 from flowloom.operators.sessions import heavy_sessions
 from flowloom.operators.skew import HeavyKeys
+from flowloom.operators.spreading import sieve
 from flowloom.schemas import ACTION, SOURCE_COLUMNS
 from flowloom.scratch import Workspace, checkpointed
 from flowloom.sources.day_store import DATED_ACTION, DayStore, count_by_day
@@ -62,7 +63,8 @@ def merge_refetched(store: DayStore, staged: DataFrame) -> DataFrame:
     store.actions.finish_rewrite()
     stored, pairs = store.actions.read_days(count_by_day(fresh)), fresh.select(pair).distinct()
     heavy = heavy_sessions(stored)
-    replaced = heavy.join(stored, pairs, pair, "left_semi").withColumn("change", F.lit(-1))
+    doubtful, untouched = sieve(stored, pairs)
+    replaced = heavy.join(doubtful, pairs, pair, "left_semi").withColumn("change", F.lit(-1))
     changes = checkpointed(
         replaced.unionByName(fresh.withColumn("change", F.lit(1)))
         .groupBy("local_day", *SOURCE_COLUMNS)
@@ -70,7 +72,8 @@ def merge_refetched(store: DayStore, staged: DataFrame) -> DataFrame:
         .groupBy("local_day")
         .agg(*named(rows_removed=F.count_if(F.col("change") < 0), rows_added=F.count_if(F.col("change") > 0)))
     )
-    store.actions.rewrite_partitions(heavy.join(stored, pairs, pair, "left_anti").unionByName(fresh))
+    staying = untouched.unionByName(heavy.join(doubtful, pairs, pair, "left_anti"))
+    store.actions.rewrite_partitions(staying.unionByName(fresh))
     workspace.discard()
     return changes
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowloom.functions.columns import named
 from flowloom.functions.times import local_day
 from flowloom.operators import actions, fetch_windows, manifests
-from flowloom.operators.actions import action_totals, dated, distinct_actions
+from flowloom.operators.actions import action_totals, dated, distinct_by_time
 from flowloom.operators.sessions import lookup_sessions
 from flowloom.plans import erasure, intake, maintenance
 from flowloom.plans.build import extract_and_build
@@ -125,7 +125,7 @@ def merge_refetched_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the actions by day and upsert the refetched sessions; returns how each day changed."""
     data = Dataset(spark, data_dir)
     store = DayStore(spark, data.workspace.path("store"))
-    store.actions.replace_partitions(dated(distinct_actions(data.raw)))
+    store.actions.replace_partitions(dated(distinct_by_time(data.raw)), clustered=True)
     changes = maintenance.merge_refetched(store, data.table("staged_actions"))
     days = action_totals(store.actions.read(), "local_day").join(changes, "local_day", "left").fillna(0)
     before = F.col("action_rows") + F.col("rows_removed") - F.col("rows_added")

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from flowloom.functions.documents import camel_case
 from flowloom.operators.actions import conform_actions
 from flowloom.schemas import SOURCE_COLUMNS, without
-from flowloom.scratch import Workspace
+from flowloom.scratch import COMPACT, Workspace
 from flowloom.sources.files import Folder
 
 # The monitoring API's name for each source column.
@@ -121,7 +121,7 @@ class Table:
         stop, ``finish_rewrite`` completes the swap from there.
         """
         workspace = Workspace(self.folder.spark, "rewrite")
-        staged = workspace.keep(rows.select(*self.schema.names), "rows")
+        staged = workspace.keep(rows.select(*self.schema.names), "rows", COMPACT)
         self.folder.claim()
         self._rewrite_note.write_json({"staged_at": workspace.path("rows")})
         self.replace_partitions(staged)

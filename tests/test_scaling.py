@@ -20,6 +20,7 @@ from flowloom.operators.events import flow_events
 from flowloom.operators.reconstruction import identified_actions
 from flowloom.operators.segmentation import assign_steps
 from flowloom.operators.skew import HeavyKeys
+from flowloom.operators.spreading import sieve
 from flowloom.operators.timed import TimedMatcher, idle_limits
 from flowloom.scratch import Workspace
 from flowloom.sources.files import Folder
@@ -99,3 +100,18 @@ def test_traces_of_heavy_users_shuffle_no_collected_lists(spark, capsys):
     shuffled = [below for line, below in pairwise(plan_of(traces, capsys)) if line.startswith("Exchange")]
     assert not any("partial_percentile" in line or "partial_collect_list(step" in line for line in shuffled)
     assert sorted(traces.collect()) == sorted(flow_traces(assign_steps(raw, SHOP), SHOP).collect())
+
+
+@pytest.mark.parametrize(("buckets", "most_doubtful"), [(2, 1000), (1 << 22, 20)])
+def test_the_sieve_loses_no_row_and_passes_no_key(spark, buckets, most_doubtful):
+    parts = sieve(spark.range(1000), spark.range(0, 1000, 100), buckets)
+    doubtful, untouched = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(doubtful + untouched) == list(range(1000))
+    assert set(range(0, 1000, 100)) <= set(doubtful) and len(doubtful) <= most_doubtful
+
+
+def test_one_shuffle_drops_copies_and_orders_tasks_in_time(stored_raw, capsys):
+    distinct = actions.distinct_by_time(stored_raw)
+    (shuffle,) = [line for line in plan_of(distinct, capsys) if line.startswith("Exchange")]
+    assert shuffle.startswith("Exchange rangepartitioning(start_time")
+    assert_same_bag(distinct, stored_raw.drop("arrived_at").distinct())
