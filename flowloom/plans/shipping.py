@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 from flowloom.days import SETTLEMENT_LAG_HOURS, days_between, latest_settled_day, pending_days
 from flowloom.funnel import Funnel
-from flowloom.operators.actions import dated, is_tagged, of_days
+from flowloom.operators.actions import conform_actions, dated, is_tagged, of_days
 from flowloom.operators.census import take_census
-from flowloom.operators.events import flow_events
-from flowloom.operators.flows import ASSIGNMENT_COLUMNS, build_flows, flow_outcomes, flows_schema, own_columns
+from flowloom.operators.events import event_flows, events_of_flows, flow_events
+from flowloom.operators.flows import ASSIGNMENT_COLUMNS, flow_outcomes, flows_schema, own_columns
 from flowloom.operators.manifests import ACTIONS, EMPTY, INCOMPLETE
 from flowloom.operators.quality import first_arrivals, is_late
 from flowloom.operators.reconstruction import Matcher, match_flows
 from flowloom.operators.segmentation import by_user_day, heavy_users
+from flowloom.operators.spreading import sieve
 from flowloom.schemas import DATE, TEXT, record
 from flowloom.scratch import Workspace, checkpointed
 from flowloom.sources.collector import Delivery, Shipper
@@ -40,6 +41,9 @@ OK, REFUSED, HELD = "ok", "refused", "held"
 
 _ENVELOPE = record(line=TEXT, local_day=DATE)
 
+# A flow with all its actions is a large row, and Spark reads thousands of rows of a row group at once.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20}
+
 
 class DayResult(NamedTuple):
     """What became of a day.
@@ -179,7 +183,10 @@ def backfill_days(
 
 def late_days(raw: DataFrame, zone: str, lag_hours: float = SETTLEMENT_LAG_HOURS) -> list[date]:
     """The days with a tagged action whose first copy arrived only after they had settled."""
-    late = first_arrivals(raw.where(is_tagged())).where(is_late(lag_hours, zone))
+    tagged = conform_actions(raw).where(is_tagged())
+    # Only an action with a late copy can be late, so the others need not be compared.
+    doubtful, _ = sieve(tagged, tagged.where(is_late(lag_hours, zone)).select("user_id", "session_id"))
+    late = first_arrivals(doubtful).where(is_late(lag_hours, zone))
     return sorted(count_by_day(dated(late, zone)))
 
 
@@ -217,10 +224,11 @@ def reship_days(
     matched = matched.select(*ASSIGNMENT_COLUMNS, "pagina", *own_columns(matched))
     assignments = by_user_day(workspace.keep(matched, "assignments"), heavy)
     stored = DayTable(Folder(raw.sparkSession, flows_dir) / "flows_by_day", flows_schema(funnel))
-    changes = checkpointed(flow_changes(stored.read_days(days), flow_outcomes(assignments, funnel)))
+    flows = workspace.keep(event_flows(assignments, funnel), "flows", _SMALL_ROW_GROUPS)
+    changes = checkpointed(flow_changes(stored.read_days(days), flows))
 
-    sent = dict.fromkeys(days, 0) | ship_all(actions, funnel, shipper, assignments)
-    stored.replace_partitions(build_flows(assignments, funnel))
+    sent = dict.fromkeys(days, 0) | accepted(shipper.send(events_of_flows(flows, actions, funnel)))
+    stored.replace_partitions(flows)
     stored.write_empty_days(day for day, events in sent.items() if not events)
     state.record_shipped(sent)
     workspace.discard()

@@ -8,13 +8,14 @@ import random
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from flowloom.analytics.report import flow_traces
-from flowloom.days import HOUR_MS, TimeRange
+from flowloom.days import DAY_MS, HOUR_MS, TimeRange
 from flowloom.operators import actions
 from flowloom.operators.events import flow_events
 from flowloom.operators.reconstruction import identified_actions
@@ -22,6 +23,7 @@ from flowloom.operators.segmentation import assign_steps
 from flowloom.operators.skew import HeavyKeys
 from flowloom.operators.spreading import sieve
 from flowloom.operators.timed import TimedMatcher, idle_limits
+from flowloom.plans import shipping
 from flowloom.scratch import Workspace
 from flowloom.sources.files import Folder
 from flowloom.sources.http import Reply
@@ -29,7 +31,7 @@ from flowloom.sources.json_files import as_document, stream_json_arrays
 from flowloom.sources.staging import waves
 from flowloom.sources.table_api import TableApi
 from flowloom.sources.tables import API_NAMES
-from tests.builders import SHOP, T0, frame, odd_actions, worked_example
+from tests.builders import SHOP, T0, attempt, day, frame, instant, odd_actions, worked_example
 
 
 def test_waves_cover_every_chunk_once_and_stay_few():
@@ -115,3 +117,11 @@ def test_one_shuffle_drops_copies_and_orders_tasks_in_time(stored_raw, capsys):
     (shuffle,) = [line for line in plan_of(distinct, capsys) if line.startswith("Exchange")]
     assert shuffle.startswith("Exchange rangepartitioning(start_time")
     assert_same_bag(distinct, stored_raw.drop("arrived_at").distinct())
+
+
+def test_only_sessions_with_a_late_copy_are_compared_for_lateness(spark):
+    late = {"arrived_at": instant(9 * DAY_MS)}
+    rows = [*attempt(0), *attempt(1), *attempt(1, **late), *attempt(2, session_id=None, **late), *attempt(3)]
+    with mock.patch.object(shipping, "first_arrivals", wraps=shipping.first_arrivals) as compared:
+        assert shipping.late_days(frame(spark, rows), SHOP.zone) == [day(2)]
+    assert compared.call_args.args[0].count() == 6
