@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from flowloom.days import DEFAULT_ZONE, HOUR_MS, SETTLEMENT_LAG_HOURS, latest_settled_day
 from flowloom.functions.times import local_day
 from flowloom.funnel import Funnel
-from flowloom.operators.actions import dated, is_tagged, timed_actions, with_action_id
+from flowloom.operators.actions import (
+    clean_actions,
+    conform_actions,
+    dated,
+    distinct_by_time,
+    is_tagged,
+    with_action_id,
+)
 from flowloom.operators.flows import build_flows, flows_schema
 from flowloom.operators.matching import in_funnel
 from flowloom.operators.quality import is_late, unusable_actions
@@ -33,7 +40,7 @@ class ActionsToStore(StreamJob):
     """Keeps every tagged, timed action once under its local day, however late it or its copies arrive.
 
     No watermark could promise that, so the store itself is the memory: a batch is checked against the action ids
-    of just the stretches of time that it touches.
+    of just the stretches of time that it touches. Rows that start after all of those are new and skip the check.
     """
 
     def __init__(self, spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> None:
@@ -44,12 +51,20 @@ class ActionsToStore(StreamJob):
         self.quarantine = Quarantine(self.folder / "quarantine", record(RAW_ACTIONS, reason=TEXT))
 
     def _normalised(self, rows: DataFrame) -> DataFrame:
-        return timed_actions(with_action_id(rows), self._zone, ["action_id"])
+        return clean_actions(with_action_id(distinct_by_time(rows)), self._zone).where(F.isnotnull("start_time"))
+
+    def _unknown(self, rows: DataFrame, known: DataFrame) -> DataFrame:
+        (latest,) = known.agg(F.max("start_time")).first()
+        if latest is None:
+            return self._normalised(rows)
+        is_later = F.col("start_time") > latest
+        checked = self._normalised(rows.where(~is_later)).join(known, "action_id", "left_anti")
+        return self._normalised(rows.where(is_later)).unionByName(checked.hint("rebalance", "local_day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         nearby = self.actions.read_near(dated(batch, self._zone), stretch=F.floor(F.col("start_time") / HOUR_MS))
         known = nearby.where(F.col("batch_id") < batch_id)
-        self.actions.put(self._normalised(batch).join(known, "action_id", "left_anti"), batch_id)
+        self.actions.put(self._unknown(conform_actions(batch), known), batch_id, clustered=True)
         self.quarantine.put(unusable_actions(batch), batch_id)
 
     def result(self) -> DataFrame:

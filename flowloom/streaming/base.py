@@ -43,9 +43,9 @@ class BatchLog:
         filed = record(schema, local_day=DATE, batch_id=LONG)
         self._table = DayTable(folder, filed, ("local_day", "batch_id"), (sorted_by,) if sorted_by else ())
 
-    def put(self, rows: DataFrame, batch_id: int) -> None:
-        """File the rows of a batch."""
-        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+    def put(self, rows: DataFrame, batch_id: int, *, clustered: bool = False) -> None:
+        """File the rows of a batch; see ``Table`` for ``clustered``."""
+        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), clustered=clustered)
 
     def days(self) -> list[date]:
         """The days that have rows."""

@@ -30,8 +30,9 @@ from flowloom.sources.http import Reply
 from flowloom.sources.json_files import as_document, stream_json_arrays
 from flowloom.sources.staging import waves
 from flowloom.sources.table_api import TableApi
-from flowloom.sources.tables import API_NAMES
-from tests.builders import SHOP, T0, attempt, day, frame, instant, odd_actions, worked_example
+from flowloom.sources.tables import API_NAMES, Table
+from flowloom.streaming.actions import ActionsToStore
+from tests.builders import SHOP, SIGN, T0, action, attempt, day, frame, instant, odd_actions, worked_example
 
 
 def test_waves_cover_every_chunk_once_and_stay_few():
@@ -125,3 +126,19 @@ def test_only_sessions_with_a_late_copy_are_compared_for_lateness(spark):
     with mock.patch.object(shipping, "first_arrivals", wraps=shipping.first_arrivals) as compared:
         assert shipping.late_days(frame(spark, rows), SHOP.zone) == [day(2)]
     assert compared.call_args.args[0].count() == 6
+
+
+@pytest.fixture
+def reshuffled():
+    """A function that names the tables whose rows were shuffled once more to be written."""
+    with mock.patch.object(Table, "_writer", autospec=True, side_effect=Table._writer) as writer:
+        yield lambda: {Path(call.args[0].folder.path).name for call in writer.call_args_list if not any(call.args[2:])}
+
+
+def test_streamed_actions_are_stored_once_around_the_latest_known_start(spark, tmp_path, reshuffled):
+    job, first = ActionsToStore(spark, str(tmp_path)), attempt(0)
+    second = [*first, *[action(SIGN, at) for at in (4999, 5000, 5001)] * 2]
+    for batch_id, rows in ((0, first), (1, second), (1, second)):
+        job.apply(frame(spark, rows), batch_id)
+    assert sorted(row.start_time - T0 for row in job.result().collect()) == [0, 4999, 5000, 5000, 5001]
+    assert "actions" not in reshuffled()
