@@ -18,7 +18,7 @@ from flowloom.functions.text import action_key, has_text, or_empty
 from flowloom.functions.times import among_days, local_day, starts_on
 from flowloom.operators.ordered import with_place, with_previous, with_row_number
 from flowloom.operators.skew import HeavyKeys, slice_columns, sliced_by_size
-from flowloom.operators.spreading import spread_in_ranges
+from flowloom.operators.spreading import spread_by, spread_in_ranges
 from flowloom.schemas import ACTION, FLAG, LONG, REQUIRED_COLUMNS, SOURCE_COLUMNS
 
 _NEVER_NULL_TEXT = ("action_name", "action_type", "target_url")
@@ -165,7 +165,7 @@ def sequence_actions(
     ties = F.struct(*(name for name in action_order(actions)[1:] if name not in keys), "_was_null")
     in_order = Window.partitionBy(*piece).orderBy("start_time", "_ties")
     packed = actions.select(*dict.fromkeys([*piece, "local_day"]), "start_time", ties.alias("_ties"), *carry)
-    numbered = packed.withColumns(
+    numbered = spread_by(packed, piece).withColumns(
         {"position": F.row_number().over(in_order), "_rank": F.rank().over(in_order)}
         | {name: F.lag(value).over(in_order) for name, value in lagged.items()}
     )

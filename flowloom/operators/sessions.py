@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.days import DEFAULT_ZONE, HOUR_MS, MINUTE_MS, TimeRange
-from flowloom.functions.columns import named
+from flowloom.functions.columns import any_of, named
 from flowloom.functions.numbers import or_zero
 from flowloom.functions.text import starts_with_any, stripped_or_null
 from flowloom.functions.times import local_day
 from flowloom.operators.actions import action_order, clean_actions, distinct_actions, is_tagged
-from flowloom.operators.skew import HeavyKeys
+from flowloom.operators.skew import HeavyKeys, heavy_rows
+from flowloom.scratch import checkpointed
 
 SESSION_ATTRIBUTES = ("browser_type", "country", "city", "bounce")
 
@@ -146,16 +147,23 @@ def denormalize_actions(
     return joined.select(*[F.expr(expression).alias(name) for name, expression in fields.items()])
 
 
-def session_attributes(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Per day and session, the first non-null browser, country, city and bounce flag of its tagged actions.
+def _firsts_by_start(actions: DataFrame, session: list[str]) -> DataFrame:
+    """Each attribute's earliest value. A session is ``tied`` if the start time alone does not settle one of them."""
+    variants = actions.groupBy(*session, *SESSION_ATTRIBUTES).agg(F.min("start_time").alias("start"))
 
-    Text is cleaned after it is chosen, so a blank first value gives null. Copies cannot change a first value,
-    which spares the shuffle that would remove them. A task passes on one action per session and pattern of nulls.
-    """
-    actions = clean_actions(raw, zone).dropna(subset=["start_time", "session_id"])
-    session, action = ["local_day", "session_id"], F.col("action")
+    def earliest(name: str, pick: Callable[[Column], Column], start: Column) -> Column:
+        return pick(F.when(F.isnotnull(name), F.struct(start.alias("start"), name)))[name]
+
+    least = {name: earliest(name, F.min, F.col("start")) for name in SESSION_ATTRIBUTES}
+    tied = any_of(~least[name].eqNullSafe(earliest(name, F.max, F.bitwise_not("start"))) for name in least)
+    return variants.repartition(*session).groupBy(*session).agg(*named(**least, tied=tied))
+
+
+def _firsts_by_action_order(actions: DataFrame, session: list[str]) -> DataFrame:
+    """Each attribute's first value, ties broken. A task passes on one action per session and pattern of nulls."""
+    action = F.col("action")
     nulls = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(SESSION_ATTRIBUTES))
-    firsts = (
+    return (
         actions.select(*session, nulls.alias("nulls"), F.struct(*action_order(actions)).alias("action"))
         .groupBy(*session, "nulls")
         .agg(F.min(action).alias("action"))
@@ -163,6 +171,22 @@ def session_attributes(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         .groupBy(*session)
         .agg(*[F.min(F.when(action[name].isNotNull(), action))[name].alias(name) for name in SESSION_ATTRIBUTES])
     )
+
+
+def session_attributes(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Per day and session, the first non-null browser, country, city and bounce flag of its tagged actions.
+
+    Text is cleaned after it is chosen, so a blank first value gives null. Copies cannot change a first value,
+    which spares the shuffle that would remove them. Whole actions are compared only in the sessions that begin with
+    differing values in one millisecond.
+    """
+    actions = clean_actions(raw, zone).dropna(subset=["start_time", "session_id"])
+    session = ["local_day", "session_id"]
+    by_start = checkpointed(_firsts_by_start(actions, session))
+    firsts, tied = by_start.where("NOT tied").drop("tied"), by_start.where("tied").select(*session)
+    if n_tied := tied.count():
+        tied = F.broadcast(tied) if n_tied <= heavy_rows(raw.sparkSession) else tied
+        firsts = firsts.unionByName(_firsts_by_action_order(actions.join(tied, session, "left_semi"), session))
     return firsts.withColumns({name: stripped_or_null(name) for name in SESSION_ATTRIBUTES if name != "bounce"})
 
 

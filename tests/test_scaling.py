@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from flowloom.analytics.report import flow_traces
 from flowloom.days import DAY_MS, HOUR_MS, TimeRange
-from flowloom.operators import actions
+from flowloom.operators import actions, sessions
 from flowloom.operators.events import flow_events
 from flowloom.operators.reconstruction import identified_actions
 from flowloom.operators.segmentation import assign_steps
 from flowloom.operators.skew import HeavyKeys
-from flowloom.operators.spreading import sieve
+from flowloom.operators.spreading import TASK_BYTES_SETTING, sieve
 from flowloom.operators.timed import TimedMatcher, idle_limits
 from flowloom.plans import shipping
 from flowloom.scratch import Workspace
@@ -32,7 +32,7 @@ from flowloom.sources.staging import waves
 from flowloom.sources.table_api import TableApi
 from flowloom.sources.tables import API_NAMES, Table
 from flowloom.streaming.actions import ActionsToStore
-from tests.builders import SHOP, SIGN, T0, action, attempt, day, frame, instant, odd_actions, worked_example
+from tests.builders import ENTRY, SHOP, SIGN, T0, action, attempt, day, frame, instant, odd_actions, worked_example
 
 
 def test_waves_cover_every_chunk_once_and_stay_few():
@@ -142,3 +142,25 @@ def test_streamed_actions_are_stored_once_around_the_latest_known_start(spark, t
         job.apply(frame(spark, rows), batch_id)
     assert sorted(row.start_time - T0 for row in job.result().collect()) == [0, 4999, 5000, 5000, 5001]
     assert "actions" not in reshuffled()
+
+
+def test_whole_actions_are_compared_only_in_sessions_that_begin_with_a_tie(either_spark):
+    plain = [action(ENTRY, at, city=city) for at, city in enumerate([None, "Roma", "Asti"])]
+    tied = [action(ENTRY, 0, lasts, session_id="s2", city=city) for lasts, city in enumerate(["Pisa", "Asti", "Roma"])]
+    with mock.patch.object(sessions, "_firsts_by_action_order", wraps=sessions._firsts_by_action_order) as compared:
+        found = sessions.session_attributes(frame(either_spark, plain + tied)).collect()
+    assert sorted((row.session_id, row.city) for row in found) == [("s1", "Roma"), ("s2", "Pisa")]
+    assert compared.call_args.args[0].count() == len(tied)
+
+
+def assert_tasks_follow_the_input(spark, folder: Path, job) -> None:
+    session, path, tasks = spark.newSession(), str(folder / "with space"), []
+    session.conf.set(TASK_BYTES_SETTING, 1000)
+    for _ in range(2):
+        frame(session, odd_actions(3)).coalesce(1).write.mode("append").parquet(path)
+        tasks.append(job(session.read.parquet(path)).rdd.getNumPartitions())
+    assert tasks[0] > 4 and tasks[1] >= 2 * tasks[0]
+
+
+def test_the_tasks_that_cut_flows_grow_in_number_with_the_input(spark, tmp_path):
+    assert_tasks_follow_the_input(spark, tmp_path, lambda raw: assign_steps(raw, SHOP))
