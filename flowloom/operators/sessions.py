@@ -12,7 +12,7 @@ from flowloom.functions.columns import any_of, named
 from flowloom.functions.numbers import or_zero
 from flowloom.functions.text import starts_with_any, stripped_or_null
 from flowloom.functions.times import local_day
-from flowloom.operators.actions import action_order, clean_actions, distinct_actions, is_tagged
+from flowloom.operators.actions import action_order, clean_actions, distinct_actions, distinct_by_time, is_tagged
 from flowloom.operators.skew import HeavyKeys, heavy_rows
 from flowloom.scratch import checkpointed
 
@@ -56,9 +56,9 @@ def discover_sessions(dated_actions: DataFrame, prefixes: Iterable[str]) -> Data
 
 
 def session_actions(dated_actions: DataFrame, sessions: DataFrame) -> DataFrame:
-    """All distinct actions, whatever their name or user, of the given pairs of day and session."""
+    """All distinct actions, whatever their name or user, of some pairs of day and session, clustered by time."""
     chosen = heavy_sessions(dated_actions).join(dated_actions, sessions, ["local_day", "session_id"], "left_semi")
-    return distinct_actions(chosen, ["local_day"])
+    return distinct_by_time(chosen, ["local_day"])
 
 
 def effective_end() -> Column:

@@ -128,8 +128,11 @@ def _extract(
     actions = session_actions(_inside(rows, windows, store.zone), to_fetch)
     if reused is not None:
         actions = actions.unionByName(reused.where(among_days("local_day", windows)))
-    # The manifest still vouches for a day that is being refreshed, so its swap must survive a stop.
-    (store.actions.rewrite_partitions if force else store.actions.replace_partitions)(actions)
+    if force:
+        # The manifest still vouches for a day that is being refreshed, so its swap must survive a stop.
+        store.actions.rewrite_partitions(actions)
+    else:
+        store.actions.replace_partitions(actions, clustered=reused is None)
     store.actions.write_empty_days(windows.keys() - discovered.keys())
 
     stored = count_by_day(store.actions.read_days(windows))

@@ -164,3 +164,16 @@ def assert_tasks_follow_the_input(spark, folder: Path, job) -> None:
 
 def test_the_tasks_that_cut_flows_grow_in_number_with_the_input(spark, tmp_path):
     assert_tasks_follow_the_input(spark, tmp_path, lambda raw: assign_steps(raw, SHOP))
+
+
+def assert_shuffles_before_it_gathers(rows, capsys) -> None:
+    """No hash table of whole actions stands before a shuffle, where it would hold an entire input split."""
+    shuffled = [below for line, below in pairwise(plan_of(rows, capsys)) if line.startswith("Exchange")]
+    assert shuffled and not any("Aggregate" in line and "dom_interactive_time" in line for line in shuffled)
+
+
+def test_the_actions_of_chosen_sessions_are_not_gathered_by_input_split(stored_raw, capsys):
+    rows = actions.dated(stored_raw)
+    chosen = sessions.session_actions(rows, rows.where("session_id = 's1'").select("local_day", "session_id"))
+    assert_shuffles_before_it_gathers(chosen, capsys)
+    assert_same_bag(chosen, rows.where("session_id = 's1'").drop("arrived_at").distinct())
