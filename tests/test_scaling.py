@@ -24,7 +24,9 @@ from flowloom.operators.skew import HeavyKeys
 from flowloom.operators.spreading import TASK_BYTES_SETTING, sieve
 from flowloom.operators.timed import TimedMatcher, idle_limits
 from flowloom.plans import shipping
+from flowloom.plans.extract import extract_days
 from flowloom.scratch import Workspace
+from flowloom.sources.day_store import DayStore, count_by_day
 from flowloom.sources.files import Folder
 from flowloom.sources.http import Reply
 from flowloom.sources.json_files import as_document, stream_json_arrays
@@ -32,7 +34,7 @@ from flowloom.sources.staging import waves
 from flowloom.sources.table_api import TableApi
 from flowloom.sources.tables import API_NAMES, Table
 from flowloom.streaming.actions import ActionsToStore
-from tests.builders import ENTRY, SHOP, SIGN, T0, action, attempt, day, frame, instant, odd_actions, worked_example
+from tests.builders import ENTRY, PREFIXES, SHOP, SIGN, T0, action, attempt, day, frame, instant, odd_actions, worked_example
 
 
 def test_waves_cover_every_chunk_once_and_stay_few():
@@ -177,3 +179,14 @@ def test_the_actions_of_chosen_sessions_are_not_gathered_by_input_split(stored_r
     chosen = sessions.session_actions(rows, rows.where("session_id = 's1'").select("local_day", "session_id"))
     assert_shuffles_before_it_gathers(chosen, capsys)
     assert_same_bag(chosen, rows.where("session_id = 's1'").drop("arrived_at").distinct())
+
+
+def extracted_store(spark, root: Path) -> DayStore:
+    store = DayStore(spark, str(root))
+    extract_days(frame(spark, [*attempt(0), *attempt(1)] * 2), store, [day(0), day(1)], PREFIXES)
+    return store
+
+
+def test_an_extract_is_written_from_the_shuffle_that_drops_its_copies(spark, tmp_path, reshuffled):
+    assert count_by_day(extracted_store(spark, tmp_path).actions.read()) == {day(0): 2, day(1): 2}
+    assert "actions" not in reshuffled()
