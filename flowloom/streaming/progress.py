@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.functions.columns import named
+from flowloom.functions.times import among_days
 from flowloom.funnel import Funnel
+from flowloom.operators.actions import conform_actions, dated
 from flowloom.operators.flows import flow_outcomes
 from flowloom.operators.segmentation import USER_DAY, assign_steps, heavy_users
 from flowloom.schemas import ACTION, DATE, FLAG, INT, LONG, TEXT, record
+from flowloom.scratch import Workspace
 from flowloom.sources.change_log import ChangeLog, latest_by
+from flowloom.sources.day_store import count_by_day
 from flowloom.sources.files import Remover
 from flowloom.streaming.actions import flow_material
 from flowloom.streaming.base import BatchLog, StreamJob
@@ -37,9 +43,18 @@ class UserProgress(StreamJob):
         self._user_days = ChangeLog(self.folder / "users", _USER_DAY, current, merge_every, remove)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = flow_material(batch, self._funnel)
-        self._history.put(arrived, batch_id)
-        history, touched = self._history.read_near(arrived), arrived.select(*USER_DAY).distinct()
+        self._history.put(flow_material(batch, self._funnel), batch_id)
+        with Workspace(batch.sparkSession, "progress") as workspace:
+            # Reading the filed rows back spares matching them again, and a table of known size can be broadcast.
+            filed = self._history.read(self._days_of(batch)).where(F.col("batch_id") == batch_id)
+            self._rebuild(workspace.keep(filed.select(*USER_DAY).distinct(), "touched"), batch_id)
+
+    def _days_of(self, batch: DataFrame) -> list[date]:
+        rows = dated(conform_actions(batch), self._funnel.zone)
+        return list(count_by_day(rows.where(among_days("local_day", self._history.days()))))
+
+    def _rebuild(self, touched: DataFrame, batch_id: int) -> None:
+        history = self._history.read_near(touched)
         heavy = heavy_users(history, self._funnel.zone)
         assignments = assign_steps(heavy.join(history, touched, USER_DAY, "left_semi"), self._funnel, heavy=heavy)
         last_step = F.max(F.struct("action_no", "step_index"))["step_index"]

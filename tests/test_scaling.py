@@ -34,6 +34,8 @@ from flowloom.sources.staging import waves
 from flowloom.sources.table_api import TableApi
 from flowloom.sources.tables import API_NAMES, Table
 from flowloom.streaming.actions import ActionsToStore
+from flowloom.streaming.base import BatchLog
+from flowloom.streaming.progress import UserProgress
 from tests.builders import ENTRY, PREFIXES, SHOP, SIGN, T0, action, attempt, day, frame, instant, odd_actions, worked_example
 
 
@@ -190,3 +192,13 @@ def extracted_store(spark, root: Path) -> DayStore:
 def test_an_extract_is_written_from_the_shuffle_that_drops_its_copies(spark, tmp_path, reshuffled):
     assert count_by_day(extracted_store(spark, tmp_path).actions.read()) == {day(0): 2, day(1): 2}
     assert "actions" not in reshuffled()
+
+
+def test_touched_user_days_are_found_without_matching_the_batch_again(spark, tmp_path, capsys):
+    job = UserProgress(spark, str(tmp_path), SHOP)
+    with mock.patch.object(BatchLog, "read_near", autospec=True, side_effect=BatchLog.read_near) as read_near:
+        for batch_id, rows in enumerate([[action(None, 0)], [*attempt(0), *attempt(1)]]):
+            job.apply(frame(spark, rows), batch_id)
+    assert not any("action_name" in line for line in plan_of(read_near.call_args.args[1], capsys))
+    assert read_near.call_args.args[1].columns == ["user_id", "local_day"]
+    assert [(row.user_id, row.total_flussi) for row in job.result().collect()] == [("ann_b", 2)]
