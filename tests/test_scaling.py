@@ -202,3 +202,8 @@ def test_touched_user_days_are_found_without_matching_the_batch_again(spark, tmp
     assert not any("action_name" in line for line in plan_of(read_near.call_args.args[1], capsys))
     assert read_near.call_args.args[1].columns == ["user_id", "local_day"]
     assert [(row.user_id, row.total_flussi) for row in job.result().collect()] == [("ann_b", 2)]
+
+
+def test_building_events_sorts_no_whole_actions_for_session_attributes(spark, capsys):
+    plan = plan_of(flow_events(frame(spark, worked_example()), SHOP), capsys)
+    assert not any(line.startswith("SortAggregate") and "min(action" in line for line in plan)
