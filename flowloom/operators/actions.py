@@ -18,7 +18,7 @@ from flowloom.functions.text import action_key, has_text, or_empty
 from flowloom.functions.times import among_days, local_day, starts_on
 from flowloom.operators.ordered import with_place, with_previous, with_row_number
 from flowloom.operators.skew import HeavyKeys, slice_columns, sliced_by_size
-from flowloom.operators.spreading import spread_by, spread_in_ranges
+from flowloom.operators.spreading import distinct_rows, spread_by, spread_in_ranges
 from flowloom.schemas import ACTION, FLAG, LONG, REQUIRED_COLUMNS, SOURCE_COLUMNS
 
 _NEVER_NULL_TEXT = ("action_name", "action_type", "target_url")
@@ -58,7 +58,7 @@ def conform_actions(raw: DataFrame) -> DataFrame:
 
 def distinct_actions(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per action. ``carry`` names further columns to keep, which must follow from the source columns."""
-    return conform_actions(raw).select(*SOURCE_COLUMNS, *carry).distinct()
+    return distinct_rows(conform_actions(raw).select(*SOURCE_COLUMNS, *carry))
 
 
 def distinct_by_time(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -207,3 +207,7 @@ def test_touched_user_days_are_found_without_matching_the_batch_again(spark, tmp
 def test_building_events_sorts_no_whole_actions_for_session_attributes(spark, capsys):
     plan = plan_of(flow_events(frame(spark, worked_example()), SHOP), capsys)
     assert not any(line.startswith("SortAggregate") and "min(action" in line for line in plan)
+
+
+def test_timed_actions_are_not_gathered_by_input_split(stored_raw, capsys):
+    assert_shuffles_before_it_gathers(actions.timed_actions(stored_raw), capsys)
