@@ -215,3 +215,7 @@ def test_timed_actions_are_not_gathered_by_input_split(stored_raw, capsys):
 
 def test_a_filter_and_a_narrow_projection_keep_the_shuffle_first(stored_raw, capsys):
     assert_shuffles_before_it_gathers(actions.timed_actions(stored_raw).where("duration > 0").select("city"), capsys)
+
+
+def test_the_actions_for_a_matcher_are_not_gathered_by_input_split(stored_raw, capsys):
+    assert_shuffles_before_it_gathers(identified_actions(stored_raw, SHOP), capsys)
