@@ -219,3 +219,12 @@ def test_a_filter_and_a_narrow_projection_keep_the_shuffle_first(stored_raw, cap
 
 def test_the_actions_for_a_matcher_are_not_gathered_by_input_split(stored_raw, capsys):
     assert_shuffles_before_it_gathers(identified_actions(stored_raw, SHOP), capsys)
+
+
+@pytest.fixture(scope="module")
+def extracts(spark, tmp_path_factory):
+    return extracted_store(spark, tmp_path_factory.mktemp("store")).extracts()
+
+
+def test_stored_tiers_are_not_gathered_by_input_split(extracts, stored_raw, capsys):
+    assert_shuffles_before_it_gathers(extracts.with_fallback(stored_raw), capsys)
