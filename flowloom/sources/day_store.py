@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flowloom.days import DEFAULT_ZONE
 from flowloom.functions.times import among_days
-from flowloom.operators.actions import dated, distinct_actions, of_days
+from flowloom.operators.actions import dated, distinct_actions, distinct_by_time, of_days
 from flowloom.operators.manifests import ACTIONS, INCOMPLETE, covers_day, day_status, is_own_entry
 from flowloom.schemas import ACTION, CHUNK_MANIFEST, DATE, DAY_MANIFEST, LONG, STAGED_ACTIONS, TEXT, record
 from flowloom.sources.files import Folder
@@ -93,7 +93,8 @@ class DayStore:
     def adopt(self, extracts: Extracts) -> None:
         """Take over the whole days and the manifests of extracts that were made elsewhere."""
         days = extracts.whole_days()
-        self.actions.replace_partitions(distinct_actions(of_days(extracts.actions, days, self.zone), ["local_day"]))
+        actions = distinct_by_time(of_days(extracts.actions, days, self.zone), ["local_day"])
+        self.actions.replace_partitions(actions, clustered=True)
         for day_without_rows in set(days) - set(self.actions.days()):
             self.actions.day_folder(day_without_rows).create()
         self.chunk_manifest.append(extracts.chunk_manifest)

@@ -228,3 +228,10 @@ def extracts(spark, tmp_path_factory):
 
 def test_stored_tiers_are_not_gathered_by_input_split(extracts, stored_raw, capsys):
     assert_shuffles_before_it_gathers(extracts.with_fallback(stored_raw), capsys)
+
+
+def test_adopted_days_are_written_from_the_shuffle_that_drops_their_copies(spark, tmp_path, extracts, reshuffled):
+    store = DayStore(spark, str(tmp_path))
+    store.adopt(extracts)
+    assert_same_bag(store.actions.read(), extracts.actions)
+    assert "actions" not in reshuffled()
