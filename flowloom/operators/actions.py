@@ -70,7 +70,7 @@ def distinct_by_time(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def merge_chunks(*chunks: DataFrame) -> DataFrame:
     """The distinct actions of overlapping extracts, aligned by column name."""
     aligned = [conform_actions(chunk).select(*SOURCE_COLUMNS) for chunk in chunks]
-    return reduce(DataFrame.unionByName, aligned).distinct()
+    return distinct_rows(reduce(DataFrame.unionByName, aligned))
 
 
 def with_action_id(raw: DataFrame) -> DataFrame:

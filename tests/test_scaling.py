@@ -235,3 +235,9 @@ def test_adopted_days_are_written_from_the_shuffle_that_drops_their_copies(spark
     store.adopt(extracts)
     assert_same_bag(store.actions.read(), extracts.actions)
     assert "actions" not in reshuffled()
+
+
+def test_merged_chunks_are_not_gathered_by_input_split(stored_raw, capsys):
+    merged = actions.merge_chunks(stored_raw, stored_raw.where("duration > 0"))
+    assert_shuffles_before_it_gathers(merged, capsys)
+    assert_same_bag(merged, stored_raw.drop("arrived_at").distinct())
