@@ -241,3 +241,7 @@ def test_merged_chunks_are_not_gathered_by_input_split(stored_raw, capsys):
     merged = actions.merge_chunks(stored_raw, stored_raw.where("duration > 0"))
     assert_shuffles_before_it_gathers(merged, capsys)
     assert_same_bag(merged, stored_raw.drop("arrived_at").distinct())
+
+
+def test_the_tasks_that_drop_copies_grow_in_number_with_the_input(spark, tmp_path):
+    assert_tasks_follow_the_input(spark, tmp_path, actions.normalize_actions)
