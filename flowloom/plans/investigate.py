@@ -15,7 +15,7 @@ from flowloom.operators.flows import outcome_totals
 from flowloom.operators.reconstruction import FlowTables, Matcher, match_flows
 from flowloom.operators.sessions import lookup_sessions, missing_sessions, session_windows, windowed_session_actions
 from flowloom.plans.extract import Source
-from flowloom.scratch import Workspace
+from flowloom.scratch import COMPACT, Workspace
 from flowloom.sources.files import Folder
 from flowloom.sources.flow_tables import write_flow_tables
 from flowloom.sources.id_lists import NoSessionsError, parse_id_list
@@ -84,7 +84,10 @@ def investigate_sessions(
         raise NoSessionsError(f"none of the {n_missing} listed sessions was found in the range")
 
     def fetch_actions(workspace: Workspace) -> DataFrame:
-        raw = source.fetch_sessions(session_windows(found), workspace) if isinstance(source, TableApi) else source
+        raw = source
+        if isinstance(source, TableApi):
+            # The rows are read more than once, and each reading would decode every answer again.
+            raw = workspace.keep(source.fetch_sessions(session_windows(found), workspace), "decoded", COMPACT)
         return windowed_session_actions(raw, found)
 
     actions = _fetched_once(output, "actions", [n_found, checksum], force, fetch_actions)
