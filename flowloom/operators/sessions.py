@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.days import DEFAULT_ZONE, HOUR_MS, MINUTE_MS, TimeRange
@@ -12,8 +12,18 @@ from flowloom.functions.columns import any_of, named
 from flowloom.functions.numbers import or_zero
 from flowloom.functions.text import starts_with_any, stripped_or_null
 from flowloom.functions.times import local_day
-from flowloom.operators.actions import action_order, clean_actions, distinct_actions, distinct_by_time, is_tagged
+from flowloom.operators.actions import (
+    action_order,
+    clean_actions,
+    conform_actions,
+    distinct_actions,
+    distinct_by_time,
+    is_tagged,
+)
+from flowloom.operators.ordered import up_to_here
 from flowloom.operators.skew import HeavyKeys, heavy_rows
+from flowloom.operators.spreading import spread_in_ranges
+from flowloom.schemas import SOURCE_COLUMNS
 from flowloom.scratch import checkpointed
 
 SESSION_ATTRIBUTES = ("browser_type", "country", "city", "bounce")
@@ -55,10 +65,31 @@ def discover_sessions(dated_actions: DataFrame, prefixes: Iterable[str]) -> Data
     return dated_actions.where(touches_funnel(prefixes)).select("local_day", "session_id").distinct()
 
 
+def _distinct_among(actions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distinct ``actions`` of some ``pairs`` of day and session, none of them heavy, in one shuffle.
+
+    A join would broadcast all pairs or sort the actions in a fixed number of tasks. Here a pair travels as a row
+    without an action, which sorts before its session's actions, and copies sort next to each other.
+    """
+    pair, action = pairs.columns, F.col("_action")
+    fields = F.struct(*(name for name in action_order(actions) if name not in pair))
+    rows = actions.select(*pair, fields.alias("_action")).unionByName(pairs, allowMissingColumns=True)
+    in_order = Window.partitionBy(*pair).orderBy(action.asc_nulls_first())
+    kept = F.first(action.isNull()).over(up_to_here(in_order)) & ~action.eqNullSafe(F.lag(action).over(in_order))
+    return spread_in_ranges(rows, pair).withColumn("_kept", kept).where("_kept").select(*pair, "_action.*")
+
+
 def session_actions(dated_actions: DataFrame, sessions: DataFrame) -> DataFrame:
-    """All distinct actions, whatever their name or user, of some pairs of day and session, clustered by time."""
-    chosen = heavy_sessions(dated_actions).join(dated_actions, sessions, ["local_day", "session_id"], "left_semi")
-    return distinct_by_time(chosen, ["local_day"])
+    """All distinct actions, whatever their name or user, of some pairs of day and session, clustered by day."""
+    pairs = sessions.select("local_day", "session_id").dropna()
+    actions = conform_actions(dated_actions).dropna(subset=pairs.columns).select(*SOURCE_COLUMNS, "local_day")
+    heavy = heavy_sessions(actions)
+    chosen = _distinct_among(actions.where(~heavy.is_heavy()), pairs).select(*actions.columns)
+    if not heavy.values:
+        return chosen
+    few_pairs = F.broadcast(pairs.where(heavy.is_heavy()))
+    in_place = actions.where(heavy.is_heavy()).join(few_pairs, pairs.columns, "left_semi")
+    return chosen.unionByName(distinct_by_time(in_place, ["local_day"]))
 
 
 def effective_end() -> Column:
