@@ -98,7 +98,13 @@ def _outbox(
         envelopes = DayTable(Folder(raw.sparkSession, workspace.path("envelopes")), _ENVELOPE)
         events = flow_events(raw, funnel, matcher=matcher, census=census, workspace=workspace)
         envelopes.append(shipper.envelope.wrap(events))
-        yield census.action_rows, lambda day: shipper.send_lines(envelopes.read_days([day])).get(day, Delivery())
+
+        def send(day: date) -> Delivery:
+            # With the day as a constant, lines stream to the collector instead of being held for a sort by day.
+            lines = envelopes.read_days([day]).withColumn("local_day", F.lit(day))
+            return shipper.send_lines(lines).get(day, Delivery())
+
+        yield census.action_rows, send
 
 
 def _ship_in_order(
