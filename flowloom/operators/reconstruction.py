@@ -16,6 +16,7 @@ from flowloom.operators.flows import ASSIGNMENT_COLUMNS, build_flows, own_column
 from flowloom.operators.matching import step_names
 from flowloom.operators.segmentation import FLOW_KEY, USER_DAY, assign_steps, flusso_id, heavy_users
 from flowloom.operators.skew import BY_SIZE, SLICE, HeavyKeys, slice_columns
+from flowloom.operators.spreading import spread_by, spread_for_join
 from flowloom.scratch import COMPACT, Workspace
 
 Matcher = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
@@ -69,8 +70,9 @@ def _with_actions(assignments: DataFrame, actions: DataFrame, funnel: Funnel) ->
     ]
     labelled = assignments.select(*MATCHER_COLUMNS, *names, *({"categorie_beni"} & set(assignments.columns)))
     unknown = F.raise_error(F.concat_ws(" ", F.lit("the matcher assigned the unknown action_id"), F.hex("action_id")))
+    known = spread_for_join(actions.drop(*FLOW_KEY), ["action_id"]).withColumn("_known", F.lit(True))
     return (
-        labelled.join(actions.drop(*FLOW_KEY).withColumn("_known", F.lit(True)), "action_id", "left")
+        labelled.join(known, "action_id", "left")
         # As a generator the check runs whichever columns are read, and cannot be mistaken for a join condition.
         .withColumn("_known", evaluated_once(F.coalesce("_known", unknown)))
         .withColumn("flusso_id", flusso_id())
@@ -81,9 +83,10 @@ def _with_actions(assignments: DataFrame, actions: DataFrame, funnel: Funnel) ->
 def attach_actions(assignments: DataFrame, actions: DataFrame, funnel: Funnel) -> DataFrame:
     """Join a matcher's assignments back to their actions, giving what ``assign_steps`` gives.
 
-    An assignment whose ``action_id`` names no action fails the job.
+    A flow, or each slice of it, ends up in one task, so that one shuffle serves all measures. An assignment whose
+    ``action_id`` names no action fails the job.
     """
-    matched = _with_actions(assignments, actions, funnel)
+    matched = spread_by(_with_actions(assignments, actions, funnel), [*FLOW_KEY, *slice_columns(actions)])
     return with_own_target_pages(matched, funnel) if "pagina" in assignments.columns else matched
 
 

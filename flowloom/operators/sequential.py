@@ -25,6 +25,7 @@ from flowloom.operators.flows import step_breakdown
 from flowloom.operators.matching import in_funnel, step_names
 from flowloom.operators.segmentation import USER_DAY
 from flowloom.operators.skew import SLICE, is_split, slice_columns
+from flowloom.operators.spreading import spread_by
 from flowloom.schemas import INT, LONG, record, without
 
 MAX_STATES = 256
@@ -169,7 +170,7 @@ class SequentialMatcher:
     def __call__(self, actions: DataFrame) -> tuple[DataFrame, DataFrame]:
         machine = _Machine(self.rule, self.initial, [step.index for step in self.funnel.steps])
         piece = [*USER_DAY, *slice_columns(actions)]
-        matched = in_funnel(actions.where(F.isnotnull("start_time")), self.funnel)
+        matched = spread_by(in_funnel(actions.where(F.isnotnull("start_time")), self.funnel), piece)
         start = F.array_repeat(F.lit(0).cast("long"), 3)
         if SLICE in piece:
             matched = matched.join(_slice_starts(matched.where(is_split()), machine, piece), piece, "left")
